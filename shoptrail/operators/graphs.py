@@ -1,0 +1,243 @@
+"""Graphs hidden in the logs: linked users, product-to-product browsing and paths to payment.
+
+Each pass of an iteration is written to the shared folder, so that plans stay short and a lost
+executor costs one pass at most.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoptrail.functions.predicates import has, is_event
+from shoptrail.operators.combining import join_lookup
+from shoptrail.operators.ordering import shorten_crowded_legs, with_neighbours
+from shoptrail.operators.paths import NEXT_PAGE, SESSION, VISIT_ORDER, page_visits
+from shoptrail.operators.shaping import count_copies, rows_of, spread, union_all
+from shoptrail.workspace import materialize
+
+DAMPING = 0.85
+STEPS_PER_PASS = 5
+# A transition matrix of this many pages takes 8 MB, whatever the size of the log.
+DIRECT_SOLVE_PAGES = 1000
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over links from a ``high`` node to a ``low`` one."""
+    below = _lowest_neighbours(links).withColumnRenamed("high", "low")
+    shortened = join_lookup(links, below, ["low"], "left")
+    shortened = shortened.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    return (
+        join_lookup(shortened, _lowest_neighbours(shortened), ["high"])
+        .select(F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low"))
+        .where(F.col("high") != F.col("low"))
+        .distinct()
+    )
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """No node has two links downwards, or one downwards and one from above."""
+    ends = links.select(
+        rows_of({"node": F.col("high"), "down": True}, {"node": F.col("low"), "down": False})
+    )
+    tangled = (F.bool_or("down") & (F.count("*") > 1)).alias("tangled")
+    return ends.groupBy("node").agg(tangled).where("tangled").isEmpty()
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Link every node (``high``) but the smallest of its component to that smallest (``low``).
+
+    Alternating stars (Kiveris et al., SoCC 2014) need few passes even for long chains, and no step
+    gathers a node's neighbours in one place.
+    """
+    links = materialize(links.distinct(), "links")
+    while not _are_stars(links):
+        links = materialize(_contract(links), "links")
+    return links
+
+
+def linked_users(events: DataFrame) -> DataFrame:
+    """Group the users that shared sessions connect, under the smallest id of each group.
+
+    The users of a session are each linked to its smallest one, not to each other.
+    """
+    seen = events.where(has("user_id")).select("user_id", "user_session").distinct()
+    seen = materialize(seen, "user-sessions")
+    shared = (
+        seen.groupBy("user_session")
+        .agg(F.min("user_id").alias("low"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
+    )
+    links = join_lookup(seen, shared, ["user_session"]).select(F.col("user_id").alias("high"), "low")
+    roots = component_roots(links.where(F.col("high") != F.col("low")))
+    members = roots.select(F.col("high").alias("user_id"), F.col("low").alias("group_id"))
+    groups = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    claims = [
+        seen.select("user_id", F.col("user_id").alias("group_id"), F.lit(1).alias("group_size")),
+        join_lookup(members, groups, ["group_id"]),
+        groups.withColumn("user_id", F.col("group_id")),
+    ]
+    return (
+        union_all(claims)
+        .groupBy("user_id")
+        .agg(F.min("group_id").alias("group_id"), F.max("group_size").alias("group_size"))
+    )
+
+
+def browse_edges(events: DataFrame) -> DataFrame:
+    """The distinct ``sessions`` in which a view of ``source`` is followed by one of ``target``."""
+    session, order = ["user_session"], ["event_time", "product_id"]
+    views = events.where(is_event("view") & has(*session, *order)).select(*session, *order)
+    views = shorten_crowded_legs(views, session, "event_time")
+    return (
+        with_neighbours(views, session, order, source=("product_id", -1))
+        .where(F.col("source") != F.col("product_id"))
+        .groupBy("source", F.col("product_id").alias("target"))
+        .agg(F.count_distinct("user_session").alias("sessions"))
+    )
+
+
+def page_rank(edges: DataFrame, weight: str, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
+    """The PageRank ``score`` of every ``node``, each within ``tolerance`` times its true value.
+
+    Every step gives each node the same base amount plus its damped share of its predecessors'
+    scores. The fixed point is proportional to PageRank for any base, so the base only needs to
+    follow the dead ends' score from pass to pass. Once a step moves no score by more than a
+    fraction of the base, no score is off by more than that fraction of itself.
+    """
+    edges = materialize(edges, "edges")
+    ends = rows_of(
+        {"node": F.col("source"), "sent": F.col(weight)}, {"node": F.col("target"), "sent": 0}
+    )
+    nodes = edges.select(ends).groupBy("node").agg(F.sum("sent").alias("sent"))
+    shares = join_lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
+        "node", "target", (F.col(weight) / F.col("sent") * damping).alias("share")
+    )
+    # An empty link from each node to itself keeps it in the result and carries its last score.
+    loops = nodes.select(
+        "node",
+        F.col("node").alias("target"),
+        F.lit(0.0).alias("share"),
+        (F.col("sent") == 0).alias("dead_end"),
+    )
+    links = materialize(spread(union_all([shares, loops]), "target"), "shares")
+    scores = links.where(has("dead_end")).select("node", "dead_end", F.lit(1.0).alias("score"))
+    scores = scores.withColumn("before", F.lit(float("inf")))
+    base = 0.0
+    while True:
+        count, total, stranded, moved = scores.agg(
+            F.count("*"),
+            F.sum("score"),
+            F.sum(F.col("score") * F.col("dead_end").cast("int")),
+            F.max(F.abs(F.col("score") - F.col("before"))),
+        ).first()
+        if count == 0 or moved <= base * tolerance / (2 + tolerance):
+            return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+        base = ((1 - damping) * total + damping * stranded) / count
+        for _ in range(STEPS_PER_PASS):
+            scores = (
+                join_lookup(links, scores.select("node", "score"), ["node"])
+                .groupBy(F.col("target").alias("node"))
+                .agg(
+                    F.max("dead_end").alias("dead_end"),
+                    (F.sum(F.col("score") * F.col("share")) + base).alias("score"),
+                    F.max(F.when(has("dead_end"), F.col("score"))).alias("before"),
+                )
+            )
+        scores = materialize(scores, "scores")
+
+
+def product_browse_rank(events: DataFrame) -> DataFrame:
+    """Score products by PageRank over consecutive views. The scores sum to 1."""
+    return page_rank(browse_edges(events), "sessions").withColumnRenamed("node", "product_id")
+
+
+def _moves_until_payment(actions: DataFrame) -> DataFrame:
+    """How many ``visits`` lead from ``page_id`` to ``next_page``; null is paying or leaving."""
+    pays = F.size("pay_product_ids") > 0
+    position = F.struct(*VISIT_ORDER)
+    payments = page_visits(actions.where(pays)).groupBy(*SESSION).agg(F.min(position).alias("paid_at"))
+    counted = count_copies(page_visits(actions.where(~pays)))
+    before_paying = join_lookup(counted, payments, SESSION, "left").where(
+        ~has("paid_at") | (position <= F.col("paid_at"))
+    )
+    steps = with_neighbours(
+        before_paying.select(*counted.columns, F.col("paid_at.page_id").alias("paid_page")),
+        SESSION,
+        VISIT_ORDER,
+        next_page=NEXT_PAGE,
+    )
+    onward = rows_of(
+        {"next_page": F.coalesce("next_page", "paid_page"), "visits": 1, "paid": 0},
+        {"next_page": F.col("page_id"), "visits": F.col("copies") - 1, "paid": 0},
+    )
+    paying = payments.select("paid_at.page_id", F.lit(1).alias("visits"), F.lit(1).alias("paid"))
+    return (
+        union_all([steps.select("page_id", onward).where(F.col("visits") > 0), paying])
+        .groupBy("page_id", "next_page")
+        .agg(F.sum("visits").alias("visits"), F.sum("paid").alias("paid"))
+    )
+
+
+def _absorb_directly(moves: DataFrame) -> DataFrame:
+    """Solve the chain as one small linear system."""
+    table = moves.toArrow()
+    pages, origin = np.unique(table["page_id"].to_numpy(), return_inverse=True)
+    counts = table["visits"].to_numpy()
+    onward = table["next_page"].is_valid().to_numpy()
+    visits = np.bincount(origin, counts, len(pages))
+    paid = np.bincount(origin, table["paid"].to_numpy(), len(pages))
+    hops = np.zeros((len(pages), len(pages)))
+    hops[origin[onward], np.searchsorted(pages, table["next_page"].drop_null())] = counts[onward]
+
+    # Pages that cannot reach a payment stay out of the system, so that they get exactly 0.
+    hopeful = paid > 0
+    while (found := hops[:, hopeful].any(axis=1) & ~hopeful).any():
+        hopeful |= found
+    chance = np.zeros(len(pages))
+    system = (np.diag(visits) - hops)[np.ix_(hopeful, hopeful)]
+    chance[hopeful] = np.linalg.solve(system, paid[hopeful]).clip(0, 1)
+    solved = {"page_id": pages, "visits": visits.astype("int64"), "pay_probability": chance}
+    return moves.sparkSession.createDataFrame(pa.table(solved))
+
+
+def _absorb_by_steps(moves: DataFrame, tolerance: float) -> DataFrame:
+    """Follow the chain hop by hop until the chance of still being under way is negligible."""
+    visits = F.col("visits")
+    start = {"visits": F.lit(0), "pay_probability": F.lit(0.0), "under_way": F.lit(1.0)}
+    pages = moves.select("page_id").distinct().withColumns(start)
+    while not pages.where(F.col("under_way") > tolerance).isEmpty():
+        for _ in range(STEPS_PER_PASS):
+            ahead = pages.drop("visits").withColumnRenamed("page_id", "next_page")
+            paying = F.col("paid") + visits * F.col("pay_probability")
+            pages = (
+                join_lookup(moves, ahead, ["next_page"], "left")
+                .fillna(0.0, ["pay_probability", "under_way"])
+                .groupBy("page_id")
+                .agg(
+                    F.sum(visits).alias("visits"),
+                    (F.sum(paying) / F.sum(visits)).alias("pay_probability"),
+                    (F.sum(visits * F.col("under_way")) / F.sum(visits)).alias("under_way"),
+                )
+            )
+        pages = materialize(pages, "payment-chances")
+    return pages.drop("under_way")
+
+
+def page_payment_probability(
+    actions: DataFrame, direct_solve_pages: int = DIRECT_SOLVE_PAGES, tolerance: float = 1e-10
+) -> DataFrame:
+    """The chance that a visitor on each page goes on to pay, after any number of hops.
+
+    Sessions up to their first payment define an absorbing Markov chain. The log is reduced to its
+    hop counts; for a site of at most ``direct_solve_pages`` pages these are solved exactly, and for
+    a larger one by repeated joins, to within ``tolerance``.
+    """
+    moves = materialize(_moves_until_payment(actions), "page-moves")
+    if moves.select("page_id").distinct().count() <= direct_solve_pages:
+        return _absorb_directly(moves)
+    return _absorb_by_steps(moves, tolerance)
