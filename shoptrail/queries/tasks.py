@@ -27,12 +27,13 @@ def raw_inputs(spark: SparkSession, data_dir: str) -> Inputs:
 
 
 def run_jobs(
-    spark: SparkSession, data_dir: str, inputs: Inputs, *wanted: jobs.Job
+    spark: SparkSession, data_dir: str, inputs: Inputs, *wanted: jobs.Job, only: str | None = None
 ) -> dict[str, ResultTable]:
-    """Run some jobs for every task of the folder, whatever its status, into new result tables."""
+    """Run jobs into new result tables for all tasks, or ``only`` one type, whatever their status."""
     results = result_tables(spark, new_folder(spark, "results"))
     requested = tasks.load_tasks(read_table(spark, data_dir, "analysis_tasks"))
-    jobs.run_jobs(spark, wanted, inputs, requested, results)
+    chosen = [task for task in requested if only in (None, task.task_type)]
+    jobs.run_jobs(spark, wanted, inputs, chosen, results)
     return results
 
 
@@ -112,7 +113,7 @@ def raw_session_task_job(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs.TOP_CATEGORIES: (F.col("category_id"), schemas.POPULARITY.names),
         jobs.PAGE_CONVERSION: (F.col("page_flow"), ["convert_rate"]),
     }
-    results = run_jobs(spark, data_dir, raw_inputs(spark, data_dir), *measures)
+    results = run_jobs(spark, data_dir, raw_inputs(spark, data_dir), *measures, only=tasks.SESSION)
     return union_all(
         results[job.table]
         .read()
@@ -125,10 +126,8 @@ def raw_session_task_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_top_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each top-ten task, the event log's categories ranked by views, carts and purchases."""
-    results = result_tables(spark, new_folder(spark, "results"))
-    requested = read_table(spark, data_dir, "analysis_tasks")
-    top_ten_tasks = tasks.load_tasks(requested.where(tasks.resolved_type() == tasks.TOP10))
-    jobs.TOP_CATEGORIES.run(raw_inputs(spark, data_dir), top_ten_tasks, results)
+    inputs = raw_inputs(spark, data_dir)
+    results = run_jobs(spark, data_dir, inputs, jobs.TOP_CATEGORIES, only=tasks.TOP10)
     return results[jobs.TOP_CATEGORIES.table].read()
 
 
