@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def strip_line_marks(line: Column | str) -> Column:
+def strip_line_marks(line: Column) -> Column:
     """Remove one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(line, r"\A\x{FEFF}|\r\z", "")
+    marked = line.startswith("\N{BYTE ORDER MARK}") | line.endswith("\r")
+    return F.when(marked, F.regexp_replace(line, r"\A\x{FEFF}|\r\z", "")).otherwise(line)
 
 
-def is_record(line: Column, width: int) -> Column:
-    """The line is exactly ``width`` fields, with quotes only around or doubled inside a field."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+def record_fields(line: Column) -> Column:
+    """The fields of a line up to the first malformed one, with their quotes still on."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def record_fields(line: Column) -> Column:
-    """The fields of a well-formed record, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+def is_record(line: Column, fields: Column, width: int) -> Column:
+    """The line's ``fields`` number exactly ``width`` and leave nothing of it over."""
+    return (F.size(fields) == width) & (F.concat_ws(",", fields) == line)
 
 
 def unquote(field: Column) -> Column:

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_SECONDS, time_slice
+from shoptrail.operators.shaping import timed
 
 TEST_DAYS = 14
 
 
 def with_test_day(rows: DataFrame, time: str, test_days: int = TEST_DAYS) -> DataFrame:
-    """Add ``day``: UTC days since the test period began, so that training rows have a negative one.
+    """The timed rows with their ``day`` of the test period, from 0; it is negative for training.
 
     The period is the ``test_days`` days that end with the date of the latest row.
     """
     day = time_slice(time, DAY_SECONDS)
     last_day = rows.agg(F.max(day)).first()[0] or 0
-    return rows.withColumn("day", day - (last_day - test_days + 1))
+    return timed(rows, time).withColumn("day", day - (last_day - test_days + 1))

@@ -7,7 +7,7 @@ from shoptrail.functions.predicates import has, is_event
 from shoptrail.functions.times import DAY_SECONDS, seconds_between, time_slice, utc_date
 from shoptrail.operators.combining import join_lookup
 from shoptrail.operators.profiles import sales_figures
-from shoptrail.operators.shaping import rows_of
+from shoptrail.operators.shaping import rows_of, timed, union_all
 
 WEEK_DAYS = 7
 
@@ -18,7 +18,7 @@ def daily_shop_metrics(events: DataFrame) -> DataFrame:
     A day of activity keeps a user in the trailing week for seven days. Counting only the days that
     the user's previous activity does not cover already turns the distinct count into a sum.
     """
-    dated = events.withColumn("day", utc_date("event_time")).where(has("day"))
+    dated = timed(events, "event_time").withColumn("day", utc_date("event_time"))
     sales = dated.groupBy("day").agg(
         *sales_figures(), F.count_distinct("user_session").alias("sessions")
     )
@@ -53,33 +53,41 @@ def category_purchase_funnel(events: DataFrame) -> DataFrame:
     """Per category, the sessions that view it, then cart it, then buy it; equal seconds count.
 
     A session gets through if one of its carts lies between its first view and its last purchase.
+    Its first and last cart nearly always tell; only if they enclose that stretch are the other
+    carts looked up.
     """
     key = ["user_session", "category"]
     time = F.col("event_time")
-    in_session = events.where(has("user_session"))
-    viewed = (
-        in_session.where(is_event("view", "purchase"))
-        .groupBy(*key)
+    steps = events.where(has("user_session") & is_event("view", "cart", "purchase"))
+    viewers = (
+        steps.groupBy(*key)
         .agg(
             F.min(F.when(is_event("view"), time)).alias("first_view"),
+            F.min(F.when(is_event("cart"), time)).alias("first_cart"),
+            F.max(F.when(is_event("cart"), time)).alias("last_cart"),
             F.max(F.when(is_event("purchase"), time)).alias("last_purchase"),
         )
         .where(has("first_view"))
     )
-    carts = in_session.where(is_event("cart")).select(*key, time).distinct()
-    carted = (
-        join_lookup(carts, viewed, key)
-        .where(time >= F.col("first_view"))
-        .groupBy(*key)
-        .agg(F.bool_or(time <= F.col("last_purchase")).alias("bought"))
-        .groupBy("category")
-        .agg(F.count("*").alias("carted"), F.count_if("bought").alias("purchased"))
+    view, purchase = F.col("first_view"), F.col("last_purchase")
+    first_cart, last_cart = F.col("first_cart"), F.col("last_cart")
+    evident = viewers.select(
+        "category",
+        F.lit(True).alias("viewed"),
+        (last_cart >= view).alias("carted"),
+        (first_cart.between(view, purchase) | last_cart.between(view, purchase)).alias("purchased"),
+    )
+    in_doubt = viewers.where((first_cart < view) & (view <= purchase) & (purchase < last_cart))
+    looked_up = (
+        join_lookup(steps.where(is_event("cart")).select(*key, time), in_doubt, key)
+        .where(time.between(view, purchase))
+        .select(*key, F.lit(True).alias("purchased"))
+        .distinct()
     )
     return (
-        viewed.groupBy("category")
-        .agg(F.count("*").alias("viewed"))
-        .join(carted, "category", "left")
-        .fillna(0)
+        union_all([evident, looked_up])
+        .groupBy("category")
+        .agg(*(F.count_if(name).alias(name) for name in ("viewed", "carted", "purchased")))
         .withColumn("cart_rate", F.try_divide("carted", "viewed"))
         .withColumn("purchase_rate", F.try_divide("purchased", "carted"))
     )
@@ -94,11 +102,10 @@ def abandoned_carts(events: DataFrame, patience: int = DAY_SECONDS) -> DataFrame
     """
     time = F.col("event_time")
     key = ["user_id", "product_id", "stretch"]
-    known = events.where(has("user_id", "product_id"))
+    known = timed(events.where(has("user_id", "product_id")), "event_time")
     stretch = time_slice(time, patience)
     for_both_stretches = rows_of(
-        {"stretch": stretch, "here": time, "next": None},
-        {"stretch": stretch - 1, "here": None, "next": time},
+        {"stretch": stretch, "here": time}, {"stretch": stretch - 1, "next": time}
     )
     purchases = (
         known.where(is_event("purchase"))
@@ -128,8 +135,8 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     week = F.trunc(utc_date("event_time"), "week").alias("week")
     week_no = (F.datediff("week", "cohort_week") / WEEK_DAYS).cast("int").alias("week_no")
     active = (
-        events.select("user_id", week)
-        .where(has("user_id", "week"))
+        timed(events.where(has("user_id")), "event_time")
+        .select("user_id", week)
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", week_no)

@@ -13,7 +13,7 @@ from shoptrail.functions.predicates import has, is_event
 from shoptrail.operators.combining import join_lookup
 from shoptrail.operators.ordering import shorten_crowded_legs, with_neighbours
 from shoptrail.operators.paths import NEXT_PAGE, SESSION, VISIT_ORDER, page_visits
-from shoptrail.operators.shaping import count_copies, rows_of, spread, union_all
+from shoptrail.operators.shaping import count_copies, rows_of, spread, timed, union_all
 from shoptrail.workspace import materialize
 
 DAMPING = 0.85
@@ -91,8 +91,8 @@ def linked_users(events: DataFrame) -> DataFrame:
 def browse_edges(events: DataFrame) -> DataFrame:
     """The distinct ``sessions`` in which a view of ``source`` is followed by one of ``target``."""
     session, order = ["user_session"], ["event_time", "product_id"]
-    views = events.where(is_event("view") & has(*session, *order)).select(*session, *order)
-    views = shorten_crowded_legs(views, session, "event_time")
+    views = timed(events.where(is_event("view") & has("user_session", "product_id")), "event_time")
+    views = shorten_crowded_legs(views.select(*session, *order), session, "event_time")
     return (
         with_neighbours(views, session, order, source=("product_id", -1))
         .where(F.col("source") != F.col("product_id"))

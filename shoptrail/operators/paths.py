@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.functions.predicates import has
 from shoptrail.functions.times import seconds_between
-from shoptrail.operators.ordering import with_neighbours
+from shoptrail.operators.ordering import legs, with_neighbours
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.operators.shaping import count_copies, literal_rows, repeat_rows, rows_of
+from shoptrail.operators.shaping import count_copies, literal_rows, repeat_rows, rows_of, union_all
 
 SESSION = ("session_id",)
 VISIT_ORDER = ("action_time", "page_id")
@@ -88,42 +88,60 @@ def transition_reach(transitions: DataFrame) -> DataFrame:
     return hops.agg(F.count_distinct("session_id").alias("sessions"))
 
 
-def count_hop_sessions(moves: DataFrame, hop: Sequence[str], hopped: Column) -> DataFrame:
-    """Per ``hop``: the sessions with a visit to its first page, and those where one ``hopped``."""
-    return (
-        moves.groupBy(*hop, "session_id")
-        .agg(F.bool_or(hopped).alias("hopped"))
-        .groupBy(*hop)
-        .agg(F.count("*").alias("from_sessions"), F.count_if("hopped").alias("hop_sessions"))
-    )
-
-
 def with_convert_rate(counts: DataFrame) -> DataFrame:
     """Add the share of the sessions on a hop's first page that make the hop."""
     return counts.withColumn("convert_rate", F.try_divide("hop_sessions", "from_sessions"))
 
 
-def visits_for_hops(visits: DataFrame, hops: Sequence[Hop]) -> DataFrame:
-    """Add ``copies`` to visits, at the cost of a shuffle only if it matters to one of the hops.
+def with_twins(visits: DataFrame, hops: Sequence[Hop]) -> DataFrame:
+    """Keep repeated visits visible in legs, where one of the hops leads from a page to itself.
 
-    A repeated row is a hop from a page to itself, and changes nothing for any other hop.
+    A leg holds each distinct row once. That matters to no other hop, so only such pages' rows are
+    counted, and a repeated one is given a distinguishable twin.
     """
-    if any(hop.from_page == hop.to_page for hop in hops):
-        return count_copies(visits)
-    return visits.withColumn("copies", F.lit(1))
+    looped = [hop.from_page for hop in hops if hop.from_page == hop.to_page]
+    if not looped:
+        return visits
+    counted = count_copies(visits.where(F.col("page_id").isin(looped)))
+    return union_all([visits, counted.where(F.col("copies") > 1)])
+
+
+def hop_evidence(pages: Column, hops: Sequence[Hop]) -> list[Column]:
+    """All that the hops need to know of a leg's ordered pages; its size is bounded by the flow's."""
+    sources = F.lit([hop.from_page for hop in hops]).cast("array<long>")
+    targets = F.lit([hop.to_page for hop in hops]).cast("array<long>")
+
+    def pairs(from_pages: Column, to_pages: Column) -> Column:
+        return F.arrays_zip(from_pages.alias("from_page"), to_pages.alias("to_page"))
 
+    moves = pairs(pages, F.slice(pages, 2, F.size(pages)))
+    return [
+        F.get(pages, 0).alias("opening"),
+        F.try_element_at(pages, F.lit(-1)).alias("closing"),
+        F.array_intersect(pages, sources).alias("seen"),
+        F.array_intersect(moves, pairs(sources, targets)).alias("made"),
+    ]
 
-def hop_conversion(visits: DataFrame, hops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Session counts and rate for each row of ``hops`` whose first page was seen.
 
-    ``visits`` come from :func:`visits_for_hops`. Columns in ``by`` occur in both frames and keep
-    separate sets of visits apart.
+def count_hop_sessions(evidence: DataFrame, hops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each of the ``hops``, the sessions that saw its first page and those that made it.
+
+    ``evidence`` has one row per ``by``, session and leg. A hop is made within a leg, or from one
+    leg's closing page to the next leg's opening.
     """
-    steps = with_neighbours(visits, [*by, *SESSION], VISIT_ORDER, next_page=NEXT_PAGE)
-    target = F.col("to_page")
-    hopped = (F.col("next_page") == target) | ((F.col("copies") > 1) & (F.col("from_page") == target))
-    moves = steps.withColumnRenamed("page_id", "from_page").join(hops, [*by, "from_page"])
-    return with_convert_rate(count_hop_sessions(moves, hops.columns, hopped))
+    in_order = Window.partitionBy(*SESSION, *by).orderBy("leg")
+    source, target = F.col("from_page"), F.col("to_page")
+    across = (F.col("closing") == source) & (F.col("next_opening") == target)
+    key = list(dict.fromkeys([*by, *hops.columns]))
+    return (
+        evidence.withColumn("next_opening", F.lead("opening").over(in_order))
+        .withColumn("from_page", F.explode("seen"))
+        .join(hops, [name for name in (*by, "from_page") if name in hops.columns])
+        .groupBy(*key, *SESSION)
+        .agg(F.bool_or(F.array_contains("made", F.struct(source, target)) | across).alias("hopped"))
+        .groupBy(*key)
+        .agg(F.count("*").alias("from_sessions"), F.count_if("hopped").alias("hop_sessions"))
+    )
 
 
 def page_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
@@ -132,9 +150,11 @@ def page_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
     Hops are independent of each other, so this is not a funnel. The plan is the same for any
     length of flow.
     """
-    visits = visits_for_hops(page_visits(actions), flow_hops(flow))
-    rates = hop_conversion(visits, hop_table(actions.sparkSession, flow))
-    return rates.select(*schemas.CONVERSION.names)
+    hops = flow_hops(flow)
+    ordered = legs(with_twins(page_visits(actions), hops), SESSION, VISIT_ORDER)
+    evidence = ordered.select(*SESSION, "leg", *hop_evidence(F.col("steps.page_id"), hops))
+    counts = count_hop_sessions(evidence, hop_table(actions.sparkSession, flow))
+    return with_convert_rate(counts).select(*schemas.CONVERSION.names)
 
 
 def page_hop_rates(visits: DataFrame) -> DataFrame:
@@ -160,31 +180,44 @@ def page_hop_rates(visits: DataFrame) -> DataFrame:
 
 
 def entry_exit_pages(visits: DataFrame) -> DataFrame:
-    """Per page: the sessions that see it, start, end or stay only there, and the mean dwell time."""
-    steps = with_neighbours(
-        count_copies(visits),
-        SESSION,
-        VISIT_ORDER,
-        prev_page=PREVIOUS_PAGE,
-        next_page=NEXT_PAGE,
-        next_time=("action_time", 1),
+    """Per page: the sessions that see it, start, end or stay only there, and the mean dwell time.
+
+    Every timed visit but a session's last has a dwell time, and a copy's is 0. So the visits are
+    simply counted, and only the distinct ones have to be put in order.
+    """
+    ordered = legs(visits, SESSION, VISIT_ORDER)
+    steps, pages, times = F.col("steps"), F.col("steps.page_id"), F.col("steps.action_time")
+    following = F.slice(times, 2, F.size(times)).alias("next_time")
+    dwell = seconds_between("action_time", "next_time").alias("dwell_seconds")
+    within_legs = ordered.select(F.inline(F.arrays_zip(pages, times, following))).select("page_id", dwell)
+
+    session = Window.partitionBy(*SESSION)
+    in_order = session.orderBy("leg")
+    ends = ordered.select(
+        pages[0].alias("opening"),
+        F.element_at(steps, -1).alias("closing"),
+        (F.row_number().over(in_order) == 1).alias("is_first"),
+        F.lead(times[0]).over(in_order).alias("next_time"),
+        (F.min(F.array_min(pages)).over(session) == F.max(F.array_max(pages)).over(session)).alias("stays"),
+    ).select("*", "closing.*")
+    is_first, is_last = F.col("is_first"), ~has("next_time")
+    opening = {"entries": is_first, "bounces": is_first & F.col("stays")}
+    closing = {"exits": is_last, "timed_exits": is_last & has("action_time"), "dwell_seconds": dwell}
+    at_leg_ends = ends.select(
+        rows_of({"page_id": F.col("opening"), **opening}, {"page_id": F.col("page_id"), **closing})
     )
-    # Every copy of a timed row but the last is followed by another copy, after 0 seconds.
-    dwells = F.when(has("action_time"), F.col("copies") - 1 + has("next_time").cast("int"))
-    per_session = steps.groupBy("page_id", "session_id").agg(
-        F.bool_or(~has("prev_page")).alias("entered"),
-        F.bool_or(~has("next_page")).alias("exited"),
-        F.count_if(F.col("next_page") != F.col("page_id")).alias("departures"),
-        F.sum(seconds_between("action_time", "next_time")).alias("dwell_seconds"),
-        F.sum(dwells).alias("dwells"),
+    seen = visits.groupBy("page_id").agg(
+        F.count_distinct("session_id").alias("sessions"), F.count("action_time").alias("timed")
     )
-    dwell_seconds = F.coalesce(F.sum("dwell_seconds"), F.lit(0))
-    return per_session.groupBy("page_id").agg(
-        F.count("*").alias("sessions"),
-        F.count_if("entered").alias("entries"),
-        F.count_if("exited").alias("exits"),
-        F.count_if(F.col("entered") & (F.col("departures") == 0)).alias("bounces"),
-        F.try_divide(dwell_seconds, F.sum("dwells")).alias("avg_dwell_seconds"),
+    dwells = F.sum("timed") - F.count_if("timed_exits")
+    return (
+        union_all([seen, within_legs, at_leg_ends])
+        .groupBy("page_id")
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            *(F.count_if(name).alias(name) for name in ("entries", "exits", "bounces")),
+            F.try_divide(F.coalesce(F.sum("dwell_seconds"), F.lit(0)), dwells).alias("avg_dwell_seconds"),
+        )
     )
 
 

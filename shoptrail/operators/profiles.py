@@ -11,7 +11,7 @@ from shoptrail.functions.predicates import has, is_event
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.combining import join_lookup
 from shoptrail.operators.ranking import range_offsets
-from shoptrail.operators.shaping import rows_of
+from shoptrail.operators.shaping import rows_of, timed
 from shoptrail.workspace import materialize
 
 # Thresholds of the value tiers.
@@ -99,11 +99,11 @@ def tier_migration(events: DataFrame) -> DataFrame:
     A month's tier comes from that month's events alone; a user without any is ``inactive``.
     """
     month = F.trunc(utc_date("event_time"), "month").alias("month")
-    tiers = user_tiers(user_totals(events, [month])).where(has("month"))
+    tiers = user_tiers(user_totals(timed(events, "event_time"), [month]))
     level = F.col("user_level")
     both_sides = rows_of(
-        {"month": F.col("month"), "from_level": None, "to_level": level},
-        {"month": F.add_months("month", 1), "from_level": level, "to_level": None},
+        {"month": F.col("month"), "to_level": level},
+        {"month": F.add_months("month", 1), "from_level": level},
     )
     moves = (
         tiers.select("user_id", both_sides)
@@ -171,7 +171,7 @@ def rfm_scores(events: DataFrame, grades: int = RFM_GRADES) -> DataFrame:
     Equal values get equal scores. Only the value at which each grade starts leaves the cluster.
     """
     buyers = materialize(
-        events.where(is_event("purchase") & has("user_id", "event_time"))
+        timed(events.where(is_event("purchase") & has("user_id")), "event_time")
         .groupBy("user_id")
         .agg(
             utc_date(F.max("event_time")).alias("last_day"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import any_of, has
 from shoptrail.operators.ordering import leg_of
-from shoptrail.operators.shaping import union_all
+from shoptrail.operators.shaping import timed, union_all
 
 
 def search_keyword_outcomes(actions: DataFrame) -> DataFrame:
@@ -21,11 +21,10 @@ def search_keyword_outcomes(actions: DataFrame) -> DataFrame:
         "pay_count": F.size("pay_category_ids") > 0,
     }
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in outcomes]
-    timed = actions.where(has("session_id", "action_time")).withColumn(
-        "keyword", F.lower("search_keyword")
-    )
+    placed = timed(actions.where(has("session_id")), "action_time")
+    placed = placed.withColumn("keyword", F.lower("search_keyword"))
     seconds = (
-        timed.where(has("keyword") | any_of(outcomes.values()))
+        placed.where(has("keyword") | any_of(outcomes.values()))
         .groupBy("session_id", leg_of("action_time"), "action_time")
         .agg(
             F.max("keyword").alias("keyword"),
@@ -50,7 +49,7 @@ def search_keyword_outcomes(actions: DataFrame) -> DataFrame:
         .withColumn("keyword", F.last("last_keyword", ignorenulls=True).over(earlier_legs))
     )
     searches = (
-        timed.where(has("keyword"))
+        placed.where(has("keyword"))
         .groupBy("keyword")
         .agg(F.count("*").alias("searches"), F.count_distinct("session_id").alias("sessions"))
     )

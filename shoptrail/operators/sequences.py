@@ -14,7 +14,7 @@ from shoptrail.operators.combining import join_lookup
 from shoptrail.operators.filters import session_actions
 from shoptrail.operators.ordering import legs
 from shoptrail.operators.paths import SESSION, VISIT_ORDER, page_changes
-from shoptrail.operators.shaping import empty_rows, rows_of
+from shoptrail.operators.shaping import empty_rows, rows_of, spread
 from shoptrail.workspace import materialize
 
 LONG_SESSION_VISITS = 10_000
@@ -36,7 +36,18 @@ def _in_leg_order(column: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("leg", column)))[column]
 
 
-def _steps_reached(page_legs: DataFrame) -> DataFrame:
+def _trail() -> Column:
+    """A leg's pages as text, in which Spark finds a page much faster than a lambda can in a list."""
+    listed = F.array_join(F.col("pages").cast("array<string>"), ",")
+    return F.concat(F.lit(",,"), listed, F.lit(",")).alias("trail")
+
+
+def _mark(page: Column) -> Column:
+    """How a page appears in a trail."""
+    return F.concat(F.lit(","), page.cast("string"), F.lit(","))
+
+
+def _steps_reached(trails: DataFrame) -> DataFrame:
     """How many pages of a ``flow`` each session passes in order.
 
     Each leg works out by itself how far it would take a session from every possible starting
@@ -44,13 +55,18 @@ def _steps_reached(page_legs: DataFrame) -> DataFrame:
     """
     flow = F.col("flow")
 
-    def advance(done: Column, page: Column) -> Column:
-        return done + F.get(flow, done).eqNullSafe(page).cast("int")
+    def find_next(places: Column, page: Column) -> Column:
+        after = F.element_at(places, -1) + 1
+        return F.array_append(places, F.nullifzero(F.position(_mark(page), "trail", after)))
+
+    def reached_from(start: Column) -> Column:
+        remaining = F.slice(flow, start + 1, F.size(flow))
+        places = F.aggregate(remaining, F.lit([1]).cast("array<int>"), find_next)
+        return start + F.size(F.array_compact(places)) - 1
 
-    starts = F.sequence(F.lit(0), F.size(flow))
-    progress = F.transform(starts, lambda start: F.aggregate("pages", start, advance))
+    progress = F.transform(F.sequence(F.lit(0), F.size(flow)), reached_from)
     reached = F.aggregate(_in_leg_order("progress"), F.lit(0), lambda done, table: table[done])
-    summarised = page_legs.select(*SESSION, "flow", "leg", progress.alias("progress"))
+    summarised = trails.select(*SESSION, "flow", "leg", progress.alias("progress"))
     return summarised.groupBy(*SESSION, "flow").agg(reached.alias("reached"))
 
 
@@ -59,7 +75,8 @@ def ordered_page_funnel(visits: DataFrame, flow: Sequence[int]) -> DataFrame:
     if not flow:
         raise ValueError("a funnel needs at least one page")
     on_flow = _page_legs(visits.where(F.col("page_id").isin(*flow)))
-    reached = _steps_reached(on_flow.withColumn("flow", F.lit(list(flow)).cast("array<long>")))
+    wanted = F.lit(list(flow)).cast("array<long>").alias("flow")
+    reached = _steps_reached(on_flow.select(*SESSION, "leg", _trail(), wanted))
     counts = F.array(*(F.count_if(F.col("reached") > index) for index in range(len(flow))))
     sessions = F.col("counts")
     steps = (
@@ -97,10 +114,11 @@ def _mine_whole_sessions(page_legs: DataFrame, sessions: int, min_count: int, lo
 def _followers(visits: DataFrame, flows: DataFrame) -> DataFrame:
     """One row for each session and each of the flows that it contains, matched leg by leg."""
     by_page = F.explode(F.array_distinct("pages")).alias("page")
-    legs_by_page = _page_legs(page_changes(visits)).select("*", by_page)
+    page_legs = spread(_page_legs(page_changes(visits)), "leg", *SESSION)
+    legs_by_page = page_legs.select(*SESSION, "leg", "pages", _trail()).select("*", by_page).drop("pages")
     flows_by_page = flows.select("flow", F.explode(F.array_distinct("flow")).alias("page"))
     # A leg matters to a flow if they share a page, and is kept once: under the smallest they share.
-    once = F.col("page") == F.array_min(F.filter("flow", lambda p: F.array_contains("pages", p)))
+    once = F.col("page") == F.array_min(F.filter("flow", lambda p: F.contains("trail", _mark(p))))
     reached = _steps_reached(join_lookup(legs_by_page, flows_by_page, ["page"]).where(once))
     followed = reached.where(F.col("reached") == F.size("flow"))
     return followed.select("flow", F.lit(1).alias("sessions"))

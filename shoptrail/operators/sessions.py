@@ -107,11 +107,10 @@ def session_summary(actions: DataFrame, session_ids: DataFrame | None = None) ->
     """
     if session_ids is not None:
         actions = session_actions(actions, session_ids)
-    fragment = _single_action_fragment()
     interest = {"keyword": F.col("search_keyword"), "category": F.col("click_category_id")}
     facets = actions.select(
         "session_id",
-        rows_of(fragment | dict.fromkeys(interest), dict.fromkeys(fragment) | interest),
+        rows_of(_single_action_fragment(), interest),
     ).where(has("action_count") | has("keyword") | has("category"))
     return measure_fragments(
         merge_fragments(facets, by=list(interest)),
@@ -126,7 +125,9 @@ def session_detail(actions: DataFrame, session_ids: DataFrame) -> DataFrame:
 
     Further columns of ``session_ids``, such as the task that chose a session, come first.
     """
-    return join_lookup(actions, session_ids.distinct(), ["session_id"]).select(
+    # Spark moves a semi-join below the cleaning, so only the chosen rows are ever parsed.
+    chosen = session_actions(actions, session_ids)
+    return join_lookup(chosen, session_ids.distinct(), ["session_id"]).select(
         *(name for name in session_ids.columns if name != "session_id"),
         "user_id",
         "session_id",

@@ -32,11 +32,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def rows_of(*variants: Mapping[str, object]) -> Column:
-    """A generator that turns each row into one row per variant of name-to-value pairs."""
-    records = (F.struct(*(F.lit(v).alias(name) for name, v in row.items())) for row in variants)
+    """A generator that turns each row into one row per variant; what a variant omits is null."""
+    names = dict.fromkeys(name for variant in variants for name in variant)
+    records = (F.struct(*(F.lit(v.get(name)).alias(name) for name in names)) for v in variants)
     return F.inline(F.array(*records))
 
 
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, with a costly column fenced off from the filters that follow.
+
+    Spark pushes a filter below a projection by copying the column's expression into it, so each
+    mention would parse the text again. It cannot push a filter below a generator.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
+def timed(rows: DataFrame, time: str) -> DataFrame:
+    """The rows that have a time, which is parsed just once however it is used afterwards."""
+    return computed_once(rows, time).where(has(time))
+
+
 def fan_out(rows: DataFrame, name: str, conditions: Mapping[int, Column]) -> DataFrame:
     """Repeat each row for every id whose condition it meets, with the id in column ``name``.
 

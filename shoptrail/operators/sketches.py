@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.predicates import has, is_event
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.pairing import tiled_pairs
-from shoptrail.operators.shaping import rows_of
+from shoptrail.operators.shaping import rows_of, timed
 from shoptrail.workspace import materialize
 
 # Base-2 logarithms of the sketch sizes. Their standard errors are about 1.1% and 0.8%.
@@ -22,12 +22,12 @@ PERCENTILES = (25, 50, 90, 99)
 def daily_reach_sketches(events: DataFrame, precision: int = REACH_PRECISION) -> DataFrame:
     """HyperLogLog sketches of the ``users`` and ``sessions`` of each category and UTC ``day``."""
     return (
-        events.groupBy("category", utc_date("event_time").alias("day"))
+        timed(events, "event_time")
+        .groupBy("category", utc_date("event_time").alias("day"))
         .agg(
             F.hll_sketch_agg("user_id", precision).alias("users"),
             F.hll_sketch_agg("user_session", precision).alias("sessions"),
         )
-        .where(has("day"))
     )
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.predicates import has
 from shoptrail.functions.times import seconds_between, time_slice
 from shoptrail.operators.combining import join_lookup
+from shoptrail.operators.shaping import timed
+from shoptrail.workspace import materialize
 
 PAUSE_SECONDS = 1800
 
@@ -17,9 +19,9 @@ PAUSE_SECONDS = 1800
 def spans(rows: DataFrame, time: str, pause: int, by: tuple[str, ...], *counts: Column) -> DataFrame:
     """First time, last time and ``counts`` per user, ``stretch`` of time and ``by``."""
     return (
-        rows.groupBy("user_id", time_slice(time, pause).alias("stretch"), *by)
+        timed(rows.where(has("user_id")), time)
+        .groupBy("user_id", time_slice(time, pause).alias("stretch"), *by)
         .agg(F.min(time).alias("start_time"), F.max(time).alias("end_time"), *counts)
-        .where(has("user_id", "start_time"))
     )
 
 
@@ -39,9 +41,10 @@ def number_visits(user_spans: DataFrame, pause: int = PAUSE_SECONDS) -> DataFram
 
 def gap_sessions(events: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
     """One row per visit, with its events and the number of supplied session ids among them."""
-    by_session = spans(events, "event_time", pause, ("user_session",), F.count("*").alias("events"))
-    numbered = number_visits(by_session.groupBy("user_id", "stretch").agg(*extent()), pause)
     stretch = ["user_id", "stretch"]
+    by_session = spans(events, "event_time", pause, ("user_session",), F.count("*").alias("events"))
+    by_session = materialize(by_session, "spans")
+    numbered = number_visits(by_session.groupBy(*stretch).agg(*extent()), pause)
     return (
         join_lookup(by_session, numbered.select(*stretch, "visit_no"), stretch)
         .groupBy("user_id", "visit_no")

@@ -4,13 +4,14 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.concurrency import side_by_side
-from shoptrail.functions.predicates import has
+from shoptrail.functions.predicates import has, in_period
 from shoptrail.operators import baskets, categories, paths, sampling, sessions
+from shoptrail.operators.ordering import legs
 from shoptrail.operators.shaping import empty_rows, fan_out, literal_rows
 from shoptrail.plans import analyses, cohorts
 from shoptrail.plans.inputs import Inputs
@@ -20,6 +21,7 @@ from shoptrail.plans.tasks import (
     RANDOM,
     SESSION,
     TOP10,
+    Period,
     Task,
     task_batches,
     task_ids,
@@ -43,19 +45,36 @@ def category_rankings(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
 
 
 def conversion_rates(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
-    """Single-hop conversion along each task's flow. Tasks with equal dates share the ordering."""
+    """Single-hop conversion along each task's flow.
+
+    Visits are shuffled and put in order once. Each leg is then clipped to every distinct period.
+    """
     spark = inputs.actions.sparkSession
-    hops = [(task, hop) for task in tasks for hop in paths.flow_hops(task.flow)]
-    sharers = {task.period: task for task, _ in hops}
+    tasks = [task for task in tasks if paths.flow_hops(task.flow)]
+    if not tasks:
+        return empty_rows(spark, schemas.RESULT_TABLES["page_convert_rate"])
+    periods = list(dict.fromkeys(task.period for task in tasks))
+    task_hops = [(task, hop) for task in tasks for hop in paths.flow_hops(task.flow)]
+    hops = [hop for _, hop in task_hops]
     hop_rows = literal_rows(
         spark,
-        ((*hop, task.task_id, sharers[task.period].task_id) for task, hop in hops),
-        schemas.schema(paths.HOPS, task_id=schemas.LONG, period=schemas.LONG),
+        ((*hop, task.task_id, periods.index(task.period)) for task, hop in task_hops),
+        schemas.schema(paths.HOPS, task_id=schemas.LONG, period=schemas.INT),
+    )
+
+    def pages_within(period: Period) -> Column:
+        return F.filter("steps", lambda step: in_period(*period, on=step["date"]))["page_id"]
+
+    visits = paths.page_visits(cohorts.in_any_period(inputs.actions, tasks), "date")
+    clipped = F.posexplode(F.array(*map(pages_within, periods))).alias("period", "pages")
+    evidence = (
+        legs(paths.with_twins(visits, hops), paths.SESSION, paths.VISIT_ORDER)
+        .select("session_id", "leg", clipped)
+        .where(F.size("pages") > 0)
+        .select("period", "session_id", "leg", *paths.hop_evidence(F.col("pages"), hops))
     )
-    visits = paths.visits_for_hops(paths.page_visits(inputs.actions, "date"), [h for _, h in hops])
-    by_period = fan_out(visits, "period", {t.task_id: t.covers_date() for t in sharers.values()})
-    rates = paths.hop_conversion(by_period, F.broadcast(hop_rows), by=["period"])
-    return rates.select("task_id", *schemas.CONVERSION.names)
+    counts = paths.count_hop_sessions(evidence, F.broadcast(hop_rows), by=["period"])
+    return paths.with_convert_rate(counts).select("task_id", *schemas.CONVERSION.names)
 
 
 def drawn_summaries(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:

@@ -49,6 +49,8 @@ TASKS_PER_SCAN = 32
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+Period = tuple[dt.date | None, dt.date | None]
+
 
 @dataclass(frozen=True)
 class Task:
@@ -72,7 +74,7 @@ class Task:
     min_confidence: float = MIN_CONFIDENCE
 
     @property
-    def period(self) -> tuple[dt.date | None, dt.date | None]:
+    def period(self) -> Period:
         """The first and last date that the task covers; None is an open end."""
         return self.start_date, self.end_date
 

@@ -11,6 +11,7 @@ from shoptrail import schemas
 from shoptrail.functions.records import is_record, record_fields, strip_line_marks, unquote
 from shoptrail.operators.cleaning import clean_actions, clean_events, clean_users
 from shoptrail.operators.combining import join_lookup
+from shoptrail.operators.shaping import computed_once
 from shoptrail.sources.stores import AppendTable
 
 GOOD = "good"
@@ -41,19 +42,20 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     value becomes null and never rejects a line.
     """
     text = F.col("_text")
-    outcome = (
-        F.when((F.trim(text) == "") | (text == ",".join(kind.raw.names)), SKIPPED)
-        .when(is_record(text, len(kind.raw)), GOOD)
-        .otherwise(QUARANTINED)
-    )
-    split = (
-        lines.withColumn("_text", strip_line_marks("line"))
-        .withColumn("outcome", outcome)
-        .withColumn("_fields", F.when(F.col("outcome") == GOOD, record_fields(text)))
+    is_filler = (F.trim(text) == "") | (text == ",".join(kind.raw.names))
+    stripped = computed_once(lines.withColumn("_text", strip_line_marks(F.col("line"))), "_text")
+    split = computed_once(stripped.withColumn("_fields", record_fields(text)), "_fields")
+    is_good = is_record(text, F.col("_fields"), len(kind.raw))
+    judged = split.withColumn("outcome", F.when(is_filler, SKIPPED).when(is_good, GOOD).otherwise(QUARANTINED))
+    outcome = F.col("outcome")
+    kept = judged.withColumns(
+        {
+            "_fields": F.when(outcome == GOOD, F.col("_fields")),
+            "line": F.when(outcome == QUARANTINED, F.col("line")),
+        }
     )
     fields = (unquote(F.get("_fields", i)).alias(name) for i, name in enumerate(kind.raw.names))
-    broken_line = F.when(F.col("outcome") == QUARANTINED, F.col("line")).alias("line")
-    return kind.clean(split.select(*ORIGIN, "outcome", broken_line, *fields))
+    return kind.clean(computed_once(kept, "_fields").select(*ORIGIN, "outcome", "line", *fields))
 
 
 def good_rows(lines: DataFrame, kind: FileKind) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail import schemas
 from shoptrail.operators.cleaning import clean_actions, clean_events, clean_users
@@ -16,21 +17,29 @@ INPUT_TABLES = {
     "user_lines": schemas.LINES,
 }
 
+# By default Spark ignores a file whose modification time is a week behind the newest it has seen.
+_NEVER_TOO_OLD = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same table as a stream of the files that are there and of those that arrive later."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    """A stream of the Parquet files in a folder, and of those that arrive there later."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_TABLES[name])
 
 
 def row_address() -> Column:

@@ -6,7 +6,7 @@ before and after them. A batch that is replayed after a stop thus finds the same
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -52,13 +52,15 @@ class _SessionSums(StreamJob):
     totals lose what the old parts gave and gain what the new ones give.
     """
 
+    PART_KEY: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, path: str, totals: StructType, *keys: str):
         super().__init__(spark, path)
         self._totals = self._keyed_table("totals", totals, *keys)
 
     @abstractmethod
     def _parts(self, actions: DataFrame) -> DataFrame:
-        """A streaming aggregate with one row per ``session_id`` and ``part``."""
+        """A streaming aggregate with one row per ``PART_KEY``."""
 
     @abstractmethod
     def _shares(self, parts: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ class _SessionSums(StreamJob):
         return {"parts": for_each_update(self._parts(clean_actions(raw)), self._store)}
 
     def _store(self, changed: DataFrame, label: str) -> None:
-        parts = self._keyed_table("parts", schemas.schema(changed.schema), "session_id", "part")
+        parts = self._keyed_table("parts", schemas.schema(changed.schema), *self.PART_KEY)
         version = parts.upsert(changed, label)
         changed = parts.rows_of(version)
         before = session_actions(parts.read(before=version), changed)
@@ -83,6 +85,8 @@ class _SessionSums(StreamJob):
 class SessionStats(_SessionSums):
     """Keeps the duration and depth histograms of the sessions of ``users``. Sessions never expire."""
 
+    PART_KEY = ("session_id", "user_id", "page_block")
+
     def __init__(self, spark: SparkSession, path: str, users: DataFrame):
         super().__init__(spark, path, schemas.SESSION_STATS)
         self._users = users
@@ -94,8 +98,7 @@ class SessionStats(_SessionSums):
     def _parts(self, actions: DataFrame) -> DataFrame:
         # Aggregating first lets a dominant user reach the join as a few fragments.
         fragments = sessions.session_fragments(actions.where(has("session_id", "user_id")), ["user_id"])
-        known = cohort_actions(fragments, self._users)
-        return known.withColumn("part", F.struct("user_id", "page_block"))
+        return cohort_actions(fragments, self._users)
 
     def _shares(self, parts: DataFrame) -> DataFrame:
         metrics = sessions.measure_fragments(sessions.merge_fragments(parts, ["sign"]), ["sign"])
@@ -109,6 +112,8 @@ class PageConversion(_SessionSums):
     leg. Copies of a row are one visit.
     """
 
+    PART_KEY = ("session_id", "leg")
+
     def __init__(self, spark: SparkSession, path: str, flow: paths.Flow):
         counts = StructType([f for f in schemas.CONVERSION if f.name != "convert_rate"])
         super().__init__(spark, path, counts, "page_flow", "step")
@@ -118,24 +123,12 @@ class PageConversion(_SessionSums):
         return paths.with_convert_rate(self._totals.read())
 
     def _parts(self, actions: DataFrame) -> DataFrame:
-        pages = F.col("steps.page_id")
-        following = F.slice(pages, 2, F.size(pages))
-        moves = F.array_distinct(F.arrays_zip(pages.alias("from_page"), following.alias("next_page")))
+        evidence = paths.hop_evidence(F.col("steps.page_id"), paths.flow_hops(self._flow))
         ordered = legs(paths.page_visits(actions), paths.SESSION, paths.VISIT_ORDER)
-        return ordered.select(
-            "session_id", F.col("leg").alias("part"), pages[0].alias("opening"), moves.alias("moves")
-        )
+        return ordered.select("session_id", "leg", *evidence)
 
     def _shares(self, parts: DataFrame) -> DataFrame:
-        # A leg's last move has no next page of its own: it leads to the opening of the next leg.
-        next_opening = F.lead("opening").over(Window.partitionBy("sign", "session_id").orderBy("part"))
-        moves = (
-            parts.withColumn("next_opening", next_opening)
-            .select("sign", "session_id", "next_opening", F.inline("moves"))
-            .join(paths.hop_table(self.spark, self._flow), "from_page")
-        )
-        hopped = F.coalesce("next_page", "next_opening") == F.col("to_page")
-        return paths.count_hop_sessions(moves, ["sign", "page_flow", "step"], hopped)
+        return paths.count_hop_sessions(parts, paths.hop_table(self.spark, self._flow), ["sign"])
 
 
 class GapSessions(StreamJob):

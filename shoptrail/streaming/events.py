@@ -10,6 +10,7 @@ from shoptrail.functions.times import DAY_SECONDS, seconds_between, time_slice
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.prepare import events_to_actions
 from shoptrail.operators.profiles import sales_figures, user_tiers, user_totals
+from shoptrail.operators.shaping import timed
 from shoptrail.sources.stores import KeyedTable
 from shoptrail.streaming.base import StreamJob, for_each_update
 
@@ -25,11 +26,20 @@ class PreparedActions(StreamJob):
 
 
 class DistinctEvents(StreamJob):
-    """Appends each typed event once, however late its copies come. Timeless rows are set aside."""
+    """Appends each typed event once, however late its copies come. Timeless rows are set aside.
+
+    State holds the 32-byte SHA-256 digest of each event and not the event itself.
+    """
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         typed = clean_events(raw.withColumn("as_sent", F.struct(*schemas.RAW_EVENTS.names)))
-        distinct = typed.where(has("event_time")).select(*schemas.EVENTS.names).dropDuplicates()
+        content = F.struct(*schemas.EVENTS.names).withField("event_time", F.unix_seconds("event_time"))
+        distinct = (
+            timed(typed, "event_time")
+            .select(*schemas.EVENTS.names, F.unhex(F.sha2(F.to_json(content), 256)).alias("digest"))
+            .dropDuplicates(["digest"])
+            .drop("digest")
+        )
         timeless = typed.where(~has("event_time")).select("as_sent.*")
         return {
             "events": self._append_to("events", distinct),
@@ -77,8 +87,7 @@ class CategoryWindows(StreamJob):
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         windows = (
-            clean_events(raw)
-            .where(is_event("view", "cart", "purchase"))
+            timed(clean_events(raw).where(is_event("view", "cart", "purchase")), "event_time")
             .groupBy(F.window("event_time", self.LENGTH, self.SLIDE), "category")
             .agg(*sales_figures())
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -109,7 +118,7 @@ class CartPurchases(StreamJob):
     )
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        events = clean_events(raw).where(has("user_id", "product_id", "event_time"))
+        events = timed(clean_events(raw).where(has("user_id", "product_id")), "event_time")
 
         def moments(event_type: str) -> DataFrame:
             time = f"{event_type}_time"
