@@ -18,7 +18,6 @@ KEPT = "kept"
 INSERTED = "inserted"
 UPDATED = "updated"
 
-_FIRST_FILL = "initial"
 _TOTALS = tuple(schemas.USER_TOTALS.names[1:])
 
 
@@ -48,7 +47,8 @@ class _ChangeTrackedTable:
         return self._table.read()
 
     def _fill(self, rows: DataFrame) -> None:
-        self._table.replace(rows.withColumn("change", F.lit(KEPT)), label=_FIRST_FILL)
+        if not self._table.versions():
+            self._table.replace(rows.withColumn("change", F.lit(KEPT)))
 
     def _upsert(self, rows: DataFrame) -> None:
         keys = list(self._table.keys)
@@ -106,8 +106,8 @@ class UserTable(_ChangeTrackedTable):
 class UserTotalsTable:
     """Every user's totals, and the late events that have been folded into them.
 
-    New events are recorded first, and each record is folded in under its own label. A run that
-    stops between the two is completed by the next, and no event is counted twice.
+    New events are recorded first, and the totals are then updated under the number of the last
+    record they include. A run that stops between the two is completed by the next.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -116,7 +116,8 @@ class UserTotalsTable:
 
     def initialize(self, events: DataFrame) -> None:
         """Total the whole event log, unless that has been done."""
-        self._totals.replace(user_totals(events), label=_FIRST_FILL)
+        if not self._totals.versions():
+            self._totals.replace(user_totals(events))
 
     def read(self) -> DataFrame:
         """Every user's current totals and tier."""
@@ -129,28 +130,25 @@ class UserTotalsTable:
         """
         delivered = delivered.where(has("user_id")).select(*schemas.EVENTS.names)
         counted = events.select(*schemas.EVENTS.names).unionByName(self._late_events.read())
-        latest = self._late_events.append(
-            unseen_rows(materialize(delivered, "delivered-events"), counted)
-        )
-        folded = {version.label: version for version in self._totals.versions()}
-        for record in self._late_events.versions():
-            if record.label not in folded:
-                folded[record.label] = self._fold_in(record)
-        return self._moves(latest, folded[latest.label])
-
-    def _fold_in(self, record: Version) -> Version:
-        events = self._late_events.rows_of(record)
-        parts = user_totals(events).unionByName(cohort_actions(self._totals.read(), events))
-        sums = parts.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-        return self._totals.upsert(sums, label=record.label)
-
-    def _moves(self, record: Version, update: Version) -> DataFrame:
-        new_events = self._late_events.rows_of(record)
-        counts = new_events.groupBy("user_id").agg(F.count("*").alias("new_events"))
-        before = user_tiers(cohort_actions(self._totals.read(before=update), new_events))
+        self._late_events.append(unseen_rows(materialize(delivered, "delivered-events"), counted))
+
+        last_folded = self._last_folded()
+        records = [record for record in self._late_events.versions() if record.number > last_folded]
+        new_events = self._late_events.rows_of(*records)
+        additions = user_totals(new_events, (), F.count("*").alias("new_events"))
+        before = cohort_actions(self._totals.read(), new_events)
+        sums = (F.sum(name).alias(name) for name in _TOTALS)
+        after = union_all([before, additions]).groupBy("user_id").agg(*sums)
+        update = self._totals.upsert(after, label=str(records[-1].number))
+
+        old_levels = user_tiers(before).select("user_id", F.col("user_level").alias("old_level"))
         return (
             user_tiers(self._totals.rows_of(update))
-            .join(counts, "user_id")
-            .join(before.select("user_id", F.col("user_level").alias("old_level")), "user_id", "left")
-            .select("user_id", "new_events", *_TOTALS, "old_level", F.col("user_level").alias("new_level"))
+            .withColumnRenamed("user_level", "new_level")
+            .join(additions.select("user_id", "new_events"), "user_id")
+            .join(old_levels, "user_id", "left")
+            .select("user_id", "new_events", *_TOTALS, "old_level", "new_level")
         )
+
+    def _last_folded(self) -> int:
+        return max((int(v.label) for v in self._totals.versions() if v.kind == "upsert"), default=0)

@@ -13,6 +13,10 @@ def has_definition(name: str) -> bool:
 
 
 def definition(name: str) -> str:
-    """The text of ``sql/<name>.sql``, with each ``{{other}}`` replaced by that file as a subquery."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda include: f"(\n{definition(include[1])})", text)
+    """The complete query of ``sql/<name>.sql``."""
+    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Replace each ``{{name}}`` by that definition, as a subquery."""
+    return _INCLUDE.sub(lambda include: f"(\n{definition(include[1])})", sql)

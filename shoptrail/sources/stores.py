@@ -63,6 +63,10 @@ class VersionedTable:
         """The completed writes, oldest first."""
         return [version for version in self._attempts() if self._is_committed(version)]
 
+    def labelled(self, label: str) -> Version | None:
+        """The completed write with this label, if there is one."""
+        return next((v for v in self._attempts() if v.label == label and self._is_committed(v)), None)
+
     def rows_of(self, *versions: Version) -> DataFrame:
         """The rows that were written in these versions."""
         return self._scan(version.folder for version in versions).drop("version")
@@ -85,12 +89,10 @@ class VersionedTable:
     def _write(
         self, rows: DataFrame, kind: str, label: str | None, subfolders: Iterable[str] = ()
     ) -> Version:
-        """Write a new version, unless one of this kind and ``label`` is complete already."""
-        attempts = self._attempts()
-        for earlier in attempts:
-            if (earlier.kind, earlier.label) == (kind, label) and self._is_committed(earlier):
-                return earlier
-        number = attempts[-1].number + 1 if attempts else 1
+        """Write a new version, unless one with this ``label`` is complete already."""
+        if label and (earlier := self.labelled(label)):
+            return earlier
+        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
         version = Version(number, kind, label or uuid.uuid4().hex)
         rows = rows.to(self.schema)
         if self._partition_by and self._rebalance:
@@ -117,9 +119,9 @@ class AppendTable(VersionedTable):
 class KeyedTable(VersionedTable):
     """A table that is updated by key.
 
-    An upsert writes just the changed rows, and reading lays them over the last full snapshot. After
-    ``compact_after`` upserts a new snapshot is written. That assumes a single writer; a table with
-    several must pass None.
+    An upsert writes just the changed rows, and reading lays them over the last full snapshot. Once
+    there are ``compact_after`` of them, the next one first writes a new snapshot. That assumes a
+    single writer; a table with several must pass None.
     """
 
     def __init__(
@@ -140,11 +142,10 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> Version:
         """Put ``rows`` in place of all stored rows with their keys, once per ``label``."""
-        version = self._write(rows, "upsert", label)
         _, upserts = self._current()
         if self._compact_after is not None and len(upserts) >= self._compact_after:
             self.replace(self.read())
-        return version
+        return self._write(rows, "upsert", label)
 
     def read(self, before: Version | None = None) -> DataFrame:
         """The table as it is now, or as it was just ``before`` a version."""

@@ -5,6 +5,7 @@ before and after them. A batch that is replayed after a stop thus finds the same
 """
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from shoptrail.operators.combining import join_lookup, upsert_result
 from shoptrail.operators.filters import cohort_actions, session_actions
 from shoptrail.operators.ordering import legs
 from shoptrail.operators.shaping import union_all
-from shoptrail.streaming.base import StreamJob, for_each_update
+from shoptrail.sources.stores import KeyedTable, Version
+from shoptrail.streaming.base import StreamJob, batch_label, upsert_changes
 
 
 class DailyTopCategories(StreamJob):
@@ -34,15 +36,15 @@ class DailyTopCategories(StreamJob):
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         counts = categories.category_counts(clean_actions(raw).where(has("date")), by=["date"])
-        return {"counts": for_each_update(counts, self._store)}
+        return {"counts": upsert_changes(counts, self._counts, then=self._rank)}
 
     def result(self) -> DataFrame:
         return self._ranking.read()
 
-    def _store(self, changed: DataFrame, label: str) -> None:
-        days = self._counts.rows_of(self._counts.upsert(changed, label)).select("date").distinct()
+    def _rank(self, change: Version) -> None:
+        days = self._counts.rows_of(change).select("date").distinct()
         counts = join_lookup(self._counts.read(), days, ["date"], "left_semi")
-        self._ranking.upsert(categories.top_categories(counts, by=["date"]), label)
+        self._ranking.upsert(categories.top_categories(counts, by=["date"]), change.label)
 
 
 class _SessionSums(StreamJob):
@@ -67,19 +69,19 @@ class _SessionSums(StreamJob):
         """What the sessions in ``parts`` add to the totals, separately for each ``sign``."""
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"parts": for_each_update(self._parts(clean_actions(raw)), self._store)}
+        parts = self._parts(clean_actions(raw))
+        table = self._keyed_table("parts", schemas.schema(parts.schema), *self.PART_KEY)
+        return {"parts": upsert_changes(parts, table, then=partial(self._adjust, table))}
 
-    def _store(self, changed: DataFrame, label: str) -> None:
-        parts = self._keyed_table("parts", schemas.schema(changed.schema), *self.PART_KEY)
-        version = parts.upsert(changed, label)
-        changed = parts.rows_of(version)
-        before = session_actions(parts.read(before=version), changed)
+    def _adjust(self, parts: KeyedTable, change: Version) -> None:
+        changed = parts.rows_of(change)
+        before = session_actions(parts.read(before=change), changed)
         after = upsert_result(before, changed, parts.keys)
         signed = union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
         terms = union_all([self._totals.read().withColumn("sign", F.lit(1)), self._shares(signed)])
         counters = (name for name in self._totals.schema.names if name not in self._totals.keys)
         sums = (F.sum(F.col("sign") * F.col(name)).alias(name) for name in counters)
-        self._totals.replace(terms.groupBy(*self._totals.keys).agg(*sums), label)
+        self._totals.replace(terms.groupBy(*self._totals.keys).agg(*sums), change.label)
 
 
 class SessionStats(_SessionSums):
@@ -152,12 +154,12 @@ class GapSessions(StreamJob):
         self._pause = pause
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"visits": for_each_update(clean_actions(raw), self._store)}
+        return {"visits": clean_actions(raw).writeStream.foreachBatch(self._merge)}
 
     def result(self) -> DataFrame:
         return self._visits.read()
 
-    def _store(self, actions: DataFrame, label: str) -> None:
+    def _merge(self, actions: DataFrame, batch_id: int) -> None:
         arrived = visits.spans(
             actions,
             "action_time",
@@ -173,4 +175,4 @@ class GapSessions(StreamJob):
             .groupBy("user_id", "visit_no")
             .agg(*visits.extent(), *(F.sum(name).alias(name) for name in self.COUNTS))
         )
-        self._visits.upsert(merged, label)
+        self._visits.upsert(merged, batch_label(batch_id))

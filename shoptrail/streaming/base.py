@@ -5,6 +5,7 @@ is kept in RocksDB and not on the executors' heap.
 """
 
 import contextlib
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoptrail.sources.stores import KeyedTable
+from shoptrail.sources.stores import KeyedTable, Version
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,25 +23,44 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextlib.contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open. A query copies them as it starts."""
-    supplied = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in supplied:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        supplied = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in supplied:
-            spark.conf.unset(name)
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in supplied:
+                spark.conf.unset(name)
+
+
+def batch_label(batch_id: int) -> str:
+    """The label of a micro-batch's writes. A replay repeats it, so they are applied only once."""
+    return f"batch{batch_id}"
+
+
+def upsert_changes(
+    aggregate: DataFrame, table: KeyedTable, then: Callable[[Version], None] | None = None
+) -> DataStreamWriter:
+    """Upsert the rows that each micro-batch changes, and ``then`` hand on the stored version."""
 
+    def store(changed: DataFrame, batch_id: int) -> None:
+        version = table.labelled(batch_label(batch_id))
+        if version:
+            # The rows are stored already, but Spark's own state advances only if they are computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            version = table.upsert(changed, batch_label(batch_id))
+        if then:
+            then(version)
 
-def for_each_update(rows: DataFrame, store: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-    """Hand each micro-batch's changed rows to ``store`` with a label that a replay repeats."""
-    return rows.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: store(changed, f"batch{batch_id}")
-    )
+    return aggregate.writeStream.outputMode("update").foreachBatch(store)
 
 
 class StreamJob(ABC):

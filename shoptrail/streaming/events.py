@@ -12,7 +12,7 @@ from shoptrail.operators.prepare import events_to_actions
 from shoptrail.operators.profiles import sales_figures, user_tiers, user_totals
 from shoptrail.operators.shaping import timed
 from shoptrail.sources.stores import KeyedTable
-from shoptrail.streaming.base import StreamJob, for_each_update
+from shoptrail.streaming.base import StreamJob, upsert_changes
 
 
 class PreparedActions(StreamJob):
@@ -61,7 +61,7 @@ class UserTiers(StreamJob):
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         tiers = user_tiers(user_totals(clean_events(raw)))
-        return {"tiers": for_each_update(tiers, self._tiers().upsert)}
+        return {"tiers": upsert_changes(tiers, self._tiers())}
 
     def result(self) -> DataFrame:
         return self._tiers().read()
@@ -92,7 +92,7 @@ class CategoryWindows(StreamJob):
             .agg(*sales_figures())
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
-        return {"windows": for_each_update(windows, self._windows().upsert)}
+        return {"windows": upsert_changes(windows, self._windows())}
 
     def result(self) -> DataFrame:
         return self._windows().read()

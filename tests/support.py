@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoptrail import schemas
+from shoptrail.queries.definitions import expand
 from shoptrail.sources.tables import INPUT_TABLES
 
 
@@ -33,6 +35,23 @@ def frame(spark: SparkSession, records: Iterable[Mapping], schema: StructType |
     return spark.createDataFrame(arrow_table(records, schema), schema)
 
 
+def at(seconds: int | None) -> dt.datetime | None:
+    """The time so many seconds after the start of 2024."""
+    return None if seconds is None else dt.datetime(2024, 1, 1) + dt.timedelta(seconds=seconds)
+
+
+def visit_rows(spark: SparkSession, visits: Iterable[tuple]) -> DataFrame:
+    """Page visits from ``(session, seconds, page)`` tuples."""
+    records = ({"session_id": s, "action_time": at(t), "page_id": page} for s, t, page in visits)
+    return frame(spark, records, "session_id string, action_time timestamp, page_id long")
+
+
+def action_rows(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
+    """Typed actions; an id list that a record leaves out is empty."""
+    no_ids = {name: [] for name in schemas.ID_LISTS}
+    return frame(spark, (no_ids | dict(record) for record in records), schemas.ACTIONS)
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a data folder. A table that is not given is written without rows."""
     for name, schema in INPUT_TABLES.items():
@@ -47,10 +66,15 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        cursor = database.execute(sql)
+        cursor = database.execute(expand(sql))
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """Just the rows. ``{{name}}`` in the query stands for that SQL definition."""
+    return run_sql(data_dir, sql)[1]
+
+
 def _plain(value):
     if isinstance(value, dt.datetime) and value.tzinfo:
         return value.astimezone(dt.UTC).replace(tzinfo=None)
