@@ -20,7 +20,7 @@ from shoptrail.queries.catalog import all_queries
 from shoptrail.session import build_session
 from shoptrail.sources import deliveries
 from shoptrail.sources.csv_files import read_csv, read_lines
-from shoptrail.sources.jdbc import export_jdbc
+from shoptrail.sources.jdbc import export_jdbc, read_jdbc_tasks
 from shoptrail.sources.stores import result_tables
 from shoptrail.sources.tables import row_address, stream_files
 from shoptrail.streaming import actions, events
@@ -74,6 +74,18 @@ def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=60)
 
 
+def _connection_properties(options: argparse.Namespace) -> dict[str, str]:
+    return json.loads(options.properties.read_text()) if options.properties else {}
+
+
+def _tasks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.tasks.startswith("jdbc:"):
+        return read_jdbc_tasks(spark, options.tasks, properties=_connection_properties(options))
+    if options.tasks.endswith((".json", ".jsonl")):
+        return spark.read.json(options.tasks, schemas.TASKS, mode="FAILFAST")
+    return _read(spark, options.tasks, schemas.TASKS, "parquet")
+
+
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     if options.mode == "raw":
         _require(options, "raw mode", "events")
@@ -90,9 +102,7 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
 
 def _run(options: argparse.Namespace) -> int:
     spark = build_session()
-    task_format = "json" if options.tasks.endswith((".json", ".jsonl")) else "parquet"
-    tasks = _read(spark, options.tasks, schemas.TASKS, task_format)
-    runner = TaskRunner(tasks, _inputs(spark, options), options.results)
+    runner = TaskRunner(_tasks(spark, options), _inputs(spark, options), options.results)
     report = runner.run_pending() if options.task_id is None else runner.run_task(options.task_id)
     _show(report.orderBy("task_id"))
     return SUCCESS if report.where(F.col("status") == FAILED).isEmpty() else TASK_FAILED
@@ -139,7 +149,7 @@ def _export(options: argparse.Namespace) -> int:
     task_ids = options.task_id or table.task_ids()
     if unknown := sorted(set(task_ids) - set(table.task_ids())):
         raise UsageError(f"{options.table} holds no result for tasks {unknown}")
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    properties = _connection_properties(options)
     exported = export_jdbc(
         table.read(task_ids), options.url, options.table, task_ids=task_ids, properties=properties
     )
@@ -172,7 +182,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     option = command("run", _run, "run one task, or every task that has not finished")
-    option("--tasks", required=True, help="the task table: Parquet, or JSON lines if named so")
+    option("--tasks", required=True, help="the task table: Parquet, a .json file or a JDBC URL")
+    option("--properties", type=Path, help="JSON file of connection properties for that URL")
     option("--results", required=True, help="folder for the result tables and the statuses")
     option("--task-id", type=int, help="run just this task, even if it has finished")
     option("--mode", choices=("actions", "raw"), default="actions", help="raw derives the actions")

@@ -41,7 +41,8 @@ def unusual_sessions(events: DataFrame, threshold: float = UNUSUAL_SCORE) -> Dat
     and a session scores as its most extreme trait.
     """
     sessions = materialize(session_traits(events), "session-traits")
-    norms = sessions.agg(*(F.percentile_approx(F.log1p(t), [TYPICAL, HIGH]) for t in TRAITS)).first()
+    quantiles = (F.percentile_approx(F.log1p(trait), [TYPICAL, HIGH], 2000) for trait in TRAITS)
+    norms = sessions.agg(*quantiles).first()
     scores = []
     for trait, norm in zip(TRAITS, norms, strict=True):
         typical, high = norm or (0.0, 0.0)

@@ -27,6 +27,11 @@ def join_lookup(
     return _join_null_safe(rows, table.where(has(*keys)), keys, how)
 
 
+def restrict_to(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key occurs in ``others``, however often it occurs on either side."""
+    return join_lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def upsert_result(existing: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``updates``, plus the existing rows whose key is not updated. Null is a key like any."""
     kept = _join_null_safe(existing, updates.select(*keys), keys, "left_anti")
@@ -41,11 +46,6 @@ def unseen_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     remain are compared in full, which makes hash collisions harmless.
     """
     delivered = delivered.select(*stored.columns)
-    fingerprint = F.xxhash64(*stored.columns).alias("_fingerprint")
-    suspects = join_lookup(
-        stored.select("*", fingerprint),
-        delivered.select(fingerprint).distinct(),
-        ["_fingerprint"],
-        "left_semi",
-    )
-    return delivered.distinct().subtract(suspects.drop("_fingerprint").distinct())
+    digest = F.xxhash64(*stored.columns).alias("_digest")
+    suspects = restrict_to(stored.select("*", digest), delivered.select(digest), "_digest")
+    return delivered.distinct().subtract(suspects.drop("_digest").distinct())

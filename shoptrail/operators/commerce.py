@@ -7,7 +7,7 @@ from shoptrail.functions.predicates import has, is_event
 from shoptrail.functions.times import DAY_SECONDS, seconds_between, time_slice, utc_date
 from shoptrail.operators.combining import join_lookup
 from shoptrail.operators.profiles import sales_figures
-from shoptrail.operators.shaping import rows_of, timed, union_all
+from shoptrail.operators.shaping import computed_once, rows_of, timed, union_all
 
 WEEK_DAYS = 7
 
@@ -58,7 +58,8 @@ def category_purchase_funnel(events: DataFrame) -> DataFrame:
     """
     key = ["user_session", "category"]
     time = F.col("event_time")
-    steps = events.where(has("user_session") & is_event("view", "cart", "purchase"))
+    steps = events.where(is_event("view", "cart", "purchase"))
+    steps = computed_once(steps, "user_session").where(has(*key))
     viewers = (
         steps.groupBy(*key)
         .agg(

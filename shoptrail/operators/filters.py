@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import in_cohort, in_period, shows_interest
 from shoptrail.functions.text import clean_text
-from shoptrail.operators.combining import join_lookup
+from shoptrail.operators.combining import restrict_to
 
 
 def filter_dates(
@@ -58,13 +58,7 @@ def filter_list_overlap(rows: DataFrame, column: str, values: Sequence[str] | No
 
 def cohort_actions(actions: DataFrame, users: DataFrame) -> DataFrame:
     """The actions of the given users. A user who is listed twice multiplies nothing."""
-    return join_lookup(actions, users.select("user_id").distinct(), ["user_id"], "left_semi")
-
-
-def session_actions(actions: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The rows of the sessions that occur in ``sessions``."""
-    ids = sessions.select("session_id").distinct()
-    return join_lookup(actions, ids, ["session_id"], "left_semi")
+    return restrict_to(actions, users, "user_id")
 
 
 def matching_sessions(
@@ -75,4 +69,4 @@ def matching_sessions(
     """All actions of each session that searches one of the keywords or clicks a listed category."""
     if not keywords and not categories:
         return actions
-    return session_actions(actions, actions.where(shows_interest(keywords, categories)))
+    return restrict_to(actions, actions.where(shows_interest(keywords, categories)), "session_id")

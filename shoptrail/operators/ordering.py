@@ -51,7 +51,7 @@ def legs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     fields = dict.fromkeys([*order, *(c for c in rows.columns if c not in (*keys, "leg"))])
     leg = "leg" if "leg" in rows.columns else leg_of(order[0])
     steps = F.sort_array(F.collect_set(F.struct(*fields)))
-    return rows.groupBy(*keys, leg).agg(steps.alias("steps"))
+    return rows.groupBy(leg, *keys).agg(steps.alias("steps"))
 
 
 def with_neighbours(
@@ -75,7 +75,7 @@ def with_neighbours(
     lined_up = F.arrays_zip("steps", *(shifted(*shift).alias(n) for n, shift in shifts.items()))
     steps = (
         ordered.select(*keys, "leg", F.size("steps").alias("_size"), lined_up.alias("_lined_up"))
-        .select(*keys, "leg", "_size", F.posexplode("_lined_up").alias("_place", "_row"))
+        .select(*keys, "leg", "_size", F.posexplode_outer("_lined_up").alias("_place", "_row"))
         .where(has("_row.steps"))
         .select(*keys, "leg", "_size", "_place", "_row.steps.*", *(f"_row.{n}" for n in shifts))
     )

@@ -135,7 +135,7 @@ def count_hop_sessions(evidence: DataFrame, hops: DataFrame, by: Sequence[str] =
     key = list(dict.fromkeys([*by, *hops.columns]))
     return (
         evidence.withColumn("next_opening", F.lead("opening").over(in_order))
-        .withColumn("from_page", F.explode("seen"))
+        .withColumn("from_page", F.explode_outer("seen"))
         .join(hops, [name for name in (*by, "from_page") if name in hops.columns])
         .groupBy(*key, *SESSION)
         .agg(F.bool_or(F.array_contains("made", F.struct(source, target)) | across).alias("hopped"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shoptrail import schemas
-from shoptrail.operators.combining import join_lookup
-from shoptrail.operators.filters import session_actions
+from shoptrail.operators.combining import join_lookup, restrict_to
 from shoptrail.operators.ordering import legs
 from shoptrail.operators.paths import SESSION, VISIT_ORDER, page_changes
 from shoptrail.operators.shaping import empty_rows, rows_of, spread
@@ -153,7 +152,7 @@ def frequent_page_sequences(
         ordinary = join_lookup(page_legs, long_sessions, SESSION, "left_anti")
         found = _mine_whole_sessions(ordinary, total - set_aside, min_count - set_aside, limit)
         found = materialize(found, "page-sequences")
-        followers = _followers(session_actions(visits, long_sessions), found)
+        followers = _followers(restrict_to(visits, long_sessions, *SESSION), found)
         counts = found.unionByName(followers).groupBy("flow").agg(F.sum("sessions").alias("sessions"))
     return counts.where(F.col("sessions") >= min_count).select(
         F.col("flow").alias("pages"), "sessions", (F.col("sessions") / total).alias("support")

@@ -18,8 +18,7 @@ from shoptrail.functions.text import join_sorted
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators import reports
 from shoptrail.operators.cleaning import NO_CLICK
-from shoptrail.operators.combining import join_lookup
-from shoptrail.operators.filters import session_actions
+from shoptrail.operators.combining import join_lookup, restrict_to
 from shoptrail.operators.shaping import rows_of
 
 SEGMENT_COLUMNS = ("sex", "professional", "city")
@@ -106,7 +105,7 @@ def session_summary(actions: DataFrame, session_ids: DataFrame | None = None) ->
     fragments, so a session's last task collects little more than the row it returns.
     """
     if session_ids is not None:
-        actions = session_actions(actions, session_ids)
+        actions = restrict_to(actions, session_ids, "session_id")
     interest = {"keyword": F.col("search_keyword"), "category": F.col("click_category_id")}
     facets = actions.select(
         "session_id",
@@ -126,7 +125,7 @@ def session_detail(actions: DataFrame, session_ids: DataFrame) -> DataFrame:
     Further columns of ``session_ids``, such as the task that chose a session, come first.
     """
     # Spark moves a semi-join below the cleaning, so only the chosen rows are ever parsed.
-    chosen = session_actions(actions, session_ids)
+    chosen = restrict_to(actions, session_ids, "session_id")
     return join_lookup(chosen, session_ids.distinct(), ["session_id"]).select(
         *(name for name in session_ids.columns if name != "session_id"),
         "user_id",

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import has, is_event
@@ -17,6 +17,12 @@ REACH_PRECISION = 13
 AUDIENCE_PRECISION = 14
 AUDIENCES_PER_BAND = 64
 PERCENTILES = (25, 50, 90, 99)
+MERGE_LANES = 256
+
+
+def _lane() -> Column:
+    """Deals the input partitions out, so that no one task has to merge all their large sketches."""
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
 
 
 def daily_reach_sketches(events: DataFrame, precision: int = REACH_PRECISION) -> DataFrame:
@@ -74,9 +80,14 @@ def heavy_products(events: DataFrame, share: float = 0.001) -> DataFrame:
     """
     views = events.where(is_event("view") & has("product_id"))
     reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(reported), F.lit(tracked))
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {tracked})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        views.agg(leaders.alias("leaders"), F.count("*").alias("total_views"))
+        views.select("product_id", _lane())
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("views"))
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("views").alias("total_views"))
         .select(F.inline("leaders").alias("product_id", "views"), "total_views")
         .where(F.col("views") >= F.col("total_views") * share * 0.75)
     )
@@ -89,8 +100,11 @@ def audience_overlap(events: DataFrame, precision: int = AUDIENCE_PRECISION) ->
     """
     audiences = (
         events.where(is_event("view") & has("user_id"))
-        .groupBy("category")
+        .select("category", "user_id", _lane())
+        .groupBy("category", "lane")
         .agg(F.theta_sketch_agg("user_id", precision).alias("sketch"))
+        .groupBy("category")
+        .agg(F.theta_union_agg("sketch", precision).alias("sketch"))
         .withColumn("users", F.theta_sketch_estimate("sketch"))
     )
     audiences = materialize(audiences, "audiences")

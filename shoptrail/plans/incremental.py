@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.functions.predicates import has
-from shoptrail.operators.combining import unseen_rows
-from shoptrail.operators.filters import cohort_actions, session_actions
+from shoptrail.functions.predicates import has, in_period
+from shoptrail.operators.combining import restrict_to, unseen_rows
 from shoptrail.operators.profiles import user_tiers, user_totals
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sessions import session_summary
 from shoptrail.operators.shaping import union_all
-from shoptrail.sources.stores import AppendTable, KeyedTable, Version
+from shoptrail.sources.stores import AppendTable, KeyedTable
 from shoptrail.workspace import materialize
 
 KEPT = "kept"
@@ -22,10 +21,14 @@ _TOTALS = tuple(schemas.USER_TOTALS.names[1:])
 
 
 def merge_late_actions(log: AppendTable, delivered: DataFrame) -> DataFrame:
-    """Add the delivered actions that the log lacks, each once, and count the rows per date."""
+    """Add the delivered actions that the log lacks, each once, and count the rows per date.
+
+    Only the partitions for the dates that the delivery spans are searched for its rows.
+    """
     delivered = materialize(delivered.select(*log.schema.names), "delivered-actions")
     stored = log.read()
-    added = log.append(unseen_rows(delivered, stored))
+    spanned = in_period(*delivered.agg(F.min("date"), F.max("date")).first()) | ~has("date")
+    added = log.append(unseen_rows(delivered, stored.where(spanned)))
     stages = {
         "stored_rows": stored,
         "delivered_rows": delivered,
@@ -74,7 +77,7 @@ class SessionTable(_ChangeTrackedTable):
         """
         delivered = delivered.where(has("session_id")).select(*actions.columns)
         delivered = materialize(delivered, "delivered-actions")
-        history = session_actions(actions, delivered)
+        history = restrict_to(actions, delivered, "session_id")
         self._upsert(session_summary(history.unionByName(unseen_rows(delivered, history))))
 
 
@@ -99,7 +102,8 @@ class UserTable(_ChangeTrackedTable):
         The stored row competes with its own delivery time, so files may be applied in any order.
         """
         delivered = materialize(delivered.where(has("user_id")), "delivered-users")
-        rivals = union_all([delivered, cohort_actions(self.read(), delivered).drop("change")])
+        stored = restrict_to(self.read(), delivered, "user_id").drop("change")
+        rivals = delivered.unionByName(stored)
         self._upsert(top_per_group(rivals, ["user_id"], self._latest_first, 1))
 
 
@@ -136,7 +140,7 @@ class UserTotalsTable:
         records = [record for record in self._late_events.versions() if record.number > last_folded]
         new_events = self._late_events.rows_of(*records)
         additions = user_totals(new_events, (), F.count("*").alias("new_events"))
-        before = cohort_actions(self._totals.read(), new_events)
+        before = restrict_to(self._totals.read(), new_events, "user_id")
         sums = (F.sum(name).alias(name) for name in _TOTALS)
         after = union_all([before, additions]).groupBy("user_id").agg(*sums)
         update = self._totals.upsert(after, label=str(records[-1].number))

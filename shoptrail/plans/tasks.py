@@ -3,7 +3,8 @@
 import datetime as dt
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cache
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -124,55 +125,65 @@ def resolved_type() -> Column:
     return F.when(named.isin(TOP10, RANDOM, PROFILE, ASSOCIATION), named).otherwise(SESSION)
 
 
-def task_parameters(tasks: DataFrame) -> DataFrame:
-    """One row per task with its type, whether it is ``valid``, and its typed parameters.
+def _share(key: str) -> Column:
+    number = parse_double(key)
+    return F.when(number.between(0, 1), number)
 
-    An absent or unreadable value takes its default. A task is invalid, and has only nulls, if its
-    text is no JSON object, if it draws a negative number of sessions, or if it mines rules with a
-    threshold that is no number from 0 to 1.
-    """
-    text = F.coalesce(clean_text("task_param"), F.lit("{}"))
-    given = tasks.withColumn("json", _json_object(text)).select(
-        "task_id",
-        resolved_type().alias("task_type"),
-        predicates.has("json").alias("is_object"),
-        *(clean_text(f"json.{key}").alias(key) for key in PARAMETER_KEYS),
-    )
 
-    def integer(key: str, default: int) -> Column:
-        return F.coalesce(parse_integer(key, "int"), F.lit(default))
+def _integer(key: str, default: int) -> Column:
+    return F.coalesce(parse_integer(key, "int"), F.lit(default))
 
-    def share(key: str) -> Column:
-        number = parse_double(key)
-        return F.when(number.between(0, 1), number)
 
-    parameters = {
+def _typed_parameters() -> dict[str, Column]:
+    return {
         "start_date": parse_date(F.col("startDate")),
         "end_date": parse_date(F.col("endDate")),
-        "min_age": integer("minAge", predicates.OPEN_MIN_AGE),
-        "max_age": integer("maxAge", predicates.OPEN_MAX_AGE),
+        "min_age": _integer("minAge", predicates.OPEN_MIN_AGE),
+        "max_age": _integer("maxAge", predicates.OPEN_MAX_AGE),
         "sex": F.lower("sex"),
         "professions": split_list(F.col("professions")),
         "cities": split_list(F.col("cities")),
         "keywords": split_list(F.col("keywords")),
         "category_ids": split_list(F.col("categoryIds")),
         "target_page_flow": F.col("targetPageFlow"),
-        "extract_number": integer("extractNumber", DEFAULT_EXTRACT_NUMBER),
-        "min_support": F.coalesce(share("minSupport"), F.lit(MIN_SUPPORT)),
-        "min_confidence": F.coalesce(share("minConfidence"), F.lit(MIN_CONFIDENCE)),
+        "extract_number": _integer("extractNumber", DEFAULT_EXTRACT_NUMBER),
+        "min_support": F.coalesce(_share("minSupport"), F.lit(MIN_SUPPORT)),
+        "min_confidence": F.coalesce(_share("minConfidence"), F.lit(MIN_CONFIDENCE)),
     }
-    bad_draw = (F.col("task_type") == RANDOM) & (parameters["extract_number"] < 0)
+
+
+def _is_valid() -> Column:
+    bad_draw = (F.col("task_type") == RANDOM) & (_integer("extractNumber", 0) < 0)
     bad_threshold = (F.col("task_type") == ASSOCIATION) & predicates.any_of(
-        predicates.has(key) & share(key).isNull() for key in ("minSupport", "minConfidence")
+        predicates.has(key) & _share(key).isNull() for key in ("minSupport", "minConfidence")
     )
-    return given.withColumn("valid", F.col("is_object") & ~bad_draw & ~bad_threshold).select(
-        "task_id",
-        "task_type",
-        "valid",
-        *(F.when(F.col("valid"), value).alias(name) for name, value in parameters.items()),
+    return predicates.has("json") & ~bad_draw & ~bad_threshold
+
+
+@cache
+def _resolution_steps() -> tuple[dict[str, Column], ...]:
+    """The projections from a task row to its parameters. Every job starts with them."""
+    text = F.coalesce(clean_text("task_param"), F.lit("{}"))
+    return (
+        {"task_type": resolved_type(), "json": _json_object(text)},
+        {key: clean_text(f"json.{key}") for key in PARAMETER_KEYS},
+        {"valid": _is_valid()},
+        {name: F.when(F.col("valid"), value) for name, value in _typed_parameters().items()},
     )
 
 
+def task_parameters(tasks: DataFrame) -> DataFrame:
+    """One row per task with its type, whether it is ``valid``, and its typed parameters.
+
+    An absent or unreadable value takes its default. A task is invalid, and has only nulls, if its
+    text is no JSON object, if it draws a negative number of sessions, or if it mines rules with a
+    threshold that is no number from 0 to 1.
+    """
+    for step in _resolution_steps():
+        tasks = tasks.withColumns(step)
+    return tasks.select(*(field.name for field in fields(Task)))
+
+
 def load_tasks(tasks: DataFrame) -> list[Task]:
     """The rows of a task table as parameter objects, by id.
 

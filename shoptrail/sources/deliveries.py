@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from shoptrail import schemas
 from shoptrail.functions.records import is_record, record_fields, strip_line_marks, unquote
 from shoptrail.operators.cleaning import clean_actions, clean_events, clean_users
-from shoptrail.operators.combining import join_lookup
+from shoptrail.operators.combining import restrict_to
 from shoptrail.operators.shaping import computed_once
 from shoptrail.sources.stores import AppendTable
 
@@ -75,10 +75,8 @@ class DeliveryTable:
     def load(self, lines: DataFrame) -> None:
         """Add the lines that are not loaded yet, going by file name and line number."""
         key = schemas.LINE_KEY.names
-        files = lines.select("file_name").distinct()
-        loaded = join_lookup(self._table.read().select(*key), files, ["file_name"], "left_semi")
-        parsed = parse_lines(lines.join(loaded, key, "left_anti"), self._kind)
-        self._table.append(parsed)
+        loaded = restrict_to(self._table.read().select(*key), lines, "file_name")
+        self._table.append(parse_lines(lines.join(loaded, key, "left_anti"), self._kind))
 
     def rows(self) -> DataFrame:
         """The typed rows, with where and when each was delivered."""

@@ -1,4 +1,4 @@
-"""Exporting results to a relational database, and reading them back."""
+"""Relational databases: exporting results, reading them back, and reading a task table."""
 
 import contextlib
 import uuid
@@ -6,6 +6,10 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shoptrail import schemas
+from shoptrail.workspace import materialize
 
 BATCH_SIZE = 5000
 MAX_CONNECTIONS = 8
@@ -36,7 +40,7 @@ def _publish(
 ) -> bool:
     """Swap the staged rows in if there are exactly ``rows`` of them, then drop the staging table."""
     mark = connection.getMetaData().getIdentifierQuoteString().strip()
-    quoted = {name: f"{mark}{name}{mark}" for name in columns}
+    quoted = {name.lower(): f"{mark}{name}{mark}" for name in columns}
     listed = ", ".join(quoted.values())
     statement = connection.createStatement()
     try:
@@ -53,6 +57,13 @@ def _publish(
         connection.commit()
 
 
+def _fitted(rows: DataFrame, target: StructType) -> DataFrame:
+    """The columns that the target also has, under its spelling and types."""
+    given = {name.lower() for name in rows.columns}
+    shared = (field for field in target if field.name.lower() in given)
+    return rows.select(*(rows[f.name].cast(f.dataType).alias(f.name) for f in shared))
+
+
 def export_jdbc(
     rows: DataFrame,
     url: str,
@@ -67,11 +78,12 @@ def export_jdbc(
     The executors insert in batches into a staging table of this call's own. One transaction then
     deletes and copies, so readers of ``table`` see the old rows or the new ones. An executor that
     is lost after committing has its rows staged twice; the count reveals that, and the export is
-    staged afresh. The table is created if it does not exist.
+    staged afresh. A table that does not exist is created; one that does gets the columns it has.
     """
     properties = dict(properties or {})
     expected = rows.count()
-    rows.limit(0).write.jdbc(url, table, mode="append", properties=properties)
+    rows.limit(0).write.jdbc(url, table, mode="ignore", properties=properties)
+    rows = _fitted(rows, rows.sparkSession.read.jdbc(url, table, properties=properties).schema)
     batching = {"batchsize": str(batch_size), "numPartitions": str(connections)}
     for _ in range(STAGING_ATTEMPTS):
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
@@ -89,13 +101,27 @@ def read_jdbc_result(
     task_ids: Sequence[int],
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The exported rows of some tasks. The database applies the filter."""
+    """The exported rows of some tasks, filtered by the database and read in parallel by task."""
     exported = spark.read.option("fetchsize", BATCH_SIZE).jdbc(
-        url, table, properties=dict(properties or {})
+        url,
+        table,
+        column="task_id",
+        lowerBound=min(task_ids, default=0),
+        upperBound=max(task_ids, default=0),
+        numPartitions=MAX_CONNECTIONS,
+        properties=dict(properties or {}),
     )
     return exported.where(exported["task_id"].isin(list(task_ids)))
 
 
+def read_jdbc_tasks(
+    spark: SparkSession, url: str, table: str = "task", properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A copy of a database's task table, so that one run sees one state of it."""
+    tasks = spark.read.jdbc(url, table, properties=dict(properties or {}))
+    return materialize(tasks.to(schemas.TASKS), "tasks")
+
+
 @contextlib.contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """The URL of a new in-memory Derby database, for trying an export without a server.

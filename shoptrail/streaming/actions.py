@@ -16,8 +16,8 @@ from shoptrail import schemas
 from shoptrail.functions.predicates import has
 from shoptrail.operators import categories, paths, sessions, visits
 from shoptrail.operators.cleaning import clean_actions
-from shoptrail.operators.combining import join_lookup, upsert_result
-from shoptrail.operators.filters import cohort_actions, session_actions
+from shoptrail.operators.combining import restrict_to, upsert_result
+from shoptrail.operators.filters import cohort_actions
 from shoptrail.operators.ordering import legs
 from shoptrail.operators.shaping import union_all
 from shoptrail.sources.stores import KeyedTable, Version
@@ -42,8 +42,7 @@ class DailyTopCategories(StreamJob):
         return self._ranking.read()
 
     def _rank(self, change: Version) -> None:
-        days = self._counts.rows_of(change).select("date").distinct()
-        counts = join_lookup(self._counts.read(), days, ["date"], "left_semi")
+        counts = restrict_to(self._counts.read(), self._counts.rows_of(change), "date")
         self._ranking.upsert(categories.top_categories(counts, by=["date"]), change.label)
 
 
@@ -75,7 +74,7 @@ class _SessionSums(StreamJob):
 
     def _adjust(self, parts: KeyedTable, change: Version) -> None:
         changed = parts.rows_of(change)
-        before = session_actions(parts.read(before=change), changed)
+        before = restrict_to(parts.read(before=change), changed, "session_id")
         after = upsert_result(before, changed, parts.keys)
         signed = union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
         terms = union_all([self._totals.read().withColumn("sign", F.lit(1)), self._shares(signed)])
@@ -169,9 +168,9 @@ class GapSessions(StreamJob):
             F.count_if(F.size("order_product_ids") > 0).alias("order_rows"),
             F.count_if(F.size("pay_product_ids") > 0).alias("pay_rows"),
         )
-        pieces = cohort_actions(self._visits.read(), actions).unionByName(arrived.drop("stretch"))
+        stored = restrict_to(self._visits.read(), actions, "user_id")
         merged = (
-            visits.number_visits(pieces, self._pause)
+            visits.number_visits(union_all([stored, arrived]), self._pause)
             .groupBy("user_id", "visit_no")
             .agg(*visits.extent(), *(F.sum(name).alias(name) for name in self.COUNTS))
         )

@@ -1,5 +1,9 @@
 """Streaming jobs over the raw event log."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,21 +29,29 @@ class PreparedActions(StreamJob):
         return self._appended("actions", schemas.ACTIONS)
 
 
-class DistinctEvents(StreamJob):
-    """Appends each typed event once, however late its copies come. Timeless rows are set aside.
+def _first_copies(events: DataFrame) -> DataFrame:
+    """Each typed event of a stream once. State holds its 32-byte digest and not the event.
 
-    State holds the 32-byte SHA-256 digest of each event and not the event itself.
+    A stream's ``dropDuplicates`` has no map-side step, so a flood of copies would all go to one
+    task. They are therefore thinned out first, within each Arrow batch.
     """
 
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch["digest"]
+            yield batch.take(pc.index_in(digests.unique(), digests))
+
+    content = F.struct(*events.columns).withField("event_time", F.unix_seconds("event_time"))
+    digested = events.withColumn("digest", F.unhex(F.sha2(F.to_json(content), 256)))
+    return digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["digest"]).drop("digest")
+
+
+class DistinctEvents(StreamJob):
+    """Appends each typed event once, however late its copies come. Timeless rows are set aside."""
+
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         typed = clean_events(raw.withColumn("as_sent", F.struct(*schemas.RAW_EVENTS.names)))
-        content = F.struct(*schemas.EVENTS.names).withField("event_time", F.unix_seconds("event_time"))
-        distinct = (
-            timed(typed, "event_time")
-            .select(*schemas.EVENTS.names, F.unhex(F.sha2(F.to_json(content), 256)).alias("digest"))
-            .dropDuplicates(["digest"])
-            .drop("digest")
-        )
+        distinct = _first_copies(timed(typed, "event_time").select(*schemas.EVENTS.names))
         timeless = typed.where(~has("event_time")).select("as_sent.*")
         return {
             "events": self._append_to("events", distinct),

@@ -114,3 +114,17 @@ def test_rows_that_a_retried_task_stages_twice_never_reach_the_table(spark, valu
             else:
                 jdbc.export_jdbc(values((1, "new")), url, "results", task_ids=[1])
         assert rows(jdbc.read_jdbc_result(spark, url, "results", [1])) == [(1, stored)]
+
+
+def test_an_existing_database_supplies_tasks_and_takes_the_columns_it_has(spark, values):
+    with jdbc.embedded_database(spark) as url:
+        database = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
+        database.execute("CREATE TABLE task (task_id BIGINT, task_type VARCHAR(9), create_time TIMESTAMP)")
+        database.execute("INSERT INTO task VALUES (1, 'TOP10', CURRENT_TIMESTAMP)")
+        assert rows(jdbc.read_jdbc_tasks(spark, url), "task_id", "task_type", "status") == [
+            (1, "TOP10", None)
+        ]
+        database.execute("CREATE TABLE narrow (id INT GENERATED ALWAYS AS IDENTITY, task_id BIGINT)")
+        for _ in range(2):
+            jdbc.export_jdbc(values((7, "has no column")), url, "narrow", task_ids=[7])
+        assert rows(jdbc.read_jdbc_result(spark, url, "narrow", [7])) == [(2, 7)]
