@@ -18,6 +18,8 @@ from shoptrail.workspace import materialize
 
 LEG_SECONDS = 1800
 CROWDED_LEG_ROWS = 100_000
+# A crowded leg is described by two longs, so this many make a small broadcast.
+BROADCAST_LEGS = 1_000_000
 
 
 def leg_of(time: str) -> Column:
@@ -36,9 +38,12 @@ def shorten_crowded_legs(
     tagged = rows.withColumn("_half_hour", F.xxhash64(*keys, leg_of(time)))
     seconds = F.ceil(LEG_SECONDS * leg_rows / F.count("*")).alias("_seconds")
     crowded = tagged.groupBy("_half_hour").agg(seconds).where(F.col("_seconds") < LEG_SECONDS)
+    crowded = materialize(crowded, "crowded-legs")
+    if crowded.count() <= BROADCAST_LEGS:
+        crowded = F.broadcast(crowded)
     second = F.unix_seconds(time)
     into_leg = F.pmod(second, F.lit(LEG_SECONDS)) % F.coalesce("_seconds", F.lit(LEG_SECONDS))
-    measured = join_lookup(tagged, materialize(crowded, "crowded-legs"), ["_half_hour"], "left")
+    measured = join_lookup(tagged, crowded, ["_half_hour"], "left")
     return measured.select(*rows.columns, (second - into_leg).alias("leg"))
 
 

@@ -126,8 +126,11 @@ def session_detail(actions: DataFrame, session_ids: DataFrame) -> DataFrame:
     """
     # Spark moves a semi-join below the cleaning, so only the chosen rows are ever parsed.
     chosen = restrict_to(actions, session_ids, "session_id")
-    return join_lookup(chosen, session_ids.distinct(), ["session_id"]).select(
-        *(name for name in session_ids.columns if name != "session_id"),
+    labels = [name for name in session_ids.columns if name != "session_id"]
+    if labels:
+        chosen = chosen.join(session_ids.distinct(), "session_id")
+    return chosen.select(
+        *labels,
         "user_id",
         "session_id",
         "page_id",
