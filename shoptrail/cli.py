@@ -90,7 +90,8 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     if options.mode == "raw":
         _require(options, "raw mode", "events")
         raw = _read(spark, options.events, schemas.RAW_EVENTS, options.format)
-        return prepare_job(raw, options.sample, row_address() if options.format == "parquet" else None)
+        sample_key = row_address() if options.format == "parquet" else None
+        return prepare_job(raw, options.sample, sample_key)
     _require(options, "actions mode", "actions", "users")
     typed = {
         name: kind.clean(_read(spark, getattr(options, name), kind.raw, options.format))

@@ -39,7 +39,9 @@ def _shelves(met: DataFrame) -> DataFrame:
     return join_lookup(placed, totals, ["shelf"]).select("shelf", "place", "product_id", share)
 
 
-def product_recommendations(events: DataFrame, k: int = 10, test_days: int = TEST_DAYS) -> DataFrame:
+def product_recommendations(
+    events: DataFrame, k: int = 10, test_days: int = TEST_DAYS
+) -> DataFrame:
     """``k`` ranked products for every user, learned from the events before the test period.
 
     Pass ``test_days=0`` to learn from the whole log.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import has, is_event
+from shoptrail.operators.browsing import browse_edges
 from shoptrail.operators.combining import join_lookup
-from shoptrail.operators.graphs import browse_edges
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.shaping import rows_of
 from shoptrail.workspace import materialize
@@ -44,8 +44,9 @@ def similar_products(events: DataFrame, k: int = 5, min_viewers: int = MIN_VIEWE
     others = eligible.toDF("similar_product_id", "other_viewers")
     sessions = F.col("sessions")
     cosine = sessions / F.sqrt("viewers") / F.sqrt("other_viewers")
-    scored = join_lookup(join_lookup(pairs, eligible, ["product_id"]), others, ["similar_product_id"])
-    scored = scored.withColumn("similarity", cosine * sessions / (sessions + HALF_TRUST_SESSIONS))
+    pairs = join_lookup(pairs, eligible, ["product_id"])
+    pairs = join_lookup(pairs, others, ["similar_product_id"])
+    scored = pairs.withColumn("similarity", cosine * sessions / (sessions + HALF_TRUST_SESSIONS))
     order = [F.desc("similarity"), F.desc("other_viewers"), "similar_product_id"]
     nearest = top_per_group(scored, ["product_id"], order, k)
     return nearest.select("product_id", "rank", "similar_product_id", "similarity")

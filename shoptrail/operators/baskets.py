@@ -73,12 +73,13 @@ def rules_of(itemsets: DataFrame) -> DataFrame:
     consequents = itemsets.where(F.col("item_count") == 1).select(
         F.col("items")[0].alias("consequent"), F.col("support").alias("consequent_support")
     )
-    splits = (
+    measured = (
         itemsets.where(F.col("item_count") > 1)
         .withColumn("consequent", F.explode("items"))
         .withColumn("antecedent", F.array_remove("items", F.col("consequent")))
+        .transform(join_lookup, antecedents, ["antecedent"])
+        .transform(join_lookup, consequents, ["consequent"])
     )
-    measured = join_lookup(join_lookup(splits, antecedents, ["antecedent"]), consequents, ["consequent"])
     confidence = F.col("freq") / F.col("antecedent_freq")
     return measured.select(
         "antecedent",

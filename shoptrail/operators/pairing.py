@@ -39,6 +39,34 @@ def _pairs_of_short_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_orders(actions: DataFrame) -> DataFrame:
+    """Each distinct set of ``items`` with its ``copies`` and an ``order`` id that sorts by size."""
+    items = F.sort_array(F.array_distinct("order_product_ids")).alias("items")
+    order = F.struct(F.size("items").alias("size"), F.monotonically_increasing_id().alias("serial"))
+    counted = count_copies(actions.where(F.size("order_product_ids") > 0).select(items))
+    return materialize(counted.withColumn("order", order), "orders")
+
+
+def _pairs_of_long_orders(entries: DataFrame, products: DataFrame) -> DataFrame:
+    takes_part = ~F.col("order").eqNullSafe(F.col("sits_out"))
+    thinned = join_lookup(entries, products, ["product"]).where(takes_part).select(*entries.columns)
+    bands = F.ceil(F.col("order.size") / TILE_SIDE)
+    return tiled_pairs(thinned, ["order", "copies"], "product", bands).drop("order")
+
+
+def _restore_lost_order(pairs: DataFrame, long_entries: DataFrame) -> DataFrame:
+    """Count the shorter of the orders that a pair's products sat out, if it holds them both."""
+    a_is_shorter = F.col("sits_out_a") <= F.col("sits_out_b")
+    probes = pairs.withColumns(
+        {
+            "order": F.when(has("sits_out_a", "sits_out_b"), F.least("sits_out_a", "sits_out_b")),
+            "product": F.when(a_is_shorter, F.col("product_b")).otherwise(F.col("product_a")),
+        }
+    )
+    probed = join_lookup(probes, long_entries, ["order", "product"], "left")
+    return probed.withColumn("pair_orders", F.col("pair_orders") + F.coalesce("copies", F.lit(0)))
+
+
 def products_ordered_together(
     actions: DataFrame, short_order_items: int = SHORT_ORDER_ITEMS
 ) -> DataFrame:
@@ -50,12 +78,7 @@ def products_ordered_together(
     longer order elsewhere. A pair can lose at most one shared order that way, the shorter of the
     two that its products sat out. It is thus still found, and a lookup restores its exact count.
     """
-    items = F.sort_array(F.array_distinct("order_product_ids")).alias("items")
-    size = F.size("items")
-    order = F.struct(size.alias("size"), F.monotonically_increasing_id().alias("serial"))
-    distinct_orders = count_copies(actions.where(F.size("order_product_ids") > 0).select(items))
-    orders = materialize(distinct_orders.withColumn("order", order), "orders")
-
+    orders = _distinct_orders(actions)
     is_long = F.col("order.size") > short_order_items
     entries = orders.select("order", "copies", F.explode("items").alias("product"))
     products = entries.groupBy("product").agg(
@@ -63,45 +86,19 @@ def products_ordered_together(
         F.max(F.when(is_long & (F.col("copies") == 1), F.col("order"))).alias("sits_out"),
     )
     products = materialize(products.where(F.col("orders") > 1), "reordered-products")
-
-    long_entries = entries.where(is_long)
-    thinned = join_lookup(long_entries, products, ["product"]).where(
-        ~F.col("order").eqNullSafe(F.col("sits_out"))
-    )
-    long_pairs = tiled_pairs(
-        thinned.select(*entries.columns),
-        ["order", "copies"],
-        "product",
-        bands=F.ceil(F.col("order.size") / TILE_SIDE),
-    )
     pairs = (
         _pairs_of_short_orders(orders.where(~is_long))
-        .unionByName(long_pairs.drop("order"))
+        .unionByName(_pairs_of_long_orders(entries.where(is_long), products))
         .groupBy("product_a", "product_b")
-        .agg(F.sum("copies").alias("counted"))
+        .agg(F.sum("copies").alias("pair_orders"))
     )
     for suffix in ("_a", "_b"):
         facts = products.withColumnsRenamed({name: name + suffix for name in products.columns})
         pairs = join_lookup(pairs, facts, [f"product{suffix}"])
-
-    a_is_shorter = F.col("sits_out_a") <= F.col("sits_out_b")
-    probes = pairs.withColumns(
-        {
-            "order": F.when(has("sits_out_a", "sits_out_b"), F.least("sits_out_a", "sits_out_b")),
-            "product": F.when(a_is_shorter, F.col("product_b")).otherwise(F.col("product_a")),
-        }
-    )
-    shared = F.col("counted") + F.coalesce("copies", F.lit(0))
     all_orders = orders.agg(F.sum("copies")).scalar()
+    lift = F.col("pair_orders") / F.col("orders_a") * all_orders / F.col("orders_b")
     return (
-        join_lookup(probes, long_entries, ["order", "product"], "left")
-        .where(shared > 1)
-        .select(
-            "product_a",
-            "product_b",
-            shared.alias("pair_orders"),
-            "orders_a",
-            "orders_b",
-            (shared / F.col("orders_a") * all_orders / F.col("orders_b")).alias("lift"),
-        )
+        _restore_lost_order(pairs, entries.where(is_long))
+        .where(F.col("pair_orders") > 1)
+        .select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
     )

@@ -107,7 +107,7 @@ def with_twins(visits: DataFrame, hops: Sequence[Hop]) -> DataFrame:
 
 
 def hop_evidence(pages: Column, hops: Sequence[Hop]) -> list[Column]:
-    """All that the hops need to know of a leg's ordered pages; its size is bounded by the flow's."""
+    """All that the hops need to know of a leg's ordered pages. It is no larger than the flow."""
     sources = F.lit([hop.from_page for hop in hops]).cast("array<long>")
     targets = F.lit([hop.to_page for hop in hops]).cast("array<long>")
 
@@ -179,50 +179,71 @@ def page_hop_rates(visits: DataFrame) -> DataFrame:
     return with_convert_rate(counts.withColumn("from_sessions", reach).where(has("to_page")))
 
 
-def entry_exit_pages(visits: DataFrame) -> DataFrame:
-    """Per page: the sessions that see it, start, end or stay only there, and the mean dwell time.
+def _dwell() -> Column:
+    return seconds_between("action_time", "next_time")
 
-    Every timed visit but a session's last has a dwell time, and a copy's is 0. So the visits are
-    simply counted, and only the distinct ones have to be put in order.
-    """
-    ordered = legs(visits, SESSION, VISIT_ORDER)
-    steps, pages, times = F.col("steps"), F.col("steps.page_id"), F.col("steps.action_time")
+
+def _dwell_within_legs(ordered: DataFrame) -> DataFrame:
+    """Each visit's page, with the seconds until the next visit of its leg."""
+    times = F.col("steps.action_time")
     following = F.slice(times, 2, F.size(times)).alias("next_time")
-    dwell = seconds_between("action_time", "next_time").alias("dwell_seconds")
-    within_legs = ordered.select(F.inline(F.arrays_zip(pages, times, following))).select("page_id", dwell)
+    visits = ordered.select(F.inline_outer(F.arrays_zip("steps.page_id", times, following)))
+    return visits.select("page_id", _dwell().alias("dwell_seconds"))
 
+
+def _at_leg_ends(ordered: DataFrame) -> DataFrame:
+    """For each leg's first and last page: whether the session starts, ends or lingers there."""
     session = Window.partitionBy(*SESSION)
     in_order = session.orderBy("leg")
+    pages = F.col("steps.page_id")
+    one_page = F.min(F.array_min(pages)).over(session) == F.max(F.array_max(pages)).over(session)
     ends = ordered.select(
         pages[0].alias("opening"),
-        F.element_at(steps, -1).alias("closing"),
+        F.element_at("steps", -1).alias("closing"),
         (F.row_number().over(in_order) == 1).alias("is_first"),
-        F.lead(times[0]).over(in_order).alias("next_time"),
-        (F.min(F.array_min(pages)).over(session) == F.max(F.array_max(pages)).over(session)).alias("stays"),
+        F.lead(F.col("steps.action_time")[0]).over(in_order).alias("next_time"),
+        one_page.alias("one_page"),
     ).select("*", "closing.*")
     is_first, is_last = F.col("is_first"), ~has("next_time")
-    opening = {"entries": is_first, "bounces": is_first & F.col("stays")}
-    closing = {"exits": is_last, "timed_exits": is_last & has("action_time"), "dwell_seconds": dwell}
-    at_leg_ends = ends.select(
-        rows_of({"page_id": F.col("opening"), **opening}, {"page_id": F.col("page_id"), **closing})
-    )
+    opening = {
+        "page_id": F.col("opening"),
+        "entries": is_first,
+        "bounces": is_first & F.col("one_page"),
+    }
+    closing = {
+        "page_id": F.col("page_id"),
+        "exits": is_last,
+        "timed_exits": is_last & has("action_time"),
+        "dwell_seconds": _dwell(),
+    }
+    return ends.select(rows_of(opening, closing))
+
+
+def entry_exit_pages(visits: DataFrame) -> DataFrame:
+    """Per page: the sessions that see it, start, end or stay only there, and the mean dwell time.
+
+    Every timed visit but a session's last has a dwell time, and a copy's is 0. So the visits are
+    simply counted, and only the distinct ones have to be put in order.
+    """
+    ordered = legs(visits, SESSION, VISIT_ORDER)
     seen = visits.groupBy("page_id").agg(
         F.count_distinct("session_id").alias("sessions"), F.count("action_time").alias("timed")
     )
+    dwell_seconds = F.coalesce(F.sum("dwell_seconds"), F.lit(0))
     dwells = F.sum("timed") - F.count_if("timed_exits")
     return (
-        union_all([seen, within_legs, at_leg_ends])
+        union_all([seen, _dwell_within_legs(ordered), _at_leg_ends(ordered)])
         .groupBy("page_id")
         .agg(
             F.sum("sessions").alias("sessions"),
             *(F.count_if(name).alias(name) for name in ("entries", "exits", "bounces")),
-            F.try_divide(F.coalesce(F.sum("dwell_seconds"), F.lit(0)), dwells).alias("avg_dwell_seconds"),
+            F.try_divide(dwell_seconds, dwells).alias("avg_dwell_seconds"),
         )
     )
 
 
 def top_page_paths(visits: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` three-page paths that most sessions take, a run on one page counting as one visit."""
+    """The ``k`` three-page paths that most sessions take. A run on one page is one visit."""
     pages = ("page_1", "page_2", "page_3")
     arrivals = page_changes(visits).where(has("prev_page"))
     paths = (

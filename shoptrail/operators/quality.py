@@ -67,10 +67,9 @@ def input_quality_report(
         "no_user": F.when(~has("user_id"), F.col("copies")),
         "repeated_user": F.when(has("user_id"), F.col("copies") - 1),
     }
-    return union_all(
-        [
-            _log_findings("shop_events", raw_events, clean_events, "user_session", "event_time", known),
-            _log_findings("visit_actions", raw_actions, clean_actions, "session_id", "action_time", known),
-            _findings(profiles, "user_info", user_checks),
-        ]
+    logs = (
+        ("shop_events", raw_events, clean_events, "user_session", "event_time"),
+        ("visit_actions", raw_actions, clean_actions, "session_id", "action_time"),
     )
+    of_logs = (_log_findings(*log, known) for log in logs)
+    return union_all([*of_logs, _findings(profiles, "user_info", user_checks)])

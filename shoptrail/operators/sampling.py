@@ -62,7 +62,7 @@ def sample_sessions(actions: DataFrame, n: int = 100, seed: int = SEED) -> DataF
 
 
 def stratified_session_sample(actions: DataFrame, n: int = 1000, seed: int = SEED) -> DataFrame:
-    """About ``n`` sessions, with each UTC starting hour in proportion to its sessions, rounded up."""
+    """About ``n`` sessions, shared among the UTC starting hours in proportion, rounded up."""
     sessions = (
         actions.where(has("session_id"))
         .groupBy("session_id")
@@ -72,7 +72,7 @@ def stratified_session_sample(actions: DataFrame, n: int = 1000, seed: int = SEE
     hours = sessions.groupBy("start_hour").agg(F.count("*").alias("hour_sessions"))
     # There are at most 24 hours, so their total and their broadcast are of fixed size.
     total = F.sum("hour_sessions").over(Window.partitionBy())
-    quotas = hours.withColumn("quota", whole_quotient(F.col("hour_sessions") * n + total - 1, total))
-    candidates = sessions.join(F.broadcast(quotas), "start_hour")
+    quota = whole_quotient(F.col("hour_sessions") * n + total - 1, total)
+    candidates = sessions.join(F.broadcast(hours.withColumn("quota", quota)), "start_hour")
     drawn = _draw(candidates, ["start_hour", "quota"], F.col("quota"), n, seed)
     return drawn.select("start_hour", "draw_no", "hour_sessions", "session_id")

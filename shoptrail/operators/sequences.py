@@ -36,7 +36,7 @@ def _in_leg_order(column: str) -> Column:
 
 
 def _trail() -> Column:
-    """A leg's pages as text, in which Spark finds a page much faster than a lambda can in a list."""
+    """A leg's pages as text, which Spark searches much faster than a lambda can search a list."""
     listed = F.array_join(F.col("pages").cast("array<string>"), ",")
     return F.concat(F.lit(",,"), listed, F.lit(",")).alias("trail")
 
@@ -91,7 +91,9 @@ def ordered_page_funnel(visits: DataFrame, flow: Sequence[int]) -> DataFrame:
     return reached.agg(counts.alias("counts")).select(rows_of(*steps))
 
 
-def _mine_whole_sessions(page_legs: DataFrame, sessions: int, min_count: int, longest: int) -> DataFrame:
+def _mine_whole_sessions(
+    page_legs: DataFrame, sessions: int, min_count: int, longest: int
+) -> DataFrame:
     """PrefixSpan over sessions that each fit in one row."""
     pages = F.col("pages")
     without_runs = F.filter(pages, lambda page, place: ~page.eqNullSafe(F.get(pages, place - 1)))
@@ -100,7 +102,7 @@ def _mine_whole_sessions(page_legs: DataFrame, sessions: int, min_count: int, lo
         .agg(F.flatten(_in_leg_order("pages")).alias("pages"))
         .select(F.transform(without_runs, lambda page: F.array(page)).alias("sequence"))
     )
-    # The half keeps the threshold on the right count when MLlib multiplies it back and rounds up.
+    # The half keeps the threshold on the right count when MLlib takes the ceiling of it.
     miner = PrefixSpan(
         minSupport=(min_count - 0.5) / sessions,
         maxPatternLength=longest,
@@ -114,7 +116,7 @@ def _followers(visits: DataFrame, flows: DataFrame) -> DataFrame:
     """One row for each session and each of the flows that it contains, matched leg by leg."""
     by_page = F.explode(F.array_distinct("pages")).alias("page")
     page_legs = spread(_page_legs(page_changes(visits)), "leg", *SESSION)
-    legs_by_page = page_legs.select(*SESSION, "leg", "pages", _trail()).select("*", by_page).drop("pages")
+    legs_by_page = page_legs.select("*", _trail()).select(*SESSION, "leg", "trail", by_page)
     flows_by_page = flows.select("flow", F.explode(F.array_distinct("flow")).alias("page"))
     # A leg matters to a flow if they share a page, and is kept once: under the smallest they share.
     once = F.col("page") == F.array_min(F.filter("flow", lambda p: F.contains("trail", _mark(p))))
@@ -153,7 +155,8 @@ def frequent_page_sequences(
         found = _mine_whole_sessions(ordinary, total - set_aside, min_count - set_aside, limit)
         found = materialize(found, "page-sequences")
         followers = _followers(restrict_to(visits, long_sessions, *SESSION), found)
-        counts = found.unionByName(followers).groupBy("flow").agg(F.sum("sessions").alias("sessions"))
+        both = found.unionByName(followers)
+        counts = both.groupBy("flow").agg(F.sum("sessions").alias("sessions"))
     return counts.where(F.col("sessions") >= min_count).select(
         F.col("flow").alias("pages"), "sessions", (F.col("sessions") / total).alias("support")
     )

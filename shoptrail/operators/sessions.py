@@ -74,7 +74,7 @@ def measure_fragments(fragments: DataFrame, by: Sequence[str] = (), *extra: Colu
 
 
 def session_metrics(actions: DataFrame) -> DataFrame:
-    """Per session: start, end, ``visit_length`` in seconds and ``step_length`` in distinct pages."""
+    """Each session's times, ``visit_length`` in seconds and ``step_length`` in distinct pages."""
     return measure_fragments(session_fragments(actions))
 
 

@@ -87,6 +87,6 @@ def repeat_rows(rows: DataFrame, times: Column, chunk: int = ROWS_PER_CHUNK) ->
     """
     starts = F.sequence(F.lit(1).cast("long"), times, F.lit(chunk))
     start = F.col("_start")
-    chunks = spread(rows.where(times > 0).withColumn("_start", F.explode(starts)), *rows.columns, start)
-    numbers = F.sequence(start, F.least(start + chunk - 1, times))
-    return chunks.select(*rows.columns, F.explode(numbers).alias("copy_no"))
+    chunks = rows.where(times > 0).withColumn("_start", F.explode(starts))
+    numbers = F.explode(F.sequence(start, F.least(start + chunk - 1, times)))
+    return spread(chunks, *chunks.columns).select(*rows.columns, numbers.alias("copy_no"))

@@ -4,6 +4,8 @@ Rows that fall in the same stretch of one pause length can never be parted by a
 stretch is therefore reduced to one *span* first, and a user's window holds at most 48 spans a day.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from shoptrail.workspace import materialize
 PAUSE_SECONDS = 1800
 
 
-def spans(rows: DataFrame, time: str, pause: int, by: tuple[str, ...], *counts: Column) -> DataFrame:
+def spans(rows: DataFrame, time: str, pause: int, by: Sequence[str], *counts: Column) -> DataFrame:
     """First time, last time and ``counts`` per user, ``stretch`` of time and ``by``."""
     return (
         timed(rows.where(has("user_id")), time)
@@ -31,7 +33,7 @@ def extent() -> list[Column]:
 
 
 def number_visits(user_spans: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
-    """Add ``visit_no``, which rises whenever more than ``pause`` seconds pass. Spans may overlap."""
+    """Add ``visit_no``, which rises after more than ``pause`` idle seconds. Spans may overlap."""
     in_order = Window.partitionBy("user_id").orderBy("start_time")
     active_until = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(seconds_between(active_until, "start_time") <= pause, 0).otherwise(1)

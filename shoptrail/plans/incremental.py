@@ -85,16 +85,15 @@ class UserTable(_ChangeTrackedTable):
     """One current profile per user. A profile is always one version whole, never a mix."""
 
     def __init__(self, spark: SparkSession, path: str):
-        origin = {"delivered_at": schemas.WALL_TIME, "file_name": schemas.TEXT, "line_no": schemas.LONG}
-        stored = schemas.schema(schemas.USERS, change=schemas.TEXT, **origin)
-        self._latest_first = [F.desc(name) for name in origin]
+        stored = schemas.schema(
+            schemas.USERS, schemas.LINE_KEY, delivered_at=schemas.WALL_TIME, change=schemas.TEXT
+        )
         super().__init__(KeyedTable(spark, path, stored, ["user_id"]))
 
     def initialize(self, users: DataFrame) -> None:
-        """Store a user export, unless that has been done; of conflicting rows the first sorted wins."""
+        """Store a user export, unless that has been done. Of a user's rows, the lowest wins."""
         order = [F.asc_nulls_last(name) for name in schemas.USERS.names]
-        first = top_per_group(users.where(has("user_id")), ["user_id"], order, 1)
-        self._fill(first)
+        self._fill(top_per_group(users.where(has("user_id")), ["user_id"], order, 1))
 
     def apply(self, delivered: DataFrame) -> None:
         """Take over each user's latest delivered row.
@@ -103,8 +102,8 @@ class UserTable(_ChangeTrackedTable):
         """
         delivered = materialize(delivered.where(has("user_id")), "delivered-users")
         stored = restrict_to(self.read(), delivered, "user_id").drop("change")
-        rivals = delivered.unionByName(stored)
-        self._upsert(top_per_group(rivals, ["user_id"], self._latest_first, 1))
+        latest_first = [F.desc("delivered_at"), F.desc("file_name"), F.desc("line_no")]
+        self._upsert(top_per_group(delivered.unionByName(stored), ["user_id"], latest_first, 1))
 
 
 class UserTotalsTable:

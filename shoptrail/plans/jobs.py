@@ -29,6 +29,8 @@ from shoptrail.plans.tasks import (
 from shoptrail.sources.stores import ResultTable
 from shoptrail.workspace import materialize
 
+Results = Mapping[str, ResultTable]
+
 
 def session_counters(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
     """One row per task that counts its cohort's sessions by duration and by depth."""
@@ -142,7 +144,7 @@ class Job:
     compute: Callable[..., DataFrame]
     builds_on: str | None = None
 
-    def run(self, inputs: Inputs, tasks: Iterable[Task], results: Mapping[str, ResultTable]) -> None:
+    def run(self, inputs: Inputs, tasks: Iterable[Task], results: Results) -> None:
         """Replace the stored rows of the valid tasks of this job's types, and of no others."""
         for batch in task_batches(tasks, *self.task_types):
             ids = task_ids(batch)
@@ -174,7 +176,7 @@ def run_jobs(
     jobs: Sequence[Job],
     inputs: Inputs,
     tasks: Sequence[Task],
-    results: Mapping[str, ResultTable],
+    results: Results,
 ) -> None:
     """Run the jobs that stand alone side by side, and then those that build on their tables."""
     for dependent in (False, True):

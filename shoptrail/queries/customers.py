@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import commerce, graphs, profiles
+from shoptrail.operators import commerce, linking, profiles
 from shoptrail.plans import analyses
 from shoptrail.sources.tables import typed_actions, typed_events
 
@@ -13,7 +13,7 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_features_from_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's pages, orders, payments and value tier in the action log, which has no prices."""
+    """Every user's pages, orders, payments and value tier, from the price-free action log."""
     features = profiles.user_features_from_actions(typed_actions(spark, data_dir))
     return profiles.user_tiers(features, vip_spend=None)
 
@@ -50,4 +50,4 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of user ids that shared sessions connect, such as households."""
-    return graphs.linked_users(typed_events(spark, data_dir))
+    return linking.linked_users(typed_events(spark, data_dir))

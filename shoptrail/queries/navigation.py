@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import graphs, paths, sequences
+from shoptrail.operators import browsing, page_value, paths, sequences
 from shoptrail.plans import analyses
 from shoptrail.queries.preparation import REPORTING_PERIOD
 from shoptrail.sources.tables import typed_actions, typed_events
@@ -72,9 +72,9 @@ def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_payment_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a visitor on each page ends up paying."""
-    return graphs.page_payment_probability(typed_actions(spark, data_dir))
+    return page_value.page_payment_probability(typed_actions(spark, data_dir))
 
 
 def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly browsing leads to each product."""
-    return graphs.product_browse_rank(typed_events(spark, data_dir))
+    return browsing.product_browse_rank(typed_events(spark, data_dir))

@@ -12,7 +12,7 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's chance of buying in the last 14 days as seen before them, and whether they did."""
+    """Each user's predicted chance of buying in the last 14 days, and whether they did."""
     return propensity.purchase_propensity(typed_events(spark, data_dir))
 
 

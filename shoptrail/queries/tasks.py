@@ -29,7 +29,7 @@ def raw_inputs(spark: SparkSession, data_dir: str) -> Inputs:
 def run_jobs(
     spark: SparkSession, data_dir: str, inputs: Inputs, *wanted: jobs.Job, only: str | None = None
 ) -> dict[str, ResultTable]:
-    """Run jobs into new result tables for all tasks, or ``only`` one type, whatever their status."""
+    """Run jobs into new result tables for all tasks of any status, or for ``only`` one type."""
     results = result_tables(spark, new_folder(spark, "results"))
     requested = tasks.load_tasks(read_table(spark, data_dir, "analysis_tasks"))
     chosen = [task for task in requested if only in (None, task.task_type)]

@@ -17,7 +17,7 @@ TEXT_LIST = T.ArrayType(TEXT)
 
 
 def schema(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
-    """The columns of ``parts``, then ``columns``. A repeated name keeps its place but is retyped."""
+    """The columns of ``parts``, then ``columns``. A repeated name is retyped in its place."""
     types = {field.name: field.dataType for part in parts for field in part} | columns
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 

@@ -58,6 +58,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = sizes.select("file_name", "block", (last_line_no - F.col("last_serial")).alias("shift"))
+    blocks = sizes.withColumn("shift", last_line_no - F.col("last_serial"))
     numbered = join_lookup(lines, blocks, ["file_name", "block"])
     return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).to(schemas.LINES)

@@ -41,21 +41,24 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     is quarantined and keeps its text, so an open quote cannot swallow the lines after it. A bad
     value becomes null and never rejects a line.
     """
-    text = F.col("_text")
-    is_filler = (F.trim(text) == "") | (text == ",".join(kind.raw.names))
-    stripped = computed_once(lines.withColumn("_text", strip_line_marks(F.col("line"))), "_text")
-    split = computed_once(stripped.withColumn("_fields", record_fields(text)), "_fields")
-    is_good = is_record(text, F.col("_fields"), len(kind.raw))
-    judged = split.withColumn("outcome", F.when(is_filler, SKIPPED).when(is_good, GOOD).otherwise(QUARANTINED))
-    outcome = F.col("outcome")
-    kept = judged.withColumns(
-        {
-            "_fields": F.when(outcome == GOOD, F.col("_fields")),
-            "line": F.when(outcome == QUARANTINED, F.col("line")),
-        }
+    text, fields, outcome = F.col("text"), F.col("fields"), F.col("outcome")
+    verdict = (
+        F.when((F.trim(text) == "") | (text == ",".join(kind.raw.names)), SKIPPED)
+        .when(is_record(text, fields, len(kind.raw)), GOOD)
+        .otherwise(QUARANTINED)
+    )
+    values = (unquote(F.get(fields, i)).alias(name) for i, name in enumerate(kind.raw.names))
+    return (
+        lines.withColumn("text", strip_line_marks(F.col("line")))
+        .withColumn("fields", record_fields(text))
+        .transform(computed_once, "fields")
+        .withColumn("outcome", verdict)
+        .transform(computed_once, "outcome")
+        .withColumn("fields", F.when(outcome == GOOD, fields))
+        .withColumn("line", F.when(outcome == QUARANTINED, F.col("line")))
+        .select(*ORIGIN, "outcome", "line", *values)
+        .transform(kind.clean)
     )
-    fields = (unquote(F.get("_fields", i)).alias(name) for i, name in enumerate(kind.raw.names))
-    return kind.clean(computed_once(kept, "_fields").select(*ORIGIN, "outcome", "line", *fields))
 
 
 def good_rows(lines: DataFrame, kind: FileKind) -> DataFrame:

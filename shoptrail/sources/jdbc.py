@@ -38,7 +38,7 @@ def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> It
 def _publish(
     connection, staging: str, table: str, columns: Sequence[str], task_ids: Sequence[int], rows: int
 ) -> bool:
-    """Swap the staged rows in if there are exactly ``rows`` of them, then drop the staging table."""
+    """Swap the staged rows in if they number exactly ``rows``, then drop the staging table."""
     mark = connection.getMetaData().getIdentifierQuoteString().strip()
     quoted = {name.lower(): f"{mark}{name}{mark}" for name in columns}
     listed = ", ".join(quoted.values())

@@ -65,7 +65,8 @@ class VersionedTable:
 
     def labelled(self, label: str) -> Version | None:
         """The completed write with this label, if there is one."""
-        return next((v for v in self._attempts() if v.label == label and self._is_committed(v)), None)
+        attempts = (version for version in self._attempts() if version.label == label)
+        return next(filter(self._is_committed, attempts), None)
 
     def rows_of(self, *versions: Version) -> DataFrame:
         """The rows that were written in these versions."""

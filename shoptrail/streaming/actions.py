@@ -17,7 +17,6 @@ from shoptrail.functions.predicates import has
 from shoptrail.operators import categories, paths, sessions, visits
 from shoptrail.operators.cleaning import clean_actions
 from shoptrail.operators.combining import restrict_to, upsert_result
-from shoptrail.operators.filters import cohort_actions
 from shoptrail.operators.ordering import legs
 from shoptrail.operators.shaping import union_all
 from shoptrail.sources.stores import KeyedTable, Version
@@ -31,8 +30,9 @@ class DailyTopCategories(StreamJob):
         super().__init__(spark, path)
         day = schemas.schema(date=schemas.DATE)
         counts = schemas.schema(day, schemas.POPULARITY, category_id=schemas.TEXT)
+        ranking = schemas.schema(day, schemas.CATEGORY_RANKING)
         self._counts = self._keyed_table("counts", counts, "date", "category_id")
-        self._ranking = self._keyed_table("ranking", schemas.schema(day, schemas.CATEGORY_RANKING), "date")
+        self._ranking = self._keyed_table("ranking", ranking, "date")
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         counts = categories.category_counts(clean_actions(raw).where(has("date")), by=["date"])
@@ -46,6 +46,10 @@ class DailyTopCategories(StreamJob):
         self._ranking.upsert(categories.top_categories(counts, by=["date"]), change.label)
 
 
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.withColumn("sign", F.lit(sign))
+
+
 class _SessionSums(StreamJob):
     """Keeps totals that are sums over sessions, where a late row can change a session's share.
 
@@ -76,15 +80,15 @@ class _SessionSums(StreamJob):
         changed = parts.rows_of(change)
         before = restrict_to(parts.read(before=change), changed, "session_id")
         after = upsert_result(before, changed, parts.keys)
-        signed = union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
-        terms = union_all([self._totals.read().withColumn("sign", F.lit(1)), self._shares(signed)])
+        shares = self._shares(union_all([_signed(before, -1), _signed(after, 1)]))
+        terms = union_all([_signed(self._totals.read(), 1), shares])
         counters = (name for name in self._totals.schema.names if name not in self._totals.keys)
         sums = (F.sum(F.col("sign") * F.col(name)).alias(name) for name in counters)
         self._totals.replace(terms.groupBy(*self._totals.keys).agg(*sums), change.label)
 
 
 class SessionStats(_SessionSums):
-    """Keeps the duration and depth histograms of the sessions of ``users``. Sessions never expire."""
+    """Keeps the duration and depth counters of the sessions of ``users``; none ever expires."""
 
     PART_KEY = ("session_id", "user_id", "page_block")
 
@@ -98,8 +102,9 @@ class SessionStats(_SessionSums):
 
     def _parts(self, actions: DataFrame) -> DataFrame:
         # Aggregating first lets a dominant user reach the join as a few fragments.
-        fragments = sessions.session_fragments(actions.where(has("session_id", "user_id")), ["user_id"])
-        return cohort_actions(fragments, self._users)
+        identified = actions.where(has("session_id", "user_id"))
+        fragments = sessions.session_fragments(identified, ["user_id"])
+        return restrict_to(fragments, self._users, "user_id")
 
     def _shares(self, parts: DataFrame) -> DataFrame:
         metrics = sessions.measure_fragments(sessions.merge_fragments(parts, ["sign"]), ["sign"])

@@ -81,9 +81,10 @@ class StreamJob(ABC):
     def start(self, raw: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start the queries, with a trigger such as ``processingTime="1 minute"``."""
         trigger = trigger or {"processingTime": "0 seconds"}
+        checkpoints = f"{self.path}/checkpoints"
         with _state_on_disk(self.spark):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, writer in self.writers(raw).items()
             ]
 

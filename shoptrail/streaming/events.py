@@ -69,7 +69,9 @@ class DistinctEvents(StreamJob):
 class UserTiers(StreamJob):
     """Keeps every user's running totals and value tier."""
 
-    SCHEMA = schemas.schema(schemas.USER_TOTALS, total_spend=schemas.DOUBLE, user_level=schemas.TEXT)
+    SCHEMA = schemas.schema(
+        schemas.USER_TOTALS, total_spend=schemas.DOUBLE, user_level=schemas.TEXT
+    )
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         tiers = user_tiers(user_totals(clean_events(raw)))

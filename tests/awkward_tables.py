@@ -14,7 +14,7 @@ from shoptrail import schemas
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 START = dt.datetime(2024, 1, 29, 23, 0)
-# Offsets that land on and beside the ends of legs, pauses, days, weeks and months. March is skipped.
+# Offsets on and beside the ends of legs, pauses, days, weeks and months. March is skipped.
 DAYS = (0, 0, 0, 1, 2, 3, 7, 8, 30, 70, 71)
 SECONDS = (0, 0, 1, 3, 4, 30, 31, 1799, 1800, 1801, 3599, 3600, 3601, 5401)
 BAD_TIMES = (
@@ -30,19 +30,29 @@ BAD_TIMES = (
     "\t2024-02-01 10:00:00",
 )
 USERS = (None, LOWEST, HIGHEST, -3, 0, 1, 1, 1, 1, *range(2, 36))
-SESSIONS = (None, "", " ", " s1 ", "S1", "s" * 400, "😀", "ｓ", *["hot"] * 15, *(f"s{n}" for n in range(40)))
+ODD_SESSIONS = (None, "", " ", " s1 ", "S1", "s" * 400, "😀", "ｓ")
+SESSIONS = (*ODD_SESSIONS, *["hot"] * 15, *(f"s{n}" for n in range(40)))
 PAGES = (None, LOWEST, HIGHEST, -1, 0, 63, 64, 1, 1, 1, 2, 2, 2, 3, 3, 4, 5, 6, 7)
-KEYWORDS = ("spade", " SPADE ", "hose", "HOSE", "LÉGÈRE spade", "a,b", 'say "hi"', "tab\t", "😀", "ｚ")
+ODD_TEXT = ("a,b", 'say "hi"', "tab\t", "😀", "ｚ")
+KEYWORDS = ("spade", " SPADE ", "hose", "HOSE", "LÉGÈRE spade", *ODD_TEXT)
 CODES = (None, "", " a.b ", "a.b", "A.B", "c.d", "é", "-1", "28")
 CATEGORIES = ("1", " 2", "3 ", "01", "10", "9", "x", "X", *map(str, range(11, 16)))
 PRICES = (None, "0.00", "-5.01", "0.01", "19.99", "20.00", "99999999.99")
 
 TASKS = (
     ("SESSION", "{}", "CREATED"),
-    (" session ", {"minAge": "25", "sex": " MALE ", "targetPageFlow": "1, 2,x,3,+4,01,2,,99,1"}, None),
+    (
+        " session ",
+        {"minAge": "25", "sex": " MALE ", "targetPageFlow": "1, 2,x,3,+4,01,2,,99,1"},
+        None,
+    ),
     ("FUNNEL", {"endDate": "2024-01-31", "targetPageFlow": "2,2,3,2,1", "maxAge": 40}, "RUNNING"),
     (None, {"endDate": "2024-01-31", "keywords": "spade, 😀", "targetPageFlow": "1,2"}, "FAILED"),
-    ("SESSION", {"categoryIds": 1, "cities": "Xi'an,,Beijing", "professions": "teacher"}, "FINISHED"),
+    (
+        "SESSION",
+        {"categoryIds": 1, "cities": "Xi'an,,Beijing", "professions": "teacher"},
+        "FINISHED",
+    ),
     ("SESSION", {"startDate": "2030-01-01", "minAge": 2.5, "targetPageFlow": "1"}, "finished"),
     ("top10", {"startDate": "2024-02-01", "endDate": "2024-02-30"}, " FINISHED "),
     ("TOP10", {"startDate": "2030-01-01", "minSupport": 7, "extractNumber": -1}, "CREATED"),

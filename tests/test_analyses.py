@@ -44,7 +44,8 @@ def test_a_session_without_pages_is_counted_but_has_no_depth(small_actions, smal
 def test_every_bucket_edge(spark):
     schema = "visit_length long, step_length long"
     seconds = (None, 0, 3, 4, 6, 7, 9, 10, 30, 31, 60, 61, 180, 181, 600, 601, 1800, 1801)
-    durations = sessions.duration_histogram(frame(spark, ({"visit_length": s} for s in seconds), schema))
+    metrics = frame(spark, ({"visit_length": length} for length in seconds), schema)
+    durations = sessions.duration_histogram(metrics)
     assert [count for _, count in rows(durations, "position", "sessions")] == [3, *[2] * 7, 1]
     pages = (0, 1, 3, 4, 6, 7, 9, 10, 30, 31, 60, 61)
     depths = sessions.step_histogram(frame(spark, ({"step_length": p} for p in pages), schema))
@@ -107,7 +108,8 @@ def test_an_unreadable_page_is_not_bridged_and_a_repeated_hop_keeps_its_first_st
 def test_dates_choose_the_sample_but_sessions_come_whole(small_actions):
     summaries, details = analyses.extract_job(small_actions, n=10, end=MARCH_1)
     assert session_ids(summaries) == session_ids(details) == {"s1", "s2", "s3"}
-    overnight = rows(summaries, "session_id", "end_time", "search_keywords", "click_category_ids")[-1]
+    shown = ("session_id", "end_time", "search_keywords", "click_category_ids")
+    overnight = rows(summaries, *shown)[-1]
     assert overnight == ("s3", dt.datetime(2019, 3, 2, 0, 0, 3), "tea", "5")
 
 
@@ -181,7 +183,8 @@ def test_rule_report_numbers_rules_and_shows_missing_metrics_as_zero(spark):
 def test_conversion_report_marks_all_ties_within_each_task(spark):
     stored = [(1, 1, 23 / 160), (1, 2, 0.14381), (1, 3, 0.0), (2, 1, 0.5)]
     records = ({"task_id": task, "step": step, "convert_rate": rate} for task, step, rate in stored)
-    report = reports.conversion_report(frame(spark, records, schemas.RESULT_TABLES["page_convert_rate"]))
+    rates = frame(spark, records, schemas.RESULT_TABLES["page_convert_rate"])
+    report = reports.conversion_report(rates)
     assert rows(report.drop(F.col("page_flow"))) == [
         (1, 1, 14.38, True, False),
         (1, 2, 14.38, True, False),

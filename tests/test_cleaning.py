@@ -12,8 +12,9 @@ from shoptrail.operators.quality import stage_counts
 from shoptrail.plans.inputs import prepare_job, store_prepared
 from tests.support import frame, rows
 
+EVENT_COLUMNS = (*schemas.RAW_EVENTS.names[:5], "user_id")
 RAW_EVENTS = [
-    dict(zip(("event_time", "event_type", "product_id", "category_id", "category_code", "user_id"), row))
+    dict(zip(EVENT_COLUMNS, row, strict=True))
     for row in [
         ("2019-10-01 00:00:00 UTC", "view", 405, 77, "home.lamp", 1),
         ("2019-10-01 00:00:05 UTC", "cart", -7, 77, None, 1),
@@ -50,11 +51,12 @@ def test_only_exact_calendar_times_are_read(spark):
 
 def test_lists_lose_padding_and_blanks_but_keep_order_and_repeats(spark):
     expected = {None: [], "": [], " , ,": [], "b, a ,,b": ["b", "a", "b"], "x y,\t": ["x y", "\t"]}
-    assert cleaned(spark, clean_actions, schemas.RAW_ACTIONS, "pay_product_ids", expected) == expected
+    found = cleaned(spark, clean_actions, schemas.RAW_ACTIONS, "pay_product_ids", expected)
+    assert found == expected
 
 
 def test_integers_must_be_plain_and_in_range(spark):
-    expected = {" +7 ": 7, "-0": 0, "12.0": None, "n/a": None, "2147483648": None, "٣": None, "1\t": None}
+    expected = {" +7 ": 7, "-0": 0} | dict.fromkeys(["12.0", "n/a", "2147483648", "٣", "1\t"])
     assert cleaned(spark, clean_users, schemas.USERS, "age", expected) == expected
 
 
@@ -65,7 +67,8 @@ def test_prices_are_never_rounded(spark):
 
 def test_events_become_clicks_orders_payments_and_plain_visits(spark):
     actions = events_to_actions(frame(spark, RAW_EVENTS, schemas.RAW_EVENTS))
-    assert rows(actions, "page_id", "click_category_id", "order_category_ids", "pay_category_ids") == [
+    shown = ("page_id", "click_category_id", "order_category_ids", "pay_category_ids")
+    assert rows(actions, *shown) == [
         (1, None, [], []),
         (1, None, [], ["1"]),
         (6, "home.lamp", [], []),

@@ -40,7 +40,8 @@ def test_every_line_is_good_skipped_or_quarantined_and_loads_once(spark, tmp_pat
         (5, 3, None, None, None, None),
         (10, 7, "x", 1, None, None),
     ]
-    assert rows(table.quarantine(), "line_no", "line") == [(n, USER_FILE[n - 1]) for n in (3, 6, 7, 8)]
+    broken = [(number, USER_FILE[number - 1]) for number in (3, 6, 7, 8)]
+    assert rows(table.quarantine(), "line_no", "line") == broken
     assert rows(table.outcomes().drop("file_name")) == [(3, 3, 4)]
 
 
@@ -75,7 +76,8 @@ def test_merging_survives_a_stop_and_any_order_of_files(spark, tmp_path, awkward
     log.append(typed_actions(spark, awkward_dir))
 
     def merge(*parts: int):
-        return incremental.merge_late_actions(log, delivered("action_lines", deliveries.ACTION_FILES, *parts))
+        late = delivered("action_lines", deliveries.ACTION_FILES, *parts)
+        return incremental.merge_late_actions(log, late)
 
     with stopping_after(0), pytest.raises(Stopped):
         merge()
@@ -85,7 +87,7 @@ def test_merging_survives_a_stop_and_any_order_of_files(spark, tmp_path, awkward
     assert_matches_sql(merge().select("date", "added_rows", "total_rows"), awkward_dir, expected)
 
 
-def test_a_stopped_and_repeated_session_upsert_changes_nothing(spark, tmp_path, awkward_dir, delivered):
+def test_a_session_upsert_may_be_stopped_and_repeated(spark, tmp_path, awkward_dir, delivered):
     actions = typed_actions(spark, awkward_dir)
     late = delivered("action_lines", deliveries.ACTION_FILES)
     table = incremental.SessionTable(spark, str(tmp_path))

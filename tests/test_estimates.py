@@ -15,7 +15,7 @@ from tests.support import rows, sql_rows, write_tables
 BOTH_FOLDERS = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 
 
-def test_row_sample_is_a_hundredth_of_every_type_and_survives_resplitting(spark, sample_dir, configure):
+def test_row_sample_is_a_hundredth_of_every_type_however_it_is_split(spark, sample_dir, configure):
     everything = rows(read_table(spark, sample_dir, "shop_events"))
     sample = rows(preparation.sample_events(spark, sample_dir))
     assert Counter(sample) <= Counter(everything)
@@ -53,7 +53,10 @@ def test_a_large_draw_extends_a_small_one_whatever_the_row_order(spark, sample_d
 
 
 def test_sampled_ranking_is_close_to_the_true_counts(spark, sample_dir):
-    exact = "WITH scoped AS (SELECT 1 AS scope, * FROM {{prepare_actions_job}}) FROM {{ranked_categories}}"
+    exact = """
+        WITH scoped AS (SELECT 1 AS scope, * FROM {{prepare_actions_job}})
+        FROM {{ranked_categories}}
+    """
     truth = {category: counts for _, category, _, *counts in sql_rows(sample_dir, exact)}
     preview = rows(estimates.sampled_category_counts(spark, sample_dir))
     assert [row[0] for row in preview] == list(range(1, 11))
@@ -68,7 +71,7 @@ def test_reach_is_within_five_percent(spark, request, folder):
     exact = """
         SELECT category, period, count(DISTINCT user_id), count(DISTINCT user_session)
         FROM (
-            SELECT *, unnest([strftime(event_time, '%Y-%m-%d'), strftime(event_time, '%Y-%m'), 'all']) AS period
+            SELECT *, event_time::VARCHAR AS text, unnest([text[:10], text[:7], 'all']) AS period
             FROM {{clean_events}} WHERE event_time IS NOT NULL
         )
         GROUP BY ALL
@@ -103,7 +106,8 @@ def views(spark, count: int, **columns):
 
 def test_heavy_products_stand_out_of_more_products_than_the_sketch_tracks(spark):
     slot = F.col("id") % 10_000
-    product = F.when(slot < 3000, -1).when(slot < 3010, -2).when(slot < 3014, -3).otherwise(F.col("id"))
+    frequent = F.when(slot < 3000, -1).when(slot < 3010, -2).when(slot < 3014, -3)
+    product = frequent.otherwise(F.col("id"))
     found = sketches.heavy_products(views(spark, 1_000_000, product_id=product))
     assert rows(found) == [
         (-2, pytest.approx(1000, abs=500), 1_000_000),
@@ -114,13 +118,17 @@ def test_heavy_products_stand_out_of_more_products_than_the_sketch_tracks(spark)
 @BOTH_FOLDERS
 def test_heavy_products_are_neither_missed_nor_invented(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = "SELECT product_id, count(product_id) FROM {{clean_events}} WHERE event_type = 'view' GROUP BY 1"
+    exact = """
+        SELECT product_id, count(product_id) FROM {{clean_events}}
+        WHERE event_type = 'view' GROUP BY product_id
+    """
     counts = dict(sql_rows(data_dir, exact))
     total = sum(counts.values())
     found = rows(estimates.approx_heavy_products(spark, data_dir))
     assert {p for p, n in counts.items() if n >= total / 1000} <= {row[0] for row in found}
     for product, estimate, all_views in found:
-        assert all_views == total and abs(estimate - counts[product]) <= total / 2000 <= counts[product]
+        assert all_views == total
+        assert abs(estimate - counts[product]) <= total / 2000 <= counts[product]
 
 
 @BOTH_FOLDERS
@@ -131,10 +139,13 @@ def test_overlap_of_small_audiences_is_exact(spark, request, folder):
             SELECT category, list(DISTINCT user_id) AS users FROM {{clean_events}}
             WHERE event_type = 'view' AND user_id IS NOT NULL GROUP BY category
         )
-        SELECT a.category, b.category, len(list_intersect(a.users, b.users)), list_unique(a.users || b.users)
+        SELECT
+            a.category, b.category,
+            len(list_intersect(a.users, b.users)), list_unique(a.users || b.users)
         FROM audiences AS a JOIN audiences AS b ON a.category < b.category
     """
-    assert rows(estimates.approx_audience_overlap(spark, data_dir)) == sorted(sql_rows(data_dir, exact))
+    estimated = rows(estimates.approx_audience_overlap(spark, data_dir))
+    assert estimated == sorted(sql_rows(data_dir, exact))
 
 
 def test_overlap_of_audiences_larger_than_their_sketches(spark):

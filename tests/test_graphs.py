@@ -7,14 +7,15 @@ import numpy as np
 import pytest
 
 from shoptrail import schemas
-from shoptrail.operators import graphs
+from shoptrail.operators import browsing, linking, page_value
 from shoptrail.queries import navigation
 from tests.support import action_rows, at, frame, rows, sql_rows
 
 BROWSE_EDGES = """
 SELECT before, product_id, count(DISTINCT user_session)
 FROM (
-    SELECT *, lag(product_id) OVER (PARTITION BY user_session ORDER BY event_time, product_id) AS before
+    SELECT
+        *, lag(product_id) OVER (PARTITION BY user_session ORDER BY event_time, product_id) before
     FROM {{clean_events}}
     WHERE event_type = 'view' AND COLUMNS(['user_session', 'product_id', 'event_time']) IS NOT NULL
 )
@@ -57,7 +58,8 @@ def test_browse_rank_is_within_a_thousandth_of_the_fixed_point(spark, request, f
 def test_page_rank_with_a_cycle_and_many_dead_ends(spark):
     edges = [(0, 1, 1), (1, 0, 1), (2, 0, 5), *((2, leaf, 1) for leaf in range(3, 20))]
     records = ({"source": a, "target": b, "weight": w} for a, b, w in edges)
-    scores = graphs.page_rank(frame(spark, records, "source long, target long, weight long"), "weight")
+    graph = frame(spark, records, "source long, target long, weight long")
+    scores = browsing.page_rank(graph, "weight")
     assert dict(rows(scores)) == pytest.approx(exact_page_rank(edges), rel=1e-3)
 
 
@@ -88,7 +90,7 @@ def test_both_solvers_stop_at_the_first_payment_and_give_dead_ends_zero(spark, d
         for session, pages in trails.items()
         for second, page in enumerate(pages)
     )
-    result = graphs.page_payment_probability(action_rows(spark, records), direct_solve_pages)
+    result = page_value.page_payment_probability(action_rows(spark, records), direct_solve_pages)
     sixth, third = pytest.approx(1 / 6), pytest.approx(1 / 3)
     assert rows(result) == [(1, 4, sixth), (2, 3, third), (3, 1, 0.0), (4, 1, sixth)]
 
@@ -102,7 +104,7 @@ def test_a_long_chain_and_a_crowded_session_each_form_one_group(spark):
         (8, None),
     ]
     events = frame(spark, ({"user_id": u, "user_session": s} for u, s in seen), schemas.EVENTS)
-    assert rows(graphs.linked_users(events)) == [
+    assert rows(linking.linked_users(events)) == [
         (7, 7, 1),
         (8, 8, 1),
         *((user, 100, 300) for user in range(100, 400)),

@@ -24,7 +24,7 @@ def grouped(pairs) -> dict:
 
 
 def assert_ranked(entries: list[tuple], allowed: set, k: int) -> None:
-    """``(rank, item, score)`` entries: as many distinct allowed items as there can be, best first."""
+    """The ``(rank, item, score)`` entries are up to ``k`` distinct allowed items, best first."""
     scores = [score for _, _, score in entries]
     assert [rank for rank, _, _ in entries] == list(range(1, min(k, len(allowed)) + 1))
     assert len({item for _, item, _ in entries} & allowed) == len(entries)
@@ -112,7 +112,8 @@ def test_recommendations_beat_popularity(spark, sample_dir):
     users_of = Counter(product for products in training.values() for product in products)
     popular = sorted(users_of, key=lambda product: (-users_of[product], product))
     baseline = {user: [p for p in popular if p not in met][:10] for user, met in training.items()}
-    offers = grouped(rows(predictions.product_recommendations(spark, sample_dir), "user_id", "product_id"))
+    recommended = predictions.product_recommendations(spark, sample_dir)
+    offers = grouped(rows(recommended, "user_id", "product_id"))
 
     def hits(lists: dict) -> int:
         return sum(bool(set(products) & set(held_out[user])) for user, products in lists.items())
@@ -131,7 +132,10 @@ def test_next_page_guesses_beat_the_busiest_pages(spark, request, folder, gain):
         SELECT session_id, last(page_id ORDER BY action_time, page_id) FROM {visits}
         GROUP BY session_id HAVING bool_and(held_out) AND count(*) > 1
     """
-    by_traffic = f"SELECT page_id FROM {visits} WHERE NOT held_out GROUP BY 1 ORDER BY count(*) DESC, 1"
+    by_traffic = f"""
+        SELECT page_id FROM {visits} WHERE NOT held_out
+        GROUP BY page_id ORDER BY count(*) DESC, page_id
+    """
     pages = [page for (page,) in sql_rows(data_dir, by_traffic)]
     result = rows(predictions.next_page_model(spark, data_dir))
     assert [row[:2] for row in result] == sorted(sql_rows(data_dir, endings))

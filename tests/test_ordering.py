@@ -93,9 +93,10 @@ def test_frequent_sequences_equal_exhaustive_search(spark, long_session_visits):
 
 
 def test_ranking_by_ranges_equals_one_sort(spark):
-    numbers = spark.range(200).select((F.col("id") % 2).alias("group"), (F.col("id") * 37 % 101).alias("n"))
+    numbers = spark.range(200).selectExpr("id % 2 AS group", "id * 37 % 101 AS n")
     ranked = rank_by_ranges(numbers, ["group"], F.floor(F.col("n") / 8), ["n"], F.col("group") + 20)
-    plain = numbers.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("n")))
+    whole_group = Window.partitionBy("group").orderBy("n")
+    plain = numbers.withColumn("rank", F.row_number().over(whole_group))
     assert rows(ranked) == rows(plain.where(F.col("rank") <= F.col("group") + 20))
 
 
@@ -115,7 +116,8 @@ def test_thinning_long_orders_loses_no_pair_and_no_count(spark, short_order_item
     products = [str(number) for number in range(60)]
     orders = [chance.choices(products, k=chance.choice((1, 2, 3, 8, 8, 25))) for _ in range(40)]
     orders += orders[:6]
-    shared = Counter(pair for order in orders for pair in itertools.combinations(sorted(set(order)), 2))
+    pairs = (itertools.combinations(sorted(set(order)), 2) for order in orders)
+    shared = Counter(itertools.chain.from_iterable(pairs))
     actions = action_rows(spark, ({"order_product_ids": order} for order in orders))
     found = products_ordered_together(actions, short_order_items)
     expected = sorted((*pair, count) for pair, count in shared.items() if count > 1)
@@ -124,5 +126,6 @@ def test_thinning_long_orders_loses_no_pair_and_no_count(spark, short_order_item
 
 def test_a_single_bulk_order_is_never_paired_out(spark):
     orders = [[str(number) for number in range(50_000)], ["1", "2"]]
-    found = products_ordered_together(action_rows(spark, ({"order_product_ids": o} for o in orders)))
+    actions = action_rows(spark, ({"order_product_ids": order} for order in orders))
+    found = products_ordered_together(actions)
     assert rows(found) == [("1", "2", 2, 2, 2, 1.0)]

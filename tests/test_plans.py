@@ -53,10 +53,14 @@ def test_category_counts_read_three_columns_and_shuffle_once(spark, sample_dir):
     assert plan.count("Exchange") == 1
 
 
+def flow_of(pages: int) -> str:
+    return ",".join(map(str, range(pages)))
+
+
 def test_more_tasks_and_longer_flows_add_no_scan_and_no_shuffle(spark, sample_dir):
     inputs = Inputs(typed_actions(spark, sample_dir), typed_users(spark, sample_dir))
     tasks = [
-        Task(n, start_date=dt.date(2024, 1, n), min_age=n, target_page_flow=",".join(map(str, range(n))))
+        Task(n, start_date=dt.date(2024, 1, n), min_age=n, target_page_flow=flow_of(n))
         for n in range(2, 12)
     ]
     for compute in (jobs.session_counters, jobs.category_rankings, jobs.conversion_rates):

@@ -26,7 +26,8 @@ def check(spark, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected checks, run a few at a time because each spends most of its time planning."""
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = (test.callspec.params for test in tests)
     with ThreadPoolExecutor(5) as pool:
         yield {
             (case["name"], case["folder"]): pool.submit(

@@ -40,7 +40,8 @@ def test_finished_tasks_are_not_run_again(new_runner):
         (4, "RANDOM", False, "FINISHED", 0),
         (5, "TOP10", True, "FAILED", 0),
     ]
-    assert rows(new_runner().tasks().where("finish_time IS NOT NULL"), "task_id") == [(1,), (2,), (3,)]
+    finished = new_runner().tasks().where("finish_time IS NOT NULL")
+    assert rows(finished, "task_id") == [(1,), (2,), (3,)]
     assert rows(new_runner().run_pending().where("ran"), "task_id") == [(5,)]
 
 
@@ -50,7 +51,8 @@ def test_a_restart_after_any_write_ends_in_the_same_state(new_runner, commits):
     with stopping_after(commits), pytest.raises(Stopped):
         new_runner(sampling_task).run_pending()
     assert rows(new_runner(sampling_task).tasks(), "status", "finish_time") == [("RUNNING", None)]
-    assert rows(new_runner(sampling_task).run_pending()) == [(1, "RANDOM", True, "FINISHED", 5 + 12)]
+    report = new_runner(sampling_task).run_pending()
+    assert rows(report) == [(1, "RANDOM", True, "FINISHED", 5 + 12)]
 
 
 def test_a_failing_task_does_not_take_its_batch_with_it(new_runner):
@@ -59,7 +61,8 @@ def test_a_failing_task_does_not_take_its_batch_with_it(new_runner):
             raise OSError("made-up failure")
         return jobs.category_rankings(inputs, batch)
 
-    runner = new_runner(TASKS[1:3], jobs=[jobs.Job("top10_category", (tasks.TOP10,), fails_for_task_2)])
+    faulty = jobs.Job("top10_category", (tasks.TOP10,), fails_for_task_2)
+    runner = new_runner(TASKS[1:3], jobs=[faulty])
     assert rows(runner.run_pending(), "task_id", "status") == [(2, "FAILED"), (3, "FINISHED")]
 
 
@@ -72,7 +75,7 @@ def test_one_task_can_be_run_by_id_and_an_unknown_id_is_refused(new_runner):
 def test_without_events_tiers_come_from_actions_and_there_are_no_rules(new_runner):
     records = [{"task_id": 1, "task_type": "PROFILE"}, {"task_id": 2, "task_type": "ASSOCIATION"}]
     report = new_runner(records).run_pending()
-    assert rows(report, "task_id", "status", "result_rows") == [(1, "FINISHED", 2), (2, "FINISHED", 0)]
+    assert rows(report.drop("task_type", "ran")) == [(1, "FINISHED", 2), (2, "FINISHED", 0)]
 
 
 def test_more_tasks_than_share_a_scan_are_run_in_batches(new_runner):
@@ -123,11 +126,13 @@ def test_command_line_runs_on_a_sample_of_raw_events(spark, tmp_path, run_comman
     assert result_tables(spark, f"{tmp_path}/results")["top10_category"].read().count() == 10
 
 
-def test_command_line_loads_streams_and_queries(spark, tmp_path, small_csv_dir, awkward_dir, capsys):
-    source = f"{awkward_dir}/visit_actions.*"
+def test_command_line_loads_streams_and_queries(
+    spark, tmp_path, small_csv_dir, awkward_dir, capsys
+):
+    folders = ("--source", f"{awkward_dir}/visit_actions.*", "--state", f"{tmp_path}/stream")
     commands = [
         ["load", "users", "--files", f"{small_csv_dir}/users.csv", "--table", f"{tmp_path}/users"],
-        ["stream", "page-conversion", "--source", source, "--state", f"{tmp_path}/s", "--flow", "1", "2"],
+        ["stream", "page-conversion", *folders, "--flow", "1", "2"],
         ["query", "top_categories", "--data", awkward_dir, "--output", f"{tmp_path}/top"],
         ["list"],
     ]

@@ -1,6 +1,5 @@
 """Stored tables, the shared folder and the database export."""
 
-from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -9,7 +8,13 @@ from pyspark.sql.types import StructType
 
 from shoptrail import schemas, workspace
 from shoptrail.sources import jdbc
-from shoptrail.sources.stores import AppendTable, KeyedTable, ResultTable, read_result, replace_result
+from shoptrail.sources.stores import (
+    AppendTable,
+    KeyedTable,
+    ResultTable,
+    read_result,
+    replace_result,
+)
 from tests.stops import Stopped, stopping_after
 from tests.support import frame, rows
 
@@ -29,7 +34,7 @@ def test_replacing_a_task_leaves_the_others_alone_even_with_no_rows(spark, tmp_p
     assert (table.task_ids(), table.tasks_with_rows()) == ([-2, 1, 3], [-2, 1])
     assert table.obsolete_folders() == []
     table.replace(values(), [1])
-    assert [Path(folder).name for folder in table.obsolete_folders()] == [table.versions()[0].folder]
+    assert table.obsolete_folders() == [f"{tmp_path}/{table.versions()[0].folder}"]
 
 
 def test_reading_a_task_opens_only_its_files(spark, tmp_path, values):
@@ -75,7 +80,8 @@ def test_a_label_is_applied_once(spark, tmp_path, values):
 
 def test_working_tables_go_to_the_folder_that_the_session_names(spark):
     folder = spark.conf.get(workspace.CHECKPOINT_SETTING)
-    assert all(folder in path for path in workspace.materialize(spark.range(3), "test").inputFiles())
+    files = workspace.materialize(spark.range(3), "test").inputFiles()
+    assert files and all(folder in path for path in files)
 
 
 def test_a_cluster_must_name_a_shared_folder():
@@ -119,12 +125,14 @@ def test_rows_that_a_retried_task_stages_twice_never_reach_the_table(spark, valu
 def test_an_existing_database_supplies_tasks_and_takes_the_columns_it_has(spark, values):
     with jdbc.embedded_database(spark) as url:
         database = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
-        database.execute("CREATE TABLE task (task_id BIGINT, task_type VARCHAR(9), create_time TIMESTAMP)")
+        database.execute(
+            "CREATE TABLE task (task_id BIGINT, task_type VARCHAR(9), create_time TIMESTAMP)"
+        )
         database.execute("INSERT INTO task VALUES (1, 'TOP10', CURRENT_TIMESTAMP)")
         assert rows(jdbc.read_jdbc_tasks(spark, url), "task_id", "task_type", "status") == [
             (1, "TOP10", None)
         ]
-        database.execute("CREATE TABLE narrow (id INT GENERATED ALWAYS AS IDENTITY, task_id BIGINT)")
+        database.execute("CREATE TABLE narrow (id INT GENERATED ALWAYS AS IDENTITY, task_id INT)")
         for _ in range(2):
             jdbc.export_jdbc(values((7, "has no column")), url, "narrow", task_ids=[7])
         assert rows(jdbc.read_jdbc_result(spark, url, "narrow", [7])) == [(2, 7)]
