@@ -5,15 +5,18 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail import schemas
 from shoptrail.operators import reports
-from shoptrail.plans.inputs import Inputs, prepare_job
+from shoptrail.plans.incremental import merge_late_actions
+from shoptrail.plans.inputs import Inputs, StoredLog, prepare_job
 from shoptrail.plans.runner import TaskRunner, UnknownTaskError
 from shoptrail.plans.tasks import FAILED
 from shoptrail.queries.catalog import all_queries
@@ -86,19 +89,29 @@ def _tasks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _read(spark, options.tasks, schemas.TASKS, "parquet")
 
 
+def _filled_log(spark: SparkSession, path: str) -> StoredLog:
+    stored = StoredLog(spark, path)
+    if not (stored.actions.versions() and stored.users.versions()):
+        raise UsageError(f"{path} holds no stored log; see the store command")
+    return stored
+
+
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     if options.mode == "raw":
         _require(options, "raw mode", "events")
         raw = _read(spark, options.events, schemas.RAW_EVENTS, options.format)
         sample_key = row_address() if options.format == "parquet" else None
         return prepare_job(raw, options.sample, sample_key)
-    _require(options, "actions mode", "actions", "users")
-    typed = {
+    given = {
         name: kind.clean(_read(spark, getattr(options, name), kind.raw, options.format))
         for name, kind in FILE_KINDS.items()
         if getattr(options, name)
     }
-    return Inputs(**typed)
+    if options.mode == "stored":
+        _require(options, "stored mode", "log")
+        return replace(_filled_log(spark, options.log).inputs(), **given)
+    _require(options, "actions mode", "actions", "users")
+    return Inputs(**given)
 
 
 def _run(options: argparse.Namespace) -> int:
@@ -109,6 +122,12 @@ def _run(options: argparse.Namespace) -> int:
     return SUCCESS if report.where(F.col("status") == FAILED).isEmpty() else TASK_FAILED
 
 
+def _store(options: argparse.Namespace) -> int:
+    spark = build_session()
+    print(json.dumps(StoredLog(spark, options.log).fill(_inputs(spark, options))))
+    return SUCCESS
+
+
 def _load(options: argparse.Namespace) -> int:
     spark = build_session()
     table = deliveries.DeliveryTable(spark, options.table, FILE_KINDS[options.kind])
@@ -117,6 +136,13 @@ def _load(options: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _merge(options: argparse.Namespace) -> int:
+    spark = build_session()
+    delivered = deliveries.DeliveryTable(spark, options.table, deliveries.ACTION_FILES).rows()
+    _show(merge_late_actions(_filled_log(spark, options.log).actions, delivered).orderBy("date"))
+    return SUCCESS
+
+
 def _stream(options: argparse.Namespace) -> int:
     spark = build_session()
     schema, job_type = STREAMS[options.job]
@@ -182,23 +208,35 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser.add_argument
 
+    def input_options(option, *modes: str) -> None:
+        option("--mode", choices=modes, default="actions", help="where the actions come from")
+        option("--format", choices=("parquet", "csv"), default="parquet", help="of the inputs")
+        option("--actions", help="the action log")
+        option("--users", help="the user export")
+        option("--events", help="the raw event log; spend and association rules need it")
+        option("--sample", type=float, default=1.0, help="share of the events to use in raw mode")
+
     option = command("run", _run, "run one task, or every task that has not finished")
     option("--tasks", required=True, help="the task table: Parquet, a .json file or a JDBC URL")
     option("--properties", type=Path, help="JSON file of connection properties for that URL")
     option("--results", required=True, help="folder for the result tables and the statuses")
     option("--task-id", type=int, help="run just this task, even if it has finished")
-    option("--mode", choices=("actions", "raw"), default="actions", help="raw derives the actions")
-    option("--format", choices=("parquet", "csv"), default="parquet", help="format of the inputs")
-    option("--actions", help="the action log")
-    option("--users", help="the user export")
-    option("--events", help="the raw event log; spend and association rules need it")
-    option("--sample", type=float, default=1.0, help="share of the events to use in raw mode")
+    option("--log", help="the stored log, for stored mode")
+    input_options(option, "actions", "raw", "stored")
+
+    option = command("store", _store, "store typed actions by date, so that runs read less")
+    option("--log", required=True, help="folder for the stored log")
+    input_options(option, "actions", "raw")
 
     option = command("load", _load, "load delivered CSV files, with a quarantine for broken lines")
     option("kind", choices=FILE_KINDS)
     option("--files", required=True, help="a file, folder or pattern")
     option("--table", required=True, help="folder of the table to add to")
 
+    option = command("merge", _merge, "add loaded actions to a stored log, none of them twice")
+    option("--table", required=True, help="folder of the loaded action files")
+    option("--log", required=True, help="folder of the stored log")
+
     option = command("stream", _stream, "keep a table current as Parquet log files arrive")
     option("job", choices=STREAMS)
     option("--source", required=True, help="folder in which the files arrive")
@@ -238,4 +276,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.handler(options)
     except (UsageError, UnknownTaskError) as refusal:
         print(f"shoptrail: {refusal}", file=sys.stderr)
-        return BAD_REQUEST
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        print(f"shoptrail: {error.getMessage()}", file=sys.stderr)
+    return BAD_REQUEST

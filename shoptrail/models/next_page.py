@@ -1,6 +1,6 @@
 """The pages that a visitor will most likely open next, from a first-order Markov model."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import has
@@ -10,6 +10,7 @@ from shoptrail.operators.ordering import with_neighbours
 from shoptrail.operators.paths import PREVIOUS_PAGE, SESSION, VISIT_ORDER, page_visits
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.shaping import count_copies
+from shoptrail.workspace import materialize
 
 GUESSES = 3
 
@@ -17,21 +18,16 @@ GUESSES = 3
 def _likeliest(counts: DataFrame, by: list[str], k: int) -> DataFrame:
     ranked = top_per_group(counts, by, [F.desc("weight"), "page_id"], k)
     pages = F.sort_array(F.collect_list(F.struct("rank", "page_id")))["page_id"]
-    return ranked.groupBy(*by).agg(pages.alias("followers"))
+    return ranked.groupBy(*by).agg(pages.alias("pages"))
 
 
-def likely_followers(visits: DataFrame, k: int = GUESSES) -> DataFrame:
-    """For each ``prev_page``, the ``k`` pages that most sessions open next.
+def hop_votes(visits: DataFrame) -> DataFrame:
+    """The ``weight`` of each move from ``prev_page`` to ``page_id``; null stands for arriving.
 
     Counting sessions and not hops gives a kiosk or a crawler the same one vote as any visitor.
     """
     hops = with_neighbours(visits, SESSION, VISIT_ORDER, prev_page=PREVIOUS_PAGE)
-    votes = hops.groupBy("prev_page", "page_id").agg(F.count_distinct("session_id").alias("weight"))
-    return _likeliest(votes.where(has("prev_page")), ["prev_page"], k)
-
-
-def _busiest_pages(visits: DataFrame, k: int) -> Column:
-    return _likeliest(visits.groupBy("page_id").agg(F.count("*").alias("weight")), [], k).scalar()
+    return hops.groupBy("prev_page", "page_id").agg(F.count_distinct("session_id").alias("weight"))
 
 
 def _last_hops(visits: DataFrame) -> DataFrame:
@@ -51,8 +47,12 @@ def next_page_model(actions: DataFrame, k: int = GUESSES, test_days: int = TEST_
     training = visits.where(F.col("day") < 0).drop("day")
     endings = _last_hops(visits.where(F.col("day") >= 0).drop("day"))
     new_sessions = endings.join(training.select(*SESSION).distinct(), list(SESSION), "left_anti")
-    options = F.concat(F.coalesce("followers", F.array()), _busiest_pages(training, k))
-    return join_lookup(new_sessions, likely_followers(training, k), ["prev_page"], "left").select(
+
+    votes = materialize(hop_votes(training), "hop-votes")
+    followers = _likeliest(votes, ["prev_page"], k)
+    busiest = _likeliest(votes.groupBy("page_id").agg(F.sum("weight").alias("weight")), [], k)
+    options = F.concat(F.coalesce("pages", F.array()), busiest.scalar())
+    return join_lookup(new_sessions, followers, ["prev_page"], "left").select(
         *SESSION,
         F.col("page_id").alias("actual_page"),
         F.slice(F.array_distinct(options), 1, k).alias("guesses"),

@@ -4,8 +4,8 @@ The model is a logistic regression. It learns from earlier moments in the log, a
 each user's history so far and whether they bought in the period that followed.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +66,9 @@ def _learn(examples: DataFrame) -> Column:
     total, buyers = examples.agg(F.count("*"), F.count_if("bought")).first()
     if buyers in (0, total):
         return F.lit((buyers + 1) / (total + 2))
-    model = LogisticRegression(regParam=REGULARISATION, tol=1e-5).fit(
+    # With so few features, reweighted least squares needs a tenth of the passes that L-BFGS does.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION)
+    model = learner.fit(
         examples.select(
             array_to_vector(F.col("features")).alias("features"),
             F.col("bought").cast("double").alias("label"),

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import has, is_event
-from shoptrail.operators.combining import join_lookup
+from shoptrail.operators.combining import broadcast_if_few, join_lookup
 from shoptrail.operators.ordering import shorten_crowded_legs, with_neighbours
 from shoptrail.operators.shaping import rows_of, spread, timed, union_all
 from shoptrail.workspace import materialize
 
 DAMPING = 0.85
-# Steps in one plan share a single shuffle of the links. The scores are then written to the shared
+# Steps in one plan shuffle the links once at most. The scores are then written to the shared
 # folder, so that plans stay short and a lost executor costs one pass at most.
 STEPS_PER_PASS = 5
 
@@ -52,7 +52,7 @@ def _links(edges: DataFrame, weight: str) -> DataFrame:
 
 def _step(links: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
     return (
-        join_lookup(links, scores.select("node", "score"), ["node"])
+        join_lookup(links, scores, ["node"])
         .groupBy(F.col("target").alias("node"))
         .agg(
             F.max("dead_end").alias("dead_end"),
@@ -87,7 +87,8 @@ def page_rank(
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
         base = ((1 - damping) * total + damping * stranded) / count
         for _ in range(STEPS_PER_PASS):
-            scores = _step(links, scores, base, damping)
+            known = broadcast_if_few(scores.select("node", "score"), count)
+            scores = _step(links, known, base, damping)
         scores = materialize(scores, "scores")
 
 

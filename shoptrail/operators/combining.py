@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import all_of, has
 
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table of a few numeric columns for broadcast, if its known row count allows that."""
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
+
 
 def _join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_{key}_in_table" for key in keys}

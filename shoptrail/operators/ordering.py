@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import any_of, has
 from shoptrail.functions.times import time_slice
-from shoptrail.operators.combining import join_lookup
+from shoptrail.operators.combining import broadcast_if_few, join_lookup
 from shoptrail.workspace import materialize
 
 LEG_SECONDS = 1800
 CROWDED_LEG_ROWS = 100_000
-# A crowded leg is described by two longs, so this many make a small broadcast.
-BROADCAST_LEGS = 1_000_000
 
 
 def leg_of(time: str) -> Column:
@@ -39,8 +37,7 @@ def shorten_crowded_legs(
     seconds = F.ceil(LEG_SECONDS * leg_rows / F.count("*")).alias("_seconds")
     crowded = tagged.groupBy("_half_hour").agg(seconds).where(F.col("_seconds") < LEG_SECONDS)
     crowded = materialize(crowded, "crowded-legs")
-    if crowded.count() <= BROADCAST_LEGS:
-        crowded = F.broadcast(crowded)
+    crowded = broadcast_if_few(crowded, crowded.count())
     second = F.unix_seconds(time)
     into_leg = F.pmod(second, F.lit(LEG_SECONDS)) % F.coalesce("_seconds", F.lit(LEG_SECONDS))
     measured = join_lookup(tagged, crowded, ["_half_hour"], "left")

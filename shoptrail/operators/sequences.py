@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shoptrail import schemas
+from shoptrail.functions.times import DAY_SECONDS, time_slice
 from shoptrail.operators.combining import join_lookup, restrict_to
 from shoptrail.operators.ordering import legs
 from shoptrail.operators.paths import SESSION, VISIT_ORDER, page_changes
@@ -25,8 +26,8 @@ _SEQUENCES = schemas.schema(
 )
 
 
-def _page_legs(visits: DataFrame) -> DataFrame:
-    ordered = legs(visits.select(*SESSION, *VISIT_ORDER), SESSION, VISIT_ORDER)
+def _page_legs(visits: DataFrame, *own_leg: Column) -> DataFrame:
+    ordered = legs(visits.select(*SESSION, *VISIT_ORDER, *own_leg), SESSION, VISIT_ORDER)
     return ordered.select(*SESSION, "leg", F.col("steps.page_id").alias("pages"))
 
 
@@ -113,14 +114,18 @@ def _mine_whole_sessions(
 
 
 def _followers(visits: DataFrame, flows: DataFrame) -> DataFrame:
-    """One row for each session and each of the flows that it contains, matched leg by leg."""
-    by_page = F.explode(F.array_distinct("pages")).alias("page")
-    page_legs = spread(_page_legs(page_changes(visits)), "leg", *SESSION)
-    legs_by_page = page_legs.select("*", _trail()).select(*SESSION, "leg", "trail", by_page)
-    flows_by_page = flows.select("flow", F.explode(F.array_distinct("flow")).alias("page"))
+    """One row for each session and each of the flows that it contains, matched day by day."""
+    flows_by_page = flows.select("flow", F.explode(F.array_distinct("flow")).alias("page_id"))
+    # With only the flows' pages left, legs can be a day long, and far fewer meet each flow.
+    relevant = restrict_to(page_changes(visits), flows_by_page, "page_id")
+    days = _page_legs(relevant, time_slice("action_time", DAY_SECONDS).alias("leg"))
+    by_page = F.explode(F.array_distinct("pages")).alias("page_id")
+    trails = spread(days, "leg", *SESSION).select("*", _trail())
+    legs_by_page = trails.select(*SESSION, "leg", "trail", by_page)
     # A leg matters to a flow if they share a page, and is kept once: under the smallest they share.
-    once = F.col("page") == F.array_min(F.filter("flow", lambda p: F.contains("trail", _mark(p))))
-    reached = _steps_reached(join_lookup(legs_by_page, flows_by_page, ["page"]).where(once))
+    shared = F.filter("flow", lambda page: F.contains("trail", _mark(page)))
+    once = F.col("page_id") == F.array_min(shared)
+    reached = _steps_reached(join_lookup(legs_by_page, flows_by_page, ["page_id"]).where(once))
     followed = reached.where(F.col("reached") == F.size("flow"))
     return followed.select("flow", F.lit(1).alias("sessions"))
 

@@ -1,7 +1,7 @@
-"""The typed logs that the jobs read, in either input mode."""
+"""The typed logs that the jobs read, as given, derived from raw events, or stored."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.prepare import derive_users, events_to_actions
 from shoptrail.operators.quality import stage_counts
 from shoptrail.operators.sampling import sample_events
-from shoptrail.sources.stores import AppendTable, KeyedTable
+from shoptrail.sources.stores import AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -25,33 +25,39 @@ class Inputs:
     events: DataFrame | None = None
 
 
-def action_log(spark: SparkSession, path: str) -> AppendTable:
-    """A stored log of typed actions, partitioned by date so that a task reads only its period."""
-    return AppendTable(spark, path, schemas.ACTIONS, partition_by=["date"])
-
-
 def prepare_job(raw: DataFrame, fraction: float = 1.0, key: Column | str | None = None) -> Inputs:
     """Raw mode: derive the actions and the users from raw events, or from a sample of them."""
     sampled = sample_events(raw, fraction, key=key)
     return Inputs(events_to_actions(sampled), derive_users(sampled), clean_events(sampled))
 
 
-def store_prepared(prepared: Inputs, path: str) -> tuple[Inputs, dict[str, int]]:
-    """Write prepared ``actions`` and ``users`` under ``path``, so later jobs need not derive them.
+class StoredLog:
+    """Typed ``actions`` and ``users`` under one folder.
 
-    Returns the stored inputs with the counts of raw rows, kept rows and users. A path is prepared
-    once: running again completes a stopped run and otherwise changes nothing.
+    Jobs that read these parse no text, and skip the date partitions outside their tasks' periods.
     """
-    spark = prepared.actions.sparkSession
-    actions = action_log(spark, f"{path}/actions")
-    users = KeyedTable(spark, f"{path}/users", schemas.USERS, ["user_id"])
-    side_by_side(
-        spark,
-        lambda: actions.append(prepared.actions, label="prepared"),
-        lambda: users.replace(prepared.users, label="prepared"),
-    )
-    stored = replace(prepared, actions=actions.read(), users=users.read())
-    stages = {"raw": stored.events, "valid": stored.actions, "users": stored.users}
-    counts = dict(stage_counts(stages).collect())
-    log.info("kept %(valid)d of %(raw)d raw rows; derived %(users)d users", counts)
-    return stored, counts
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.actions = AppendTable(spark, f"{path}/actions", schemas.ACTIONS, partition_by=["date"])
+        self.users = AppendTable(spark, f"{path}/users", schemas.USERS)
+
+    def fill(self, inputs: Inputs) -> dict[str, int]:
+        """Store the inputs, and count the raw events, if any, the kept actions and the users.
+
+        A folder is filled once: running again completes a stopped run and changes nothing else.
+        """
+        side_by_side(
+            self.actions.spark,
+            lambda: self.actions.append(inputs.actions, label="initial"),
+            lambda: self.users.append(inputs.users, label="initial"),
+        )
+        stages = {"valid": self.actions.read(), "users": self.users.read()}
+        if inputs.events is not None:
+            stages = {"raw": inputs.events, **stages}
+        counts = dict(stage_counts(stages).collect())
+        log.info("rows by stage: %s", counts)
+        return counts
+
+    def inputs(self) -> Inputs:
+        """What is stored now."""
+        return Inputs(self.actions.read(), self.users.read())

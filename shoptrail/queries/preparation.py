@@ -3,9 +3,11 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.operators import categories, cleaning, filters, prepare, quality, sampling
-from shoptrail.plans.inputs import prepare_job, store_prepared
+from shoptrail.operators.shaping import union_all
+from shoptrail.plans.inputs import StoredLog, prepare_job
 from shoptrail.sources import deliveries
 from shoptrail.sources.tables import (
     read_table,
@@ -20,27 +22,40 @@ TRIAL_FRACTION = 0.01
 WATCHED_KEYWORDS = ("spade", "HOSE", "Légère Spade", "Garden Kit")
 WATCHED_CATEGORIES = ("1", "2", "3", "4", "5")
 REPORTING_PERIOD = (dt.date(2024, 2, 1), dt.date(2024, 3, 31))
+DELIVERIES = {
+    "action_lines": deliveries.ACTION_FILES,
+    "event_lines": deliveries.EVENT_FILES,
+    "user_lines": deliveries.USER_FILES,
+}
 
 
-def _load(spark: SparkSession, data_dir: str, lines: str, kind: deliveries.FileKind) -> DataFrame:
-    table = deliveries.DeliveryTable(spark, new_folder(spark, "deliveries"), kind)
+def _loaded(spark: SparkSession, data_dir: str, lines: str) -> deliveries.DeliveryTable:
+    table = deliveries.DeliveryTable(spark, new_folder(spark, "deliveries"), DELIVERIES[lines])
     table.load(read_table(spark, data_dir, lines))
-    return table.rows().drop("delivered_at")
+    return table
 
 
 def load_action_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered action files as a typed table, with their broken lines put in quarantine."""
-    return _load(spark, data_dir, "action_lines", deliveries.ACTION_FILES)
+    return _loaded(spark, data_dir, "action_lines").rows().drop("delivered_at")
 
 
 def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered event files as a typed table, with their broken lines put in quarantine."""
-    return _load(spark, data_dir, "event_lines", deliveries.EVENT_FILES)
+    return _loaded(spark, data_dir, "event_lines").rows().drop("delivered_at")
 
 
 def load_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered user files as a typed table, with their broken lines put in quarantine."""
-    return _load(spark, data_dir, "user_lines", deliveries.USER_FILES)
+    return _loaded(spark, data_dir, "user_lines").rows().drop("delivered_at")
+
+
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the three loads set aside, as delivered, to be sent back for repair."""
+    return union_all(
+        _loaded(spark, data_dir, lines).quarantine().select(F.lit(lines).alias("table_name"), "*")
+        for lines in DELIVERIES
+    )
 
 
 def clean_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +85,9 @@ def events_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the action log and the users derived from raw events, and return the stored actions."""
-    prepared = prepare_job(read_table(spark, data_dir, "shop_events"))
-    stored, _ = store_prepared(prepared, new_folder(spark, "prepared"))
-    return stored.actions
+    stored = StoredLog(spark, new_folder(spark, "log"))
+    stored.fill(prepare_job(read_table(spark, data_dir, "shop_events")))
+    return stored.actions.read()
 
 
 def derive_users(spark: SparkSession, data_dir: str) -> DataFrame:

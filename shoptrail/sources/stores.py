@@ -161,8 +161,8 @@ class KeyedTable(VersionedTable):
         return upsert_result(self.rows_of(*snapshots), changes, self.keys) if snapshots else changes
 
     def obsolete_folders(self) -> list[str]:
-        """The versions that the last snapshot has absorbed."""
-        snapshots, _ = self._current()
+        """The versions that neither the current state nor the one just before it needs."""
+        snapshots, _ = self._current(before=max(self.versions(), default=None))
         absorbed = (v for v in self._attempts() if snapshots and v < snapshots[0])
         return [self._root.path_of(version.folder) for version in absorbed]
 

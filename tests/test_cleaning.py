@@ -9,7 +9,7 @@ from shoptrail import schemas
 from shoptrail.operators.cleaning import clean_actions, clean_events, clean_users
 from shoptrail.operators.prepare import derive_users, events_to_actions
 from shoptrail.operators.quality import stage_counts
-from shoptrail.plans.inputs import prepare_job, store_prepared
+from shoptrail.plans.inputs import StoredLog, prepare_job
 from tests.support import frame, rows
 
 EVENT_COLUMNS = (*schemas.RAW_EVENTS.names[:5], "user_id")
@@ -89,10 +89,10 @@ def test_derived_attributes_are_fixed_by_the_id(spark):
 
 def test_preparing_reports_counts_and_stores_rows_once(spark, tmp_path):
     prepared = prepare_job(frame(spark, RAW_EVENTS, schemas.RAW_EVENTS))
+    stored = StoredLog(spark, str(tmp_path))
     for _ in range(2):
-        stored, counts = store_prepared(prepared, str(tmp_path))
-        assert counts == {"raw": 6, "valid": 4, "users": 2}
-    assert rows(stored.actions) == rows(prepared.actions)
+        assert stored.fill(prepared) == {"raw": 6, "valid": 4, "users": 2}
+    assert rows(stored.inputs().actions) == rows(prepared.actions)
 
 
 def test_stage_counts_include_empty_stages(small_actions):

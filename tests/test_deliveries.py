@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.operators.profiles import user_tiers, user_totals
 from shoptrail.plans import incremental
-from shoptrail.plans.inputs import action_log
+from shoptrail.plans.inputs import StoredLog
 from shoptrail.sources import deliveries
 from shoptrail.sources.csv_files import read_lines, read_raw_events
 from shoptrail.sources.tables import read_table, typed_actions, typed_events, typed_users
@@ -72,7 +72,7 @@ def delivered(spark, awkward_dir):
 
 
 def test_merging_survives_a_stop_and_any_order_of_files(spark, tmp_path, awkward_dir, delivered):
-    log = action_log(spark, str(tmp_path))
+    log = StoredLog(spark, str(tmp_path)).actions
     log.append(typed_actions(spark, awkward_dir))
 
     def merge(*parts: int):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import categories, filters, paths
 from shoptrail.operators.ordering import LEG_SECONDS, legs
 from shoptrail.plans import jobs
-from shoptrail.plans.inputs import Inputs, action_log
+from shoptrail.plans.inputs import Inputs, StoredLog
 from shoptrail.plans.tasks import Task
 from shoptrail.sources.tables import typed_actions, typed_users
 from tests.support import rows
@@ -70,7 +70,7 @@ def test_more_tasks_and_longer_flows_add_no_scan_and_no_shuffle(spark, sample_di
 
 def test_task_dates_prune_a_stored_action_log(spark, tmp_path, small_actions, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
-    log = action_log(spark, str(tmp_path))
+    log = StoredLog(spark, str(tmp_path)).actions
     log.append(small_actions)
     ranking = jobs.category_rankings(Inputs(log.read()), [Task(1, start_date=dt.date(2019, 3, 2))])
     assert re.search(r"PartitionFilters: \[[^\]]*>= 2019-03-02", plan_of(ranking))

@@ -116,8 +116,28 @@ def test_command_line_signals_failures_and_refusals(run_command, capsys):
     assert cli.main([*run_command, "--task-id", "5"]) == cli.TASK_FAILED
     assert cli.main([*run_command, "--task-id", "99"]) == cli.BAD_REQUEST
     assert cli.main([*run_command, "--mode", "raw"]) == cli.BAD_REQUEST
+    assert cli.main([*run_command, "--users", "no-such-file"]) == cli.BAD_REQUEST
+    assert cli.main([*run_command, "--mode", "stored", "--log", "no-such-log"]) == cli.BAD_REQUEST
     complaints = capsys.readouterr().err
-    assert "no task 99" in complaints and "--events" in complaints
+    assert all(cause in complaints for cause in ("task 99", "--events", "such-file", "such-log"))
+
+
+def test_command_line_stores_a_log_merges_late_files_and_runs_on_it(
+    spark, tmp_path, run_command, small_csv_dir
+):
+    (tmp_path / "late.csv").write_text("2019-03-05,1,s9,1,2019-03-05 08:00:00,,late,1,,,,,1\n" * 2)
+    task_options, input_options = run_command[:5], run_command[5:]
+    log, table = ("--log", f"{tmp_path}/log"), ("--table", f"{tmp_path}/delivered")
+    commands = [
+        ["store", *log, *input_options],
+        ["load", "actions", "--files", f"{small_csv_dir}/actions.csv", *table],
+        ["load", "actions", "--files", f"{tmp_path}/late.csv", *table],
+        ["merge", *table, *log],
+        [*task_options, "--mode", "stored", *log, "--task-id", "3"],
+    ]
+    assert {cli.main(command) for command in commands} == {cli.SUCCESS}
+    ranking = result_tables(spark, f"{tmp_path}/results")["top10_category"].read()
+    assert rows(ranking, "category_id", "click_count") == [("5", 2), ("late", 1)]
 
 
 def test_command_line_runs_on_a_sample_of_raw_events(spark, tmp_path, run_command, sample_dir):

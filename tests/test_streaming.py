@@ -43,12 +43,15 @@ class Feed:
 
     def deliver(self, records: list[dict]) -> Path:
         path = self._source / f"{len(os.listdir(self._source))}.parquet"
-        pq.write_table(arrow_table(records, INPUT_TABLES[self.table]), path)
-        return path
+        unfinished = self._source.with_name("unfinished")
+        pq.write_table(arrow_table(records, INPUT_TABLES[self.table]), unfinished)
+        return unfinished.rename(path)
+
+    def stream(self):
+        return stream_files(self._spark, str(self._source), INPUT_TABLES[self.table], 1)
 
     def catch_up(self):
-        raw = stream_files(self._spark, str(self._source), INPUT_TABLES[self.table], 1)
-        return self.new_job().catch_up(raw)
+        return self.new_job().catch_up(self.stream())
 
 
 @pytest.fixture
@@ -87,6 +90,19 @@ def test_a_batch_that_is_stopped_half_way_is_replayed_once(new_feed, awkward_dir
     assert_matches_sql(feed.catch_up(), awkward_dir, definition(name))
 
 
+def test_a_running_stream_lets_a_tier_fall_with_the_first_purchase(new_feed):
+    feed = new_feed("stream_user_tiers")
+    job = feed.new_job()
+    (query,) = job.start(feed.stream())
+    try:
+        for event_type, level in (("cart", "potential"), ("purchase", "silent")):
+            feed.deliver([{"user_id": 1, "event_type": event_type}])
+            query.processAllAvailable()
+            assert rows(job.result(), "user_id", "user_level") == [(1, level)]
+    finally:
+        query.stop()
+
+
 def action(seconds: int, page: int) -> dict:
     return {"user_id": 1, "session_id": "s", "page_id": page, "action_time": str(at(seconds))}
 
