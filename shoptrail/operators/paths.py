@@ -108,8 +108,9 @@ def with_twins(visits: DataFrame, hops: Sequence[Hop]) -> DataFrame:
 
 def hop_evidence(pages: Column, hops: Sequence[Hop]) -> list[Column]:
     """All that the hops need to know of a leg's ordered pages. It is no larger than the flow."""
-    sources = F.lit([hop.from_page for hop in hops]).cast("array<long>")
-    targets = F.lit([hop.to_page for hop in hops]).cast("array<long>")
+    distinct = {hop.page_flow: hop for hop in hops}.values()
+    sources = F.lit([hop.from_page for hop in distinct]).cast("array<long>")
+    targets = F.lit([hop.to_page for hop in distinct]).cast("array<long>")
 
     def pairs(from_pages: Column, to_pages: Column) -> Column:
         return F.arrays_zip(from_pages.alias("from_page"), to_pages.alias("to_page"))

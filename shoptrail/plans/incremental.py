@@ -129,8 +129,9 @@ class UserTotalsTable:
     def apply(self, events: DataFrame, delivered: DataFrame) -> DataFrame:
         """Fold in the delivered events that are new, and show each affected user's tier move.
 
-        ``events`` is the log that the table was initialised from.
+        ``events`` is the log that the totals start from, and must be the same in every call.
         """
+        self.initialize(events)
         delivered = delivered.where(has("user_id")).select(*schemas.EVENTS.names)
         counted = events.select(*schemas.EVENTS.names).unionByName(self._late_events.read())
         self._late_events.append(unseen_rows(materialize(delivered, "delivered-events"), counted))
