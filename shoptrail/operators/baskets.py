@@ -11,7 +11,7 @@ from shoptrail.functions.predicates import has, is_event
 from shoptrail.functions.text import join_sorted
 from shoptrail.operators.combining import join_lookup
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.operators.shaping import empty_rows, shuffle_partitions
+from shoptrail.operators.shaping import empty_rows
 from shoptrail.workspace import materialize
 
 MIN_SUPPORT = 0.01
@@ -50,7 +50,7 @@ def mine_itemsets(
     total = baskets.count()
     if total < max(min_baskets, 1):
         return empty_rows(spark, _ITEMSETS), total
-    miner = FPGrowth(minSupport=min_support, numPartitions=shuffle_partitions(spark))
+    miner = FPGrowth(minSupport=min_support, numPartitions=spark.sparkContext.defaultParallelism)
     itemsets = miner.fit(baskets).freqItemsets.select(
         F.sort_array("items").alias("items"),
         F.size("items").alias("item_count"),

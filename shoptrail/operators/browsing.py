@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import has, is_event
-from shoptrail.operators.combining import broadcast_if_few, join_lookup
+from shoptrail.operators.combining import join_counted, join_lookup
 from shoptrail.operators.ordering import shorten_crowded_legs, with_neighbours
-from shoptrail.operators.shaping import rows_of, spread, timed, union_all
+from shoptrail.operators.shaping import rows_of, timed, union_all
 from shoptrail.workspace import materialize
 
 DAMPING = 0.85
@@ -50,15 +50,11 @@ def _links(edges: DataFrame, weight: str) -> DataFrame:
     return union_all([shares, loops])
 
 
-def _step(links: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
-    return (
-        join_lookup(links, scores, ["node"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.max("dead_end").alias("dead_end"),
-            (base + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.max(F.when(has("dead_end"), F.col("score"))).alias("before"),
-        )
+def _step(scored_links: DataFrame, base: float, damping: float) -> DataFrame:
+    return scored_links.groupBy(F.col("target").alias("node")).agg(
+        F.max("dead_end").alias("dead_end"),
+        (base + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
+        F.max(F.when(has("dead_end"), F.col("score"))).alias("before"),
     )
 
 
@@ -72,7 +68,9 @@ def page_rank(
     follow the dead ends' score from pass to pass. Once a step moves no score by more than a
     fraction of the base, no score is off by more than that fraction of itself.
     """
-    links = materialize(spread(_links(materialize(edges, "edges"), weight), "target"), "links")
+    # With a target's links stored together, most of a step's summing happens before its shuffle.
+    links = _links(materialize(edges, "edges"), weight).hint("rebalance", "target")
+    links = materialize(links, "links")
     scores = links.where(has("dead_end")).withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
     base = 0.0
     while True:
@@ -87,8 +85,8 @@ def page_rank(
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
         base = ((1 - damping) * total + damping * stranded) / count
         for _ in range(STEPS_PER_PASS):
-            known = broadcast_if_few(scores.select("node", "score"), count)
-            scores = _step(links, known, base, damping)
+            scored_links = join_counted(links, scores.select("node", "score"), count, ["node"])
+            scores = _step(scored_links, base, damping)
         scores = materialize(scores, "scores")
 
 

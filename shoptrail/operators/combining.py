@@ -10,11 +10,6 @@ from shoptrail.functions.predicates import all_of, has
 BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a table of a few numeric columns for broadcast, if its known row count allows that."""
-    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
-
-
 def _join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_{key}_in_table" for key in keys}
     condition = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
@@ -34,6 +29,15 @@ def join_lookup(
     return _join_null_safe(rows, table.where(has(*keys)), keys, how)
 
 
+def join_counted(
+    rows: DataFrame, table: DataFrame, table_rows: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`join_lookup` for a table of a few numeric columns, broadcast if its rows are few."""
+    if table_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_lookup(rows, table, keys, how)
+
+
 def restrict_to(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``others``, however often it occurs on either side."""
     return join_lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

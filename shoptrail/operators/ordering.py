@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import any_of, has
 from shoptrail.functions.times import time_slice
-from shoptrail.operators.combining import broadcast_if_few, join_lookup
+from shoptrail.operators.combining import join_counted
 from shoptrail.workspace import materialize
 
 LEG_SECONDS = 1800
@@ -37,10 +37,9 @@ def shorten_crowded_legs(
     seconds = F.ceil(LEG_SECONDS * leg_rows / F.count("*")).alias("_seconds")
     crowded = tagged.groupBy("_half_hour").agg(seconds).where(F.col("_seconds") < LEG_SECONDS)
     crowded = materialize(crowded, "crowded-legs")
-    crowded = broadcast_if_few(crowded, crowded.count())
     second = F.unix_seconds(time)
     into_leg = F.pmod(second, F.lit(LEG_SECONDS)) % F.coalesce("_seconds", F.lit(LEG_SECONDS))
-    measured = join_lookup(tagged, crowded, ["_half_hour"], "left")
+    measured = join_counted(tagged, crowded, crowded.count(), ["_half_hour"], "left")
     return measured.select(*rows.columns, (second - into_leg).alias("leg"))
 
 

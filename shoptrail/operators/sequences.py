@@ -14,7 +14,7 @@ from shoptrail.functions.times import DAY_SECONDS, time_slice
 from shoptrail.operators.combining import join_lookup, restrict_to
 from shoptrail.operators.ordering import legs
 from shoptrail.operators.paths import SESSION, VISIT_ORDER, page_changes
-from shoptrail.operators.shaping import empty_rows, rows_of, spread
+from shoptrail.operators.shaping import computed_once, empty_rows, rows_of, spread
 from shoptrail.workspace import materialize
 
 LONG_SESSION_VISITS = 10_000
@@ -56,18 +56,24 @@ def _steps_reached(trails: DataFrame) -> DataFrame:
     flow = F.col("flow")
 
     def find_next(places: Column, page: Column) -> Column:
+        """Add where the page follows the last one found; once that is null, all later ones are."""
         after = F.element_at(places, -1) + 1
         return F.array_append(places, F.nullifzero(F.position(_mark(page), "trail", after)))
 
     def reached_from(start: Column) -> Column:
+        """The search starts at the trail's spare first comma, which stands for no page."""
         remaining = F.slice(flow, start + 1, F.size(flow))
         places = F.aggregate(remaining, F.lit([1]).cast("array<int>"), find_next)
         return start + F.size(F.array_compact(places)) - 1
 
     progress = F.transform(F.sequence(F.lit(0), F.size(flow)), reached_from)
     reached = F.aggregate(_in_leg_order("progress"), F.lit(0), lambda done, table: table[done])
-    summarised = trails.select(*SESSION, "flow", "leg", progress.alias("progress"))
-    return summarised.groupBy(*SESSION, "flow").agg(reached.alias("reached"))
+    return (
+        computed_once(trails, "trail")
+        .select(*SESSION, "flow", "leg", progress.alias("progress"))
+        .groupBy(*SESSION, "flow")
+        .agg(reached.alias("reached"))
+    )
 
 
 def ordered_page_funnel(visits: DataFrame, flow: Sequence[int]) -> DataFrame:

@@ -39,10 +39,10 @@ def rows_of(*variants: Mapping[str, object]) -> Column:
 
 
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
-    """The same rows, with a costly column fenced off from the filters that follow.
+    """The same rows, with a costly column fenced off from the steps that follow.
 
-    Spark pushes a filter below a projection by copying the column's expression into it, so each
-    mention would parse the text again. It cannot push a filter below a generator.
+    Spark copies a column's expression into the filters and lambdas that use it, so that each use
+    computes it again. It cannot do so across a generator.
     """
     return rows.withColumn(column, F.explode(F.array(column)))
 
@@ -62,17 +62,13 @@ def fan_out(rows: DataFrame, name: str, conditions: Mapping[int, Column]) -> Dat
     return wanted.withColumn(name, F.explode(ids.cast("array<long>"))).where(has(name))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of a step that does much work per row.
 
     Adaptive execution goes by bytes, and would otherwise merge such rows into a few tasks.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

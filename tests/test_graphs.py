@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shoptrail import schemas
-from shoptrail.operators import browsing, linking, page_value
+from shoptrail.operators import browsing, combining, linking, page_value
 from shoptrail.queries import navigation
 from tests.support import action_rows, at, frame, rows, sql_rows
 
@@ -55,7 +55,8 @@ def test_browse_rank_is_within_a_thousandth_of_the_fixed_point(spark, request, f
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_page_rank_with_a_cycle_and_many_dead_ends(spark):
+def test_page_rank_with_a_cycle_many_dead_ends_and_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(combining, "BROADCAST_ROWS", 0)
     edges = [(0, 1, 1), (1, 0, 1), (2, 0, 5), *((2, leaf, 1) for leaf in range(3, 20))]
     records = ({"source": a, "target": b, "weight": w} for a, b, w in edges)
     graph = frame(spark, records, "source long, target long, weight long")
