@@ -35,26 +35,26 @@ def _single_action_fragment() -> dict[str, Column]:
 
 
 def merge_fragments(
-    fragments: DataFrame, by: Sequence[str] = (), flags: Sequence[str] = ()
+    fragments: DataFrame, by: Sequence[str] = (), bitsets: Sequence[str] = ()
 ) -> DataFrame:
     """Merge partial measurements down to one per ``by``, session and block of 64 page ids.
 
-    The boolean columns in ``flags`` become true if they are true on any merged row.
+    The columns in ``bitsets`` are carried along, and are OR-ed like the pages.
     """
     return fragments.groupBy(*by, "session_id", "page_block").agg(
         F.bit_or("page_bits").alias("page_bits"),
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         F.sum("action_count").alias("action_count"),
-        *(F.bool_or(flag).alias(flag) for flag in flags),
+        *(F.bit_or(name).alias(name) for name in bitsets),
     )
 
 
 def session_fragments(
-    actions: DataFrame, by: Sequence[str] = (), flags: Sequence[str] = ()
+    actions: DataFrame, by: Sequence[str] = (), bitsets: Sequence[str] = ()
 ) -> DataFrame:
     """Partial measurements of sessions: fixed in size, and mergeable in any order."""
-    return merge_fragments(actions.withColumns(_single_action_fragment()), by, flags)
+    return merge_fragments(actions.withColumns(_single_action_fragment()), by, bitsets)
 
 
 def measure_fragments(fragments: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:

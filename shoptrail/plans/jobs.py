@@ -12,8 +12,8 @@ from shoptrail.concurrency import side_by_side
 from shoptrail.functions.predicates import has, in_period
 from shoptrail.operators import baskets, categories, paths, sampling, sessions
 from shoptrail.operators.ordering import legs
-from shoptrail.operators.shaping import empty_rows, fan_out, literal_rows
-from shoptrail.plans import analyses, cohorts
+from shoptrail.operators.shaping import empty_rows, literal_rows
+from shoptrail.plans import analyses, cohorts, sharing
 from shoptrail.plans.inputs import Inputs
 from shoptrail.plans.tasks import (
     ASSOCIATION,
@@ -35,13 +35,13 @@ Results = Mapping[str, ResultTable]
 def session_counters(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
     """One row per task that counts its cohort's sessions by duration and by depth."""
     stats = sessions.session_stats(cohorts.cohort_sessions(inputs, tasks), by=["task_id"])
-    return cohorts.zero_filled(stats, tasks)
+    return sharing.zero_filled(stats, tasks)
 
 
 def category_rankings(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
     """Each task's ten most popular categories, summed from daily counts that all tasks share."""
-    daily = categories.category_counts(cohorts.in_any_period(inputs.actions, tasks), by=["date"])
-    per_task = fan_out(daily, "task_id", {task.task_id: task.covers_date() for task in tasks})
+    daily = categories.category_counts(sharing.in_any_period(inputs.actions, tasks), by=["date"])
+    per_task = sharing.for_tasks_in(daily, tasks, sharing.task_bits(tasks, Task.covers_date))
     totals = categories.sum_category_counts(per_task, ["task_id"])
     return categories.top_categories(totals, by=["task_id"])
 
@@ -67,7 +67,7 @@ def conversion_rates(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
     def pages_within(period: Period) -> Column:
         return F.filter("steps", lambda step: in_period(*period, on=step["date"]))["page_id"]
 
-    visits = paths.page_visits(cohorts.in_any_period(inputs.actions, tasks), "date")
+    visits = paths.page_visits(sharing.in_any_period(inputs.actions, tasks), "date")
     clipped = F.posexplode(F.array(*map(pages_within, periods))).alias("period", "pages")
     evidence = (
         legs(paths.with_twins(visits, hops), paths.SESSION, paths.VISIT_ORDER)
@@ -84,14 +84,13 @@ def drawn_summaries(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
 
     Dates only decide which sessions can be drawn; a summary covers the whole session.
     """
-    flags = {f"_eligible_{number}": task for number, task in enumerate(tasks)}
-    candidates = (
-        cohorts.in_any_period(inputs.actions, tasks)
+    eligible = (
+        sharing.in_any_period(inputs.actions, tasks)
         .where(has("session_id"))
         .groupBy("session_id")
-        .agg(*(F.bool_or(task.covers_date()).alias(flag) for flag, task in flags.items()))
+        .agg(F.bit_or(sharing.task_bits(tasks, Task.covers_date)).alias("eligible_for"))
+        .transform(sharing.for_tasks_in, tasks, "eligible_for")
     )
-    eligible = fan_out(candidates, "task_id", {t.task_id: F.col(f) for f, t in flags.items()})
     quotas = {task.task_id: task.extract_number for task in tasks}
     drawn = sampling.draw_sessions(eligible.select("task_id", "session_id"), "task_id", quotas)
     drawn = materialize(drawn, "drawn-sessions")
@@ -107,7 +106,7 @@ def drawn_details(inputs: Inputs, summaries: DataFrame) -> DataFrame:
 def tier_summaries(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
     """Size and mean spend of the value tiers: from events if there are any, else from actions."""
     log = inputs.events if inputs.events is not None else inputs.actions
-    return cohorts.for_every_task(analyses.profile_job(log), tasks)
+    return sharing.for_every_task(analyses.profile_job(log), tasks).drop("task_bit")
 
 
 def strongest_rules(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
@@ -122,13 +121,14 @@ def strongest_rules(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
         min(task.min_support for task in tasks),
         baskets.MIN_BASKETS,
     )
-    strong_enough = {
-        task.task_id: (F.col("freq") >= task.min_support * basket_count)
-        & (F.col("confidence") >= task.min_confidence)
-        for task in tasks
-    }
+
+    def strong_enough(task: Task) -> Column:
+        frequent = F.col("freq") >= task.min_support * basket_count
+        return frequent & (F.col("confidence") >= task.min_confidence)
+
     rules = baskets.flatten_rules(baskets.rules_of(itemsets))
-    return baskets.top_rules(fan_out(rules, "task_id", strong_enough), by=["task_id"])
+    per_task = sharing.for_tasks_in(rules, tasks, sharing.task_bits(tasks, strong_enough))
+    return baskets.top_rules(per_task, by=["task_id"])
 
 
 @dataclass(frozen=True)

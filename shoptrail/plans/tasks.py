@@ -45,7 +45,7 @@ PARAMETER_KEYS = (
 )
 DEFAULT_EXTRACT_NUMBER = 100
 
-# This many tasks share a scan. More would outgrow what Spark compiles into one stage.
+# This many tasks share a scan. Each takes a bit of a long, and its conditions lengthen the plan.
 TASKS_PER_SCAN = 32
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

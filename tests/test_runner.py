@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from shoptrail import cli, schemas
-from shoptrail.plans import jobs, tasks
+from shoptrail.plans import analyses, jobs, tasks
 from shoptrail.plans.inputs import Inputs
 from shoptrail.plans.runner import TaskRunner, UnknownTaskError
 from shoptrail.sources import jdbc
@@ -85,6 +85,14 @@ def test_more_tasks_than_share_a_scan_are_run_in_batches(new_runner):
     assert len(runner.results["top10_category"].versions()) == 3
 
 
+def test_a_full_batch_of_tasks_gets_what_each_would_get_alone(small_actions, small_users):
+    variants = [{}, {"sex": "male"}, {"keywords": ["phone"], "min_age": 30}]
+    batch = [tasks.Task(n, **variants[n % 3]) for n in range(tasks.TASKS_PER_SCAN)]
+    alone = [rows(analyses.session_job(small_actions, small_users, **v))[0] for v in variants]
+    together = jobs.session_counters(Inputs(small_actions, small_users), batch)
+    assert rows(together) == [(n, *alone[n % 3]) for n in range(tasks.TASKS_PER_SCAN)]
+
+
 def test_flow_items_must_be_64_bit_integers():
     task = tasks.Task(1, target_page_flow=f"1, -2 ,+003,,1.0,٣,{2**63},{-(2**63)}")
     assert task.flow == [1, -2, 3, None, None, None, None, -(2**63)]
