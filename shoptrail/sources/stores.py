@@ -21,7 +21,7 @@ from shoptrail.operators.shaping import empty_rows
 from shoptrail.sources.folders import Folder
 
 _MARKER = "_COMMITTED"
-_VERSION_FOLDER = re.compile(r"version=(\d+)-([a-z]+)-(.+)")
+_VERSION_FOLDER = re.compile(r"version=(\d+)-([a-z]+)-([\w.-]+)")
 
 
 class Version(NamedTuple):
@@ -95,6 +95,8 @@ class VersionedTable:
             return earlier
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
         version = Version(number, kind, label or uuid.uuid4().hex)
+        if not _VERSION_FOLDER.fullmatch(version.folder):
+            raise ValueError(f"a label must be usable as a folder name: {label!r}")
         rows = rows.to(self.schema)
         if self._partition_by and self._rebalance:
             rows = rows.hint("rebalance", *self._partition_by)
@@ -187,7 +189,8 @@ class ResultTable(VersionedTable):
         """Replace the results of these tasks in one step; a task without rows is left with none."""
         task_ids = list(task_ids)
         if task_ids:
-            self._write(rows, "tasks", None, (f"task_id={task_id}" for task_id in task_ids))
+            own_rows = rows.where(F.col("task_id").isin(task_ids))
+            self._write(own_rows, "tasks", None, (f"task_id={task_id}" for task_id in task_ids))
 
     def read(self, task_ids: Iterable[int] | None = None) -> DataFrame:
         """The results of these tasks, or of all. Other tasks' files are not opened."""

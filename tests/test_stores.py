@@ -29,7 +29,7 @@ def values(spark):
 def test_replacing_a_task_leaves_the_others_alone_even_with_no_rows(spark, tmp_path, values):
     table = ResultTable(spark, str(tmp_path), SCHEMA)
     table.replace(values((1, "a"), (1, "a"), (-2, "b"), (3, "c")), [1, -2, 3])
-    table.replace(values((-2, "new")), [-2, 3])
+    table.replace(values((-2, "new"), (1, "not asked for")), [-2, 3])
     assert rows(table.read()) == [(-2, "new"), (1, "a"), (1, "a")]
     assert (table.task_ids(), table.tasks_with_rows()) == ([-2, 1, 3], [-2, 1])
     assert table.obsolete_folders() == []
@@ -76,6 +76,8 @@ def test_a_label_is_applied_once(spark, tmp_path, values):
     for label in ("monday", "tuesday", "monday"):
         table.append(values((1, None)), label)
     assert rows(table.read()) == [(1, None), (1, None)]
+    with pytest.raises(ValueError, match="label"):
+        table.append(values(), "2024/01")
 
 
 def test_working_tables_go_to_the_folder_that_the_session_names(spark):
