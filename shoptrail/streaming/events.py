@@ -2,9 +2,9 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,6 +19,28 @@ from shoptrail.sources.stores import KeyedTable
 from shoptrail.streaming.base import StreamJob, upsert_changes
 
 
+def _first_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of a stream for each key, however much later the others come.
+
+    A stream's ``dropDuplicates`` has no map-side step, so a flood of copies would all go to one
+    task. They are therefore thinned out first, within each Arrow batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table({"place": np.arange(len(batch)), **{key: batch[key] for key in keys}})
+            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].to_numpy())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+
+
+def _digest() -> Column:
+    """The SHA-256 digest of a typed event, which no session setting affects."""
+    event = F.struct(*schemas.EVENTS.names).withField("event_time", F.unix_seconds("event_time"))
+    return F.unhex(F.sha2(F.to_json(event), 256)).alias("digest")
+
+
 class PreparedActions(StreamJob):
     """Appends each arriving event to the action log, which is partitioned by date."""
 
@@ -29,29 +51,16 @@ class PreparedActions(StreamJob):
         return self._appended("actions", schemas.ACTIONS)
 
 
-def _first_copies(events: DataFrame) -> DataFrame:
-    """Each typed event of a stream once. State holds its 32-byte digest and not the event.
+class DistinctEvents(StreamJob):
+    """Appends each typed event once, however late its copies come. Timeless rows are set aside.
 
-    A stream's ``dropDuplicates`` has no map-side step, so a flood of copies would all go to one
-    task. They are therefore thinned out first, within each Arrow batch.
+    State holds 32 bytes of digest for each event, and not the event itself.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = batch["digest"]
-            yield batch.take(pc.index_in(digests.unique(), digests))
-
-    content = F.struct(*events.columns).withField("event_time", F.unix_seconds("event_time"))
-    digested = events.withColumn("digest", F.unhex(F.sha2(F.to_json(content), 256)))
-    return digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["digest"]).drop("digest")
-
-
-class DistinctEvents(StreamJob):
-    """Appends each typed event once, however late its copies come. Timeless rows are set aside."""
-
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         typed = clean_events(raw.withColumn("as_sent", F.struct(*schemas.RAW_EVENTS.names)))
-        distinct = _first_copies(timed(typed, "event_time").select(*schemas.EVENTS.names))
+        digested = timed(typed, "event_time").select(*schemas.EVENTS.names, _digest())
+        distinct = _first_copies(digested, ["digest"]).drop("digest")
         timeless = typed.where(~has("event_time")).select("as_sent.*")
         return {
             "events": self._append_to("events", distinct),
@@ -137,7 +146,8 @@ class CartPurchases(StreamJob):
         def moments(event_type: str) -> DataFrame:
             time = f"{event_type}_time"
             rows = events.where(is_event(event_type)).withColumnRenamed("event_time", time)
-            distinct = rows.select("user_id", "product_id", time).dropDuplicates()
+            key = ["user_id", "product_id", time]
+            distinct = _first_copies(rows.select(*key), key)
             return distinct.withColumn("day", time_slice(time, self.PATIENCE))
 
         carts = moments("cart").withColumn("day", F.explode(F.array("day", F.col("day") + 1)))
