@@ -44,8 +44,10 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
