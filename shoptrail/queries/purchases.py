@@ -38,12 +38,12 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rules with plain text on both sides, for tools that know no lists."""
+    """The association rules with plain text on both sides, for tools that know no lists."""
     return baskets.flatten_rules(association_rules(spark, data_dir))
 
 
 def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty strongest of those rules."""
+    """The twenty strongest association rules at 1% support and 30% confidence."""
     return analyses.association_job(typed_events(spark, data_dir))
 
 

@@ -47,7 +47,7 @@ def step_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session counters of working-age women with an interest in what is watched."""
+    """The session counters of working-age women who search or click something that is watched."""
     return analyses.session_job(
         typed_actions(spark, data_dir),
         typed_users(spark, data_dir),
