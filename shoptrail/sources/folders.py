@@ -15,6 +15,10 @@ class Folder:
         """The full path of an entry below the folder."""
         return f"{self.path}/{entry}"
 
+    def uri_of(self, entry: str) -> str:
+        """The entry's address with its scheme, for readers that do not know Spark's default."""
+        return self._files.makeQualified(self._to_path(self.path_of(entry))).toUri().toASCIIString()
+
     def has(self, entry: str) -> bool:
         """Whether the entry exists."""
         return self._files.exists(self._to_path(self.path_of(entry)))
