@@ -23,6 +23,7 @@ from shoptrail.llm.markup import FURNITURE_TAGS, FURNITURE_WORDS, PageReader, Ta
 THRESHOLD = 0.4
 MAX_LINK_SHARE = 0.6
 BOX_DECAY = 0.2
+OUTSIDE_WEIGHT = 0.05
 
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，；：！？،؟।]")
 _BOXES = ("article", "body", "div", "main", "section", "td")
@@ -56,12 +57,28 @@ def _is_text(path: TagPath) -> bool:
 
 
 def _fuse(path: TagPath, marks: int) -> float:
-    """The geometric mean of a path's length and punctuation, both in all and per block."""
-    totals = (path.chars - path.link_chars) * (marks + 1)
-    return (totals * totals / path.blocks**2) ** 0.25
+    """The root of the product of a path's length and punctuation, both in all and per block."""
+    return (path.chars - path.link_chars) * (marks + 1) / path.blocks
 
 
-def _smooth(scores: Counter, in_article: dict[TagPath, bool]) -> dict[TagPath, float]:
+def _favoured(candidates: list[TagPath], in_article: dict[TagPath, bool]) -> set[TagPath]:
+    """The paths in an article or, without one, in the smallest box with a headline and more."""
+    if marked := {path for path in candidates if in_article[path]}:
+        return marked
+    held = Counter(candidates)
+    for path in reversed(in_article):
+        held[path.parent] += held[path]
+    home = next((path for path in candidates if path.tag == "h1"), None)
+    while home and held[home] < 2:
+        home = home.parent
+    inside = {home}
+    for path in in_article:
+        if path.parent in inside:
+            inside.add(path)
+    return inside
+
+
+def _smooth(scores: dict[TagPath, float], in_article: dict[TagPath, bool]) -> dict[TagPath, float]:
     """Average each path's score with the best score around it.
 
     A score spreads to everything in the box that holds its path, and decays as it leaves a box.
@@ -96,11 +113,8 @@ def main_text(html: str, threshold: float = THRESHOLD, separator: str = " ") ->
         marks[path] += len(_PUNCTUATION.findall(text))
     in_article = _prose_paths(page.paths)
     candidates = [path for path in in_article if _is_text(path)]
-    has_article = any(in_article[path] for path in candidates)
-    scores = Counter()
-    for path in candidates:
-        outside = has_article and not in_article[path]
-        scores[path] = _fuse(path, marks[path]) * (BOX_DECAY if outside else 1)
+    favoured = _favoured(candidates, in_article)
+    scores = {p: _fuse(p, marks[p]) * (1 if p in favoured else OUTSIDE_WEIGHT) for p in candidates}
     smoothed = _smooth(scores, in_article)
     bar = threshold * max(smoothed.values(), default=0)
     return separator.join(text for path, text in page.blocks if smoothed.get(path, -1) >= bar)
