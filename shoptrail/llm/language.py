@@ -114,15 +114,17 @@ def learn_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> Lang
     return LanguageModel(languages.to_pylist(), np.log((1 - BACKOFF) * ratios + BACKOFF))
 
 
-def _word_likelihoods(vocabulary: pa.Array, log_ratios: np.ndarray) -> np.ndarray:
-    """Languages by words, each word relative to its likeliest language."""
-    logs = np.zeros((len(log_ratios), len(vocabulary)), np.float32)
+def _likelihoods(vocabulary: pa.Array, log_ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Languages by words, relative to each word's likeliest, and its share of known n-grams."""
+    tables = [*log_ratios, log_ratios.any(axis=0)]
+    sums, grams = np.zeros((len(tables), len(vocabulary)), np.float32), 0
     for word, bucket in _grams(vocabulary):
-        for language, ratios in enumerate(log_ratios):
-            logs[language] += np.bincount(word, ratios[bucket], len(vocabulary))
+        grams += np.bincount(word, minlength=len(vocabulary))
+        for row, table in enumerate(tables):
+            sums[row] += np.bincount(word, table[bucket], len(vocabulary))
     # The n-grams of different lengths see the same letters, so their evidence is averaged.
-    logs /= LONGEST_GRAM
-    return np.exp(np.maximum(logs - logs.max(axis=0), -30))
+    logs = sums[:-1] / LONGEST_GRAM
+    return np.exp(np.maximum(logs - logs.max(axis=0), -30)), sums[-1] / grams
 
 
 def _predict_block(block: pa.RecordBatch, model: LanguageModel, penalty: float) -> pa.RecordBatch:
@@ -132,11 +134,12 @@ def _predict_block(block: pa.RecordBatch, model: LanguageModel, penalty: float)
     scores, best = np.zeros(block.num_rows), np.full(block.num_rows, len(model.languages))
     if model.languages and len(texts):
         worded, lengths = np.unique(texts, return_counts=True)
-        likelihoods = _word_likelihoods(words.vocabulary, model.log_ratios).take(codes, axis=1)
-        observed = Observations(likelihoods, counts.astype(np.float32), lengths)
+        likelihoods, known = _likelihoods(words.vocabulary, model.log_ratios)
+        observed = Observations(likelihoods.take(codes, axis=1), counts.astype(np.float32), lengths)
         mixtures, certainty = select_mixtures(observed, penalty)
         shares[worded], best[worded] = mixtures.T, mixtures.argmax(axis=0)
-        scores[worded] = mixtures.max(axis=0) * certainty
+        familiarity = observed.total(known[codes]) / observed.total(np.ones(len(codes)))
+        scores[worded] = mixtures.max(axis=0) * certainty * familiarity
 
     names = pa.array([*model.languages, UNDETERMINED])
     rows, languages = np.nonzero(shares)
@@ -152,10 +155,11 @@ def identify_languages(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred``, ``score``, and the ``languages`` with their word shares.
 
-    ``lang_pred`` has the largest share, ties going to the first name. ``score`` is that share times
-    the certainty that no language left out is the better one. Only the text decides, and all of it
-    is read, in one scan with no shuffle. A text that is null or has no letter, and any text if no
-    language was learned, gets ``und`` and 0. Repeated rows and null ids come back as they are.
+    ``lang_pred`` has the largest share, ties going to the first name. ``score`` is that share,
+    times the certainty that no language left out is the better one, times the share of the text's
+    n-grams that the model has ever seen. Only the text decides, and all of it is read, in one scan
+    with no shuffle. A text that is null or has no letter, and any text if no language was learned,
+    gets ``und`` and 0. Repeated rows and null ids come back as they are.
     """
     languages = model.languages
     log_ratios = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
