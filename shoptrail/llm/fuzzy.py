@@ -12,12 +12,13 @@ from dataclasses import dataclass, field
 import numpy as np
 
 MAX_WORD_LENGTH = 31
+ANY_ENDING = "*"
 
 
 @dataclass
 class _Node:
     children: dict[str, "_Node"] = field(default_factory=dict)
-    term: int | None = None
+    terms: list[tuple[int, bool]] = field(default_factory=list)
     most_edits: int = 0
 
 
@@ -31,7 +32,10 @@ def _advance(states: np.ndarray, letter_bits: np.ndarray) -> np.ndarray:
 
 
 class LexiconTrie:
-    """Distinct ``terms``, each of which matches the words within its number of ``edits``."""
+    """Distinct ``terms``, each of which matches the words within its number of ``edits``.
+
+    A term that ends in ``*`` is a stem, and matches the words that go on after it.
+    """
 
     def __init__(self, terms: Sequence[str], edits: Sequence[int]):
         self._edits = list(edits)
@@ -42,10 +46,10 @@ class LexiconTrie:
         self._root = _Node(most_edits=max(edits, default=0))
         for number, term in enumerate(terms):
             node = self._root
-            for letter in term:
+            for letter in term.removesuffix(ANY_ENDING):
                 node = node.children.setdefault(letter, _Node())
                 node.most_edits = max(node.most_edits, edits[number])
-            node.term = number
+            node.terms.append((number, term.endswith(ANY_ENDING)))
 
     def _letter_bits(self, words: np.ndarray) -> dict[str, np.ndarray]:
         """For each letter of the lexicon and each word, the places of that letter, from bit 1."""
@@ -67,17 +71,17 @@ class LexiconTrie:
         lengths = np.fromiter(map(len, words), np.uint32, len(words))
         terms, distances = np.full(len(words), -1), np.full(len(words), MAX_WORD_LENGTH)
         letter_bits = self._letter_bits(words)
-        alive = np.flatnonzero(lengths <= self._longest)
+        alive, ends = np.arange(len(words)), np.uint32(1) << lengths
         start = (2 << np.arange(self._root.most_edits + 1, dtype=np.uint32)) - 1
         pending = [(self._root, alive, np.repeat(start[:, None], len(alive), axis=1))]
         while pending:
             node, alive, states = pending.pop()
-            if node.term is not None:
-                accepts = (states[: self._edits[node.term] + 1] >> lengths[alive]) & 1
+            for term, is_stem in node.terms:
+                accepts = states[: self._edits[term] + 1] & (ends[alive] - is_stem) > 0
                 matched = np.flatnonzero(accepts[-1])
                 found, edits = alive[matched], accepts[:, matched].argmax(axis=0)
-                better = edits < distances[found] + (node.term < terms[found])
-                terms[found[better]], distances[found[better]] = node.term, edits[better]
+                better = edits < distances[found] + (term < terms[found])
+                terms[found[better]], distances[found[better]] = term, edits[better]
             for letter, child in node.children.items():
                 moved = _advance(states[: child.most_edits + 1], letter_bits[letter][alive])
                 going_on = np.flatnonzero(moved[-1])

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +11,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.llm.blocks import count_words, text_blocks
 from shoptrail.llm.documents import doc_id, text_hash, valid_text
-from shoptrail.llm.fuzzy import MAX_WORD_LENGTH
+from shoptrail.llm.fuzzy import ANY_ENDING, MAX_WORD_LENGTH
 from shoptrail.llm.toxicity import Lexicon, ReadBlock
 from shoptrail.workspace import materialize
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 MAX_INNOCENT = 100_000
-MIN_PRECISION = 0.8
 MIN_WEIGHT = 0.15
 SEED_WEIGHT = 0.9
 CREDIT_ROUNDS = 30
+MIN_CREDIT = 0.5
+PRIOR_SPELLINGS = 3
+STEM_LENGTHS = (5, 6, 7, 8)
+MIN_STEM_WORDS = 5
+MIN_STEM_WEIGHT = 0.75
 
 # What a misspelling by one and by two edits is worth until examples say otherwise, and the length
 # that a term needs before it is given that edit.
@@ -46,11 +51,10 @@ def spell_out(terms: Mapping[str, float]) -> Lexicon:
     )
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _draw_labels(labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.select(doc_id(), F.col("toxic").cast("int").alias("toxic")).dropna()
     drawn = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    return docs.select(doc_id(), text_hash(), valid_text()).join(F.broadcast(drawn), "doc_id")
+    return materialize(drawn.orderBy(F.xxhash64("doc_id")).limit(max_examples), "drawn-labels")
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,45 +71,79 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, schema=_USES)
 
 
-def _credits(uses: pa.Table) -> dict[str, float]:
+def _credits(uses: pd.DataFrame) -> pd.Series:
     """Share out one unit per toxic example among the candidate terms that it uses.
 
-    Shares follow what a term has earned in the other examples. So a rare word that only happens to
-    stand beside real insults ends with nothing.
+    Shares follow the root of what the terms have earned in all examples. So a rare word that only
+    happens to stand beside real insults ends with next to nothing, even in a text with many near
+    copies, while insults that mostly come together do not crowd each other out.
     """
-    uses = uses.sort_by([("word", "ascending"), ("example", "ascending")])
-    words, term = np.unique(uses["word"].to_numpy(), return_inverse=True)
-    _, example = np.unique(uses["example"].to_numpy(), return_inverse=True)
-    credits = np.bincount(term).astype(float)
+    term, words = pd.factorize(uses["word"])
+    example, _ = pd.factorize(uses["example"])
+    credits = np.bincount(term, uses["count"])
     for _ in range(CREDIT_ROUNDS):
-        claims = credits[term]
+        claims = np.sqrt(credits[term])
         credits = np.bincount(term, claims / np.bincount(example, claims)[example])
-    return dict(zip(words.tolist(), credits.tolist(), strict=True))
+    return pd.Series(credits, words)
 
 
-def _weigh_terms(
-    uses: DataFrame, vocabulary: DataFrame, seeds: Sequence[str], max_terms: int
-) -> dict[str, float]:
+def _draft(
+    uses: DataFrame, vocabulary: DataFrame, toxic_share: float, seeds: list[str], max_terms: int
+) -> Lexicon:
+    """The seeds and the words that explain toxic examples, each weighed by its precision."""
     precision = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    telling = precision >= (1 + toxic_share) / 2
     fits = F.length("word").between(1, MAX_WORD_LENGTH - len(MISSPELLING_WEIGHTS))
-    candidates = vocabulary.where((F.col("toxic") > 1) & (precision >= MIN_PRECISION) & fits)
-    candidates = candidates.orderBy(F.desc("toxic"), "word").limit(max_terms)
-    used = uses.dropna(subset="example").join(F.broadcast(candidates), "word", "left_semi")
-    credits = _credits(used.select("word", "example").distinct().toArrow())
-
-    terms = dict.fromkeys(seeds, SEED_WEIGHT)
-    for word, toxic, clean in candidates.collect():
-        terms[word] = toxic / (toxic + clean + 1) * min(credits[word], 1)
-    for word, toxic, clean in vocabulary.where(F.col("word").isin(list(seeds))).collect():
-        terms[word] = (toxic + SEED_WEIGHT) / (toxic + clean + 1)
-    ranked = sorted(terms.items(), key=lambda term: (-term[1], term[0]))
-    return {word: weight for word, weight in ranked if weight >= MIN_WEIGHT}
+    is_seed = F.col("word").isin(seeds)
+    candidates = vocabulary.where(is_seed | ((F.col("toxic") > 1) & telling & fits))
+    candidates = candidates.orderBy(~is_seed, F.desc("toxic"), "word").limit(len(seeds) + max_terms)
+    used = uses.dropna().join(F.broadcast(candidates.where(telling)), "word", "left_semi")
+    used = used.distinct().toArrow().to_pandas().sort_values(["word", "example"])
+    terms = candidates.toArrow().to_pandas().set_index("word")
+    terms = terms.reindex(terms.index.union(seeds), fill_value=0)
+
+    seeded = terms.index.isin(seeds)
+    needed = seeded | (_credits(used).reindex(terms.index) >= MIN_CREDIT)
+    # A learned word is not credited with the one example that got it picked.
+    hits = terms["toxic"] + np.where(seeded, SEED_WEIGHT, -1)
+    weights = needed * hits / (terms.sum(axis=1) + 1)
+    weights = weights[weights >= MIN_WEIGHT].sort_values(ascending=False, kind="stable")
+    chosen = {**spell_out(weights.to_dict()).weights, **_stems(vocabulary, max_terms)}
+    terms, used = terms.reindex(list(chosen), fill_value=0), used[used["word"].isin(chosen)]
+    return Lexicon(chosen, alone=_weights_alone(terms, used, seeds).to_dict())
+
+
+def _weights_alone(terms: pd.DataFrame, used: pd.DataFrame, seeds: list[str]) -> pd.Series:
+    """Each term's precision as a text's only match. That of all learned terms is the prior."""
+    only = used[used.groupby("example")["count"].transform("sum") == 1]
+    toxic = only["word"].value_counts().reindex(terms.index, fill_value=0)
+    seen, seeded = toxic + terms["clean"], terms.index.isin(seeds)
+    learned = (toxic[~seeded].sum() + SEED_WEIGHT) / (seen[~seeded].sum() + 1)
+    return (toxic + np.where(seeded, SEED_WEIGHT, learned)) / (seen + 1)
+
+
+def _stems(vocabulary: DataFrame, max_terms: int) -> dict[str, tuple[float]]:
+    """The beginnings whose words nearly all lean toxic, and which so cover forms not yet seen."""
+    length = F.explode(F.lit(list(STEM_LENGTHS))).alias("length")
+    leaning = F.count_if(F.col("toxic") > F.col("clean"))
+    stems = (
+        vocabulary.select("*", length)
+        .where(F.length("word") > F.col("length"))
+        .groupBy(F.left("word", "length").alias("stem"))
+        .agg(leaning.alias("words"), (leaning / (F.count("*") + 1)).alias("weight"))
+        .where((F.col("words") >= MIN_STEM_WORDS) & (F.col("weight") >= MIN_STEM_WEIGHT))
+        .orderBy(F.desc("words"), "stem")
+    )
+    return {stem + ANY_ENDING: (weight,) for stem, _, weight in stems.take(max_terms)}
 
 
-def _calibrate(draft: Lexicon, vocabulary: DataFrame, max_innocent: int) -> Lexicon:
+def _calibrate(
+    draft: Lexicon, vocabulary: DataFrame, toxic_share: float, seeds: list[str], max_innocent: int
+) -> Lexicon:
     """Exempt the words near a term that clean texts use, and weigh the spellings not yet seen.
 
-    The spellings that occur just once are the best guide to those (Good, 1953).
+    The spellings that occur just once are the best guide to those (Good, 1953). A seed starts from
+    the default trust in misspellings, and a learned term from what holds for all learned terms.
     """
 
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,18 +151,27 @@ def _calibrate(draft: Lexicon, vocabulary: DataFrame, max_innocent: int) -> Lexi
         for batch in batches:
             terms, edits = trie.nearest(batch["word"].to_numpy(zero_copy_only=False))
             batch = batch.append_column("term", pa.array(terms))
-            yield batch.append_column("edits", pa.array(edits)).filter((terms >= 0) & (edits > 0))
+            yield batch.append_column("edits", pa.array(edits)).filter(terms >= 0)
 
     schema = "word string, toxic long, clean long, term long, edits long"
     near = materialize(vocabulary.mapInArrow(near_terms, schema), "near-terms")
     harmless = near.where(F.col("clean") >= F.col("toxic")).orderBy(F.desc("clean"), "word")
     seen_once = near.where(F.col("toxic") + F.col("clean") == 1).groupBy("term", "edits")
     weights = [list(row) for row in draft.weights.values()]
-    for term, edits, toxic, clean in seen_once.sum("toxic", "clean").collect():
-        weight = (weights[term][0] * toxic + weights[term][edits]) / (toxic + clean + 1)
-        weights[term][edits] = weight if weight >= MIN_WEIGHT else 0.0
-    innocent = frozenset(row["word"] for row in harmless.take(max_innocent))
-    return Lexicon(dict(zip(draft.weights, map(tuple, weights), strict=True)), innocent)
+    seen, toxic = np.zeros((2, len(weights), len(MISSPELLING_WEIGHTS) + 1))
+    for term, edits, *counts in seen_once.agg(F.count("*"), F.sum("toxic")).collect():
+        seen[term, edits], toxic[term, edits] = counts
+    telling = np.maximum(toxic - toxic_share * seen, 0) / (1 - toxic_share)
+    learned = ~np.isin(list(draft.weights), seeds)
+    usual = (telling[learned].sum(axis=0) + 1) / (seen[learned].sum(axis=0) + 1)
+    for term, row in enumerate(weights):
+        for edits in range(1, len(row)):
+            prior = row[edits] * (usual[edits] if learned[term] else 1)
+            evidence = row[0] * telling[term, edits] + PRIOR_SPELLINGS * prior
+            weight = float(evidence / (seen[term, edits] + PRIOR_SPELLINGS))
+            row[edits] = weight if weight >= MIN_WEIGHT else 0.0
+    innocent = frozenset({row["word"] for row in harmless.take(max_innocent)} - set(draft.weights))
+    return Lexicon(dict(zip(draft.weights, weights, strict=True)), innocent, draft.alone)
 
 
 def learn_lexicon(
@@ -138,14 +185,17 @@ def learn_lexicon(
     """Extend and reweigh the ``seeds`` by the documents that ``labels`` marks as ``toxic`` or not.
 
     The fit uses a repeatable sample of at most ``max_examples`` labelled ids, with their whole
-    texts. It adds at most ``max_terms`` terms, and exempts the ``max_innocent`` commonest harmless
-    words near them. Labels with a null are ignored, and an id that is labelled both ways is toxic.
-    Copies of a toxic text count once. Without any example, the result is the seeds.
+    texts. It adds at most ``max_terms`` words and as many stems, and exempts the ``max_innocent``
+    commonest harmless words near them. Labels with a null are ignored, and an id that is labelled
+    both ways is toxic. Copies of a toxic text count once. Without examples, the seeds are left.
     """
-    uses = _examples(docs, labels, max_examples).mapInArrow(_word_uses, from_arrow_schema(_USES))
-    uses = materialize(uses, "word-uses")
+    drawn = _draw_labels(labels, max_examples)
+    toxic, total = drawn.agg(F.count_if("toxic"), F.count("*")).first()
+    examples = docs.select(doc_id(), text_hash(), valid_text()).join(F.broadcast(drawn), "doc_id")
+    uses = materialize(examples.mapInArrow(_word_uses, from_arrow_schema(_USES)), "word-uses")
     clean = F.sum(F.when(F.isnull("example"), F.col("count")).otherwise(0)).alias("clean")
     vocabulary = uses.groupBy("word").agg(F.count_distinct("example").alias("toxic"), clean)
     vocabulary = materialize(vocabulary, "labelled-vocabulary")
-    draft = spell_out(_weigh_terms(uses, vocabulary, seeds, max_terms))
-    return _calibrate(draft, vocabulary, max_innocent)
+    toxic_share, seeds = (toxic + 1) / (total + 2), sorted(set(seeds))
+    draft = _draft(uses, vocabulary, toxic_share, seeds, max_terms)
+    return _calibrate(draft, vocabulary, toxic_share, seeds, max_innocent)

@@ -7,7 +7,7 @@ reported counts little. The document's score is the chance that at least one mat
 
 import string
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -55,11 +55,14 @@ _SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "matches": pa.
 class Lexicon:
     """Lower-case terms with their weights at 0, 1, ... edits; further spellings do not match.
 
-    ``innocent`` words are words in their own right and never count as misspellings.
+    A term that ends in ``*`` is a stem. ``innocent`` words are words in their own right and never
+    match. A term that clean texts use now and then weighs at most its value in ``alone`` if it is a
+    text's only match.
     """
 
     weights: Mapping[str, Sequence[float]]
     innocent: frozenset[str] = frozenset()
+    alone: Mapping[str, float] = field(default_factory=dict)
 
     def trie(self) -> LexiconTrie:
         """The terms, numbered in their order here."""
@@ -126,8 +129,10 @@ def _score_block(block: pa.RecordBatch, lexicon: Lexicon, trie: LexiconTrie) ->
 
     places = np.flatnonzero((weights > 0)[read.words.codes])
     texts, codes = np.searchsorted(read.words.bounds, places, "right") - 1, read.words.codes[places]
-    context = read.context_scores(places, texts)
-    harmless = np.bincount(texts, np.log1p(-weights[codes] * context), block.num_rows)
+    context, counts = read.context_scores(places, texts), np.bincount(texts, minlength=len(block))
+    alone = np.array([lexicon.alone.get(name, 1) for name in names])[terms[codes]]
+    abusive = np.minimum(weights[codes], np.where(counts[texts] == 1, alone, 1)) * context
+    harmless = np.bincount(texts, np.log1p(-abusive), len(block))
     fields = [
         pa.array(places - read.words.bounds[texts]),
         read.words.vocabulary.take(codes).cast(pa.string()),
@@ -135,7 +140,7 @@ def _score_block(block: pa.RecordBatch, lexicon: Lexicon, trie: LexiconTrie) ->
         pa.array(edits[codes]),
         pa.array(context),
     ]
-    bounds = bounds_of(np.bincount(texts, minlength=block.num_rows)).astype(np.int32)
+    bounds = bounds_of(counts).astype(np.int32)
     matches = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, type=_MATCH))
     return pa.record_batch([block["doc_id"], 1 - np.exp(harmless), matches], schema=_SCORES)
 
