@@ -1,30 +1,22 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
-import string
 from dataclasses import dataclass
-from itertools import product
+from itertools import product, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shoptrail.llm.blocks import (
-    SPACE,
-    binary_slices,
-    bounds_of,
-    byte_class,
-    flat_bytes,
-    gather_slices,
-)
-
-REMEMBERED_BYTES = 12 << 20
-_WORDS_PER_CALL = 512
-_LETTER = byte_class(string.ascii_letters.encode())
-_STOP = byte_class(b".,!?")
+from shoptrail.llm.blocks import binary_slices, bounds_of, flat_bytes, gather_slices
+
+REMEMBERED_BYTES = 192 << 20
+_BYTES_PER_ENTRY = 120
+_WORDS_PER_CALL = 256
 _PROBE_PARTS = ("Word", "it's", "é", "42", ".", ",!", " ", "  ", "\n", "\r\n", "\t", "\xa0", "字")
 
 
@@ -44,14 +36,17 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     """
     cuts = np.zeros(len(data) + 1, bool)
     before, after = data[:-1], data[1:]
-    cuts[1:-1] = (SPACE[after] & (before > 0x20)) | (_STOP[after] & _LETTER[before])
+    space = (after == ord(" ")) | ((after >= ord("\t")) & (after <= ord("\r")))
+    stop = (after == ord(".")) | (after == ord(",")) | (after == ord("!")) | (after == ord("?"))
+    letter = (before | 0x20) - ord("a") < 26
+    cuts[1:-1] = (space & (before > ord(" "))) | (stop & letter)
     cuts[2:-1] &= data[:-2] != 0xC2
     cuts[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     return cuts
 
 
 class Encoder:
-    """Encodes the texts of one task, asking the tokenizer about each distinct word only once."""
+    """Encodes texts, asking the tokenizer only about the words that it does not remember."""
 
     def __init__(self, tokenizer: Tokenizer, end_id: int, dtype: np.dtype, by_word: bool):
         self._tokenizer, self._end_id = tokenizer, end_id
@@ -59,35 +54,63 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids = np.empty(0, self._dtype)
-        self._lengths = np.empty(0, np.int64)
-
-    def _learn(self, words: pa.Array) -> None:
-        """Encode what ``words`` has beyond the words known so far, with which it begins."""
-        fresh = words[len(self._words) :].cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids, lengths = [self._ids], [self._lengths]
+        self._numbers: dict[bytes, int] = {}
+        self._ids, self._spans = np.empty(0, self._dtype), np.empty((2, 0), np.int32)
+        self._word_bytes = 0
+
+    def _ask(self, words: list[str], as_one_text: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and how many each word has."""
+        if as_one_text:
+            found = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        else:
+            found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+        if as_one_text and not (len(lengths) == len(words) and lengths.all()):
+            return self._ask(words, as_one_text=False)
+        return np.array(found.ids, self._dtype), lengths
+
+    def _learn(self, fresh: pa.Array) -> None:
+        """Append the ids of new words to those that are known.
+
+        The tokenizer reads one text twice as fast as a list of its words. So plain words are handed
+        over as a text, and only if it does not find the same words in that, as a list.
+        """
+        is_plain = pc.match_substring_regex(fresh, r"^ \p{L}+$").to_numpy(zero_copy_only=False)
+        spellings = fresh.to_numpy(zero_copy_only=False)
         step = _WORDS_PER_CALL if self._by_word else 1
-        for start in range(0, len(fresh), step):
-            some = fresh[start : start + step].tolist()
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, self._dtype))
-            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-        self._words, self._ids, self._lengths = words, np.concatenate(ids), np.concatenate(lengths)
+        ids, known = [self._ids], len(self._ids)
+        starts, lengths = spans = np.zeros((2, len(fresh)), np.int32)
+        for plain in (True, False):
+            group = np.flatnonzero(is_plain == plain)
+            for some in (group[first : first + step] for first in range(0, len(group), step)):
+                found, lengths[some] = self._ask(spellings[some].tolist(), plain)
+                starts[some] = known + bounds_of(lengths[some])[:-1]
+                ids.append(found)
+                known += len(found)
+        self._ids, self._spans = np.concatenate(ids), np.hstack([self._spans, spans])
+        self._word_bytes += fresh.nbytes + _BYTES_PER_ENTRY * len(fresh)
+
+    def _spans_of(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of each of these distinct words start, and how many they are."""
+        spellings = words.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, spellings, repeat(-1)), np.int64, len(words))
+        fresh = np.flatnonzero(numbers < 0)
+        self._learn(words.take(fresh).cast(pa.large_string()))
+        numbers[fresh] = len(self._numbers) + np.arange(len(fresh))
+        self._numbers.update(zip(spellings[fresh], numbers[fresh].tolist(), strict=True))
+        return self._spans.take(numbers, axis=1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's ids."""
-        if self._words.nbytes > REMEMBERED_BYTES:
+        if self._word_bytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
         data, text_bounds = flat_bytes(texts)
         is_cut = _word_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        coded = pa.concat_arrays([self._words, binary_slices(data, cuts)]).dictionary_encode()
-        codes = coded.indices.to_numpy()[len(self._words) :]
-        self._learn(coded.dictionary)
-        lengths = self._lengths[codes]
-        ids = gather_slices(self._ids, bounds_of(self._lengths)[codes], lengths)
+        words = binary_slices(data, cuts).dictionary_encode()
+        starts, lengths = self._spans_of(words.dictionary).take(words.indices.to_numpy(), axis=1)
+        ids = gather_slices(self._ids, starts, lengths)
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
@@ -106,7 +129,7 @@ def _ignores_word_cuts(tokenizer: Tokenizer) -> bool:
 class Vocabulary:
     """A tokenizer on its way to the executors, which need not be able to read its file."""
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
     dtype: np.dtype
     by_word: bool
@@ -122,10 +145,17 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        definition = spark.sparkContext.broadcast(tokenizer.to_str())
-        return cls(definition, end_id, dtype, _ignores_word_cuts(tokenizer))
+        shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
+        return cls(shared, end_id, dtype, _ignores_word_cuts(tokenizer))
 
     def encoder(self) -> Encoder:
-        """A new encoder, for one task."""
-        tokenizer = Tokenizer.from_str(self.definition.value)
-        return Encoder(tokenizer, self.end_id, self.dtype, self.by_word)
+        """The encoder of this process.
+
+        A Python worker keeps a broadcast value from one task to the next, and so its encoder with
+        the words that it knows.
+        """
+        held = self.shared.value
+        if "encoder" not in held:
+            tokenizer = Tokenizer.from_str(held["definition"])
+            held["encoder"] = Encoder(tokenizer, self.end_id, self.dtype, self.by_word)
+        return held["encoder"]
