@@ -1,21 +1,16 @@
 """What each page is worth: the chance that a visitor on it goes on to pay."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import has
+from shoptrail.operators.absorption import TOLERANCE, winning_chances
 from shoptrail.operators.combining import join_lookup
 from shoptrail.operators.ordering import with_neighbours
 from shoptrail.operators.paths import NEXT_PAGE, SESSION, VISIT_ORDER, page_visits
 from shoptrail.operators.shaping import count_copies, rows_of, union_all
 from shoptrail.workspace import materialize
 
-# A transition matrix of this many pages takes 8 MB, whatever the size of the log.
-DIRECT_SOLVE_PAGES = 1000
-STEPS_PER_PASS = 5
-
 
 def _moves_until_payment(actions: DataFrame) -> DataFrame:
     """How many ``visits`` lead from ``page_id`` to ``next_page``; null is paying or leaving."""
@@ -45,61 +40,13 @@ def _moves_until_payment(actions: DataFrame) -> DataFrame:
     )
 
 
-def _absorb_directly(moves: DataFrame) -> DataFrame:
-    """Solve the chain as one small linear system."""
-    table = moves.toArrow()
-    pages, origin = np.unique(table["page_id"].to_numpy(), return_inverse=True)
-    counts = table["visits"].to_numpy()
-    onward = table["next_page"].is_valid().to_numpy()
-    visits = np.bincount(origin, counts, len(pages))
-    paid = np.bincount(origin, table["paid"].to_numpy(), len(pages))
-    hops = np.zeros((len(pages), len(pages)))
-    hops[origin[onward], np.searchsorted(pages, table["next_page"].drop_null())] = counts[onward]
-
-    # Pages that cannot reach a payment stay out of the system, so that they get exactly 0.
-    hopeful = paid > 0
-    while (found := hops[:, hopeful].any(axis=1) & ~hopeful).any():
-        hopeful |= found
-    chance = np.zeros(len(pages))
-    system = (np.diag(visits) - hops)[np.ix_(hopeful, hopeful)]
-    chance[hopeful] = np.linalg.solve(system, paid[hopeful]).clip(0, 1)
-    solved = {"page_id": pages, "visits": visits.astype("int64"), "pay_probability": chance}
-    return moves.sparkSession.createDataFrame(pa.table(solved))
-
-
-def _absorb_by_steps(moves: DataFrame, tolerance: float) -> DataFrame:
-    """Follow the chain hop by hop until the chance of still being under way is negligible."""
-    visits = F.col("visits")
-    start = {"visits": F.lit(0), "pay_probability": F.lit(0.0), "under_way": F.lit(1.0)}
-    pages = moves.select("page_id").distinct().withColumns(start)
-    while not pages.where(F.col("under_way") > tolerance).isEmpty():
-        for _ in range(STEPS_PER_PASS):
-            ahead = pages.drop("visits").withColumnRenamed("page_id", "next_page")
-            paying = F.col("paid") + visits * F.col("pay_probability")
-            pages = (
-                join_lookup(moves, ahead, ["next_page"], "left")
-                .fillna(0.0, ["pay_probability", "under_way"])
-                .groupBy("page_id")
-                .agg(
-                    F.sum(visits).alias("visits"),
-                    (F.sum(paying) / F.sum(visits)).alias("pay_probability"),
-                    (F.sum(visits * F.col("under_way")) / F.sum(visits)).alias("under_way"),
-                )
-            )
-        pages = materialize(pages, "payment-chances")
-    return pages.drop("under_way")
-
-
-def page_payment_probability(
-    actions: DataFrame, direct_solve_pages: int = DIRECT_SOLVE_PAGES, tolerance: float = 1e-10
-) -> DataFrame:
+def page_payment_probability(actions: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The chance that a visitor on each page goes on to pay, after any number of hops.
 
-    Sessions up to their first payment define an absorbing Markov chain. The log is reduced to its
-    hop counts; for a site of at most ``direct_solve_pages`` pages these are solved exactly, and for
-    a larger one by repeated joins, to within ``tolerance``.
+    Sessions up to their first payment define an absorbing Markov chain, of which the log supplies
+    the hop counts. A page from which no hops lead to a payment gets exactly 0.
     """
     moves = materialize(_moves_until_payment(actions), "page-moves")
-    if moves.select("page_id").distinct().count() <= direct_solve_pages:
-        return _absorb_directly(moves)
-    return _absorb_by_steps(moves, tolerance)
+    chances = winning_chances(moves.toDF("state", "next", "weight", "wins"), tolerance)
+    visits = moves.groupBy("page_id").agg(F.sum("visits").alias("visits"))
+    return visits.join(chances.toDF("page_id", "pay_probability"), "page_id")

@@ -2,12 +2,13 @@
 
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from shoptrail import schemas
-from shoptrail.operators import browsing, combining, linking, page_value
+from shoptrail.operators import absorption, browsing, combining, linking, page_value
 from shoptrail.queries import navigation
 from tests.support import action_rows, at, frame, rows, sql_rows
 
@@ -78,8 +79,7 @@ def test_payment_probability_is_the_mean_of_where_each_visit_leads(spark, reques
     ]
 
 
-@pytest.mark.parametrize("direct_solve_pages", [0, 1000], ids=["by joins", "directly"])
-def test_both_solvers_stop_at_the_first_payment_and_give_dead_ends_zero(spark, direct_solve_pages):
+def test_a_walk_stops_at_the_first_payment_and_dead_ends_get_zero(spark):
     trails = {"a": [1, 2, 9], "b": [1, 3], "c": [1], "d": [2], "e": [4, 1, 2]}
     records = (
         {
@@ -91,11 +91,49 @@ def test_both_solvers_stop_at_the_first_payment_and_give_dead_ends_zero(spark, d
         for session, pages in trails.items()
         for second, page in enumerate(pages)
     )
-    result = page_value.page_payment_probability(action_rows(spark, records), direct_solve_pages)
+    result = page_value.page_payment_probability(action_rows(spark, records))
     sixth, third = pytest.approx(1 / 6), pytest.approx(1 / 3)
     assert rows(result) == [(1, 4, sixth), (2, 3, third), (3, 1, 0.0), (4, 1, sixth)]
 
 
+def hard_trails() -> dict[str, list[list[int]]]:
+    """Sessions as lists of pages, in which page 0 pays."""
+    draw = random.Random(1)
+    browsing_around = [draw.choices(range(1, 1001), k=8) + [0] * (n % 3 == 0) for n in range(1500)]
+    leafing = itertools.accumulate(draw.choices([-1, 1], k=20_000), initial=5000)
+    return {
+        "a corridor of 1,001 pages": [list(range(1000, -1, -1)), [500], [2000, 2001, 2000]],
+        "a page seen 100,000 times": [[1] * 100_000 + [0], [1], *([n] for n in range(2, 1001))],
+        "a long cycle of two pages": [[1, 2] * 20_000 + [0], [2, 3]],
+        "leafing to and fro": [[*leafing, 0], [5000]],
+        "a crawler among visitors": [*browsing_around, [*draw.choices(range(-300, 0), k=50_000), 0]],
+    }
+
+
+@pytest.mark.parametrize("shape", hard_trails())
+def test_passes_do_not_follow_the_length_of_walks(spark, monkeypatch, shape):
+    trails = hard_trails()[shape]
+    pages = {page: n for n, page in enumerate(sorted(set(itertools.chain(*trails))))}
+    visits = np.bincount([pages[page] for page in itertools.chain(*trails)])
+    system = np.diag(visits.astype(float))
+    for page, next_page in itertools.chain(*map(itertools.pairwise, trails)):
+        system[pages[page], pages[next_page]] -= 1
+    dense = np.linalg.solve(system, visits * (np.array(list(pages)) == 0))
+
+    records = (
+        {"session_id": str(n), "action_time": at(t), "page_id": p, "pay_product_ids": ["x"] * (not p)}
+        for n, trail in enumerate(trails)
+        for t, (p, copies) in enumerate(itertools.groupby(trail))
+        for _ in copies
+    )
+    passes = mock.Mock(wraps=absorption.materialize)
+    monkeypatch.setattr(absorption, "materialize", passes)
+    solved = [row[2] for row in rows(page_value.page_payment_probability(action_rows(spark, records)))]
+    assert solved == pytest.approx(dense, abs=1e-9)
+    assert [chance == 0 for chance in solved] == list(dense == 0)
+    assert passes.call_count < 50
+
+
 def test_a_long_chain_and_a_crowded_session_each_form_one_group(spark):
     chain = random.Random(1).sample(range(100, 400), 300)
     seen = [
