@@ -9,11 +9,10 @@ those gives the exact top ``k`` without pairing users with the catalogue.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import magnitude
 from shoptrail.functions.predicates import has, is_event
 from shoptrail.models.holdout import TEST_DAYS, with_test_day
 from shoptrail.operators.combining import join_lookup
-from shoptrail.operators.ranking import rank_by_ranges, top_per_group
+from shoptrail.operators.ranking import rank_all, top_per_group
 from shoptrail.operators.shaping import repeat_rows
 from shoptrail.workspace import materialize
 
@@ -32,8 +31,7 @@ def _shelves(met: DataFrame) -> DataFrame:
     )
     shelf = F.explode(F.array("category", F.lit(WHOLE_SHOP))).alias("shelf")
     stocked = materialize(products.select("product_id", "users", shelf), "products")
-    order = [F.desc("users"), "product_id"]
-    placed = rank_by_ranges(stocked, ["shelf"], -magnitude(F.col("users")), order, name="place")
+    placed = rank_all(stocked, ["shelf"], [F.desc("users"), "product_id"], "place")
     totals = stocked.groupBy("shelf").agg(F.sum("users").alias("shelf_users"))
     share = (F.col("users") / F.col("shelf_users")).alias("share")
     return join_lookup(placed, totals, ["shelf"]).select("shelf", "place", "product_id", share)

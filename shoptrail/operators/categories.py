@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.functions.numbers import magnitude
 from shoptrail.functions.predicates import has
-from shoptrail.operators.ranking import rank_by_ranges, top_per_group
+from shoptrail.operators.ranking import rank_all, top_per_group
 from shoptrail.operators.shaping import rows_of
 
 TOP_K = 10
@@ -97,8 +96,7 @@ def top_categories(counts: DataFrame, k: int = TOP_K, by: Sequence[str] = ()) ->
 
 def category_ranks(counts: DataFrame) -> DataFrame:
     """The ``overall_rank`` of every category, in the order of :func:`top_categories`."""
-    ranges = -magnitude(F.col("click_count"))
-    ranked = rank_by_ranges(counts, (), ranges, _most_popular_first("category_id"))
+    ranked = rank_all(counts, (), _most_popular_first("category_id"))
     return ranked.select("category_id", F.col("rank").cast("int").alias("overall_rank"))
 
 

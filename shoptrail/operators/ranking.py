@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.workspace import materialize
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
@@ -56,3 +58,15 @@ def rank_by_ranges(
         *rows.columns, (F.col("rows_before") + place).alias(name)
     )
     return ranked if limit is None else ranked.where(F.col(name) <= limit)
+
+
+def rank_all(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "rank"
+) -> DataFrame:
+    """:func:`rank_by_ranges` with ranges of even size, however many rows tie in a leading column.
+
+    Spark samples the whole order to place the ranges, so they are stored before they are used.
+    """
+    ranged = rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id())
+    ranked = rank_by_ranges(materialize(ranged, "ranges"), by, F.col("range"), order, name=name)
+    return ranked.drop("range")

@@ -3,12 +3,14 @@
 import itertools
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators import paths, sequences
+from shoptrail.models import recommendations
+from shoptrail.operators import paths, ranking, sequences
 from shoptrail.operators.ordering import legs, shorten_crowded_legs, with_neighbours
 from shoptrail.operators.pairing import products_ordered_together, tiled_pairs
 from shoptrail.operators.ranking import rank_by_ranges
@@ -129,3 +131,13 @@ def test_a_single_bulk_order_is_never_paired_out(spark):
     actions = action_rows(spark, ({"order_product_ids": order} for order in orders))
     found = products_ordered_together(actions)
     assert rows(found) == [("1", "2", 2, 2, 2, 1.0)]
+
+
+def test_a_catalogue_of_tied_products_is_ranked_in_several_ranges(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(ranking, "rank_by_ranges", by_ranges := mock.Mock(wraps=rank_by_ranges))
+    met = spark.range(4000).selectExpr("id AS user_id", "id * id AS product_id", "'c' AS category")
+    placed = rows(recommendations._shelves(met), "shelf", "place", "product_id")
+    assert placed == [(shelf, n + 1, n * n) for shelf in ("", "c") for n in range(4000)]
+    sorted_together = by_ranges.call_args.args[0].groupBy("shelf", "range").count()
+    assert max(rows(sorted_together, "count")) < (1500,)
