@@ -29,7 +29,7 @@ def _history_features(age: Column) -> list[Column]:
     return [F.log(F.min(age)), F.log(F.max(age)), *faded]
 
 
-def _snapshots(events: DataFrame, test_days: int) -> DataFrame:
+def _snapshots(events: DataFrame, test_days: int, training_periods: int) -> DataFrame:
     """Per user and ``moment``: ``features`` from before it, and whether they ``bought`` after it.
 
     Moment 0 is the start of the test period. The periods of the earlier moments end before it.
@@ -43,7 +43,7 @@ def _snapshots(events: DataFrame, test_days: int) -> DataFrame:
             (F.count_if(is_event("purchase")) > 0).alias("bought"),
         )
     )
-    moments = [-period * test_days for period in range(TRAINING_PERIODS + 1)]
+    moments = [-period * test_days for period in range(training_periods + 1)]
     since = F.col("day") - F.col("moment")
     return (
         days.withColumn("moment", F.explode(F.lit(moments)))
@@ -78,12 +78,16 @@ def _learn(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def purchase_propensity(events: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+def purchase_propensity(
+    events: DataFrame, test_days: int = TEST_DAYS, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """For each user seen before the test period: the ``probability`` of a purchase in it.
 
-    ``bought`` tells what really happened. Nothing in the period affects the probability.
+    ``bought`` tells what really happened. Nothing in the period affects the probability. Features
+    cover a user's whole history. Outcomes are learned from the ``training_periods`` periods of the
+    same length just before the test period, and each adds one example per user.
     """
-    snapshots = materialize(_snapshots(events, test_days), "user-snapshots")
+    snapshots = materialize(_snapshots(events, test_days, training_periods), "user-snapshots")
     probability = _learn(snapshots.where(F.col("moment") < 0))
     # Later digits only reflect the order in which partial sums happened to be added.
     return snapshots.where(F.col("moment") == 0).select(
