@@ -20,6 +20,8 @@ from shoptrail.sources.tables import INPUT_TABLES
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample folder {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
