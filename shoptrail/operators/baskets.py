@@ -11,13 +11,15 @@ from shoptrail.functions.predicates import has, is_event
 from shoptrail.functions.text import join_sorted
 from shoptrail.operators.combining import join_lookup
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.operators.shaping import empty_rows
+from shoptrail.operators.shaping import empty_rows, shuffle_partitions
 from shoptrail.workspace import materialize
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
 MIN_BASKETS = 10
 TOP_RULES = 20
+MAX_ITEMSETS = 5_000_000
+MAX_ITEMSETS_SETTING = "spark.shoptrail.maxItemsets"
 # Metrics are compared at this many decimals, so that noise in the last bit cannot reorder rules.
 COMPARED_DECIMALS = 9
 
@@ -26,6 +28,10 @@ _ITEMSETS = schemas.schema(
 )
 
 
+class TooManyItemsetsError(ValueError):
+    """The support is so low that the frequent itemsets cannot all be listed."""
+
+
 def purchase_baskets(events: DataFrame, min_items: int = 2) -> DataFrame:
     """The sorted categories that each user ever bought, for users with at least ``min_items``."""
     bought = events.where(is_event("purchase") & has("user_id")).select("user_id", "category")
@@ -44,20 +50,39 @@ def mine_itemsets(
     """The frequent itemsets by parallel FP-Growth, and the number of baskets.
 
     With fewer than ``min_baskets`` baskets nothing is mined and there are no itemsets.
+
+    At a very low support, one basket of n items alone makes 2**n itemsets frequent. Such a mining
+    would never end, so it is stopped with :class:`TooManyItemsetsError` once it passes the number
+    in the setting ``spark.shoptrail.maxItemsets``. A result is never cut short.
     """
     spark = baskets.sparkSession
     baskets = materialize(baskets.select("items"), "baskets")
     total = baskets.count()
     if total < max(min_baskets, 1):
         return empty_rows(spark, _ITEMSETS), total
-    miner = FPGrowth(minSupport=min_support, numPartitions=spark.sparkContext.defaultParallelism)
+    most = int(spark.conf.get(MAX_ITEMSETS_SETTING, str(MAX_ITEMSETS)))
+    refusal = TooManyItemsetsError(
+        f"more than {most} itemsets have a support of {min_support}; "
+        f"raise the support or {MAX_ITEMSETS_SETTING}"
+    )
+    row_of_task = F.monotonically_increasing_id() % 2**33
+    guarded = F.when(row_of_task < most, F.col("freq")).otherwise(F.raise_error(str(refusal)))
+    miner = FPGrowth(minSupport=min_support, numPartitions=shuffle_partitions(spark))
     itemsets = miner.fit(baskets).freqItemsets.select(
         F.sort_array("items").alias("items"),
         F.size("items").alias("item_count"),
-        "freq",
+        guarded.alias("freq"),
         (F.col("freq") / total).alias("support"),
     )
-    return materialize(itemsets, "itemsets"), total
+    try:
+        itemsets = materialize(itemsets, "itemsets")
+    except Exception as error:
+        if str(refusal) in str(error):
+            raise refusal from None
+        raise
+    if itemsets.count() > most:
+        raise refusal
+    return itemsets, total
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
