@@ -4,8 +4,9 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -15,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from shoptrail import schemas
 from shoptrail.operators import reports
+from shoptrail.operators.cleaning import clean_actions
 from shoptrail.plans.incremental import merge_late_actions
 from shoptrail.plans.inputs import Inputs, StoredLog, prepare_job
-from shoptrail.plans.runner import TaskRunner, UnknownTaskError
+from shoptrail.plans.runner import DatabaseRunner, TaskRunner, UnknownTaskError
 from shoptrail.plans.tasks import FAILED
 from shoptrail.queries.catalog import all_queries
 from shoptrail.session import build_session
@@ -29,12 +31,12 @@ from shoptrail.sources.tables import row_address, stream_files
 from shoptrail.streaming import actions, events
 
 SUCCESS, TASK_FAILED, BAD_REQUEST = 0, 1, 2
-SHOWN_ROWS = 100
+PREVIEW_ROWS = 100
 
 FILE_KINDS = {
-    "actions": deliveries.ACTION_FILES,
+    "actions": deliveries.ACTION_FILES._replace(clean=partial(clean_actions, date_first=True)),
     "users": deliveries.USER_FILES,
-    "events": deliveries.EVENT_FILES,
+    "events": deliveries.DATED_EVENT_FILES,
 }
 REPORTS = {
     "duration": ("session_aggr_stat", reports.duration_share),
@@ -73,8 +75,23 @@ def _read(spark: SparkSession, path: str, schema: StructType, file_format: str)
     return spark.read.schema(schema).format(file_format).load(path)
 
 
-def _show(result: DataFrame) -> None:
-    result.show(SHOWN_ROWS, truncate=60)
+def _show(summary: DataFrame) -> None:
+    """Print all of a table whose size follows the tasks, files or dates and not the logs."""
+    summary.show(summary.count(), truncate=False)
+
+
+def _preview(result: DataFrame) -> None:
+    """Print the first rows of a table that may be as large as a log, and say if there are more."""
+    result.show(PREVIEW_ROWS, truncate=False)
+    if result.limit(PREVIEW_ROWS + 1).count() > PREVIEW_ROWS:
+        print("shoptrail: this is a preview; --output writes every row", file=sys.stderr)
+
+
+def _deliver(result: DataFrame, output: str | None, show: Callable[[DataFrame], None]) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        show(result)
 
 
 def _connection_properties(options: argparse.Namespace) -> dict[str, str]:
@@ -114,9 +131,19 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     return Inputs(**given)
 
 
+def _runner(spark: SparkSession, options: argparse.Namespace) -> TaskRunner | DatabaseRunner:
+    # A scan of CSV reads every column, so even a second one costs more than a typed copy.
+    settings = {"direct_scans": 1} if options.format == "csv" else {}
+    inputs = _inputs(spark, options)
+    if options.tasks.startswith("jdbc:") and not options.results:
+        properties = _connection_properties(options)
+        return DatabaseRunner(spark, options.tasks, inputs, properties, **settings)
+    _require(options, "a task table in files", "results")
+    return TaskRunner(_tasks(spark, options), inputs, options.results, **settings)
+
+
 def _run(options: argparse.Namespace) -> int:
-    spark = build_session()
-    runner = TaskRunner(_tasks(spark, options), _inputs(spark, options), options.results)
+    runner = _runner(build_session(), options)
     report = runner.run_pending() if options.task_id is None else runner.run_task(options.task_id)
     _show(report.orderBy("task_id"))
     return SUCCESS if report.where(F.col("status") == FAILED).isEmpty() else TASK_FAILED
@@ -124,7 +151,7 @@ def _run(options: argparse.Namespace) -> int:
 
 def _store(options: argparse.Namespace) -> int:
     spark = build_session()
-    print(json.dumps(StoredLog(spark, options.log).fill(_inputs(spark, options))))
+    print(json.dumps(StoredLog(spark, options.log).add(_inputs(spark, options))))
     return SUCCESS
 
 
@@ -138,8 +165,12 @@ def _load(options: argparse.Namespace) -> int:
 
 def _merge(options: argparse.Namespace) -> int:
     spark = build_session()
-    delivered = deliveries.DeliveryTable(spark, options.table, deliveries.ACTION_FILES).rows()
-    _show(merge_late_actions(_filled_log(spark, options.log).actions, delivered).orderBy("date"))
+    stored = _filled_log(spark, options.log)
+    delivered = deliveries.DeliveryTable(spark, options.table, FILE_KINDS[options.kind]).rows()
+    if options.kind == "events":
+        print(json.dumps(stored.add_events(delivered)))
+    else:
+        _show(merge_late_actions(stored.actions, delivered).orderBy("date"))
     return SUCCESS
 
 
@@ -159,7 +190,7 @@ def _stream(options: argparse.Namespace) -> int:
         job.start(raw, processingTime=options.every)
         spark.streams.awaitAnyTermination()
     else:
-        _show(job.catch_up(raw))
+        _deliver(job.catch_up(raw), options.output, _preview)
     return SUCCESS
 
 
@@ -167,7 +198,7 @@ def _report(options: argparse.Namespace) -> int:
     table, reshape = REPORTS[options.name]
     report = reshape(result_tables(build_session(), options.results)[table].read(options.task_id))
     order = (name for name in ("position", "step", "rank", "series") if name in report.columns)
-    _show(report.orderBy("task_id", *order))
+    _deliver(report.orderBy("task_id", *order), options.output, _show)
     return SUCCESS
 
 
@@ -185,11 +216,7 @@ def _export(options: argparse.Namespace) -> int:
 
 
 def _query(options: argparse.Namespace) -> int:
-    result = all_queries()[options.name](build_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(all_queries()[options.name](build_session(), options.data), options.output, _preview)
     return SUCCESS
 
 
@@ -216,15 +243,18 @@ def _parser() -> argparse.ArgumentParser:
         option("--events", help="the raw event log; spend and association rules need it")
         option("--sample", type=float, default=1.0, help="share of the events to use in raw mode")
 
+    def output_option(option) -> None:
+        option("--output", help="write the whole result as Parquet to this new folder")
+
     option = command("run", _run, "run one task, or every task that has not finished")
     option("--tasks", required=True, help="the task table: Parquet, a .json file or a JDBC URL")
     option("--properties", type=Path, help="JSON file of connection properties for that URL")
-    option("--results", required=True, help="folder for the result tables and the statuses")
+    option("--results", help="folder for results and statuses; by default the tasks' database")
     option("--task-id", type=int, help="run just this task, even if it has finished")
     option("--log", help="the stored log, for stored mode")
     input_options(option, "actions", "raw", "stored")
 
-    option = command("store", _store, "store typed actions by date, so that runs read less")
+    option = command("store", _store, "add typed logs to a store by date, so that runs read less")
     option("--log", required=True, help="folder for the stored log")
     input_options(option, "actions", "raw")
 
@@ -233,8 +263,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--files", required=True, help="a file, folder or pattern")
     option("--table", required=True, help="folder of the table to add to")
 
-    option = command("merge", _merge, "add loaded actions to a stored log, none of them twice")
-    option("--table", required=True, help="folder of the loaded action files")
+    option = command("merge", _merge, "add loaded rows to a stored log, none of them twice")
+    option("kind", choices=("actions", "events"), nargs="?", default="actions")
+    option("--table", required=True, help="folder of the loaded files")
     option("--log", required=True, help="folder of the stored log")
 
     option = command("stream", _stream, "keep a table current as Parquet log files arrive")
@@ -245,11 +276,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--files-per-batch", type=int, help="take a backlog in batches of this many files")
     option("--users", help="the user export, for session-stats")
     option("--flow", type=int, nargs="+", help="the pages, for page-conversion")
+    output_option(option)
 
     option = command("report", _report, "show stored results as a chart table")
     option("name", choices=REPORTS)
     option("--results", required=True, help="folder of the result tables")
     option("--task-id", type=int, nargs="+", help="only these tasks")
+    output_option(option)
 
     option = command("export", _export, "copy a result table to a database")
     option("table", choices=schemas.RESULT_TABLES)
@@ -261,7 +294,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("query", _query, "run a ready-made query over a data folder")
     option("name", choices=all_queries(), metavar="NAME", help="see the list command")
     option("--data", required=True, help="folder of the input tables")
-    option("--output", help="write Parquet to this new folder and show nothing")
+    output_option(option)
 
     command("list", _list, "list the ready-made queries")
     return parser

@@ -8,6 +8,7 @@ from shoptrail import schemas
 from shoptrail.functions.numbers import fold_id
 from shoptrail.functions.text import clean_text, parse_decimal, parse_integer, split_list
 from shoptrail.functions.times import parse_date, parse_time
+from shoptrail.operators.shaping import computed_once
 
 # What the action log writes for the category and product of a row that is not a click.
 NO_CLICK = -1
@@ -26,11 +27,16 @@ def parse_numbers(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(parsed) if parsed else rows
 
 
-def clean_actions(raw: DataFrame) -> DataFrame:
-    """Type the action log. An absent value becomes null, and an absent id list becomes empty."""
-    return parse_numbers(raw, schemas.RAW_ACTIONS).withColumns(
+def clean_actions(raw: DataFrame, date_first: bool = False) -> DataFrame:
+    """Type the action log. An absent value becomes null, and an absent id list becomes empty.
+
+    ``date_first`` is for plans that test the date against several bounds. The date is then parsed
+    once, and the other columns only in the rows that pass.
+    """
+    dated = raw.withColumn("date", parse_date(F.trim("date")))
+    dated = computed_once(dated, "date") if date_first else dated
+    return parse_numbers(dated, schemas.RAW_ACTIONS).withColumns(
         {
-            "date": parse_date(F.trim("date")),
             "session_id": clean_text("session_id"),
             "action_time": parse_time(F.trim("action_time")),
             "search_keyword": clean_text("search_keyword"),

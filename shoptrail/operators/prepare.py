@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.functions.numbers import fold_id
 from shoptrail.functions.predicates import has, is_event
-from shoptrail.functions.text import empty_list
-from shoptrail.functions.times import parse_date
+from shoptrail.functions.text import clean_text, empty_list
+from shoptrail.functions.times import parse_date, utc_date
 from shoptrail.operators.cleaning import clean_events, parse_numbers
+from shoptrail.operators.shaping import computed_once
 
 PRODUCT_PAGES = 200
 CITY_IDS = 10
@@ -46,17 +47,28 @@ CITIES = (
 SEXES = ("male", "female")
 
 
-def events_to_actions(raw: DataFrame, n_products: int | None = PRODUCT_PAGES) -> DataFrame:
-    """Typed actions from raw events: a view is a click, a cart an order, a purchase a payment.
+def _with_date(raw: DataFrame) -> DataFrame:
+    date = parse_date(F.substring(F.trim("event_time"), 1, 10))
+    return raw.withColumns({"time_text": clean_text("event_time"), "date": date})
 
-    Events without a user or without any time text are dropped, and other types stay as plain page
-    visits. Products fold onto ``n_products`` pages; with None each product is its own page.
-    """
-    dated = (
-        parse_numbers(raw, schemas.RAW_EVENTS)
-        .where(has("user_id") & (F.trim("event_time") != ""))
-        .withColumn("date", parse_date(F.substring(F.trim("event_time"), 1, 10)))
-    )
+
+def dated_events(raw: DataFrame) -> DataFrame:
+    """Typed events that keep their ``time_text`` and its ``date``, which a bad time may have."""
+    return clean_events(_with_date(raw))
+
+
+def with_day(events: DataFrame) -> DataFrame:
+    """Typed events with the UTC ``day`` of their time, under which a stored log files them."""
+    return events if "day" in events.columns else events.withColumn("day", utc_date("event_time"))
+
+
+def is_action() -> Column:
+    """A dated event has a user and some time text, and so becomes an action."""
+    return has("user_id", "time_text")
+
+
+def as_actions(events: DataFrame, n_products: int | None = PRODUCT_PAGES) -> DataFrame:
+    """Dated events as actions: a view is a click, a cart an order, a purchase a payment."""
     page = F.col("product_id") if n_products is None else fold_id("product_id", n_products)
     category = F.col("category")
 
@@ -64,8 +76,8 @@ def events_to_actions(raw: DataFrame, n_products: int | None = PRODUCT_PAGES) ->
         listed = is_event(event_type) & item.isNotNull()
         return F.when(listed, F.array(item.cast("string"))).otherwise(empty_list())
 
-    known = {*schemas.EVENTS.names, *schemas.ACTIONS.names}
-    return clean_events(dated).select(
+    known = {*schemas.STORED_EVENTS.names, *schemas.ACTIONS.names}
+    return events.select(
         "date",
         "user_id",
         F.col("user_session").alias("session_id"),
@@ -79,10 +91,20 @@ def events_to_actions(raw: DataFrame, n_products: int | None = PRODUCT_PAGES) ->
         listed_on("purchase", category).alias("pay_category_ids"),
         listed_on("purchase", page).alias("pay_product_ids"),
         fold_id("user_id", CITY_IDS).alias("city_id"),
-        *(name for name in raw.columns if name not in known),
+        *(name for name in events.columns if name not in known),
     )
 
 
+def events_to_actions(raw: DataFrame, n_products: int | None = PRODUCT_PAGES) -> DataFrame:
+    """Typed actions from raw events, whose date is parsed once however it is used afterwards.
+
+    Events without a user or without any time text are dropped, and unknown types stay as plain page
+    visits. Products fold onto ``n_products`` pages; with None each product is its own page.
+    """
+    events = clean_events(computed_once(_with_date(raw), "date"))
+    return as_actions(events.where(is_action()), n_products)
+
+
 def derive_users(
     raw: DataFrame, professions: Sequence[str] = PROFESSIONS, cities: Sequence[str] = CITIES
 ) -> DataFrame:

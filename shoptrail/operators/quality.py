@@ -10,10 +10,17 @@ from shoptrail.operators.cleaning import clean_actions, clean_events
 from shoptrail.operators.shaping import count_copies, union_all
 
 
-def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``row_count`` of each named ``stage``, as one lazy plan."""
+def stage_counts(stages: Mapping[str, DataFrame], weight: str | None = None) -> DataFrame:
+    """The ``row_count`` of each named ``stage``, as one lazy plan.
+
+    In a stage that has the column ``weight``, each row stands for that many rows.
+    """
+
+    def size(rows: DataFrame) -> Column:
+        return F.coalesce(F.sum(weight), F.lit(0)) if weight in rows.columns else F.count("*")
+
     return union_all(
-        rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
+        rows.agg(F.lit(stage).alias("stage"), size(rows).alias("row_count"))
         for stage, rows in stages.items()
     )
 

@@ -98,7 +98,9 @@ def step_histogram(metrics: DataFrame) -> DataFrame:
     return reports.step_report(session_stats(metrics))
 
 
-def session_summary(actions: DataFrame, session_ids: DataFrame | None = None) -> DataFrame:
+def session_summary(
+    actions: DataFrame, session_ids: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Each session's metrics with its distinct keywords and clicked categories, comma-joined.
 
     Keywords and categories are made distinct by the same spread-out shuffle that merges the
@@ -108,24 +110,22 @@ def session_summary(actions: DataFrame, session_ids: DataFrame | None = None) ->
         actions = restrict_to(actions, session_ids, "session_id")
     interest = {"keyword": F.col("search_keyword"), "category": F.col("click_category_id")}
     facets = actions.select(
+        *by,
         "session_id",
         rows_of(_single_action_fragment(), interest),
     ).where(has("action_count") | has("keyword") | has("category"))
     return measure_fragments(
-        merge_fragments(facets, by=list(interest)),
-        (),
+        merge_fragments(facets, [*by, *interest]),
+        by,
         join_sorted(F.collect_set("keyword")).alias("search_keywords"),
         join_sorted(F.collect_set("category")).alias("click_category_ids"),
     )
 
 
-def session_detail(actions: DataFrame, session_ids: DataFrame) -> DataFrame:
-    """Every action of the chosen sessions, flattened for export: -1 for no click, lists as text.
-
-    Further columns of ``session_ids``, such as the task that chose a session, come first.
-    """
-    return join_lookup(actions, session_ids.distinct(), ["session_id"]).select(
-        *(name for name in session_ids.columns if name != "session_id"),
+def flatten_actions(actions: DataFrame, *leading: str) -> DataFrame:
+    """Actions as exported, after any ``leading`` columns: -1 for no click, lists as text."""
+    return actions.select(
+        *leading,
         "user_id",
         "session_id",
         "page_id",
@@ -137,6 +137,15 @@ def session_detail(actions: DataFrame, session_ids: DataFrame) -> DataFrame:
     )
 
 
+def session_detail(actions: DataFrame, session_ids: DataFrame) -> DataFrame:
+    """Every action of the chosen sessions, flattened for export.
+
+    Further columns of ``session_ids``, such as the task that chose a session, come first.
+    """
+    chosen = join_lookup(actions, session_ids.distinct(), ["session_id"])
+    return flatten_actions(chosen, *(name for name in session_ids.columns if name != "session_id"))
+
+
 def segment_session_cube(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Sessions and their mean duration and depth by sex, profession and city, with subtotals.
 

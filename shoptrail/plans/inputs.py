@@ -1,63 +1,142 @@
 """The typed logs that the jobs read, as given, derived from raw events, or stored."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoptrail import schemas
 from shoptrail.concurrency import side_by_side
-from shoptrail.operators.cleaning import clean_events
-from shoptrail.operators.prepare import derive_users, events_to_actions
+from shoptrail.operators.combining import unseen_rows
+from shoptrail.operators.prepare import (
+    as_actions,
+    dated_events,
+    derive_users,
+    events_to_actions,
+    is_action,
+    with_day,
+)
+from shoptrail.operators.pruning import on_dates_of
 from shoptrail.operators.quality import stage_counts
 from shoptrail.operators.sampling import sample_events
-from shoptrail.sources.stores import AppendTable
+from shoptrail.sources.stores import AppendTable, Version
+from shoptrail.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Up to this many scans of a log cost less than writing a typed copy of it.
+DIRECT_SCANS = 2
+_PURCHASE_COLUMNS = ("user_id", "event_type", "price", "category")
+_UNREAD_COLUMNS = ("category_id", "category_code", "brand", "city_id")
+
 
 @dataclass(frozen=True)
 class Inputs:
-    """Typed actions, users and events. A job needs only those that it reads."""
+    """Typed actions, users and events. A job needs only those that it reads.
+
+    If ``derived``, actions and users are made from the events. If ``stored``, they lie in typed
+    tables, so that a scan parses no text.
+    """
 
     actions: DataFrame | None = None
     users: DataFrame | None = None
     events: DataFrame | None = None
+    derived: bool = False
+    stored: bool = False
+
+    def for_scans(self, scans: Mapping[str, int], direct_scans: int = DIRECT_SCANS) -> "Inputs":
+        """The same inputs, each log that would be scanned too often being read and typed once.
+
+        Its copy goes to the shared folder and has only the columns that jobs read.
+        """
+        if self.stored:
+            return self
+        if self.derived:
+            if sum(scans.values()) <= direct_scans:
+                return self
+            events = self.events.withColumn("valid", is_action())
+            events = materialize(events.drop("time_text", *_UNREAD_COLUMNS), "events")
+            actions = as_actions(events.where("valid").drop("valid"))
+            return Inputs(actions, derive_users(events), events, derived=True, stored=True)
+        narrow = {}
+        if self.actions is not None and scans.get("actions", 0) > direct_scans:
+            narrow["actions"] = self.actions.drop(*_UNREAD_COLUMNS)
+        if self.events is not None and scans.get("events", 0) > direct_scans:
+            narrow["events"] = self.events.select(*_PURCHASE_COLUMNS)
+        return replace(self, **{name: materialize(rows, name) for name, rows in narrow.items()})
 
 
 def prepare_job(raw: DataFrame, fraction: float = 1.0, key: Column | str | None = None) -> Inputs:
     """Raw mode: derive the actions and the users from raw events, or from a sample of them."""
     sampled = sample_events(raw, fraction, key=key)
-    return Inputs(events_to_actions(sampled), derive_users(sampled), clean_events(sampled))
+    return Inputs(
+        events_to_actions(sampled), derive_users(sampled), dated_events(sampled), derived=True
+    )
+
+
+def _add_unseen(table: AppendTable, rows: DataFrame, date: str | None = None) -> None:
+    """Fill an empty table with all rows, or add to a filled one the distinct rows that it lacks."""
+    if table.newest():
+        rows, stored = materialize(rows.select(*table.schema.names), "delivery"), table.read()
+        rows = unseen_rows(rows, stored.where(on_dates_of(rows, date)) if date else stored)
+    table.append(rows)
 
 
 class StoredLog:
-    """Typed ``actions`` and ``users`` under one folder.
+    """Typed ``events``, ``actions`` and ``users`` under one folder.
 
     Jobs that read these parse no text, and skip the date partitions outside their tasks' periods.
+
+    The first delivery is stored as it is, repeats included. A later one adds each row that is not
+    stored yet, once, so a delivery that was stopped or is sent twice can simply be added again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.actions = AppendTable(spark, f"{path}/actions", schemas.ACTIONS, partition_by=["date"])
+        actions = partial(AppendTable, spark, f"{path}/actions", schemas.ACTIONS, ["date"])
+        self.events = AppendTable(spark, f"{path}/events", schemas.STORED_EVENTS, ["day"])
+        self.actions = actions()
         self.users = AppendTable(spark, f"{path}/users", schemas.USERS)
+        self._actions_by_day = actions(rebalance=False)
+        self._spark = spark
+
+    def add(self, inputs: Inputs) -> dict[str, int]:
+        """Add a delivery, and count the raw events, the valid actions and the users now stored."""
+        if inputs.derived:
+            return self.add_events(inputs.events)
+        steps = [(self.actions, inputs.actions, "date"), (self.users, inputs.users)]
+        if inputs.events is not None:
+            steps.append((self.events, with_day(inputs.events).to(self.events.schema), "day"))
+        side_by_side(self._spark, *(partial(_add_unseen, *step) for step in steps))
+        return self._counts()
 
-    def fill(self, inputs: Inputs) -> dict[str, int]:
-        """Store the inputs, and count the raw events, if any, the kept actions and the users.
+    def add_events(self, events: DataFrame) -> dict[str, int]:
+        """:meth:`add` for dated events, from which the actions and users are then derived."""
+        _add_unseen(self.events, with_day(events), "day")
+        for version in self.events.versions():
+            self._derive(version)
+        return self._counts()
 
-        A folder is filled once: running again completes a stopped run and changes nothing else.
-        """
+    def inputs(self) -> Inputs:
+        """What is stored now."""
+        events = self.events.read() if self.events.newest() else None
+        return Inputs(self.actions.read(), self.users.read(), events, stored=True)
+
+    def _derive(self, version: Version) -> None:
+        label = f"events{version.number}"
+        if self.actions.labelled(label) and self.users.labelled(label):
+            return
+        events = self.events.rows_of(version)
+        newcomers = derive_users(events).join(self.users.read(), "user_id", "left_anti")
         side_by_side(
-            self.actions.spark,
-            lambda: self.actions.append(inputs.actions, label="initial"),
-            lambda: self.users.append(inputs.users, label="initial"),
+            self._spark,
+            partial(self._actions_by_day.append, as_actions(events.where(is_action())), label),
+            partial(self.users.append, newcomers, label),
         )
-        stages = {"valid": self.actions.read(), "users": self.users.read()}
-        if inputs.events is not None:
-            stages = {"raw": inputs.events, **stages}
-        counts = dict(stage_counts(stages).collect())
+
+    def _counts(self) -> dict[str, int]:
+        tables = {"raw": self.events, "valid": self.actions, "users": self.users}
+        counts = dict(stage_counts({name: t.read() for name, t in tables.items()}).collect())
         log.info("rows by stage: %s", counts)
         return counts
-
-    def inputs(self) -> Inputs:
-        """What is stored now."""
-        return Inputs(self.actions.read(), self.users.read())

@@ -1,6 +1,7 @@
 """The jobs behind the task types. Each fills one result table for many tasks from shared scans."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,6 +12,7 @@ from shoptrail import schemas
 from shoptrail.concurrency import side_by_side
 from shoptrail.functions.predicates import has, in_period
 from shoptrail.operators import baskets, categories, paths, sampling, sessions
+from shoptrail.operators.combining import join_lookup
 from shoptrail.operators.ordering import legs
 from shoptrail.operators.shaping import empty_rows, literal_rows
 from shoptrail.plans import analyses, cohorts, sharing
@@ -26,10 +28,11 @@ from shoptrail.plans.tasks import (
     task_batches,
     task_ids,
 )
+from shoptrail.sources.jdbc import DatabaseTable
 from shoptrail.sources.stores import ResultTable
 from shoptrail.workspace import materialize
 
-Results = Mapping[str, ResultTable]
+Results = Mapping[str, ResultTable | DatabaseTable]
 
 
 def session_counters(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
@@ -79,10 +82,10 @@ def conversion_rates(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
     return paths.with_convert_rate(counts).select("task_id", *schemas.CONVERSION.names)
 
 
-def drawn_summaries(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
-    """A summary of each session that a task draws.
+def drawn_actions(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
+    """Every action of the sessions that the tasks draw, under each task that draws them.
 
-    Dates only decide which sessions can be drawn; a summary covers the whole session.
+    Dates only decide which sessions can be drawn; a session comes whole.
     """
     eligible = (
         sharing.in_any_period(inputs.actions, tasks)
@@ -94,13 +97,18 @@ def drawn_summaries(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
     quotas = {task.task_id: task.extract_number for task in tasks}
     drawn = sampling.draw_sessions(eligible.select("task_id", "session_id"), "task_id", quotas)
     drawn = materialize(drawn, "drawn-sessions")
-    summaries = sessions.session_summary(inputs.actions, drawn).join(drawn, "session_id")
+    return join_lookup(inputs.actions.drop("date", "city_id"), drawn, ["session_id"])
+
+
+def drawn_summaries(drawn: DataFrame) -> DataFrame:
+    """A summary of each task's sessions in :func:`drawn_actions`."""
+    summaries = sessions.session_summary(drawn, by=["task_id"])
     return summaries.select(*schemas.RESULT_TABLES["session_random_extract"].names)
 
 
-def drawn_details(inputs: Inputs, summaries: DataFrame) -> DataFrame:
-    """Every action of the sessions that ``summaries`` lists, under each task that drew them."""
-    return sessions.session_detail(inputs.actions, summaries.select("task_id", "session_id"))
+def drawn_details(drawn: DataFrame) -> DataFrame:
+    """The rows of :func:`drawn_actions`, flattened for export."""
+    return sessions.flatten_actions(drawn, "task_id")
 
 
 def tier_summaries(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
@@ -135,30 +143,27 @@ def strongest_rules(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
 class Job:
     """Computes the rows of one result table for the tasks of some types.
 
-    ``compute`` receives the inputs and a batch of tasks or, for a job that ``builds_on`` another
-    table, that batch's stored rows of it.
+    ``compute`` receives the inputs and a batch of tasks, and ``scans`` names an input for each time
+    that it reads one. If the job ``builds_on`` a step, that step receives them instead, and
+    ``compute`` receives its rows. Jobs that build on the same step share one run of it.
     """
 
     table: str
     task_types: tuple[str, ...]
     compute: Callable[..., DataFrame]
-    builds_on: str | None = None
+    scans: tuple[str, ...] = ("actions",)
+    builds_on: Callable[[Inputs, Sequence[Task]], DataFrame] | None = None
 
-    def run(self, inputs: Inputs, tasks: Iterable[Task], results: Results) -> None:
-        """Replace the stored rows of the valid tasks of this job's types, and of no others."""
-        for batch in task_batches(tasks, *self.task_types):
-            ids = task_ids(batch)
-            subject = results[self.builds_on].read(ids) if self.builds_on else batch
-            results[self.table].replace(self.compute(inputs, subject), ids)
 
+_TWICE = ("actions", "actions")
 
-SESSION_STATS = Job("session_aggr_stat", (SESSION,), session_counters)
+SESSION_STATS = Job("session_aggr_stat", (SESSION,), session_counters, ("actions", "users"))
 TOP_CATEGORIES = Job("top10_category", (SESSION, TOP10), category_rankings)
 PAGE_CONVERSION = Job("page_convert_rate", (SESSION,), conversion_rates)
-SESSION_EXTRACT = Job("session_random_extract", (RANDOM,), drawn_summaries)
-SESSION_DETAIL = Job("session_detail", (RANDOM,), drawn_details, builds_on=SESSION_EXTRACT.table)
-USER_PROFILE = Job("user_level_stat", (PROFILE,), tier_summaries)
-ASSOCIATION_RULES = Job("product_association", (ASSOCIATION,), strongest_rules)
+SESSION_EXTRACT = Job("session_random_extract", (RANDOM,), drawn_summaries, _TWICE, drawn_actions)
+SESSION_DETAIL = Job("session_detail", (RANDOM,), drawn_details, _TWICE, drawn_actions)
+USER_PROFILE = Job("user_level_stat", (PROFILE,), tier_summaries, ("events",))
+ASSOCIATION_RULES = Job("product_association", (ASSOCIATION,), strongest_rules, ("events",))
 
 JOBS = (
     SESSION_STATS,
@@ -171,6 +176,21 @@ JOBS = (
 )
 
 
+def _runs(jobs: Iterable[Job], tasks: Sequence[Task]) -> Iterator[tuple[list[Job], Sequence[Task]]]:
+    """Each batch of tasks with the jobs that read the inputs together for it."""
+    by_step = defaultdict(list)
+    for job in jobs:
+        by_step[job.builds_on or job].append(job)
+    for together in by_step.values():
+        for batch in task_batches(tasks, *together[0].task_types):
+            yield together, batch
+
+
+def scans_of(jobs: Iterable[Job], tasks: Sequence[Task]) -> Counter[str]:
+    """How often running the jobs for these tasks reads each input."""
+    return Counter(name for together, _ in _runs(jobs, tasks) for name in together[0].scans)
+
+
 def run_jobs(
     spark: SparkSession,
     jobs: Sequence[Job],
@@ -178,7 +198,17 @@ def run_jobs(
     tasks: Sequence[Task],
     results: Results,
 ) -> None:
-    """Run the jobs that stand alone side by side, and then those that build on their tables."""
-    for dependent in (False, True):
-        due = (job for job in jobs if bool(job.builds_on) == dependent)
-        side_by_side(spark, *(partial(job.run, inputs, tasks, results) for job in due))
+    """Replace the stored rows of the valid tasks of the jobs' types, and of no others.
+
+    Batches run side by side and each is stored when it is done, even if another one fails.
+    """
+
+    def store(job: Job, batch: Sequence[Task], *given) -> None:
+        results[job.table].replace(job.compute(*given), task_ids(batch))
+
+    def run(together: list[Job], batch: Sequence[Task]) -> None:
+        step = together[0].builds_on
+        given = [materialize(step(inputs, batch), "shared-rows")] if step else [inputs, batch]
+        side_by_side(spark, *(partial(store, job, batch, *given) for job in together))
+
+    side_by_side(spark, *(partial(run, *due) for due in _runs(jobs, tasks)))

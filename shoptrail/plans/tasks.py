@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
 from functools import cache
-from itertools import batched
+from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -194,9 +194,25 @@ def load_tasks(tasks: DataFrame) -> list[Task]:
     return sorted(resolved, key=lambda task: task.task_id)
 
 
+def task_groups(tasks: Iterable[Task]) -> list[list[Task]]:
+    """The valid tasks, in groups that gain from running together.
+
+    Session and top-ten tasks share the category counts. Association tasks are grouped by support,
+    highest first, because one with a very low support would hold up all the others.
+    """
+
+    def kind(task: Task) -> tuple[str, float]:
+        task_type = SESSION if task.task_type == TOP10 else task.task_type
+        return task_type, -task.min_support if task_type == ASSOCIATION else 0
+
+    valid = sorted((task for task in tasks if task.valid), key=kind)
+    return [list(group) for _, group in groupby(valid, kind)]
+
+
 def task_batches(tasks: Iterable[Task], *task_types: str) -> Iterator[tuple[Task, ...]]:
-    """The valid tasks of the given types, in groups that can share a scan."""
-    return batched((t for t in tasks if t.valid and t.task_type in task_types), TASKS_PER_SCAN)
+    """The valid tasks of the given types, in batches that can share a scan."""
+    for group in task_groups(task for task in tasks if task.task_type in task_types):
+        yield from batched(group, TASKS_PER_SCAN)
 
 
 def task_ids(tasks: Iterable[Task]) -> list[int]:

@@ -84,9 +84,9 @@ def events_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the action log and the users derived from raw events, and return the stored actions."""
+    """Store raw events with the actions and users derived from them, and return those actions."""
     stored = StoredLog(spark, new_folder(spark, "log"))
-    stored.fill(prepare_job(read_table(spark, data_dir, "shop_events")))
+    stored.add(prepare_job(read_table(spark, data_dir, "shop_events")))
     return stored.actions.read()
 
 

@@ -1,11 +1,3 @@
-WITH actions AS MATERIALIZED {{prepare_actions_job}}, users AS MATERIALIZED {{derive_users}},
-numbers AS (
-    SELECT task_id, 'session_aggr_stat' AS result_table, 'all' AS row_key, measure, value::DOUBLE AS value
-    FROM (UNPIVOT {{task_session_counters}} ON COLUMNS(* EXCLUDE (task_id)) INTO NAME measure VALUE value)
-    UNION ALL
-    SELECT task_id, 'top10_category', category_id, measure, value
-    FROM (UNPIVOT {{task_top_categories}} ON COLUMNS('_count$') INTO NAME measure VALUE value)
-    UNION ALL
-    SELECT task_id, 'page_convert_rate', page_flow, 'convert_rate', convert_rate FROM {{task_conversion}}
-)
-FROM numbers WHERE task_id IN (SELECT task_id FROM {{task_parameters}} WHERE task_type = 'SESSION')
+WITH actions AS MATERIALIZED {{prepare_actions_job}}, users AS MATERIALIZED {{derive_users}}
+FROM {{session_task_numbers}}
+WHERE task_id IN (SELECT task_id FROM {{task_parameters}} WHERE task_type = 'SESSION')

@@ -1,24 +1,28 @@
 """The task table's jobs: each runs for all its tasks, stores its table and returns it read back."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail import schemas
+from shoptrail.operators import quality
+from shoptrail.operators.reports import as_numbers, result_numbers
 from shoptrail.operators.shaping import union_all
 from shoptrail.plans import cohorts, jobs, tasks
-from shoptrail.plans.inputs import Inputs, prepare_job
-from shoptrail.plans.runner import TaskRunner
+from shoptrail.plans.inputs import Inputs, StoredLog, prepare_job
+from shoptrail.plans.runner import DatabaseRunner, TaskRunner
+from shoptrail.plans.sharing import for_every_task
+from shoptrail.sources import deliveries, jdbc
 from shoptrail.sources.stores import ResultTable, result_tables
 from shoptrail.sources.tables import read_table, typed_actions, typed_events, typed_users
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import materialize, new_folder
 
 
 def action_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """Action mode: the action log and the user export."""
-    return Inputs(typed_actions(spark, data_dir), typed_users(spark, data_dir))
+    return Inputs(typed_actions(spark, data_dir, date_first=True), typed_users(spark, data_dir))
 
 
 def raw_inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -26,14 +30,17 @@ def raw_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return prepare_job(read_table(spark, data_dir, "shop_events"))
 
 
+def _requested(spark: SparkSession, data_dir: str) -> list[tasks.Task]:
+    return tasks.load_tasks(read_table(spark, data_dir, "analysis_tasks"))
+
+
 def run_jobs(
     spark: SparkSession, data_dir: str, inputs: Inputs, *wanted: jobs.Job, only: str | None = None
 ) -> dict[str, ResultTable]:
     """Run jobs into new result tables for all tasks of any status, or for ``only`` one type."""
     results = result_tables(spark, new_folder(spark, "results"))
-    requested = tasks.load_tasks(read_table(spark, data_dir, "analysis_tasks"))
-    chosen = [task for task in requested if only in (None, task.task_type)]
-    jobs.run_jobs(spark, wanted, inputs, chosen, results)
+    chosen = [task for task in _requested(spark, data_dir) if only in (None, task.task_type)]
+    jobs.run_jobs(spark, wanted, inputs.for_scans(jobs.scans_of(wanted, chosen)), chosen, results)
     return results
 
 
@@ -44,8 +51,7 @@ def _stored(spark: SparkSession, data_dir: str, inputs: Inputs, job: jobs.Job) -
 def _per_session_task(
     spark: SparkSession, data_dir: str, compute: Callable[[Sequence[tasks.Task]], DataFrame]
 ) -> DataFrame:
-    requested = tasks.load_tasks(read_table(spark, data_dir, "analysis_tasks"))
-    parts = [compute(batch) for batch in tasks.task_batches(requested, tasks.SESSION)]
+    parts = list(map(compute, tasks.task_batches(_requested(spark, data_dir), tasks.SESSION)))
     return union_all(parts) if parts else compute([tasks.Task(task_id=0)]).limit(0)
 
 
@@ -88,7 +94,7 @@ def user_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each profile task, the value tiers of the action log, which knows no prices."""
-    return _stored(spark, data_dir, action_inputs(spark, data_dir), jobs.USER_PROFILE)
+    return _stored(spark, data_dir, Inputs(typed_actions(spark, data_dir)), jobs.USER_PROFILE)
 
 
 def association_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,29 +105,46 @@ def association_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_pending_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every unfinished task, and show each task's final status and stored rows."""
-    inputs = Inputs(
-        typed_actions(spark, data_dir), typed_users(spark, data_dir), typed_events(spark, data_dir)
-    )
+    inputs = replace(action_inputs(spark, data_dir), events=typed_events(spark, data_dir))
     requested = read_table(spark, data_dir, "analysis_tasks")
     return TaskRunner(requested, inputs, new_folder(spark, "results")).run_pending()
 
 
+def database_task_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a database's unfinished tasks on one reading of the raw log, and read every number back.
+
+    The database is the one at the JDBC URL in ``spark.shoptrail.export.url`` or, without that
+    setting, an embedded one. If it has no task table, it gets the folder's.
+    """
+    with jdbc.export_database(spark) as url:
+        read_table(spark, data_dir, "analysis_tasks").write.jdbc(url, jdbc.TASK_TABLE, "ignore")
+        runner = DatabaseRunner(spark, url, raw_inputs(spark, data_dir), direct_scans=1)
+        statuses = as_numbers(runner.run_pending(), "task", F.col("status"), ["ran"])
+        ids = [task_id for (task_id,) in runner.tasks().select("task_id").collect()]
+        numbers = (result_numbers(name, table.read(ids)) for name, table in runner.results.items())
+        return materialize(union_all([*numbers, statuses]), "database-numbers")
+
+
+def event_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw log and then the late event files, and run every task on that store alone."""
+    log = StoredLog(spark, new_folder(spark, "log"))
+    log.add(raw_inputs(spark, data_dir))
+    lines = read_table(spark, data_dir, "event_lines")
+    log.add_events(deliveries.good_rows(lines, deliveries.DATED_EVENT_FILES))
+    stored = log.inputs()
+    results = run_jobs(spark, data_dir, stored, *jobs.JOBS)
+    parts = {"events": stored.events, "actions": stored.actions, "users": stored.users}
+    valid = [task for task in _requested(spark, data_dir) if task.valid]
+    sizes = for_every_task(quality.stage_counts(parts).toDF("part", "rows"), valid)
+    numbers = (result_numbers(name, table.read()) for name, table in results.items())
+    return union_all([*numbers, as_numbers(sizes, "store", F.col("part"), ["rows"])])
+
+
 def raw_session_task_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole session tasks run from raw events, as one row per number in their three tables."""
-    measures = {
-        jobs.SESSION_STATS: (F.lit("all"), schemas.SESSION_STATS.names),
-        jobs.TOP_CATEGORIES: (F.col("category_id"), schemas.POPULARITY.names),
-        jobs.PAGE_CONVERSION: (F.col("page_flow"), ["convert_rate"]),
-    }
-    results = run_jobs(spark, data_dir, raw_inputs(spark, data_dir), *measures, only=tasks.SESSION)
-    return union_all(
-        results[job.table]
-        .read()
-        .withColumns({"result_table": F.lit(job.table), "row_key": row_key})
-        .unpivot(["task_id", "result_table", "row_key"], columns, "measure", "value")
-        .withColumn("value", F.col("value").cast("double"))
-        for job, (row_key, columns) in measures.items()
-    )
+    wanted = (jobs.SESSION_STATS, jobs.TOP_CATEGORIES, jobs.PAGE_CONVERSION)
+    results = run_jobs(spark, data_dir, raw_inputs(spark, data_dir), *wanted, only=tasks.SESSION)
+    return union_all(result_numbers(job.table, results[job.table].read()) for job in wanted)
 
 
 def raw_top_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +166,7 @@ def raw_session_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each session task in raw mode, how many rows survive each of its five stages."""
-    compute = partial(cohorts.task_stage_counts, raw_inputs(spark, data_dir))
+    compute = partial(cohorts.task_stage_counts, raw_inputs(spark, data_dir).events)
     return _per_session_task(spark, data_dir, compute)
 
 

@@ -70,6 +70,8 @@ LINES = schema(LINE_KEY, delivered_at=WALL_TIME, line=TEXT)
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
 EVENTS = schema(RAW_EVENTS, event_time=TIME, category=TEXT)
+DATED_EVENTS = schema(EVENTS, time_text=TEXT, date=DATE)
+STORED_EVENTS = schema(DATED_EVENTS, day=DATE)
 ACTIONS = schema(RAW_ACTIONS, date=DATE, action_time=TIME, **dict.fromkeys(ID_LISTS, TEXT_LIST))
 
 SESSION_STATS = schema(**dict.fromkeys(SESSION_COUNTERS, LONG))

@@ -11,6 +11,7 @@ from shoptrail import schemas
 from shoptrail.functions.records import is_record, record_fields, strip_line_marks, unquote
 from shoptrail.operators.cleaning import clean_actions, clean_events, clean_users
 from shoptrail.operators.combining import restrict_to
+from shoptrail.operators.prepare import dated_events
 from shoptrail.operators.shaping import computed_once
 from shoptrail.sources.stores import AppendTable
 
@@ -31,6 +32,7 @@ class FileKind(NamedTuple):
 
 ACTION_FILES = FileKind(schemas.RAW_ACTIONS, schemas.ACTIONS, clean_actions)
 EVENT_FILES = FileKind(schemas.RAW_EVENTS, schemas.EVENTS, clean_events)
+DATED_EVENT_FILES = FileKind(schemas.RAW_EVENTS, schemas.DATED_EVENTS, dated_events)
 USER_FILES = FileKind(schemas.USERS, schemas.USERS, clean_users)
 
 

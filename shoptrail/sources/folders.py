@@ -30,6 +30,10 @@ class Folder:
         listing = self._files.listStatus(self._to_path(self.path_of(entry)))
         return [listing[index].getPath().getName() for index in range(len(listing))]
 
+    def size(self, entry: str) -> int:
+        """The bytes in and below an entry."""
+        return self._files.getContentSummary(self._to_path(self.path_of(entry))).getLength()
+
     def make_folder(self, entry: str) -> None:
         """Create a subfolder, unless it is there."""
         self._files.mkdirs(self._to_path(self.path_of(entry)))

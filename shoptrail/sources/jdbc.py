@@ -1,20 +1,26 @@
-"""Relational databases: exporting results, reading them back, and reading a task table."""
+"""Relational databases: exporting results, reading them back, and keeping a task table."""
 
 import contextlib
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptrail import schemas
+from shoptrail.operators.shaping import empty_rows
 from shoptrail.workspace import materialize
 
 BATCH_SIZE = 5000
 MAX_CONNECTIONS = 8
 STAGING_ATTEMPTS = 3
 URL_SETTING = "spark.shoptrail.export.url"
+TASK_TABLE = "task"
+
+_SPLIT_COLUMNS = ("action_time", "start_time", "task_id")
 
 
 class ExportError(RuntimeError):
@@ -35,12 +41,16 @@ def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> It
         connection.close()
 
 
+def _quoted(connection, columns: Sequence[str]) -> list[str]:
+    mark = connection.getMetaData().getIdentifierQuoteString().strip()
+    return [f"{mark}{name}{mark}" for name in columns]
+
+
 def _publish(
     connection, staging: str, table: str, columns: Sequence[str], task_ids: Sequence[int], rows: int
 ) -> bool:
     """Swap the staged rows in if they number exactly ``rows``, then drop the staging table."""
-    mark = connection.getMetaData().getIdentifierQuoteString().strip()
-    quoted = {name.lower(): f"{mark}{name}{mark}" for name in columns}
+    quoted = dict(zip(map(str.lower, columns), _quoted(connection, columns), strict=True))
     listed = ", ".join(quoted.values())
     statement = connection.createStatement()
     try:
@@ -94,6 +104,16 @@ def export_jdbc(
     raise ExportError(f"{STAGING_ATTEMPTS} attempts failed to stage exactly {expected} rows")
 
 
+def _extremes(connection, table: str, column: str, task_column: str, task_ids: Sequence[int]):
+    """The least and greatest value of a column among some tasks' rows, as text."""
+    column, task_column = _quoted(connection, [column, task_column])
+    asked = ", ".join(f"{task_id:d}" for task_id in task_ids)
+    query = f"SELECT MIN({column}), MAX({column}) FROM {table} WHERE {task_column} IN ({asked})"
+    found = connection.createStatement().executeQuery(query)
+    found.next()
+    return found.getString(1), found.getString(2)
+
+
 def read_jdbc_result(
     spark: SparkSession,
     url: str,
@@ -101,27 +121,94 @@ def read_jdbc_result(
     task_ids: Sequence[int],
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The exported rows of some tasks, filtered by the database and read in parallel by task."""
-    exported = spark.read.option("fetchsize", BATCH_SIZE).jdbc(
-        url,
-        table,
-        column="task_id",
-        lowerBound=min(task_ids, default=0),
-        upperBound=max(task_ids, default=0),
-        numPartitions=MAX_CONNECTIONS,
-        properties=dict(properties or {}),
-    )
+    """The exported rows of some tasks, filtered by the database and read in parallel.
+
+    The tables that grow with the log have a time, and are read in ranges of it, so that even one
+    task's one session comes through several connections. The others are read in ranges of tasks.
+    """
+    properties = dict(properties or {})
+    reader = spark.read.option("fetchsize", BATCH_SIZE)
+    stored = {name.lower(): name for name in reader.jdbc(url, table, properties=properties).columns}
+    column = next(stored[name] for name in _SPLIT_COLUMNS if name in stored)
+    if task_ids:
+        with _connect(spark, url, properties) as connection:
+            low, high = _extremes(connection, table, column, stored["task_id"], task_ids)
+        if low != high:
+            bounds = {"lowerBound": low, "upperBound": high, "numPartitions": MAX_CONNECTIONS}
+            reader = reader.options(partitionColumn=column, **bounds)
+    exported = reader.jdbc(url, table, properties=properties)
     return exported.where(exported["task_id"].isin(list(task_ids)))
 
 
 def read_jdbc_tasks(
-    spark: SparkSession, url: str, table: str = "task", properties: Mapping[str, str] | None = None
+    spark: SparkSession,
+    url: str,
+    table: str = TASK_TABLE,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """A copy of a database's task table, so that one run sees one state of it."""
-    tasks = spark.read.jdbc(url, table, properties=dict(properties or {}))
+    reader = spark.read.option("preferTimestampNTZ", True)
+    tasks = reader.jdbc(url, table, properties=dict(properties or {}))
     return materialize(tasks.to(schemas.TASKS), "tasks")
 
 
+class Database:
+    """A database that holds a task table and the result tables.
+
+    Tasks run side by side but write here in turn, which bounds the connections and keeps the
+    transactions of one run from locking each other out.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
+        self.spark, self.url, self.properties = spark, url, dict(properties or {})
+        self.writing = threading.Lock()
+
+    def tasks(self) -> DataFrame:
+        """The task table as it is now."""
+        return read_jdbc_tasks(self.spark, self.url, properties=self.properties)
+
+    def set_status(self, task_ids: Sequence[int], status: str, finish_time: str | None) -> None:
+        """Update these tasks in one transaction."""
+        stored = self.spark.read.jdbc(self.url, TASK_TABLE, properties=self.properties).columns
+        finished = finish_time and self.spark._jvm.java.sql.Timestamp.valueOf(finish_time)
+        with self.writing, _connect(self.spark, self.url, self.properties) as connection:
+            quoted = dict(zip(map(str.lower, stored), _quoted(connection, stored), strict=True))
+            update = "SET {status} = ?, {finish_time} = ? WHERE {task_id} = ?".format_map(quoted)
+            statement = connection.prepareStatement(f"UPDATE {TASK_TABLE} {update}")
+            statement.setString(1, status)
+            statement.setTimestamp(2, finished)
+            for task_id in task_ids:
+                statement.setLong(3, task_id)
+                statement.executeUpdate()
+            connection.commit()
+
+    def result_tables(self) -> dict[str, "DatabaseTable"]:
+        """The seven result tables by name. Those that the database lacks are created empty."""
+        for name, schema in schemas.RESULT_TABLES.items():
+            empty_rows(self.spark, schema).write.jdbc(self.url, name, "ignore", self.properties)
+        return {name: DatabaseTable(self, name) for name in schemas.RESULT_TABLES}
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """Results by ``task_id`` in a database."""
+
+    database: Database
+    name: str
+
+    def replace(self, rows: DataFrame, task_ids: Sequence[int]) -> None:
+        """Replace the results of these tasks in one step; a task without rows is left with none."""
+        rows = materialize(rows.where(rows["task_id"].isin(task_ids)), self.name)
+        url, properties = self.database.url, self.database.properties
+        with self.database.writing:
+            export_jdbc(rows, url, self.name, task_ids=task_ids, properties=properties)
+
+    def read(self, task_ids: Sequence[int]) -> DataFrame:
+        """The results of these tasks."""
+        source = self.database
+        return read_jdbc_result(source.spark, source.url, self.name, task_ids, source.properties)
+
+
 @contextlib.contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """The URL of a new in-memory Derby database, for trying an export without a server.

@@ -6,20 +6,26 @@ table that it reads, and object stores work like file systems. Folders that no r
 more are reported by ``obsolete_folders`` and left to the owner's retention policy.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail import schemas
-from shoptrail.operators.combining import upsert_result
+from shoptrail.operators.combining import restrict_to, upsert_result
+from shoptrail.operators.pruning import in_ranges
 from shoptrail.operators.shaping import empty_rows
 from shoptrail.sources.folders import Folder
 
+COMPACT_AFTER = 16
+KEY_SLOTS = 2**16
+PAGE_ROWS = 1000
+
 _MARKER = "_COMMITTED"
 _VERSION_FOLDER = re.compile(r"version=(\d+)-([a-z]+)-([\w.-]+)")
 
@@ -45,6 +51,8 @@ class VersionedTable:
     shuffle where every task's share of a partition is a sensible file already.
     """
 
+    _HIDDEN = schemas.schema(version=schemas.TEXT)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -63,6 +71,11 @@ class VersionedTable:
         """The completed writes, oldest first."""
         return [version for version in self._attempts() if self._is_committed(version)]
 
+    def newest(self, kind: str | None = None) -> Version | None:
+        """The last completed write, or the last of one kind, if there is one."""
+        attempts = (v for v in reversed(self._attempts()) if kind in (None, v.kind))
+        return next(filter(self._is_committed, attempts), None)
+
     def labelled(self, label: str) -> Version | None:
         """The completed write with this label, if there is one."""
         attempts = (version for version in self._attempts() if version.label == label)
@@ -70,7 +83,7 @@ class VersionedTable:
 
     def rows_of(self, *versions: Version) -> DataFrame:
         """The rows that were written in these versions."""
-        return self._scan(version.folder for version in versions).drop("version")
+        return self._scan(version.folder for version in versions).select(*self.schema.names)
 
     def _attempts(self) -> list[Version]:
         names = filter(None, map(_VERSION_FOLDER.fullmatch, self._root.names()))
@@ -80,13 +93,18 @@ class VersionedTable:
         return self._root.has(f"{version.folder}/{_MARKER}")
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        stored = schemas.schema(self.schema, version=schemas.TEXT)
+        stored = schemas.schema(self.schema, self._HIDDEN)
         paths = [self._root.path_of(folder) for folder in folders]
         if not paths:
             return empty_rows(self.spark, stored)
         reader = self.spark.read.schema(stored).option("basePath", self._root.path)
         return reader.parquet(*paths).select(*stored.names)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._partition_by and self._rebalance:
+            rows = rows.hint("rebalance", *self._partition_by)
+        return rows.write.partitionBy(*self._partition_by)
+
     def _write(
         self, rows: DataFrame, kind: str, label: str | None, subfolders: Iterable[str] = ()
     ) -> Version:
@@ -97,10 +115,7 @@ class VersionedTable:
         version = Version(number, kind, label or uuid.uuid4().hex)
         if not _VERSION_FOLDER.fullmatch(version.folder):
             raise ValueError(f"a label must be usable as a folder name: {label!r}")
-        rows = rows.to(self.schema)
-        if self._partition_by and self._rebalance:
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.partitionBy(*self._partition_by).parquet(self._root.path_of(version.folder))
+        self._writer(rows.to(self.schema)).parquet(self._root.path_of(version.folder))
         for subfolder in subfolders:
             self._root.make_folder(f"{version.folder}/{subfolder}")
         self._root.make_file(f"{version.folder}/{_MARKER}")
@@ -120,20 +135,23 @@ class AppendTable(VersionedTable):
 
 
 class KeyedTable(VersionedTable):
-    """A table that is updated by key.
+    """A table that is updated by key, at a cost that follows the update and not the table.
 
-    An upsert writes just the changed rows, and reading lays them over the last full snapshot. Once
-    there are ``compact_after`` of them, the next one first writes a new snapshot. That assumes a
-    single writer; a table with several must pass None.
+    An upsert writes just the changed rows, and reading lays the versions over each other. Files are
+    sorted by a hash of the first key and have small pages, so :meth:`lookup` skips most of them.
+    Once there are ``compact_after`` upserts, the next one first compacts. That assumes a single
+    writer; a table with several must pass None.
     """
 
+    _HIDDEN = schemas.schema(version=schemas.TEXT, key_slot=schemas.INT)
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_after: int | None = 16,
+        compact_after: int | None = COMPACT_AFTER,
     ):
         super().__init__(spark, path, schema)
         self.keys = tuple(keys)
@@ -145,38 +163,79 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> Version:
         """Put ``rows`` in place of all stored rows with their keys, once per ``label``."""
-        _, upserts = self._current()
-        if self._compact_after is not None and len(upserts) >= self._compact_after:
-            self.replace(self.read())
+        if self._compact_after is not None:
+            self.compact(self._compact_after)
         return self._write(rows, "upsert", label)
 
     def read(self, before: Version | None = None) -> DataFrame:
         """The table as it is now, or as it was just ``before`` a version."""
-        snapshots, upserts = self._current(before)
-        if not upserts:
-            return self.rows_of(*snapshots)
-        changes = self._scan(version.folder for version in upserts)
-        if len(upserts) > 1:
-            newest = F.col("version") == F.max("version").over(Window.partitionBy(*self.keys))
-            changes = changes.withColumn("_newest", newest).where("_newest")
-        changes = changes.select(*self.schema.names)
-        return upsert_result(self.rows_of(*snapshots), changes, self.keys) if snapshots else changes
+        return self._overlay(self._current(before), F.lit(True))
+
+    def lookup(self, wanted: DataFrame, before: Version | None = None) -> DataFrame:
+        """Those rows of :meth:`read` whose first key is not null and occurs in ``wanted``."""
+        versions = self._current(before)
+        slots = wanted.select(self._slot()).distinct().collect() if versions else []
+        nearby = in_ranges("key_slot", ((slot, slot) for (slot,) in slots), KEY_SLOTS // 1000)
+        return restrict_to(self._overlay(versions, nearby), wanted, self.keys[0])
+
+    def compact(self, after: int = COMPACT_AFTER) -> None:
+        """If there are ``after`` layers of changes, merge the newest ones into one.
+
+        An older layer joins in only if it is at most twice as large as the newer ones together. A
+        row is thus rewritten a logarithmic number of times, and small upserts leave the bulk alone.
+        """
+        versions = self._current()
+        if sum(version.kind != "snapshot" for version in versions) < after:
+            return
+        sizes = [self._root.size(version.folder) for version in versions]
+        first = max(len(versions) - 2, 0)
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows = self._overlay(versions[first:], F.lit(True))
+        if first:
+            self._write(rows, "merged", f"{versions[first - 1].number}.{uuid.uuid4().hex}")
+        else:
+            self.replace(rows)
 
     def obsolete_folders(self) -> list[str]:
         """The versions that neither the current state nor the one just before it needs."""
-        snapshots, _ = self._current(before=max(self.versions(), default=None))
-        absorbed = (v for v in self._attempts() if snapshots and v < snapshots[0])
-        return [self._root.path_of(version.folder) for version in absorbed]
-
-    def _current(self, before: Version | None = None) -> tuple[list[Version], list[Version]]:
-        """The last snapshot, if there is one, and the upserts since."""
-        upserts = []
+        newest = self.newest()
+        needed = {*self._current(), *self._current(before=newest)}
+        absorbed = (v for v in self._attempts() if newest and v < newest and v not in needed)
+        return [self._root.path_of(v.folder) for v in absorbed if self._is_committed(v)]
+
+    def _current(self, before: Version | None = None) -> list[Version]:
+        """The layers, oldest first. A merged one is labelled with the number of the one below."""
+        layers, highest = [], math.inf
         for version in reversed(self._attempts()):
-            if (before is None or version < before) and self._is_committed(version):
+            visible = version.number <= highest and (before is None or version < before)
+            if visible and self._is_committed(version):
+                layers.insert(0, version)
                 if version.kind == "snapshot":
-                    return [version], upserts
-                upserts.append(version)
-        return [], upserts
+                    break
+                if version.kind == "merged":
+                    highest = int(version.label.partition(".")[0])
+        return layers
+
+    def _overlay(self, layers: Sequence[Version], condition: Column) -> DataFrame:
+        def scan(versions: Sequence[Version]) -> DataFrame:
+            return self._scan(version.folder for version in versions).where(condition)
+
+        bottom, changes = scan(layers[:1]).select(*self.schema.names), scan(layers[1:])
+        if len(layers) < 2:
+            return bottom
+        if len(layers) > 2:
+            newest = F.col("version") == F.max("version").over(Window.partitionBy(*self.keys))
+            changes = changes.withColumn("_newest", newest).where("_newest")
+        return upsert_result(bottom, changes.select(*self.schema.names), self.keys)
+
+    def _slot(self) -> Column:
+        first_key = (F.col(key).cast(self.schema[key].dataType) for key in self.keys[:1])
+        return F.pmod(F.xxhash64(F.lit(0), *first_key), F.lit(KEY_SLOTS)).cast("int")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        ordered = rows.withColumn("key_slot", self._slot()).sortWithinPartitions("key_slot")
+        return ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS)
 
 
 class ResultTable(VersionedTable):

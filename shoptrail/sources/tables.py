@@ -47,9 +47,9 @@ def row_address() -> Column:
     return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
 
-def typed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_actions(spark: SparkSession, data_dir: str, date_first: bool = False) -> DataFrame:
     """The folder's action log, cleaned."""
-    return clean_actions(read_table(spark, data_dir, "visit_actions"))
+    return clean_actions(read_table(spark, data_dir, "visit_actions"), date_first)
 
 
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def test_preparing_reports_counts_and_stores_rows_once(spark, tmp_path):
     prepared = prepare_job(frame(spark, RAW_EVENTS, schemas.RAW_EVENTS))
     stored = StoredLog(spark, str(tmp_path))
     for _ in range(2):
-        assert stored.fill(prepared) == {"raw": 6, "valid": 4, "users": 2}
+        assert stored.add(prepared) == {"raw": 6, "valid": 4, "users": 2}
     assert rows(stored.inputs().actions) == rows(prepared.actions)
 
 

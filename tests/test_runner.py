@@ -6,9 +6,10 @@ from unittest import mock
 import pytest
 
 from shoptrail import cli, schemas
+from shoptrail.operators import baskets
 from shoptrail.plans import analyses, jobs, tasks
 from shoptrail.plans.inputs import Inputs
-from shoptrail.plans.runner import TaskRunner, UnknownTaskError
+from shoptrail.plans.runner import DatabaseRunner, TaskRunner, UnknownTaskError
 from shoptrail.sources import jdbc
 from shoptrail.sources.stores import result_tables
 from tests.stops import Stopped, stopping_after
@@ -66,6 +67,51 @@ def test_a_failing_task_does_not_take_its_batch_with_it(new_runner):
     assert rows(runner.run_pending(), "task_id", "status") == [(2, "FAILED"), (3, "FINISHED")]
 
 
+def test_a_hopeless_support_fails_alone_and_says_why(spark, tmp_path, configure, caplog):
+    configure({baskets.MAX_ITEMSETS_SETTING: 20_000})
+    bought = [*((0, f"c{n}") for n in range(49)), *((u, c) for u in range(1, 200) for c in "ab")]
+    records = ({"event_type": "purchase", "user_id": u, "category": c} for u, c in bought)
+    asked = (
+        {"task_id": n, "task_type": "ASSOCIATION", "task_param": json.dumps({"minSupport": support})}
+        for n, support in enumerate([0.01, 0])
+    )
+    inputs = Inputs(events=frame(spark, records, schemas.EVENTS))
+    report = TaskRunner(frame(spark, asked, schemas.TASKS), inputs, str(tmp_path)).run_pending()
+    assert rows(report.drop("task_type", "ran")) == [(0, "FINISHED", 2), (1, "FAILED", 0)]
+    assert "TooManyItemsetsError: more than 20000 itemsets have a support of 0" in caplog.text
+
+
+def test_recorded_statuses_are_compacted(new_runner):
+    runner = new_runner(TASKS[3:])
+    for _ in range(10):
+        report = runner.run_pending()
+    assert rows(report, "task_id", "status") == [(4, "FINISHED"), (5, "FAILED")]
+    assert len({path.rpartition("/")[0] for path in runner.tasks().inputFiles()}) == 5
+
+
+def test_a_database_keeps_statuses_and_results_through_a_stop(spark, small_actions, small_users):
+    inputs = Inputs(small_actions, small_users)
+    set_status = jdbc.Database.set_status
+
+    def stop_before_finishing(database, ids, status, finish_time):
+        if status == tasks.FINISHED:
+            raise Stopped
+        set_status(database, ids, status, finish_time)
+
+    with jdbc.embedded_database(spark) as url:
+        frame(spark, TASKS, schemas.TASKS).write.jdbc(url, "task")
+        with mock.patch.object(jdbc.Database, "set_status", stop_before_finishing):
+            with pytest.raises(Stopped):
+                DatabaseRunner(spark, url, inputs).run_pending()
+        runner = DatabaseRunner(spark, url, inputs)
+        assert rows(runner.tasks().where("status = 'RUNNING'"), "task_id") == [(1,), (2,), (3,)]
+        assert rows(runner.run_pending(), "status", "result_rows") == [
+            ("FAILED", 0),
+            *(("FINISHED", stored) for stored in (0, 1, 4, 6)),
+        ]
+        assert runner.tasks().where("finish_time IS NOT NULL").count() == 3
+
+
 def test_one_task_can_be_run_by_id_and_an_unknown_id_is_refused(new_runner):
     assert rows(new_runner().run_task(4)) == [(4, "RANDOM", True, "FINISHED", 17)]
     with pytest.raises(UnknownTaskError):
@@ -148,6 +194,35 @@ def test_command_line_stores_a_log_merges_late_files_and_runs_on_it(
     assert rows(ranking, "category_id", "click_count") == [("5", 2), ("late", 1)]
 
 
+def test_command_line_keeps_results_in_the_database_of_its_tasks(spark, run_command):
+    with jdbc.embedded_database(spark) as url:
+        frame(spark, TASKS, schemas.TASKS).write.jdbc(url, "task")
+        assert cli.main(["run", "--tasks", url, *run_command[5:], "--task-id", "2"]) == cli.SUCCESS
+        assert jdbc.read_jdbc_result(spark, url, "top10_category", [2]).count() == 4
+
+
+def test_command_line_reports_every_row_uncut(spark, tmp_path, capsys):
+    long_text = "category," * 30
+    rules = ({"task_id": n, "antecedent": long_text, "consequent": "z"} for n in range(6))
+    rules = frame(spark, [*rules] * 20, schemas.RESULT_TABLES["product_association"])
+    result_tables(spark, str(tmp_path))["product_association"].replace(rules, range(6))
+    command = ["report", "rules", "--results", str(tmp_path)]
+    assert cli.main(command) == cli.main([*command, "--output", f"{tmp_path}/out"]) == cli.SUCCESS
+    assert capsys.readouterr().out.count(long_text) == 120
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 120
+
+
+def test_stored_mode_gives_the_seven_tables_of_raw_mode(spark, tmp_path, sample_dir):
+    raw = ["--mode", "raw", "--events", f"{sample_dir}/shop_events.parquet"]
+    run = ["run", "--tasks", f"{sample_dir}/analysis_tasks.parquet", "--results"]
+    assert cli.main(["store", "--log", f"{tmp_path}/log", *raw]) == cli.SUCCESS
+    cli.main([*run, f"{tmp_path}/raw", *raw])
+    cli.main([*run, f"{tmp_path}/stored", "--mode", "stored", "--log", f"{tmp_path}/log"])
+    stored = result_tables(spark, f"{tmp_path}/stored")
+    for name, table in result_tables(spark, f"{tmp_path}/raw").items():
+        assert rows(stored[name].read()) == rows(table.read()) != []
+
+
 def test_command_line_runs_on_a_sample_of_raw_events(spark, tmp_path, run_command, sample_dir):
     raw = ("--mode", "raw", "--format", "parquet", "--events", f"{sample_dir}/shop_events.parquet")
     assert cli.main([*run_command, *raw, "--sample", "0.1", "--task-id", "2"]) == cli.SUCCESS

@@ -4,6 +4,7 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail import schemas, workspace
@@ -71,6 +72,22 @@ def test_upserts_win_by_key_before_and_after_compaction(spark, tmp_path, values)
     assert rows(table.read(before=second)) == [(None, "b"), (1, "a"), (2, "c")]
 
 
+def test_small_upserts_are_compacted_without_rewriting_the_bulk(spark, tmp_path, values):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["task_id"], compact_after=3)
+    table.replace(spark.range(20_000).selectExpr("id AS task_id", "md5(string(id)) AS value"))
+    for turn in range(8):
+        last = table.upsert(values((turn % 5, f"turn {turn}"), (None, f"turn {turn}")))
+    kinds = [version.kind for version in table.versions()]
+    assert (kinds.count("snapshot"), kinds.count("merged")) == (1, 3)
+    assert len(table.obsolete_folders()) == 9 and table.read().count() == 20_001
+    wanted = values((None, ""), (2, ""), (3, ""), (-1, ""))
+    assert rows(table.lookup(wanted)) == [(2, "turn 7"), (3, "turn 3")]
+    assert rows(table.lookup(wanted, last)) == [(2, "turn 2"), (3, "turn 3")]
+    assert rows(table.read().where("task_id IS NULL")) == [(None, "turn 7")]
+    many = spark.range(0, 20_000, 50).toDF("task_id")
+    assert rows(table.lookup(many), "task_id") == rows(many)
+
+
 def test_a_label_is_applied_once(spark, tmp_path, values):
     table = AppendTable(spark, str(tmp_path), SCHEMA, partition_by=["value"])
     for label in ("monday", "tuesday", "monday"):
@@ -103,6 +120,16 @@ def test_export_replaces_a_tasks_rows_and_keeps_odd_text(spark, values):
         assert rows(jdbc.read_jdbc_result(spark, url, "results", [2])) == [(2, "stays")]
 
 
+def test_one_large_session_of_one_task_is_read_back_by_several_tasks(spark):
+    time = "IF(id % 100 = 0, NULL, timestamp_seconds(1.7e9 + id)) AS action_time"
+    detail = spark.range(4000).selectExpr("3L AS task_id", "'kiosk' AS session_id", time)
+    with jdbc.embedded_database(spark) as url:
+        jdbc.export_jdbc(detail, url, "session_detail")
+        stored = jdbc.read_jdbc_result(spark, url, "session_detail", [3])
+        shares = [n for _, n in rows(stored.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 4000 and max(shares) < 600
+
+
 @pytest.mark.parametrize(("faults", "stored"), [(1, "new"), (jdbc.STAGING_ATTEMPTS, "old")])
 def test_rows_that_a_retried_task_stages_twice_never_reach_the_table(spark, values, faults, stored):
     write = DataFrameWriter.jdbc
