@@ -1,12 +1,18 @@
-"""Keeping stored tables current as late files arrive. Every step may be stopped or repeated."""
+"""Keeping stored tables current as late files arrive. Every step may be stopped or repeated.
+
+A delivery looks up only its own keys in a table, and only the dates that it needs in a log. Give it
+the log of a ``StoredLog``, whose other partitions are then never opened.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.functions.predicates import has, in_period
+from shoptrail.functions.predicates import has
 from shoptrail.operators.combining import restrict_to, unseen_rows
+from shoptrail.operators.prepare import with_day
 from shoptrail.operators.profiles import user_tiers, user_totals
+from shoptrail.operators.pruning import on_dates_of
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sessions import session_summary
 from shoptrail.operators.shaping import union_all
@@ -17,18 +23,18 @@ KEPT = "kept"
 INSERTED = "inserted"
 UPDATED = "updated"
 
+_DAILY_EVENTS = schemas.schema(schemas.EVENTS, day=schemas.DATE)
 _TOTALS = tuple(schemas.USER_TOTALS.names[1:])
 
 
 def merge_late_actions(log: AppendTable, delivered: DataFrame) -> DataFrame:
     """Add the delivered actions that the log lacks, each once, and count the rows per date.
 
-    Only the partitions for the dates that the delivery spans are searched for its rows.
+    Only the partitions for the delivery's dates are searched for its rows.
     """
     delivered = materialize(delivered.select(*log.schema.names), "delivered-actions")
     stored = log.read()
-    spanned = in_period(*delivered.agg(F.min("date"), F.max("date")).first()) | ~has("date")
-    added = log.append(unseen_rows(delivered, stored.where(spanned)))
+    added = log.append(unseen_rows(delivered, stored.where(on_dates_of(delivered, "date"))))
     stages = {
         "stored_rows": stored,
         "delivered_rows": delivered,
@@ -40,7 +46,10 @@ def merge_late_actions(log: AppendTable, delivered: DataFrame) -> DataFrame:
 
 
 class _ChangeTrackedTable:
-    """A table with one row per key, whose ``change`` tells how each row last got there."""
+    """A table with one row per key, whose ``change`` is relative to its first contents.
+
+    A key that a delivery brought stays ``inserted``, whatever other deliveries do to it.
+    """
 
     def __init__(self, table: KeyedTable):
         self._table = table
@@ -50,35 +59,52 @@ class _ChangeTrackedTable:
         return self._table.read()
 
     def _fill(self, rows: DataFrame) -> None:
-        if not self._table.versions():
+        if not self._table.newest():
             self._table.replace(rows.withColumn("change", F.lit(KEPT)))
 
-    def _upsert(self, rows: DataFrame) -> None:
+    def _upsert(self, rows: DataFrame, touched: DataFrame) -> None:
         keys = list(self._table.keys)
-        known = self.read().select(*keys, F.lit(UPDATED).alias("change"))
+        original = self._table.lookup(touched).where(F.col("change") != INSERTED)
+        known = original.select(*keys, F.lit(UPDATED).alias("change"))
         self._table.upsert(rows.join(known, keys, "left").fillna(INSERTED, ["change"]))
 
 
+def _date_spans(actions: DataFrame) -> DataFrame:
+    first, last = F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    return actions.groupBy("session_id").agg(first, last)
+
+
 class SessionTable(_ChangeTrackedTable):
-    """One stored summary per session."""
+    """One stored summary per session, which also remembers the dates that the session spans."""
 
     def __init__(self, spark: SparkSession, path: str):
-        stored = schemas.schema(schemas.SESSION_SUMMARIES, change=schemas.TEXT)
+        span = schemas.schema(first_date=schemas.DATE, last_date=schemas.DATE)
+        stored = schemas.schema(schemas.SESSION_SUMMARIES, span, change=schemas.TEXT)
         super().__init__(KeyedTable(spark, path, stored, ["session_id"]))
 
+    def read(self) -> DataFrame:
+        return super().read().drop("first_date", "last_date")
+
     def initialize(self, actions: DataFrame) -> None:
         """Summarise the whole log, unless that has been done."""
-        self._fill(session_summary(actions))
+        self._fill(self._summaries(actions))
 
     def apply(self, actions: DataFrame, delivered: DataFrame) -> None:
-        """Summarise afresh only the sessions that ``delivered`` touches.
+        """Summarise afresh the sessions that ``delivered`` touches, from one scan of their dates.
 
         ``actions`` is the log with all earlier deliveries, and with or without this one.
         """
         delivered = delivered.where(has("session_id")).select(*actions.columns)
         delivered = materialize(delivered, "delivered-actions")
-        history = restrict_to(actions, delivered, "session_id")
-        self._upsert(session_summary(history.unionByName(unseen_rows(delivered, history))))
+        spans = union_all([_date_spans(delivered), self._table.lookup(delivered)])
+        spanned = actions.where(on_dates_of(spans, "date", "first_date", "last_date"))
+        history = materialize(restrict_to(spanned, delivered, "session_id"), "session-history")
+        merged = history.unionByName(unseen_rows(delivered, history))
+        self._upsert(self._summaries(merged), delivered)
+
+    @staticmethod
+    def _summaries(actions: DataFrame) -> DataFrame:
+        return session_summary(actions).join(_date_spans(actions), "session_id")
 
 
 class UserTable(_ChangeTrackedTable):
@@ -101,9 +127,10 @@ class UserTable(_ChangeTrackedTable):
         The stored row competes with its own delivery time, so files may be applied in any order.
         """
         delivered = materialize(delivered.where(has("user_id")), "delivered-users")
-        stored = restrict_to(self.read(), delivered, "user_id").drop("change")
+        stored = self._table.lookup(delivered).drop("change")
         latest_first = [F.desc("delivered_at"), F.desc("file_name"), F.desc("line_no")]
-        self._upsert(top_per_group(delivered.unionByName(stored), ["user_id"], latest_first, 1))
+        latest = top_per_group(delivered.unionByName(stored), ["user_id"], latest_first, 1)
+        self._upsert(latest, delivered)
 
 
 class UserTotalsTable:
@@ -115,11 +142,11 @@ class UserTotalsTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._totals = KeyedTable(spark, f"{path}/totals", schemas.USER_TOTALS, ["user_id"])
-        self._late_events = AppendTable(spark, f"{path}/late_events", schemas.EVENTS)
+        self._late_events = AppendTable(spark, f"{path}/late_events", _DAILY_EVENTS, ["day"])
 
     def initialize(self, events: DataFrame) -> None:
         """Total the whole event log, unless that has been done."""
-        if not self._totals.versions():
+        if not self._totals.newest():
             self._totals.replace(user_totals(events))
 
     def read(self) -> DataFrame:
@@ -132,15 +159,17 @@ class UserTotalsTable:
         ``events`` is the log that the totals start from, and must be the same in every call.
         """
         self.initialize(events)
-        delivered = delivered.where(has("user_id")).select(*schemas.EVENTS.names)
-        counted = events.select(*schemas.EVENTS.names).unionByName(self._late_events.read())
-        self._late_events.append(unseen_rows(materialize(delivered, "delivered-events"), counted))
+        delivered = with_day(delivered.where(has("user_id"))).select(*_DAILY_EVENTS.names)
+        delivered = materialize(delivered, "delivered-events")
+        counted = with_day(events).select(*delivered.columns).unionByName(self._late_events.read())
+        same_days = counted.where(on_dates_of(delivered, "day"))
+        self._late_events.append(unseen_rows(delivered, same_days))
 
         last_folded = self._last_folded()
         records = [record for record in self._late_events.versions() if record.number > last_folded]
         new_events = self._late_events.rows_of(*records)
         additions = user_totals(new_events, (), F.count("*").alias("new_events"))
-        before = restrict_to(self._totals.read(), new_events, "user_id")
+        before = self._totals.lookup(new_events)
         sums = (F.sum(name).alias(name) for name in _TOTALS)
         after = union_all([before, additions]).groupBy("user_id").agg(*sums)
         update = self._totals.upsert(after, label=str(records[-1].number))
@@ -155,4 +184,5 @@ class UserTotalsTable:
         )
 
     def _last_folded(self) -> int:
-        return max((int(v.label) for v in self._totals.versions() if v.kind == "upsert"), default=0)
+        update = self._totals.newest("upsert")
+        return int(update.label) if update else 0

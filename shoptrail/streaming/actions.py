@@ -42,7 +42,7 @@ class DailyTopCategories(StreamJob):
         return self._ranking.read()
 
     def _rank(self, change: Version) -> None:
-        counts = restrict_to(self._counts.read(), self._counts.rows_of(change), "date")
+        counts = self._counts.lookup(self._counts.rows_of(change))
         self._ranking.upsert(categories.top_categories(counts, by=["date"]), change.label)
 
 
@@ -78,7 +78,7 @@ class _SessionSums(StreamJob):
 
     def _adjust(self, parts: KeyedTable, change: Version) -> None:
         changed = parts.rows_of(change)
-        before = restrict_to(parts.read(before=change), changed, "session_id")
+        before = parts.lookup(changed, before=change)
         after = upsert_result(before, changed, parts.keys)
         shares = self._shares(union_all([_signed(before, -1), _signed(after, 1)]))
         terms = union_all([_signed(self._totals.read(), 1), shares])
@@ -173,7 +173,7 @@ class GapSessions(StreamJob):
             F.count_if(F.size("order_product_ids") > 0).alias("order_rows"),
             F.count_if(F.size("pay_product_ids") > 0).alias("pay_rows"),
         )
-        stored = restrict_to(self._visits.read(), actions, "user_id")
+        stored = self._visits.lookup(actions)
         merged = (
             visits.number_visits(union_all([stored, arrived]), self._pause)
             .groupBy("user_id", "visit_no")

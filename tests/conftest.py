@@ -48,6 +48,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
+            "spark.ui.retainedJobs": "3000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

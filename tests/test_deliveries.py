@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.operators.profiles import user_tiers, user_totals
 from shoptrail.plans import incremental
-from shoptrail.plans.inputs import StoredLog
+from shoptrail.plans.inputs import StoredLog, prepare_job
 from shoptrail.sources import deliveries
 from shoptrail.sources.csv_files import read_lines, read_raw_events
 from shoptrail.sources.tables import read_table, typed_actions, typed_events, typed_users
 from tests.stops import Stopped, stopping_after
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, rows, sql_rows
 
 HEADER = ",".join(schemas.USERS.names)
 USER_FILE = [
@@ -97,17 +97,32 @@ def test_a_session_upsert_may_be_stopped_and_repeated(spark, tmp_path, awkward_d
     for _ in range(2):
         table.initialize(actions)
         table.apply(actions, late)
-    expected = "SELECT * EXCLUDE (change) FROM {{upsert_session_summaries}}"
-    assert_matches_sql(table.read().drop("change"), awkward_dir, expected)
+    assert_matches_sql(table.read(), awkward_dir, "FROM {{upsert_session_summaries}}")
 
 
-def test_an_older_user_file_cannot_undo_a_newer_one(spark, tmp_path, awkward_dir, delivered):
+@pytest.mark.parametrize("order", [(2, 0, 1, 1), (0, 1, 2, 0)])
+def test_an_older_user_file_cannot_undo_a_newer_one(spark, tmp_path, awkward_dir, delivered, order):
     table = incremental.UserTable(spark, str(tmp_path))
     table.initialize(typed_users(spark, awkward_dir))
-    for part in (2, 0, 1, 1):
+    for part in order:
         table.apply(delivered("user_lines", deliveries.USER_FILES, part))
-    expected = "SELECT * EXCLUDE (change) FROM {{upsert_users}}"
-    assert_matches_sql(table.read().select(*schemas.USERS.names), awkward_dir, expected)
+    current = table.read().select(*schemas.USERS.names, "change")
+    assert_matches_sql(current, awkward_dir, "FROM {{upsert_users}}")
+    assert ("inserted",) in rows(current, "change")
+
+
+@pytest.mark.parametrize("commits", [0, 1, 2])
+def test_a_stored_log_takes_further_deliveries_once(spark, tmp_path, awkward_dir, delivered, commits):
+    log = StoredLog(spark, str(tmp_path))
+    first = log.add(prepare_job(read_table(spark, awkward_dir, "shop_events")))
+    with stopping_after(commits), pytest.raises(Stopped):
+        log.add_events(delivered("event_lines", deliveries.DATED_EVENT_FILES, 2))
+    sizes = "SELECT row_key, value FROM {{event_store_job}} WHERE result_table = 'store'"
+    sizes = dict(sql_rows(awkward_dir, sizes))
+    expected = {"raw": sizes["events"], "valid": sizes["actions"], "users": sizes["users"]}
+    for _ in range(2):
+        assert log.add_events(delivered("event_lines", deliveries.DATED_EVENT_FILES)) == expected
+    assert expected["valid"] > first["valid"]
 
 
 @pytest.mark.parametrize("commits", [0, 1], ids=["before recording", "before folding in"])
