@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import baskets, commerce, pairing
+from shoptrail.operators import baskets, catalogue, commerce, pairing
 from shoptrail.plans import analyses
 from shoptrail.sources.tables import typed_actions, typed_events
 
@@ -22,6 +22,16 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return commerce.abandoned_carts(typed_events(spark, data_dir))
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's periods at one price, with the views, carts and purchases in each."""
+    return catalogue.product_price_history(typed_events(spark, data_dir))
+
+
+def category_tree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of every branch of the category tree, with its buyers, share and leading brand."""
+    return catalogue.category_tree_sales(typed_events(spark, data_dir))
+
+
 def purchase_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that each user ever bought, for users with at least two."""
     return baskets.purchase_baskets(typed_events(spark, data_dir))
