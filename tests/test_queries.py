@@ -1,22 +1,29 @@
 """Every ready-made query, on realistic, awkward and empty tables, against its SQL definition."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from shoptrail.queries.catalog import all_queries
 from shoptrail.queries.definitions import definition, has_definition
 from tests.support import assert_matches_sql, rows
+from tests.watching import watched
 
 QUERIES = all_queries()
 FOLDERS = ("sample_dir", "awkward_dir", "idle_dir")
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+# The names and types that readers of each query's result rely on.
+COLUMNS = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
+    with watched(spark) as work:
+        result = QUERIES[name](spark, data_dir)
+    plans = work.plans() + result._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in UNSCALABLE_NODES if node in plans]
+    promised = [line for line in COLUMNS if line.startswith(f"{name}:")]
+    assert promised in ([], [f"{name}: {', '.join(map(' '.join, result.dtypes))}"])
     if has_definition(name):
         assert_matches_sql(result, data_dir, definition(name))
     else:
@@ -26,7 +33,7 @@ def check(spark, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected checks, run a few at a time because each spends most of its time planning."""
-    tests = (item for item in request.session.items if item.module is request.module)
+    tests = (item for item in request.session.items if "outcomes" in item.fixturenames)
     selected = (test.callspec.params for test in tests)
     with ThreadPoolExecutor(5) as pool:
         yield {
@@ -42,3 +49,10 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_and_agrees_with_its_sql(outcomes, name, folder):
     outcomes[name, folder].result()
+
+
+def test_the_plans_that_a_job_writes_are_seen(spark, awkward_dir):
+    for name in ("top_categories_job", "stream_gap_sessions"):
+        with watched(spark) as work:
+            QUERIES[name](spark, awkward_dir)
+        assert "WriteFiles" in work.plans() and "HashAggregate" in work.plans()
