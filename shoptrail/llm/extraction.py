@@ -10,7 +10,7 @@ Each page is judged on its own, so extraction is one scan with no shuffle.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,89 +18,124 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.blocks import text_blocks
 from shoptrail.llm.documents import valid_text
-from shoptrail.llm.markup import FURNITURE_TAGS, FURNITURE_WORDS, PageReader, TagPath
+from shoptrail.llm.markup import FURNITURE_TAGS, FURNITURE_WORD, PageReader, TagPath
 
 THRESHOLD = 0.4
 MAX_LINK_SHARE = 0.6
 BOX_DECAY = 0.2
-OUTSIDE_WEIGHT = 0.05
+OUTSIDE_WEIGHT = 0.25
+LEAD_CHARS = 150
 
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，；：！？،؟।]")
-_BOXES = ("article", "body", "div", "main", "section", "td")
+_BOXES = ("article", "body", "main", "td")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6", "th", "thead")
 
 
-def _prose_paths(paths: list[TagPath]) -> dict[TagPath, bool]:
-    """The paths that lead through no page furniture, each with whether it is in an article.
+def _within(tops: Iterable[TagPath], paths: list[TagPath]) -> set[TagPath]:
+    """The ``tops`` and the paths that lead through them."""
+    inside = set(tops)
+    for path in paths:
+        if path.parent in inside:
+            inside.add(path)
+    return inside
 
-    An element that holds the headline and most of the page is a wrapper, whatever it is named.
-    """
-    held, landmarks = Counter(), set()
+
+def _held(paths: list[TagPath], own: Callable[[TagPath], int]) -> Counter:
+    """For each path, the sum of a value over all paths that lead through it."""
+    totals = Counter()
     for path in reversed(paths):
-        held[path] += path.chars
-        held[path.parent] += held[path]
-        if path.tag in ("h1", "main") or path in landmarks:
-            landmarks.update((path, path.parent))
-    in_article = {paths[0]: False}
-    for path in paths[1:]:
-        if path.parent not in in_article:
-            continue
-        labels = FURNITURE_WORDS.intersection(path.names) | FURNITURE_TAGS.intersection([path.tag])
-        own_header = labels == {"header"} and in_article[path.parent]
-        wrapper = path in landmarks and path.tag != "header" and held[path] * 2 > held[paths[0]]
-        if not labels or own_header or wrapper:
-            in_article[path] = path.tag == "article" or in_article[path.parent]
-    return in_article
-
-
-def _is_text(path: TagPath) -> bool:
-    return path.link_chars < MAX_LINK_SHARE * path.chars
+        totals[path] += own(path)
+        totals[path.parent] += totals[path]
+    return totals
+
+
+def _without_furniture(paths: list[TagPath], in_article: set[TagPath]) -> list[TagPath]:
+    """The paths that lead through no element that is marked as a menu, advert, comment or the like.
+
+    An article's own header belongs to it, and an article within an article is a comment on it. An
+    element that holds the headline and most of the page is a wrapper, whatever it is named.
+    """
+    chars = _held(paths, lambda path: path.chars)
+    landmarks = _held(paths, lambda path: path.tag in ("h1", "main"))
+
+    def is_furniture(path: TagPath) -> bool:
+        labels = {*filter(FURNITURE_WORD.fullmatch, path.names), *FURNITURE_TAGS & {path.tag}}
+        if labels == {"header"}:
+            return path not in in_article and path.tag not in _HEADINGS
+        if landmarks[path] and (path.tag in ("article", "main") or chars[path] * 2 > chars[None]):
+            return False
+        return bool(labels) or (path.tag == "article" and path.parent in in_article)
+
+    furniture = _within(filter(is_furniture, paths), paths)
+    return [path for path in paths if path not in furniture]
+
+
+def _scatter(path: TagPath) -> int:
+    return path.parent.elements if path.parent else 1
 
 
 def _fuse(path: TagPath, marks: int) -> float:
-    """The root of the product of a path's length and punctuation, both in all and per block."""
-    return (path.chars - path.link_chars) * (marks + 1) / path.blocks
-
-
-def _favoured(candidates: list[TagPath], in_article: dict[TagPath, bool]) -> set[TagPath]:
-    """The paths in an article or, without one, in the smallest box with a headline and more."""
-    if marked := {path for path in candidates if in_article[path]}:
-        return marked
-    held = Counter(candidates)
-    for path in reversed(in_article):
-        held[path.parent] += held[path]
-    home = next((path for path in candidates if path.tag == "h1"), None)
-    while home and held[home] < 2:
+    """Length times punctuation per block, over the number of elements that the blocks lie in.
+
+    An article's paragraphs lie together, whereas each comment or teaser has an element of its own.
+    """
+    return (path.chars - path.link_chars) * (marks + 1) / (path.blocks * _scatter(path))
+
+
+def _landmarks(texts: list[TagPath], paths: list[TagPath], in_article: set[TagPath]) -> list[set]:
+    """Where the page says that its content is: in articles, in the main part, by the headline."""
+    in_main = _within((path for path in paths if path.tag == "main"), paths)
+    headlines = [path for path in texts if path.tag == "h1"]
+    home = max(headlines, key=lambda path: (path in in_article, path in in_main), default=None)
+    held = _held(paths, set(texts).__contains__)
+    while home and (held[home] < 2 or home.parent in in_article):
         home = home.parent
-    inside = {home}
-    for path in in_article:
-        if path.parent in inside:
-            inside.add(path)
-    return inside
+    by_headline = _within([home] if home else [], paths)
+    return [part for part in (in_article, in_main, by_headline) if not part.isdisjoint(texts)]
+
+
+def _before_replies(blocks: list[tuple[TagPath, str]], central: set[TagPath]) -> set[TagPath]:
+    """All paths but those through repeated elements that only begin after a stretch of text."""
+    earlier, chars = {}, 0
+    for path, text in blocks:
+        earlier.setdefault(path, chars)
+        chars += len(text) if path in central else 0
+    return {path for path in earlier if _scatter(path) == 1 or earlier[path] < LEAD_CHARS}
 
 
-def _smooth(scores: dict[TagPath, float], in_article: dict[TagPath, bool]) -> dict[TagPath, float]:
-    """Average each path's score with the best score around it.
+def _is_box(path: TagPath) -> bool:
+    """Whether a path ends in a part of the layout, and not in a paragraph or chapter of a text."""
+    if path.tag == "div":
+        return bool(path.children or path.breaks)
+    return bool(path.names) if path.tag == "section" else path.tag in _BOXES
+
+
+def _smooth(
+    scores: dict[TagPath, float], paths: list[TagPath], in_article: set[TagPath]
+) -> dict[TagPath, float]:
+    """Average each path's score with the total score around it.
 
     A score spreads to everything in the box that holds its path, and decays as it leaves a box.
     An article is one box, however it is divided. The page as a whole is none, so its boxes are
-    judged apart. A headline may stand just outside the box of its text.
+    judged apart. A headline may stand just outside the box of its text. Where the main text is
+    marked up as such, bare text in a div is an insert and gains nothing from its surroundings.
     """
-    pooled = Counter(scores)
-    for path in reversed(in_article):
-        is_box = path.tag in _BOXES and bool(path.children or path.names or path.tag != "div")
-        decay = BOX_DECAY if is_box and not in_article.get(path.parent) else 1
-        pooled[path.parent] = max(pooled[path.parent], pooled[path] * decay)
-    around = Counter()
-    for path in in_article:
-        on_its_own = path.tag in _BOXES and (path.parent is None or path.parent.parent is None)
+    pooled, around, beside = Counter(scores), Counter(), Counter()
+    for path in reversed(paths):
+        leaves_box = _is_box(path) and path.parent not in in_article
+        pooled[path.parent] += pooled[path] * (BOX_DECAY if leaves_box else 1)
+    for path in paths:
+        on_its_own = _is_box(path) and path.parent in (None, paths[0])
         around[path] = max(pooled[path], 0 if on_its_own else around[path.parent])
-    best_beside = Counter()
-    for path in in_article:
-        best_beside[path.parent] = max(best_beside[path.parent], around[path])
-    return {
-        path: (score + (best_beside[path.parent] if path.tag == "h1" else around[path])) / 2
-        for path, score in scores.items()
-    }
+        beside[path.parent] = max(beside[path.parent], around[path])
+    main_tag = max(scores, key=scores.get, default=paths[0]).tag
+
+    def context(path: TagPath) -> float:
+        if path.tag == "div" and main_tag != "div":
+            return pooled[path]
+        return beside[path.parent] if path.tag == "h1" else around[path]
+
+    return {path: (score + context(path)) / 2 for path, score in scores.items()}
 
 
 def main_text(html: str, threshold: float = THRESHOLD, separator: str = " ") -> str:
@@ -111,11 +146,16 @@ def main_text(html: str, threshold: float = THRESHOLD, separator: str = " ") ->
     marks = Counter()
     for path, text in page.blocks:
         marks[path] += len(_PUNCTUATION.findall(text))
-    in_article = _prose_paths(page.paths)
-    candidates = [path for path in in_article if _is_text(path)]
-    favoured = _favoured(candidates, in_article)
-    scores = {p: _fuse(p, marks[p]) * (1 if p in favoured else OUTSIDE_WEIGHT) for p in candidates}
-    smoothed = _smooth(scores, in_article)
+    in_article = _within((path for path in page.paths if path.tag == "article"), page.paths)
+    paths = _without_furniture(page.paths, in_article)
+    texts = [path for path in paths if path.link_chars < MAX_LINK_SHARE * path.chars]
+    landmarks = _landmarks(texts, paths, in_article)
+    landmarks.append(_before_replies(page.blocks, set(texts).intersection(*landmarks)))
+    scores = {
+        path: _fuse(path, marks[path]) * OUTSIDE_WEIGHT ** sum(path not in x for x in landmarks)
+        for path in texts
+    }
+    smoothed = _smooth(scores, paths, in_article)
     bar = threshold * max(smoothed.values(), default=0)
     return separator.join(text for path, text in page.blocks if smoothed.get(path, -1) >= bar)
 

@@ -18,11 +18,11 @@ MUTE_TAGS = frozenset(
 
 # Tags, and words of classes, ids and roles, with which pages mark what surrounds their article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disclaimer footer header masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply share sidebar social sponsor sponsored subscribe widget".split()
+FURNITURE_WORD = re.compile(
+    r"ads?|alert|aside|complementary|contentinfo|dialog|discussion|foot|gdpr|replies|reply|side|"
+    r"(ad(box|sby|slot|vert)|banner|breadcrumb|comment|consent|cookie|copyright|disclaimer|footer|"
+    r"header|masthead|menu|modal|nav|newsletter|notice|pagina|popup|promo|related|shar(e|ing)|"
+    r"side(bar|nav)|signup|social|sponsor|subscri|to(ol|p)bar|topnav|widget).*"
 )
 
 # The open elements that a start tag closes by itself, besides a paragraph.
@@ -36,7 +36,9 @@ _CLOSED_BY = {
 }
 _TOLD_APART_BY_PLACE = ("article", "div", "td")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Classes that describe a state or topic of an element, and not what the element is.
+_MODIFIER = re.compile(r"\b(has|no|with|without|category|tag)[-_]\S+")
+_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, repr=False)
@@ -50,18 +52,25 @@ class TagPath:
     parent: "TagPath | None" = None
     tag: str = "body"
     names: tuple[str, ...] = ()
+    elements: int = 0
     blocks: int = 0
+    breaks: int = 0
     chars: int = 0
     link_chars: int = 0
     children: dict = field(default_factory=dict)
 
 
+def _names(attributes: dict[str, str]) -> tuple[str, ...]:
+    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    return tuple(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", labels)))
+
+
 class PageReader(HTMLParser):
     """Collects ``paths``, parents first, and the ``blocks`` of text in page order."""
 
     def __init__(self):
         super().__init__()
-        self.paths = [TagPath()]
+        self.paths = [TagPath(elements=1)]
         self.blocks: list[tuple[TagPath, str]] = []
         self._open = [("", self.paths[0], False)]
         self._open_tags = Counter()
@@ -87,20 +96,20 @@ class PageReader(HTMLParser):
         if (tag, names) not in path.children or (tag in _TOLD_APART_BY_PLACE and not names):
             self.paths.append(TagPath(path, tag, names))
             path.children[tag, names] = self.paths[-1]
+        path.children[tag, names].elements += 1
         return path.children[tag, names]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             self._pieces.append("" if tag in INLINE_TAGS else " ")
+            self._open[-1][1].breaks += tag == "br"
             return
-        names, mute = (), tag in MUTE_TAGS
-        for name, value in attrs:
-            if name in ("class", "id", "role"):
-                names += tuple(word.lower() for word in _NAME_WORD.findall(value or ""))
-            mute |= name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value or "")))
+        given = {name: value or "" for name, value in attrs}
+        names = _names(given) if given else ()
+        mute = tag in MUTE_TAGS or "hidden" in given or bool(_HIDING.search(given.get("style", "")))
         if tag in INLINE_TAGS or tag in MUTE_TAGS:
             path = self._open[-1][1]
-            mute |= not FURNITURE_WORDS.isdisjoint(names) and not self._open_tags["pre"]
+            mute |= any(map(FURNITURE_WORD.fullmatch, names)) and not self._open_tags["pre"]
             if not (mute or tag == "a" or self._open_tags[tag]):
                 return
         else:

@@ -30,6 +30,17 @@ LAYOUTS = {
     f"<form><label>{SIDE}</label></form><p hidden>{SIDE}</p><span class=ad>{SIDE}</span></article>",
     "teasers": f"<div><article>{BODY}</article><article><p>{SIDE}</p></article></div>",
     "unmarked comments": f"<article>{BODY}</article><section>{f'<p>{ONE}</p>' * 3}</section>",
+    "comments beside the text": f"<div class=a>{BODY.replace('</h1>', '</h1><div class=b>')}</div>"
+    f"<div class=c>{f'<div class=d><b>Ann</b><p>{TWO}</p></div>' * 2}</div></div>",
+    "nested comments": f"<article>{BODY}{f'<article><p>{ONE}</p></article>' * 9}</article>",
+    "unmarked advert": f"<div>{BODY.replace('<h2>', f'<div class=zq>{SIDE}</div><h2>')}</div>",
+    "misleading names": f"<article class='comments-open tag-ads'>{BODY}</article><nav>{ONE * 9}",
+    "only divs": f"<div class=a>{SIDE}</div><div class=b><div class=c>Flood</div><div>{ONE}</div>"
+    f"<div class=d>After</div><div class=e>{TWO}</div><div>Roads Rail End.</div></div>",
+    "only line breaks": f"<div><div id=a>{ARTICLE.replace('. ', '.<br>')}</div><div>{SIDE}</div>",
+    "wrapped paragraphs": f"<div>{BODY.replace(f'<p>{ONE}</p>', f'<div><p>{ONE}</p></div>')}</div>",
+    "sections": f"<main><h1>Flood</h1><section><p>{ONE}</section><section><h2>After</h2><p>{TWO}"
+    f"</section><ul><li>Roads<li>Rail</ul><p>End.</main><div><p>{SIDE}</div>",
     "headline apart": f"<div class=a>{BODY.replace('</h1>', '</h1><div class=b>')}</div></div>",
 }
 
@@ -50,7 +61,8 @@ def test_everything_that_belongs_to_the_article_stays():
 
 
 def test_text_is_decoded_and_spaced():
-    page = "<p> un<b>bro</b>ken,\n\t a&amp;b &#233;&euro; &amp;lt;<br>next<!-- <p>no --> 1 < 2 <p>last"
+    page = "<p> un<b>bro</b>ken,\n\t a&amp;b &#233;&euro; &amp;lt;<br>next"
+    page += "<!-- <p>no --> 1 < 2 <p>last"
     assert main_text(page) == "unbroken, a&b é€ &lt; next 1 < 2 last"
     assert main_text("<p>one<p>two", separator="\n") == "one\ntwo"
 
@@ -61,7 +73,8 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 PIECES = ["<p>", "</p>", "<div class=ad>", "</div>", "<a>", "</a>", "<li>", "<td>", "<tr>", "<h1>"]
-PIECES += ["<![", "<!", "<?", "<!--", "<script>", "<svg/>", "</", "<", ">", "&#", "&#x110000;", "a. "]
+PIECES += ["<![", "<!", "<?", "<!--", "<script>", "<svg/>", "</", "<", ">"]
+PIECES += ["&#", "&#x110000;", "a. ", "<article>", "<main>", "<section>", "<div>", "<br>"]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
