@@ -7,7 +7,7 @@ WITH stop_words AS (
     SELECT unnest([word, upper(word[1]) || word[2:]]) AS word FROM unnest({STOP_WORDS}) AS t(word)
 ), texts AS (
     SELECT doc_id, body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\s\v]')] AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
@@ -19,8 +19,8 @@ WITH stop_words AS (
     SELECT *, len(ahead) = 5 AND count(*) OVER (PARTITION BY doc_id, ahead) > 1 AS opens_repeat
     FROM windows
 ), covered AS (
-    SELECT *, bool_or(opens_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS hit
-    FROM repeats
+    SELECT *, bool_or(opens_repeat) OVER behind AS hit
+    FROM repeats WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING)
 ), word_counts AS (
     SELECT doc_id, count(*) FILTER (hit) AS repeated, count(*) FILTER (word = previous) AS doubled,
            count(*) FILTER (word IN (FROM stop_words)) AS stops

@@ -29,7 +29,7 @@ from shoptrail.llm.fuzzy import LexiconTrie
 
 CONTEXT_WORDS = 5
 
-# Words that address the reader and words that report speech, in English, German, French and Spanish.
+# Words that address the reader, and words that report speech: English, German, French, Spanish.
 ADDRESSING_WORDS = "you your yours yourself dich dir dein deine toi vous votre eres usted".split()
 REPORTING_WORDS = (
     "said says wrote called calling quote quoted word term insult slur "

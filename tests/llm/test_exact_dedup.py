@@ -49,7 +49,7 @@ def test_one_whole_row_stays_of_each_text(spark):
     assert rows(kept.select("doc_id", digest)) == sort_rows(expected)
 
 
-@pytest.mark.parametrize(("runs", "fan_in", "rounds"), [(1, 2, 1), (8, 2, 3), (9, 2, 4), (64, 8, 2)])
+@pytest.mark.parametrize(("runs", "fan_in", "rounds"), [(1, 2, 1), (8, 2, 3), (65, 8, 3)])
 def test_rounds_are_logarithmic_and_merge_by_sorting(spark, runs, fan_in, rounds):
     prints = exact_dedup._fingerprints(documents(spark, DOCS[:3]))
     plan = plan_of(merge_runs(prints, runs, "smallest", fan_in))

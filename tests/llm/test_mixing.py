@@ -27,7 +27,7 @@ def reshared_targets(weights: dict, budget: float) -> dict:
     while waiting := [source for source in sizes if source not in targets]:
         total = sum(weights.get(source, 0) for source in waiting) or 1
         shares = {source: left * weights.get(source, 0) / total for source in waiting}
-        over = {source: 3 * sizes[source] for source in waiting if shares[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name in waiting if shares[name] > 3 * sizes[name]}
         targets |= over or shares
         left -= sum(over.values())
     return targets
@@ -59,7 +59,8 @@ def test_each_source_gives_the_prefix_in_hash_order_that_is_nearest_its_target(s
 
 def test_smaller_budgets_lie_within_larger_ones(plan):
     copies = {(row["doc_id"], row["budget"]): row["copies"] for row in plan}
-    assert all(0 == copies[n, 0] <= copies[n, 0.2] <= copies[n, 1] <= copies[n, 2.5] for n, *_ in DOCS)
+    for n, *_ in DOCS:
+        assert 0 == copies[n, 0] <= copies[n, 0.2] <= copies[n, 1] <= copies[n, 2.5]
 
 
 def test_the_mix_has_the_planned_copies_whatever_the_partitioning(spark, plan):

@@ -70,7 +70,7 @@ def test_a_pair_on_the_threshold_is_linked(spark):
     def shingles(seed: int, count: int) -> str:
         return " ".join(prose(seed, 200).split()[: count + 4])
 
-    docs = [(1, shingles(1, 100)), (2, shingles(1, 85)), (3, shingles(2, 100)), (4, shingles(2, 84))]
+    docs = enumerate([shingles(1, 100), shingles(1, 85), shingles(2, 100), shingles(2, 84)], 1)
     found = find_near_copies(documents(spark, docs), 0.85)
     assert rows(found, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
 

@@ -39,20 +39,21 @@ def test_every_document_can_be_put_together_from_full_sequences(spark, vocabular
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     encoded = [(*tokenizer.encode(doc[1] or "", add_special_tokens=False).ids, 0) for doc in docs]
     expected = Counter((d[0], d[2], len(ids), ids) for d, ids in zip(docs, encoded, strict=True))
-    rebuilt = ((n, source, size, tuple(ids)) for source in queues for n, size, ids in queues[source])
+    rebuilt = ((n, name, size, tuple(ids)) for name in queues for n, size, ids in queues[name])
     assert Counter(rebuilt) == expected
 
 
 def test_lanes_change_nothing(spark, vocabulary):
     docs = documents(spark, DOCS)
-    one_pass = rows(pack_sequences(docs, vocabulary, 50, lane_sequences=10**6), "sequence_id", "ids")
-    in_lanes = rows(pack_sequences(docs, vocabulary, 50, lane_sequences=1), "sequence_id", "ids")
-    assert in_lanes == one_pass
+    one_pass = pack_sequences(docs, vocabulary, 50, lane_sequences=10**6)
+    in_lanes = pack_sequences(docs, vocabulary, 50, lane_sequences=1)
+    assert rows(in_lanes, "sequence_id", "ids") == rows(one_pass, "sequence_id", "ids")
 
 
 def test_every_sequence_holds_the_target_mixture_while_the_sources_last(spark, vocabulary):
     weights = {"hot": 0.2, "b": 0.35, None: 0.45}
-    pieces = records(sequence_pieces(pack_sequences(documents(spark, DOCS), vocabulary, 64, weights)))
+    sequences = pack_sequences(documents(spark, DOCS), vocabulary, 64, weights)
+    pieces = records(sequence_pieces(sequences))
     first_dry = max(piece["sequence_id"] for piece in pieces if piece["source"] is None)
     for source, weight in weights.items():
         own = [piece for piece in pieces if piece["source"] == source]

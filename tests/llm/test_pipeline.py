@@ -8,7 +8,11 @@ from tests.llm.support import ODD_DOCS, documents, prose
 from tests.support import rows
 
 CLEAN = [(n, prose(n, 80), "abc"[n % 3]) for n in range(100, 160)]
-PLANTED = [(200, "buy $$$ " * 40, "a"), (201, prose(100, 80), "a"), (202, prose(101, 80) + " x", "b")]
+PLANTED = [
+    (200, "buy $$$ " * 40, "a"),
+    (201, prose(100, 80), "a"),
+    (202, prose(101, 80) + " more", "b"),
+]
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):

@@ -47,7 +47,8 @@ def test_extraction_returns_each_page_s_article_element(spark, sample_dir):
 
 def test_toxicity_on_held_out_labels(spark, sample_dir):
     scored = queries.toxicity(spark, sample_dir).where("held_out")
-    pairs = rows(scored.join(read_corpus(spark, sample_dir, "labels"), "doc_id"), "toxic", "predicted")
+    labels = read_corpus(spark, sample_dir, "labels")
+    pairs = rows(scored.join(labels, "doc_id"), "toxic", "predicted")
     assert pairs.count((1, 1)) >= 2 * pairs.count((1, 0))
     assert pairs.count((0, 1)) <= 0.03 * pairs.count((0, 0))
 

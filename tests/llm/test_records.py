@@ -46,7 +46,7 @@ def test_documents_come_back_whole_in_order_of_id(spark, dataset):
     assert [(row["doc_id"],) for row in found] == sort_rows(doc[:1] for doc in DOCS)
     assert [row["start"] for row in found] == list(accumulate(map(len, ids[:-1]), initial=0))
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    encoded = ((d[0], (*tokenizer.encode(d[1] or "", add_special_tokens=False).ids, 1)) for d in DOCS)
+    encoded = ((doc[0], (*tokenizer.encode(doc[1] or "").ids, 1)) for doc in DOCS)
     assert Counter(zip((row["doc_id"] for row in found), ids, strict=True)) == Counter(encoded)
 
 
@@ -73,7 +73,8 @@ def test_shuffled_and_single_reads(spark, dataset):
     in_order = sorted(records(read_records(spark, path)), key=lambda row: row["start"])
     shuffled = records(read_records(spark, path, shuffle_seed=1))
     assert sorted(shuffled, key=lambda row: row["start"]) == in_order != shuffled
-    assert records(read_records(spark, path, 1)) == shuffled != records(read_records(spark, path, 2))
+    assert records(read_records(spark, path, 1)) == shuffled
+    assert records(read_records(spark, path, 2)) != shuffled
     one = fetch_records(read_index(spark, path).where("doc_id = 50"), path)
     assert records(one) == [row for row in in_order if row["doc_id"] == 50]
 

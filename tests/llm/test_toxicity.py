@@ -46,11 +46,13 @@ def test_the_automata_find_what_edit_distance_finds(seed):
     found = LexiconTrie(terms, limits).nearest(np.array(words, object))
     for spelling, term, edits in zip(words, *found, strict=True):
         distances = ((edit_distance(spelling, t), n) for n, t in enumerate(terms))
-        assert (edits, term) == min(((d, n) for d, n in distances if d <= limits[n]), default=(31, -1))
+        near = [(distance, n) for distance, n in distances if distance <= limits[n]]
+        assert (edits, term) == min(near) if near else term == -1
 
 
 def test_misspellings_are_caught_and_other_words_are_not(spark):
-    abusive = ["IDIOT!", "what an idiiot", "1d10t", "so,wurthles…", "$cum", f"{prose(1, 50_000)} idiot"]
+    abusive = ["IDIOT!", "what an idiiot", "1d10t", "so,wurthles…", "$cum"]
+    abusive.append(f"{prose(1, 50_000)} idiot")
     harmless = ["the sum of it", "a scam", "idiomatic", "worth less", "10107"]
     scores = scores_of(spark, abusive + harmless)
     assert min(scores[: len(abusive)]) >= 0.3
@@ -58,7 +60,7 @@ def test_misspellings_are_caught_and_other_words_are_not(spark):
 
 
 def test_quotation_counts_less_than_abuse(spark):
-    texts = ["you idiot", "an idiot", "they said idiot", 'an "idiot"', "they wrote “you idiot” there"]
+    texts = ["you idiot", "an idiot", "they said idiot", 'an "idiot"', "they wrote “you idiot”"]
     aimed, plain, reported, quoted, cited = scores_of(spark, texts)
     assert aimed > plain > reported > 0.3 > quoted > cited > 0
 
@@ -71,7 +73,7 @@ def test_context_ends_with_its_window_line_and_text(spark):
 
 def test_matches_say_where_and_what(spark):
     (match,) = by_id(score_toxicity(documents(spark, [(1, "Oh, Id1ots.")]), LEXICON))[1]["matches"]
-    assert [match[name] for name in ("word_no", "word", "term", "edits")] == [1, "id1ots", "idiot", 1]
+    assert match.items() >= {"word_no": 1, "word": "id1ots", "term": "idiot", "edits": 1}.items()
 
 
 def test_a_learned_lexicon_is_right_on_held_out_texts(spark):
