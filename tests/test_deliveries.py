@@ -112,7 +112,7 @@ def test_an_older_user_file_cannot_undo_a_newer_one(spark, tmp_path, awkward_dir
 
 
 @pytest.mark.parametrize("commits", [0, 1, 2])
-def test_a_stored_log_takes_further_deliveries_once(spark, tmp_path, awkward_dir, delivered, commits):
+def test_further_events_are_stored_once(spark, tmp_path, awkward_dir, delivered, commits):
     log = StoredLog(spark, str(tmp_path))
     first = log.add(prepare_job(read_table(spark, awkward_dir, "shop_events")))
     with stopping_after(commits), pytest.raises(Stopped):

@@ -128,7 +128,8 @@ def test_tiers_of_equal_size_rank_by_name_within_their_task(spark):
     sizes = [(1, "vip", 1), (1, "silent", 1), (1, "regular", 6), (2, "vip", 3)]
     names = ("task_id", "user_level", "user_count")
     stored = (dict(zip(names, size, strict=True)) for size in sizes)
-    assert rows(reports.tier_share(frame(spark, stored, schemas.RESULT_TABLES["user_level_stat"]))) == [
+    summary = frame(spark, stored, schemas.RESULT_TABLES["user_level_stat"])
+    assert rows(reports.tier_share(summary)) == [
         (1, "regular", 1, 6, 75.0),
         (1, "silent", 2, 1, 12.5),
         (1, "vip", 3, 1, 12.5),
@@ -183,7 +184,8 @@ def test_a_session_of_two_users_counts_once_in_each_subtotal(spark):
         action("stranger", 0, user_id=9, page_id=1),
     ]
     people = [{"user_id": 1, "sex": "Male", "city": "X"}, {"user_id": 2, "sex": "male"}] * 2
-    cube = sessions.segment_session_cube(action_rows(spark, log), frame(spark, people, schemas.USERS))
+    users = frame(spark, people, schemas.USERS)
+    cube = sessions.segment_session_cube(action_rows(spark, log), users)
     assert cube.count() == 12
     assert rows(cube.where("level IN (2, 3, 7)")) == [
         (2, "male", "*", "X", 2, 5.0, 1.5),
@@ -279,7 +281,8 @@ def test_series_keep_their_zeros(spark):
     counts = {"click_count": 2, "order_count": 0, "pay_count": 1}
     top = [{"task_id": 1, "category_id": "a", "rank": 4, **counts}]
     series = reports.category_series(frame(spark, top, schemas.RESULT_TABLES["top10_category"]))
-    assert rows(series) == [(1, "a", 4, *s) for s in (("Clicks", 2), ("Orders", 0), ("Payments", 1))]
+    values = {"Clicks": 2, "Orders": 0, "Payments": 1}
+    assert rows(series) == [(1, "a", 4, *value) for value in values.items()]
 
 
 def test_only_rows_equal_before_trimming_are_repeats(spark):

@@ -100,13 +100,14 @@ def hard_trails() -> dict[str, list[list[int]]]:
     """Sessions as lists of pages, in which page 0 pays."""
     draw = random.Random(1)
     browsing_around = [draw.choices(range(1, 1001), k=8) + [0] * (n % 3 == 0) for n in range(1500)]
+    crawling = draw.choices(range(-300, 0), k=50_000)
     leafing = itertools.accumulate(draw.choices([-1, 1], k=20_000), initial=5000)
     return {
         "a corridor of 1,001 pages": [list(range(1000, -1, -1)), [500], [2000, 2001, 2000]],
         "a page seen 100,000 times": [[1] * 100_000 + [0], [1], *([n] for n in range(2, 1001))],
         "a long cycle of two pages": [[1, 2] * 20_000 + [0], [2, 3]],
         "leafing to and fro": [[*leafing, 0], [5000]],
-        "a crawler among visitors": [*browsing_around, [*draw.choices(range(-300, 0), k=50_000), 0]],
+        "a crawler among visitors": [*browsing_around, [*crawling, 0]],
     }
 
 
@@ -121,14 +122,16 @@ def test_passes_do_not_follow_the_length_of_walks(spark, monkeypatch, shape):
     dense = np.linalg.solve(system, visits * (np.array(list(pages)) == 0))
 
     records = (
-        {"session_id": str(n), "action_time": at(t), "page_id": p, "pay_product_ids": ["x"] * (not p)}
+        {"session_id": str(n), "action_time": at(t), "page_id": page}
+        | {"pay_product_ids": [] if page else ["x"]}
         for n, trail in enumerate(trails)
-        for t, (p, copies) in enumerate(itertools.groupby(trail))
+        for t, (page, copies) in enumerate(itertools.groupby(trail))
         for _ in copies
     )
     passes = mock.Mock(wraps=absorption.materialize)
     monkeypatch.setattr(absorption, "materialize", passes)
-    solved = [row[2] for row in rows(page_value.page_payment_probability(action_rows(spark, records)))]
+    result = page_value.page_payment_probability(action_rows(spark, records))
+    solved = [chance for _, _, chance in rows(result)]
     assert solved == pytest.approx(dense, abs=1e-9)
     assert [chance == 0 for chance in solved] == list(dense == 0)
     assert passes.call_count < 50

@@ -50,7 +50,8 @@ def test_a_run_reads_each_log_at_most_twice(spark, sample_dir, name):
 
 @pytest.mark.parametrize("inputs", [tasks.raw_inputs, tasks.action_inputs])
 def test_the_date_is_parsed_once_for_all_bounds_of_all_tasks(spark, sample_dir, inputs):
-    requested = [t for t in load_tasks(read_table(spark, sample_dir, "analysis_tasks")) if t.end_date]
+    table = read_table(spark, sample_dir, "analysis_tasks")
+    requested = [task for task in load_tasks(table) if task.end_date]
     ranking = jobs.category_rankings(inputs(spark, sample_dir), requested)
     plan = ranking._jdf.queryExecution().executedPlan().toString()
     assert len(requested) > 3 and len(re.findall("RLIKE", plan)) == 1
@@ -89,7 +90,7 @@ def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, configur
     assert 10 <= work.rows_scanned(f"job/{state.split()[0]}") < HISTORY / 4
 
 
-def test_a_few_late_actions_read_a_small_part_of_the_log_and_the_summaries(spark, tmp_path, configure):
+def test_a_few_late_actions_read_a_small_part_of_log_and_summaries(spark, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": 1})
     log = StoredLog(spark, f"{tmp_path}/log").actions
     log.append(clean_actions(history(spark, 0, HISTORY).to(schemas.RAW_ACTIONS)))

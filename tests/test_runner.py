@@ -72,8 +72,8 @@ def test_a_hopeless_support_fails_alone_and_says_why(spark, tmp_path, configure,
     bought = [*((0, f"c{n}") for n in range(49)), *((u, c) for u in range(1, 200) for c in "ab")]
     records = ({"event_type": "purchase", "user_id": u, "category": c} for u, c in bought)
     asked = (
-        {"task_id": n, "task_type": "ASSOCIATION", "task_param": json.dumps({"minSupport": support})}
-        for n, support in enumerate([0.01, 0])
+        {"task_id": n, "task_type": "ASSOCIATION", "task_param": json.dumps({"minSupport": share})}
+        for n, share in enumerate([0.01, 0])
     )
     inputs = Inputs(events=frame(spark, records, schemas.EVENTS))
     report = TaskRunner(frame(spark, asked, schemas.TASKS), inputs, str(tmp_path)).run_pending()
