@@ -99,7 +99,7 @@ def _star_edges(members: DataFrame) -> DataFrame:
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     for end in ("high", "low"):
         named = sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
-        pairs = pairs.join(named, end)
+        pairs = join_lookup(pairs, named, [end])
     shared = F.size(F.array_intersect("high_set", "low_set")).cast("long")
     both = F.size("high_set").cast("long") + F.size("low_set")
     p, q = threshold.as_integer_ratio()
