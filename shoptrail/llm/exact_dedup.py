@@ -57,10 +57,10 @@ def merge_runs(prints: DataFrame, runs: int, keep: Keep, fan_in: int) -> DataFra
             return level.select(*_FINGERPRINT, F.col("rank.doc_id").alias("keep_id"), "group_size")
 
 
-def _compare_texts(docs: DataFrame, groups: DataFrame) -> None:
-    texts = docs.select(whole_text(), text_hash())
-    copied = restrict_to(texts, groups.where("group_size > 1"), "text_hash").distinct()
-    versions = copied.groupBy(F.sha2("text", 256).alias("digest"), "text_hash").count()
+def _compare_texts(docs: DataFrame, copies: DataFrame) -> None:
+    """Fetch the texts of the copies by id, which spreads even the largest group over all tasks."""
+    texts = keep_once(docs.select(doc_id(), whole_text()), copies).select("text").distinct()
+    versions = texts.groupBy(F.sha2("text", 256).alias("digest"), text_hash()).count()
     if clash := versions.where("count > 1").first():
         raise ValueError(f"different texts have the SHA-256 digest {clash['digest']}")
 
@@ -72,7 +72,7 @@ def _group(
     runs = (prints.agg(F.max("run")).first()[0] or 0) + 1
     groups = materialize(merge_runs(prints, runs, keep, fan_in), "text-groups")
     if compare_texts:
-        _compare_texts(docs, groups)
+        _compare_texts(docs, restrict_to(prints, groups.where("group_size > 1"), "text_hash"))
     return prints, groups
 
 

@@ -59,7 +59,7 @@ def test_rounds_are_logarithmic_and_merge_by_sorting(spark, runs, fan_in, rounds
 
 def test_a_collision_of_all_hashes_is_noticed(spark, monkeypatch):
     monkeypatch.setattr(F, "sha2", lambda text, bits: F.lit("00"))
-    monkeypatch.setattr(exact_dedup, "text_hash", lambda: F.lit(0).alias("text_hash"))
+    monkeypatch.setattr(F, "xxhash64", lambda *values: F.lit(0))
     with pytest.raises(ValueError, match="different texts"):
         find_copies(documents(spark, [(1, "ab"), (2, "ba")]))
 
