@@ -108,9 +108,9 @@ def _draft(
     hits = terms["toxic"] + np.where(seeded, SEED_WEIGHT, -1)
     weights = needed * hits / (terms.sum(axis=1) + 1)
     weights = weights[weights >= MIN_WEIGHT].sort_values(ascending=False, kind="stable")
-    chosen = {**spell_out(weights.to_dict()).weights, **_stems(vocabulary, max_terms)}
-    terms, used = terms.reindex(list(chosen), fill_value=0), used[used["word"].isin(chosen)]
-    return Lexicon(chosen, alone=_weights_alone(terms, used, seeds).to_dict())
+    alone = _weights_alone(terms.loc[weights.index], used[used["word"].isin(weights.index)], seeds)
+    words, stems = spell_out(weights.to_dict()), _stems(vocabulary, max_terms)
+    return Lexicon({**words.weights, **stems.weights}, alone={**alone.to_dict(), **stems.alone})
 
 
 def _weights_alone(terms: pd.DataFrame, used: pd.DataFrame, seeds: list[str]) -> pd.Series:
@@ -122,7 +122,7 @@ def _weights_alone(terms: pd.DataFrame, used: pd.DataFrame, seeds: list[str]) ->
     return (toxic + np.where(seeded, SEED_WEIGHT, learned)) / (seen + 1)
 
 
-def _stems(vocabulary: DataFrame, max_terms: int) -> dict[str, tuple[float]]:
+def _stems(vocabulary: DataFrame, max_terms: int) -> Lexicon:
     """The beginnings whose words nearly all lean toxic, and which so cover forms not yet seen."""
     length = F.explode(F.lit(list(STEM_LENGTHS))).alias("length")
     leaning = F.count_if(F.col("toxic") > F.col("clean"))
@@ -130,11 +130,15 @@ def _stems(vocabulary: DataFrame, max_terms: int) -> dict[str, tuple[float]]:
         vocabulary.select("*", length)
         .where(F.length("word") > F.col("length"))
         .groupBy(F.left("word", "length").alias("stem"))
-        .agg(leaning.alias("words"), (leaning / (F.count("*") + 1)).alias("weight"))
+        .agg(leaning.alias("words"), (leaning / (F.count("*") + 1)).alias("weight"), F.sum("clean"))
         .where((F.col("words") >= MIN_STEM_WORDS) & (F.col("weight") >= MIN_STEM_WEIGHT))
         .orderBy(F.desc("words"), "stem")
+        .take(max_terms)
+    )
+    return Lexicon(
+        {stem + ANY_ENDING: (weight,) for stem, _, weight, _ in stems},
+        alone={stem + ANY_ENDING: weight / (clean + 1) for stem, _, weight, clean in stems},
     )
-    return {stem + ANY_ENDING: (weight,) for stem, _, weight in stems.take(max_terms)}
 
 
 def _calibrate(
