@@ -17,6 +17,7 @@ import xxhash
 from shoptrail.llm.blocks import SPACE, flat_bytes, split_words
 
 BINS = 256
+PARITY_WORDS = 16
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -80,6 +81,15 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return values
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """``PARITY_WORDS`` words in which each shingle flips one bit (Sandes et al., 2017).
+
+    Two sets differ in at least as many shingles as their words differ in bits.
+    """
+    places = (shingles % (64 * PARITY_WORDS)).astype(np.intp)
+    return np.packbits(np.bincount(places, minlength=64 * PARITY_WORDS) % 2).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Banding:
     """Two signatures share a bucket if they agree in all ``rows`` of one of the ``bands``."""

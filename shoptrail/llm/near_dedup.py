@@ -16,12 +16,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.blocks import bounds_of, text_blocks
 from shoptrail.llm.documents import doc_id, keep_once, text_hash, whole_text
-from shoptrail.llm.minhash import Banding, shingle_sets, signatures
+from shoptrail.llm.minhash import PARITY_WORDS, Banding, parity_bits, shingle_sets, signatures
 from shoptrail.operators.combining import join_lookup, restrict_to
 from shoptrail.operators.linking import component_roots
 from shoptrail.workspace import materialize
@@ -58,10 +58,12 @@ def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
         for block in text_blocks(batches):
             sets = shingle_sets(block["text"], shingle_words)
             shingles = _lists(np.concatenate(sets), list(map(len, sets)))
-            yield block.drop_columns("text").append_column("shingles", shingles)
+            parity = _lists(np.concatenate([*map(parity_bits, sets)]), [PARITY_WORDS] * len(sets))
+            block = block.drop_columns("text")
+            yield block.append_column("shingles", shingles).append_column("parity", parity)
 
-    sets = texts.mapInArrow(expand, "doc_id long, text_hash long, shingles array<long>")
-    return materialize(sets, "shingle-sets")
+    schema = "doc_id long, text_hash long, shingles array<long>, parity array<long>"
+    return materialize(texts.mapInArrow(expand, schema), "shingle-sets")
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
@@ -134,7 +136,21 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("most", F.row_number().over(commonest_first).cast("long"))
         .where(F.col("most") * q >= F.col("size") * p)
         .withColumn("fits", F.floor(F.col("most") * (p + q) / p) - F.col("size"))
-        .select("shingle", "doc_id", "component_id", "size", "fits")
+        .select("shingle", "doc_id", "text_hash", "component_id", "size", "fits")
+    )
+
+
+def _may_link(threshold: Fraction) -> Column:
+    """What the prefix rows of a ``larger`` and a ``smaller`` set have if the sets are linked."""
+    p, q = threshold.as_integer_ratio()
+    one, other = F.col("larger.parity"), F.col("smaller.parity")
+    unshared = sum(F.bit_count(one[n].bitwiseXOR(other[n])) for n in range(PARITY_WORDS))
+    return (
+        (F.col("larger.shingle") == F.col("smaller.shingle"))
+        & (F.col("larger.component_id") != F.col("smaller.component_id"))
+        & (F.col("smaller.size") <= F.least("larger.size", "larger.fits"))
+        & (F.col("larger.size") <= F.col("smaller.fits"))
+        & (unshared * (p + q) <= (F.col("larger.size") + F.col("smaller.size")) * (q - p))
     )
 
 
@@ -145,12 +161,14 @@ def _overlooked_pairs(
 
     This is prefix and position filtering (Xiao et al., 2008) among the members of the buckets that
     span components. A text is first held against the extremes of a shingle's holders, so that the
-    variants of a much-copied text are ruled out one by one and not pair by pair.
+    variants of a much-copied text are ruled out one by one and not pair by pair. Parity bits then
+    rule out the near misses inside the join, before any pair is formed.
     """
     members = _with_component(members, roots)
     unsettled = join_lookup(members, _spanning(members, "bucket"), ["bucket"], "left_semi")
     unsettled = unsettled.select("doc_id", "component_id").distinct()
-    prefixes = materialize(_prefixes(sets.join(unsettled, "doc_id"), threshold), "prefixes")
+    prefixes = _prefixes(sets.join(unsettled, "doc_id"), threshold)
+    prefixes = materialize(prefixes.join(sets.drop("shingles"), ["doc_id", "text_hash"]), "prefix")
 
     as_smaller = prefixes.where(F.col("fits") >= F.col("size"))
     extremes = as_smaller.groupBy("shingle").agg(
@@ -164,13 +182,7 @@ def _overlooked_pairs(
         & (F.col("size") <= F.col("most_fits"))
         & ((F.col("component_id") != F.col("first")) | (F.col("component_id") != F.col("last")))
     )
-    compatible = (
-        (F.col("larger.shingle") == F.col("smaller.shingle"))
-        & (F.col("larger.component_id") != F.col("smaller.component_id"))
-        & (F.col("smaller.size") <= F.least("larger.size", "larger.fits"))
-        & (F.col("larger.size") <= F.col("smaller.fits"))
-    )
-    candidates = as_larger.alias("larger").join(as_smaller.alias("smaller"), compatible)
+    candidates = as_larger.alias("larger").join(as_smaller.alias("smaller"), _may_link(threshold))
     return _pairs(candidates, "larger.doc_id", "smaller.doc_id")
 
 

@@ -75,14 +75,28 @@ def test_a_pair_on_the_threshold_is_linked(spark):
     assert rows(found, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
 
 
-def test_candidates_grow_with_a_family_and_not_with_its_square(spark, monkeypatch):
-    confirm, candidates = near_dedup._confirm, []
+@pytest.fixture
+def candidates(monkeypatch) -> list[int]:
+    """How many pairs are sent to be confirmed: by the stars, then by the search for the rest."""
+    confirm, counts = near_dedup._confirm, []
 
     def counting(pairs, *rest):
-        candidates.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_dedup, "_confirm", counting)
+    return counts
+
+
+def test_a_family_just_under_the_threshold_is_not_paired_up(spark, candidates):
+    draw = random.Random(7)
+    docs = [(n, edited(prose(1, 150), 2, draw)) for n in range(500)]
+    docs = [doc for doc in docs if len(shingles_of(doc[1]) - shingles_of(prose(1, 150))) == 10]
+    assert rows(find_near_copies(documents(spark, docs), 0.85)) == all_pairs_groups(docs, 85)
+    assert candidates[1] < len(docs)
+
+
+def test_candidates_grow_with_a_family_and_not_with_its_square(spark, candidates):
     draw = random.Random(5)
     for size in (500, 2000):
         docs = [(n, edited(prose(1, 150), n % 7, draw)) for n in range(size)]
