@@ -147,8 +147,8 @@ def find_notices(
     table, keys, layouts = _index_templates(docs.sparkSession, templates, containment, miss)
     windows = _with_band_keys(_with_shingles(docs.select(doc_id(), whole_text())), layouts)
     reach = F.size("wanted") * 2 + WINDOW_SHINGLES
-    nearby = F.sequence(F.col("start") - reach, F.col("start") + reach)
-    around = F.transform(nearby, lambda place: F.get("shingles", place))
+    before = F.least("start", reach)
+    around = F.slice("shingles", F.col("start") - before + 1, before + reach + 1)
     contained = F.size(F.array_intersect("wanted", around)) / F.size("wanted")
     best_of_family = F.max("containment").over(Window.partitionBy("doc_id", "family"))
     return (

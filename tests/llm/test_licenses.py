@@ -64,7 +64,7 @@ def test_bands_are_as_many_as_the_promised_chance_needs():
 
 
 def test_odd_rows(spark):
-    noticed = [(20, f"{prose(1, 60_000)} {MIT}"), (21, MIT * 500), (21, MIT * 500), (None, MIT)]
+    noticed = [(20, f"{prose(1, 60_000)} {MIT}"), *[(21, MIT * 10_000)] * 2, (None, MIT)]
     result = scan_licenses(documents(spark, [*ODD_DOCS, *noticed]))
     expected = ((d[0], "MIT" if d[0] in (20, 21, None) else "") for d in [*ODD_DOCS, *noticed])
     assert rows(result, "doc_id", "licenses") == sort_rows(expected)
