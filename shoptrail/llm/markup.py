@@ -136,5 +136,6 @@ class PageReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        """Drop a tag or comment that never ends, as browsers do, and not in quadratic time."""
+        self.feed("<wbr>")
         self._end_block()

@@ -69,6 +69,7 @@ def test_text_is_decoded_and_spaced():
 
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 50_000 + ONE) == ONE
+    assert main_text(f"{ONE} &amp" + "<a " * 100_000) == f"{ONE} &"
     assert main_text(f"<p><b>{ONE}" * 20_000) == " ".join([ONE] * 20_000)
 
 
