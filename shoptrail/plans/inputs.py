@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.concurrency import side_by_side
@@ -118,6 +119,18 @@ class StoredLog:
             self._derive(version)
         return self._counts()
 
+    def add_actions_of(
+        self, raw: DataFrame, fraction: float = 1.0, key: Column | str | None = None
+    ) -> dict[str, int]:
+        """:meth:`add` only the actions and users of raw events, or of a sample of them.
+
+        That is enough for the session, category, conversion and sampling jobs. Spend and rules need
+        the events as well. ``raw`` counts this delivery's events, as they pass.
+        """
+        sampled, passing = sample_events(raw, fraction, key=key), Observation()
+        counted = sampled.observe(passing, F.count("*").alias("raw"))
+        return self.add(Inputs(events_to_actions(counted), derive_users(sampled))) | passing.get
+
     def inputs(self) -> Inputs:
         """What is stored now."""
         events = self.events.read() if self.events.newest() else None

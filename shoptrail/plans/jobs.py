@@ -208,7 +208,9 @@ def run_jobs(
 
     def run(together: list[Job], batch: Sequence[Task]) -> None:
         step = together[0].builds_on
-        given = [materialize(step(inputs, batch), "shared-rows")] if step else [inputs, batch]
+        given = [step(inputs, batch)] if step else [inputs, batch]
+        if len(together) > 1:
+            given = [materialize(*given, "shared-rows")]
         side_by_side(spark, *(partial(store, job, batch, *given) for job in together))
 
     side_by_side(spark, *(partial(run, *due) for due in _runs(jobs, tasks)))

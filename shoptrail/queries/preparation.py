@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import categories, cleaning, filters, prepare, quality, sampling
 from shoptrail.operators.shaping import union_all
-from shoptrail.plans.inputs import StoredLog, prepare_job
+from shoptrail.plans.inputs import StoredLog
 from shoptrail.sources import deliveries
 from shoptrail.sources.tables import (
     read_table,
@@ -84,9 +84,9 @@ def events_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store raw events with the actions and users derived from them, and return those actions."""
+    """Store the action log and the users derived from raw events, and return the stored actions."""
     stored = StoredLog(spark, new_folder(spark, "log"))
-    stored.add(prepare_job(read_table(spark, data_dir, "shop_events")))
+    stored.add_actions_of(read_table(spark, data_dir, "shop_events"))
     return stored.actions.read()
 
 

@@ -95,6 +95,13 @@ def test_preparing_reports_counts_and_stores_rows_once(spark, tmp_path):
     assert rows(stored.inputs().actions) == rows(prepared.actions)
 
 
+def test_a_second_preparation_adds_its_new_actions_and_users(spark, tmp_path):
+    stored = StoredLog(spark, str(tmp_path))
+    first, second = (frame(spark, RAW_EVENTS[:n], schemas.RAW_EVENTS) for n in (1, 6))
+    assert stored.add_actions_of(first) == {"raw": 1, "valid": 1, "users": 1}
+    assert stored.add_actions_of(second) == {"raw": 6, "valid": 4, "users": 2}
+
+
 def test_stage_counts_include_empty_stages(small_actions):
     stages = {"all": small_actions, "none": small_actions.limit(0)}
     assert rows(stage_counts(stages)) == [("all", 12), ("none", 0)]

@@ -27,7 +27,7 @@ PASSES = {
     "event_store_job": (1, 0),
     "raw_session_task_job": (1, 0),
     "raw_session_extract_job": (2, 0),
-    "prepare_actions_job": (1, 0),
+    "prepare_actions_job": (2, 0),
     "stage_counts": (1, 0),
     "cohort_top_categories": (0, 2),
     "session_detail_job": (0, 2),
