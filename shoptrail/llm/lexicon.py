@@ -18,11 +18,14 @@ from shoptrail.workspace import materialize
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 MAX_INNOCENT = 100_000
-MIN_WEIGHT = 0.15
 SEED_WEIGHT = 0.9
-CREDIT_ROUNDS = 30
+# Weaker evidence is ignored, or long texts would add up enough of it.
+MIN_WEIGHT = 0.15
+
+# A word becomes a term if it is credited with at least this much of a toxic example.
 MIN_CREDIT = 0.5
-PRIOR_SPELLINGS = 3
+CREDIT_ROUNDS = 30
+
 STEM_LENGTHS = (5, 6, 7, 8)
 MIN_STEM_WORDS = 5
 MIN_STEM_WEIGHT = 0.75
@@ -30,6 +33,8 @@ MIN_STEM_WEIGHT = 0.75
 # What a misspelling by one and by two edits is worth until examples say otherwise, and the length
 # that a term needs before it is given that edit.
 MISSPELLING_WEIGHTS, MISSPELLING_LENGTHS = (0.75, 0.5), (5, 8)
+# That default counts as much as this many spellings seen in examples.
+PRIOR_SPELLINGS = 3
 
 # Everyday English insults, as a start for corpora with few or no labels.
 SEED_TERMS = (
@@ -87,21 +92,23 @@ def _credits(uses: pd.DataFrame) -> pd.Series:
     return pd.Series(credits, words)
 
 
-def _draft(
+def _candidates(
     uses: DataFrame, vocabulary: DataFrame, toxic_share: float, seeds: list[str], max_terms: int
-) -> Lexicon:
-    """The seeds and the words that explain toxic examples, each weighed by its precision."""
-    precision = F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    telling = precision >= (1 + toxic_share) / 2
+) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The counts of the seeds and of the words that lean toxic, and the examples that use those."""
+    leans = F.col("toxic") / (F.col("toxic") + F.col("clean")) >= (1 + toxic_share) / 2
     fits = F.length("word").between(1, MAX_WORD_LENGTH - len(MISSPELLING_WEIGHTS))
     is_seed = F.col("word").isin(seeds)
-    candidates = vocabulary.where(is_seed | ((F.col("toxic") > 1) & telling & fits))
-    candidates = candidates.orderBy(~is_seed, F.desc("toxic"), "word").limit(len(seeds) + max_terms)
-    used = uses.dropna().join(F.broadcast(candidates.where(telling)), "word", "left_semi")
-    used = used.distinct().toArrow().to_pandas().sort_values(["word", "example"])
-    terms = candidates.toArrow().to_pandas().set_index("word")
+    words = vocabulary.where(is_seed | ((F.col("toxic") > 1) & leans & fits))
+    words = words.orderBy(~is_seed, F.desc("toxic"), "word").limit(len(seeds) + max_terms)
+    used = uses.dropna().join(F.broadcast(words.where(leans)), "word", "left_semi").distinct()
+    terms = words.toArrow().to_pandas().set_index("word")
     terms = terms.reindex(terms.index.union(seeds), fill_value=0)
+    return terms, used.toArrow().to_pandas().sort_values(["word", "example"])
+
 
+def _whole_words(terms: pd.DataFrame, used: pd.DataFrame, seeds: list[str]) -> Lexicon:
+    """The seeds and the words that explain toxic examples, each weighed by its precision."""
     seeded = terms.index.isin(seeds)
     needed = seeded | (_credits(used).reindex(terms.index) >= MIN_CREDIT)
     # A learned word is not credited with the one example that got it picked.
@@ -109,8 +116,7 @@ def _draft(
     weights = needed * hits / (terms.sum(axis=1) + 1)
     weights = weights[weights >= MIN_WEIGHT].sort_values(ascending=False, kind="stable")
     alone = _weights_alone(terms.loc[weights.index], used[used["word"].isin(weights.index)], seeds)
-    words, stems = spell_out(weights.to_dict()), _stems(vocabulary, max_terms)
-    return Lexicon({**words.weights, **stems.weights}, alone={**alone.to_dict(), **stems.alone})
+    return Lexicon(spell_out(weights.to_dict()).weights, alone=alone.to_dict())
 
 
 def _weights_alone(terms: pd.DataFrame, used: pd.DataFrame, seeds: list[str]) -> pd.Series:
@@ -141,25 +147,28 @@ def _stems(vocabulary: DataFrame, max_terms: int) -> Lexicon:
     )
 
 
-def _calibrate(
-    draft: Lexicon, vocabulary: DataFrame, toxic_share: float, seeds: list[str], max_innocent: int
-) -> Lexicon:
-    """Exempt the words near a term that clean texts use, and weigh the spellings not yet seen.
-
-    The spellings that occur just once are the best guide to those (Good, 1953). A seed starts from
-    the default trust in misspellings, and a learned term from what holds for all learned terms.
-    """
+def _near_terms(vocabulary: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The words of the examples that match, each with the number of its ``term`` and ``edits``."""
 
-    def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = draft.trie()
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = lexicon.trie()
         for batch in batches:
             terms, edits = trie.nearest(batch["word"].to_numpy(zero_copy_only=False))
             batch = batch.append_column("term", pa.array(terms))
             yield batch.append_column("edits", pa.array(edits)).filter(terms >= 0)
 
     schema = "word string, toxic long, clean long, term long, edits long"
-    near = materialize(vocabulary.mapInArrow(near_terms, schema), "near-terms")
-    harmless = near.where(F.col("clean") >= F.col("toxic")).orderBy(F.desc("clean"), "word")
+    return materialize(vocabulary.mapInArrow(match, schema), "near-terms")
+
+
+def _misspelling_weights(
+    draft: Lexicon, near: DataFrame, toxic_share: float, seeds: list[str]
+) -> dict[str, list[float]]:
+    """Weigh the spellings not yet seen by those that occur just once (Good, 1953).
+
+    A seed starts from the default trust in misspellings, and a learned term from what holds for
+    all learned terms.
+    """
     seen_once = near.where(F.col("toxic") + F.col("clean") == 1).groupBy("term", "edits")
     weights = [list(row) for row in draft.weights.values()]
     seen, toxic = np.zeros((2, len(weights), len(MISSPELLING_WEIGHTS) + 1))
@@ -174,8 +183,7 @@ def _calibrate(
             evidence = row[0] * telling[term, edits] + PRIOR_SPELLINGS * prior
             weight = float(evidence / (seen[term, edits] + PRIOR_SPELLINGS))
             row[edits] = weight if weight >= MIN_WEIGHT else 0.0
-    innocent = frozenset({row["word"] for row in harmless.take(max_innocent)} - set(draft.weights))
-    return Lexicon(dict(zip(draft.weights, weights, strict=True)), innocent, draft.alone)
+    return dict(zip(draft.weights, weights, strict=True))
 
 
 def learn_lexicon(
@@ -200,6 +208,15 @@ def learn_lexicon(
     clean = F.sum(F.when(F.isnull("example"), F.col("count")).otherwise(0)).alias("clean")
     vocabulary = uses.groupBy("word").agg(F.count_distinct("example").alias("toxic"), clean)
     vocabulary = materialize(vocabulary, "labelled-vocabulary")
+
     toxic_share, seeds = (toxic + 1) / (total + 2), sorted(set(seeds))
-    draft = _draft(uses, vocabulary, toxic_share, seeds, max_terms)
-    return _calibrate(draft, vocabulary, toxic_share, seeds, max_innocent)
+    words = _whole_words(*_candidates(uses, vocabulary, toxic_share, seeds, max_terms), seeds)
+    stems = _stems(vocabulary, max_terms)
+    draft = Lexicon({**words.weights, **stems.weights})
+    near = _near_terms(vocabulary, draft)
+    harmless = near.where(F.col("clean") >= F.col("toxic")).orderBy(F.desc("clean"), "word")
+    return Lexicon(
+        _misspelling_weights(draft, near, toxic_share, seeds),
+        frozenset({row["word"] for row in harmless.take(max_innocent)} - set(draft.weights)),
+        {**words.alone, **stems.alone},
+    )
