@@ -169,7 +169,7 @@ def extract_articles(
     joined by ``separator`` in page order. Pages are read whole, however long or deeply nested, and
     broken markup is read as far as it makes sense. A page that is null, empty or all furniture
     gives an empty text. Paths tied on the threshold stay. Null ids and addresses and repeated rows
-    come back as they are, and other columns are ignored.
+    come back as they are. Other columns are ignored, and no rows give no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

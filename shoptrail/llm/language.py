@@ -159,7 +159,8 @@ def identify_languages(
     times the certainty that no language left out is the better one, times the share of the text's
     n-grams that the model has ever seen. Only the text decides, and all of it is read, in one scan
     with no shuffle. A text that is null or has no letter, and any text if no language was learned,
-    gets ``und`` and 0. Repeated rows and null ids come back as they are.
+    gets ``und`` and 0. Repeated rows and null ids come back as they are. Other columns are
+    ignored, and no rows give no rows.
     """
     languages = model.languages
     log_ratios = docs.sparkSession.sparkContext.broadcast(model.log_ratios)

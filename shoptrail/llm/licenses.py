@@ -173,7 +173,8 @@ def scan_licenses(
 
     ``licenses`` lists all that :func:`find_notices` reports, comma-joined. Of equally strict ones
     the better fit wins, then the later name. Without a notice, ``licenses`` is empty and the rest
-    null. Repeated rows get the same answer.
+    null, as for a null or empty text. Rows that share an id, null included, get the same answer.
+    Other columns are ignored, and no rows give no rows.
     """
     strictness = F.array_position(F.lit(list(TERMS)), F.col("terms"))
     found = (

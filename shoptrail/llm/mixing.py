@@ -140,7 +140,9 @@ def plan_mix(
 
     Null is a source like any other, and a null text has size 0. A source without words gives
     nothing. Rows that share an id, or that have none and share a text, are drawn as one document.
-    The result depends on the seed and not on the order or partitioning of the rows.
+    A document that would overshoot the target by as much as is missing stays out. Other columns are
+    ignored, and no rows give no rows. The result depends on the seed and not on the order or
+    partitioning of the rows.
     """
     sizes = _sizes(docs, seed)
     copies = _copies(F.col("plan"), F.col("hash"))

@@ -220,7 +220,7 @@ def find_near_copies(
 
     A text that is null or has no words is linked to nothing. Neither is a row without an id, which
     is kept and has a null component. Repeated rows get the same answer. Different texts that have
-    the same smallest id count as linked.
+    the same smallest id count as linked. Other columns are ignored, and no rows give no rows.
     """
     found = _components(docs, threshold, shingle_words, miss)
     return found.select("doc_id", "n_shingles", "component_id", "kept")

@@ -169,7 +169,8 @@ def pack_sequences(
 
     A null or empty text is just the end id, and a long one runs on through as many sequences as it
     needs. Null is a source like any other. Every row is a document of its own, also if it is
-    repeated or has no id. No documents give no sequences.
+    repeated or has no id. Tied sources take turns in order of name. Other columns are ignored, and
+    no documents give no sequences.
     """
     queued = _enqueue(docs, vocabulary)
     parts = _part_starts(queued)

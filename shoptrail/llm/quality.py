@@ -145,7 +145,8 @@ def judge_quality(
     """Per row: ``doc_id``, the measures, the names of the ``failed_rules``, and ``kept``.
 
     Every row is judged on its own whole text, so repeated rows and null ids come back as they are.
-    A null or empty text has zero of everything. A value exactly on a threshold passes.
+    A null or empty text has zero of everything. A value exactly on a threshold passes. Other
+    columns are ignored, and no rows give no rows.
     """
 
     def verdict(measures: Column) -> Column:

@@ -113,7 +113,8 @@ def write_records(
 
     A null or empty text is just the end id, and a text of any length is one record. Null ids come
     first. Repeated rows are all written, and rows that share an id are ordered by a hash of their
-    text. No documents give an empty index. Without ``shards``, Spark chooses their number.
+    text. Other columns are ignored, and no documents give an empty index. Without ``shards``, Spark
+    chooses their number.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)

@@ -150,7 +150,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Only the text decides, and all of it is read, in one scan with no shuffle. A text that is null,
     empty or without a match scores 0. A word equally near to several terms matches the first.
-    Repeated rows and null ids come back as they are.
+    Repeated rows and null ids come back as they are. Other columns are ignored, and no rows give no
+    rows.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
