@@ -1,9 +1,12 @@
 """From raw documents to training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared folder
-and read again, so that a lost executor never costs more than part of one stage.
+and read again, so that a lost executor never costs more than part of one stage. Every stage reads
+whole texts and gives no rows for no rows, and all but the last hand on every column they are given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.llm.exact_dedup import drop_copies
@@ -11,6 +14,7 @@ from shoptrail.llm.mixing import cyclic_weights, mix_sources
 from shoptrail.llm.near_dedup import drop_near_copies
 from shoptrail.llm.quality import drop_low_quality
 from shoptrail.llm.queries import SOURCE_WEIGHTS, packed_pieces, read_corpus
+from shoptrail.session import build_session
 from shoptrail.workspace import materialize
 
 
@@ -63,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
