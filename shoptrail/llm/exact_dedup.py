@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.documents import doc_id, keep_once, text_hash, whole_text
-from shoptrail.operators.combining import join_lookup, restrict_to
+from shoptrail.operators.combining import join_lookup
 from shoptrail.workspace import materialize
 
 Keep = Literal["smallest", "largest"]
@@ -57,6 +57,14 @@ def merge_runs(prints: DataFrame, runs: int, keep: Keep, fan_in: int) -> DataFra
             return level.select(*_FINGERPRINT, F.col("rank.doc_id").alias("keep_id"), "group_size")
 
 
+def _with_group(prints: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    """Join rows to their groups of two or more, by way of their runs, so that copies never meet."""
+    in_run = ["run", *_FINGERPRINT]
+    entries = prints.select(*in_run).distinct()
+    entries = join_lookup(entries, groups.where("group_size > 1"), _FINGERPRINT)
+    return prints.join(entries, in_run, how)
+
+
 def _compare_texts(docs: DataFrame, copies: DataFrame) -> None:
     """Fetch the texts of the copies by id, which spreads even the largest group over all tasks."""
     texts = keep_once(docs.select(doc_id(), whole_text()), copies).select("text").distinct()
@@ -72,7 +80,7 @@ def _group(
     runs = (prints.agg(F.max("run")).first()[0] or 0) + 1
     groups = materialize(merge_runs(prints, runs, keep, fan_in), "text-groups")
     if compare_texts:
-        _compare_texts(docs, restrict_to(prints, groups.where("group_size > 1"), "text_hash"))
+        _compare_texts(docs, _with_group(prints, groups, "inner"))
     return prints, groups
 
 
@@ -82,12 +90,13 @@ def find_copies(
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Whole texts are compared as they are, and null equals empty. A null id stays only if its group
-    has no other. Repeated rows each count in ``group_size`` and get the same answer. Without
-    ``compare_texts`` the hashes are trusted and no text is shuffled.
+    has no other. Repeated rows each count in ``group_size`` and get the same answer. Other columns
+    are ignored, and no rows give no rows. Without ``compare_texts`` the hashes are trusted and no
+    text is shuffled.
     """
     prints, groups = _group(docs, keep, fan_in, compare_texts)
     keep_id = F.coalesce("keep_id", "doc_id")
-    return join_lookup(prints, groups.where("group_size > 1"), _FINGERPRINT, "left").select(
+    return _with_group(prints, groups, "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
