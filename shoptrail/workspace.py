@@ -1,14 +1,17 @@
 """Working tables in the cluster's shared folder, where they outlive any executor."""
 
 import atexit
+import contextlib
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -38,13 +41,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/shoptrail/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop an action's shuffle files when it ends, unless the session says otherwise."""
+    supplied = spark.conf.get(CLEANUP_SETTING, None) is None
+    if supplied:
+        spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if supplied:
+            spark.conf.unset(CLEANUP_SETTING)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table and return a scan of that table.
 
     This cuts the lineage like a reliable checkpoint does. In addition, later plans can prune the
-    table's columns and know its true size, which is what Spark checks before it broadcasts.
+    table's columns and know its true size, which is what Spark checks before it broadcasts. The
+    shuffles behind the table are released at once, so a job of many steps does not pile them up.
     """
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
-    frame.write.parquet(path)
+    with _releasing_shuffles(spark):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
