@@ -28,7 +28,7 @@ from shoptrail.workspace import materialize
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
-MISS = 1e-4
+MISS = 1e-5
 
 
 def _lists(values: np.ndarray, lengths: list[int]) -> pa.Array:
