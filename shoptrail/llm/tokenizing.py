@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from shoptrail.llm.blocks import binary_slices, bounds_of, flat_bytes, gather_slices
 
-REMEMBERED_BYTES = 192 << 20
+REMEMBERED_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 120
 _WORDS_PER_CALL = 256
 _PROBE_PARTS = ("Word", "it's", "é", "42", ".", ",!", " ", "  ", "\n", "\r\n", "\t", "\xa0", "字")
