@@ -51,13 +51,18 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer, end_id: int, dtype: np.dtype, by_word: bool):
         self._tokenizer, self._end_id = tokenizer, end_id
         self._dtype, self._by_word = dtype, by_word
-        self._forget()
-
-    def _forget(self) -> None:
         self._numbers: dict[bytes, int] = {}
         self._ids, self._spans = np.empty(0, self._dtype), np.empty((2, 0), np.int32)
         self._word_bytes = 0
 
+    def _forget_newer_half(self) -> None:
+        """The words that were met first are mostly the frequent ones, and stay."""
+        kept = len(self._numbers) // 2
+        while len(self._numbers) > kept:
+            self._word_bytes -= len(self._numbers.popitem()[0]) + _BYTES_PER_ENTRY
+        self._spans = self._spans[:, :kept]
+        self._ids = self._ids[: self._spans.sum(axis=0).max(initial=0)]
+
     def _ask(self, words: list[str], as_one_text: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words end to end, and how many each word has."""
         if as_one_text:
@@ -88,7 +93,7 @@ class Encoder:
                 ids.append(found)
                 known += len(found)
         self._ids, self._spans = np.concatenate(ids), np.hstack([self._spans, spans])
-        self._word_bytes += fresh.nbytes + _BYTES_PER_ENTRY * len(fresh)
+        self._word_bytes += len(flat_bytes(fresh)[0]) + _BYTES_PER_ENTRY * len(fresh)
 
     def _spans_of(self, words: pa.Array) -> np.ndarray:
         """Where the ids of each of these distinct words start, and how many they are."""
@@ -102,8 +107,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's ids."""
-        if self._word_bytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
+        while self._word_bytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget_newer_half()
         data, text_bounds = flat_bytes(texts)
         is_cut = _word_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
