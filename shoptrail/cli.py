@@ -168,6 +168,8 @@ def _merge(options: argparse.Namespace) -> int:
     stored = _filled_log(spark, options.log)
     delivered = deliveries.DeliveryTable(spark, options.table, FILE_KINDS[options.kind]).rows()
     if options.kind == "events":
+        if not stored.events.newest():
+            raise UsageError(f"{options.log} was stored without events")
         print(json.dumps(stored.add_events(delivered)))
     else:
         _show(merge_late_actions(stored.actions, delivered).orderBy("date"))

@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 # Up to this many scans of a log cost less than writing a typed copy of it.
 DIRECT_SCANS = 2
+_DERIVED = "events"
 _PURCHASE_COLUMNS = ("user_id", "event_type", "price", "category")
 _UNREAD_COLUMNS = ("category_id", "category_code", "brand", "city_id")
 
@@ -104,7 +105,7 @@ class StoredLog:
 
     def add(self, inputs: Inputs) -> dict[str, int]:
         """Add a delivery, and count the raw events, the valid actions and the users now stored."""
-        if inputs.derived:
+        if inputs.derived and self._derives():
             return self.add_events(inputs.events)
         steps = [(self.actions, inputs.actions, "date"), (self.users, inputs.users)]
         if inputs.events is not None:
@@ -113,9 +114,9 @@ class StoredLog:
         return self._counts()
 
     def add_events(self, events: DataFrame) -> dict[str, int]:
-        """:meth:`add` for dated events, from which the actions and users are then derived."""
+        """:meth:`add` dated events, with their actions and users unless those came on their own."""
         _add_unseen(self.events, with_day(events), "day")
-        for version in self.events.versions():
+        for version in self.events.versions() if self._derives() else ():
             self._derive(version)
         return self._counts()
 
@@ -129,15 +130,21 @@ class StoredLog:
         """
         sampled, passing = sample_events(raw, fraction, key=key), Observation()
         counted = sampled.observe(passing, F.count("*").alias("raw"))
-        return self.add(Inputs(events_to_actions(counted), derive_users(sampled))) | passing.get
+        counts = self.add(Inputs(events_to_actions(counted), derive_users(sampled)))
+        # Spark discards a plan that turns out to have no rows, and its observation with it.
+        return counts | (passing.get if counts["valid"] else {"raw": sampled.count()})
 
     def inputs(self) -> Inputs:
         """What is stored now."""
         events = self.events.read() if self.events.newest() else None
         return Inputs(self.actions.read(), self.users.read(), events, stored=True)
 
+    def _derives(self) -> bool:
+        """Whether the log is new or began with actions that it derived from its events."""
+        return all(first.label.startswith(_DERIVED) for first in self.actions.versions()[:1])
+
     def _derive(self, version: Version) -> None:
-        label = f"events{version.number}"
+        label = f"{_DERIVED}{version.number}"
         if self.actions.labelled(label) and self.users.labelled(label):
             return
         events = self.events.rows_of(version)

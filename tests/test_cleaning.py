@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.operators.cleaning import clean_actions, clean_events, clean_users
-from shoptrail.operators.prepare import derive_users, events_to_actions
+from shoptrail.operators.prepare import dated_events, derive_users, events_to_actions
 from shoptrail.operators.quality import stage_counts
-from shoptrail.plans.inputs import StoredLog, prepare_job
+from shoptrail.plans.inputs import Inputs, StoredLog, prepare_job
 from tests.support import frame, rows
 
 EVENT_COLUMNS = (*schemas.RAW_EVENTS.names[:5], "user_id")
@@ -102,6 +102,15 @@ def test_a_second_preparation_adds_its_new_actions_and_users(spark, tmp_path):
     assert stored.add_actions_of(second) == {"raw": 6, "valid": 4, "users": 2}
 
 
+def test_a_log_with_actions_of_its_own_derives_none_from_events(
+    spark, tmp_path, small_actions, small_users
+):
+    stored = StoredLog(spark, str(tmp_path))
+    first, second = (dated_events(frame(spark, RAW_EVENTS[:n], schemas.RAW_EVENTS)) for n in (1, 6))
+    assert stored.add(Inputs(small_actions, small_users, first))["raw"] == 1
+    assert stored.add_events(second) == {"raw": 6, "valid": 12, "users": 3}
+
+
 def test_stage_counts_include_empty_stages(small_actions):
     stages = {"all": small_actions, "none": small_actions.limit(0)}
     assert rows(stage_counts(stages)) == [("all", 12), ("none", 0)]
