@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shoptrail.llm.blocks import binary_slices, bounds_of, flat_bytes, gather_slices, text_blocks
+from shoptrail.llm.blocks import binary_slices, bounds_of, flat_bytes, text_blocks
 from shoptrail.llm.documents import doc_id, valid_text
 from shoptrail.llm.round_robin import RoundRobin, serving_order
 from shoptrail.llm.tokenizing import Vocabulary
@@ -25,6 +25,8 @@ from shoptrail.workspace import materialize
 SEQUENCE_LENGTH = 1024
 LANE_SEQUENCES = 256
 MAX_SOURCES = 10_000
+# The sequences of one task then make a file of about 128 MB before compression.
+TASK_TOKENS = 32_000_000
 
 _LONG = pa.int64()
 _QUEUED = pa.schema(
@@ -128,10 +130,10 @@ class _Lanes:
             pa.array(self.sources, pa.string()).take(of_piece["queue"]),
         ]
         pieces = pa.StructArray.from_arrays(fields, type=_PIECE)
-        packed = gather_slices(tokens, begins, lengths).astype("<u4")
+        packed, _ = flat_bytes(binary_slices(tokens, cuts).take(order))
         columns = [
             first_slot // self.length + np.arange(len(turns)),
-            binary_slices(packed, bounds_of(turns.sum(axis=1))),
+            binary_slices(packed.view(self.dtype).astype("<u4"), bounds_of(turns.sum(axis=1))),
             pa.ListArray.from_arrays(bounds_of(np.bincount(window)).astype(np.int32), pieces),
         ]
         return pa.table(columns, schema=_SEQUENCES)
@@ -178,10 +180,13 @@ def pack_sequences(
     lanes = _Lanes(sources, schedule, length, length * lane_sequences, vocabulary.dtype)
     same_part = queued["source"].eqNullSafe(parts["source"]) & (queued["part"] == parts["part"])
     place = (F.col("begin") + F.col("place")).alias("place")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-schedule.total // TASK_TOKENS), cores)
     return (
         queued.join(parts, same_part)
         .select("doc_id", queued["source"], place, "doc_tokens", "ids")
         .mapInArrow(lanes.route, from_arrow_schema(_ROUTED))
+        .repartition(tasks, "lane")
         .groupBy("lane")
         .applyInArrow(lambda lane: lanes.fill(lane), from_arrow_schema(_SEQUENCES))
     )
