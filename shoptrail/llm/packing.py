@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -45,21 +46,26 @@ _SEQUENCES = pa.schema({"sequence_id": _LONG, "ids": pa.binary(), "pieces": pa.l
 
 
 def _enqueue(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Encode the documents, each with its ``place`` among its source's tokens of its ``part``."""
+    """Encode the documents, each with its ``place`` among its source's tokens of its ``part``.
+
+    The part is the task that counts the places. A ``spark_partition_id`` column would not do: for a
+    table held in memory, Spark computes it before the rows are dealt out to tasks.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, queued = vocabulary.encoder(), Counter()
+        part = TaskContext.get().partitionId()
         for block in text_blocks(batches):
             ids, bounds = encoder.encode(block["text"])
             lengths, places = np.diff(bounds).tolist(), []
             for source, length in zip(block["source"].to_pylist(), lengths, strict=True):
                 places.append(queued[source])
                 queued[source] += length
-            columns = [*block.columns[:3], places, lengths, binary_slices(ids, bounds)]
+            address = [block["doc_id"], block["source"], [part] * len(places), places]
+            columns = [*address, lengths, binary_slices(ids, bounds)]
             yield pa.record_batch(columns, schema=_QUEUED)
 
-    source, part = F.col("source").cast("string"), F.spark_partition_id().alias("part")
-    texts = docs.select(doc_id(), source.alias("source"), part, valid_text())
+    texts = docs.select(doc_id(), F.col("source").cast("string").alias("source"), valid_text())
     return materialize(texts.mapInArrow(encode, from_arrow_schema(_QUEUED)), "token-queues")
 
 

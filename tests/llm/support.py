@@ -34,11 +34,14 @@ def with_clashes(table: DataFrame) -> DataFrame:
     return table.select("*", *extra)
 
 
-def documents(spark: SparkSession, docs: Iterable[tuple], parts: int = 3) -> DataFrame:
-    """Rows of ``(doc_id, text[, source[, lang]])``, with extra columns whose names clash."""
+def documents(spark: SparkSession, docs: Iterable[tuple], parts: int | None = 3) -> DataFrame:
+    """Rows of ``(doc_id, text[, source[, lang]])``, with extra columns whose names clash.
+
+    Without ``parts``, the rows stay a table in memory, on which Spark evaluates columns early.
+    """
     records = (dict(zip(("doc_id", "text", "source", "lang"), doc, strict=False)) for doc in docs)
     table = frame(spark, records, "doc_id long, text string, source string, lang string")
-    return with_clashes(table.repartition(parts))
+    return with_clashes(table.repartition(parts) if parts else table)
 
 
 def records(result: DataFrame) -> list[dict]:

@@ -21,9 +21,10 @@ def vocabulary(spark):
     return Vocabulary.load(spark, tokenizer_file("byte_bpe_50k.json"), end_id=0)
 
 
-def test_every_document_can_be_put_together_from_full_sequences(spark, vocabulary):
+@pytest.mark.parametrize("parts", [3, None])
+def test_every_document_can_be_put_together_from_full_sequences(spark, vocabulary, parts):
     docs = [*ODD_DOCS, *DOCS]
-    sequences = pack_sequences(documents(spark, docs), vocabulary, 1024, lane_sequences=7)
+    sequences = pack_sequences(documents(spark, docs, parts), vocabulary, 1024, lane_sequences=7)
     pieces = records(sequence_pieces(sequences))
     filled, queues = Counter(), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
