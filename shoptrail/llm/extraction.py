@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.blocks import text_blocks
 from shoptrail.llm.documents import valid_text
-from shoptrail.llm.markup import FURNITURE_TAGS, FURNITURE_WORD, PageReader, TagPath
+from shoptrail.llm.markup import FURNITURE_TAGS, FURNITURE_WORD, HEADING_TAGS, PageReader, TagPath
 
 THRESHOLD = 0.4
 MAX_LINK_SHARE = 0.6
 BOX_DECAY = 0.2
 OUTSIDE_WEIGHT = 0.25
 LEAD_CHARS = 150
+RUNNING_BLOCKS = 3
 
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，；：！？،؟।]")
 _BOXES = ("article", "body", "main", "td")
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6", "th", "thead")
+_HEADINGS = (*HEADING_TAGS, "th", "thead")
+_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 
 
 def _within(tops: Iterable[TagPath], paths: list[TagPath]) -> set[TagPath]:
@@ -49,24 +51,52 @@ def _held(paths: list[TagPath], own: Callable[[TagPath], int]) -> Counter:
     return totals
 
 
-def _without_furniture(paths: list[TagPath], in_article: set[TagPath]) -> list[TagPath]:
-    """The paths that lead through no element that is marked as a menu, advert, comment or the like.
+def _labels(path: TagPath) -> set[str]:
+    return {*filter(FURNITURE_WORD.fullmatch, path.names), *FURNITURE_TAGS & {path.tag}}
+
+
+def _wrappers(marked: list[TagPath], paths: list[TagPath], headlines: Counter) -> set[TagPath]:
+    """Those of the paths marked as furniture that hold the content all the same.
 
-    An article's own header belongs to it, and an article within an article is a comment on it. An
-    element that holds the headline and most of the page is a wrapper, whatever it is named.
+    They have the headline and most of the page. If hardly any text is unmarked, it is enough to
+    have a stretch of text and every headline or, on a page without any, the only article.
     """
     chars = _held(paths, lambda path: path.chars)
-    landmarks = _held(paths, lambda path: path.tag in ("h1", "main"))
+    unlinked = _held(paths, lambda path: path.chars - path.link_chars)
+    articles = _held(paths, lambda path: path.elements * (path.tag == "article"))
+    unmarked = sum(path.chars - path.link_chars for path in set(paths) - _within(marked, paths))
+
+    def wraps(path: TagPath) -> bool:
+        if headlines[path] and (path.tag in ("article", "main") or chars[path] * 2 > chars[None]):
+            return True
+        if path.tag in FURNITURE_TAGS or not unmarked < LEAD_CHARS <= unlinked[path]:
+            return False
+        if headlines[None]:
+            return headlines[path] == headlines[None]
+        return articles[path] == articles[None] == 1
+
+    return set(filter(wraps, marked))
+
+
+def _without_furniture(
+    paths: list[TagPath], in_article: set[TagPath], in_main: set[TagPath]
+) -> list[TagPath]:
+    """The paths that lead through no element that is marked as a menu, advert, comment or the like.
+
+    An article's own header belongs to it, and an article within an article is a comment on it.
+    """
+    headlines = _held(paths, lambda path: path.tag in ("h1", "main"))
+    nested = {path for path in in_article if path.tag == "article" and path.parent in in_article}
+    marked = [path for path in paths if path in nested or _labels(path)]
+    wrappers = _wrappers(marked, paths, headlines)
 
     def is_furniture(path: TagPath) -> bool:
-        labels = {*filter(FURNITURE_WORD.fullmatch, path.names), *FURNITURE_TAGS & {path.tag}}
-        if labels == {"header"}:
-            return path not in in_article and path.tag not in _HEADINGS
-        if landmarks[path] and (path.tag in ("article", "main") or chars[path] * 2 > chars[None]):
-            return False
-        return bool(labels) or (path.tag == "article" and path.parent in in_article)
+        if _labels(path) != {"header"}:
+            return path not in wrappers
+        heads_text = headlines[path] and (path in in_main or _ARTICLE_WORDS & set(path.names))
+        return not (heads_text or path in in_article or path.tag in _HEADINGS)
 
-    furniture = _within(filter(is_furniture, paths), paths)
+    furniture = _within(filter(is_furniture, marked), paths)
     return [path for path in paths if path not in furniture]
 
 
@@ -82,16 +112,31 @@ def _fuse(path: TagPath, marks: int) -> float:
     return (path.chars - path.link_chars) * (marks + 1) / (path.blocks * _scatter(path))
 
 
-def _landmarks(texts: list[TagPath], paths: list[TagPath], in_article: set[TagPath]) -> list[set]:
-    """Where the page says that its content is: in articles, in the main part, by the headline."""
-    in_main = _within((path for path in paths if path.tag == "main"), paths)
-    headlines = [path for path in texts if path.tag == "h1"]
-    home = max(headlines, key=lambda path: (path in in_article, path in in_main), default=None)
-    held = _held(paths, set(texts).__contains__)
-    while home and (held[home] < 2 or home.parent in in_article):
-        home = home.parent
-    by_headline = _within([home] if home else [], paths)
-    return [part for part in (in_article, in_main, by_headline) if not part.isdisjoint(texts)]
+def _landmarks(
+    texts: list[TagPath], paths: list[TagPath], in_article: set[TagPath], in_main: set[TagPath]
+) -> list[set]:
+    """Where the page says that its content is: in articles, in the main part, by the headline.
+
+    Of several headlines, one with a stretch of text of its own goes before the name of the site. A
+    landmark that is borne out by running text is listed twice.
+    """
+    is_text = set(texts).__contains__
+    held, chars = _held(paths, is_text), _held(paths, lambda path: path.chars * is_text(path))
+    homes = {None: None}
+    for path in paths:
+        homes[path] = homes[path.parent] if held[path] < 2 or path.parent in in_article else path
+
+    def standing(path: TagPath) -> tuple[bool, ...]:
+        return path in in_article, path in in_main, LEAD_CHARS <= chars[homes[path]] < chars[None]
+
+    home = homes[max((path for path in texts if path.tag == "h1"), key=standing, default=None)]
+    parts = (in_article, in_main, _within([home] if home else [], paths))
+    running = [
+        path
+        for path in texts
+        if path.blocks >= RUNNING_BLOCKS * _scatter(path) and path.chars >= LEAD_CHARS
+    ]
+    return [part for evidence in (texts, running) for part in parts if part.intersection(evidence)]
 
 
 def _before_replies(blocks: list[tuple[TagPath, str]], central: set[TagPath]) -> set[TagPath]:
@@ -147,9 +192,11 @@ def main_text(html: str, threshold: float = THRESHOLD, separator: str = " ") ->
     for path, text in page.blocks:
         marks[path] += len(_PUNCTUATION.findall(text))
     in_article = _within((path for path in page.paths if path.tag == "article"), page.paths)
-    paths = _without_furniture(page.paths, in_article)
-    texts = [path for path in paths if path.link_chars < MAX_LINK_SHARE * path.chars]
-    landmarks = _landmarks(texts, paths, in_article)
+    in_main = _within((path for path in page.paths if path.tag == "main"), page.paths)
+    paths = _without_furniture(page.paths, in_article, in_main)
+    titles = {path for path in in_article if path.tag == "h1" and path.chars}
+    texts = [p for p in paths if p in titles or p.link_chars < MAX_LINK_SHARE * p.chars]
+    landmarks = _landmarks(texts, paths, in_article, in_main)
     landmarks.append(_before_replies(page.blocks, set(texts).intersection(*landmarks)))
     scores = {
         path: _fuse(path, marks[path]) * OUTSIDE_WEIGHT ** sum(path not in x for x in landmarks)

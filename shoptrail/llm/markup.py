@@ -7,23 +7,26 @@ from html.parser import HTMLParser
 
 # Tags by their part in HTML: within a line of text, without content, and not shown as prose.
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr "
+    "picture q ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MUTE_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
+    "template textarea title video".split()
 )
+HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Tags, and words of classes, ids and roles, with which pages mark what surrounds their article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORD = re.compile(
     r"ads?|alert|aside|complementary|contentinfo|dialog|discussion|foot|gdpr|replies|reply|side|"
-    r"(ad(box|sby|slot|vert)|banner|breadcrumb|comment|consent|cookie|copyright|disclaimer|footer|"
-    r"header|masthead|menu|modal|nav|newsletter|notice|pagina|popup|promo|related|shar(e|ing)|"
-    r"side(bar|nav)|signup|social|sponsor|subscri|to(ol|p)bar|topnav|widget).*"
+    r"(ad(box|sby|slot|vert)|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|disclaimer|"
+    r"footer|header|masthead|menu|modal|nav(?!al|y)|newsletter|notice|pagina|popup|promo|related|"
+    r"shar(e|ing)|side(bar|nav)|signup|social|sponsor|subscri|to(ol|p)bar|topnav|widget).*"
 )
+# Values of role and itemprop, and the tag whose part they give to a div or section.
+_ROLES = {"main": "main", "articleBody": "main", "search": "form"}
 
 # The open elements that a start tag closes by itself, besides a paragraph.
 _CLOSED_BY = {
@@ -37,7 +40,9 @@ _CLOSED_BY = {
 _TOLD_APART_BY_PLACE = ("article", "div", "td")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes that describe a state or topic of an element, and not what the element is.
-_MODIFIER = re.compile(r"\b(has|no|with|without|category|tag)[-_]\S+")
+_MODIFIER = re.compile(
+    r"\b(has|no|with|without|category|tag)[-_]\S+|(?<!\S)[a-z]+[-_](enabled|disabled)(?!\S)"
+)
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,11 +65,23 @@ class TagPath:
     children: dict = field(default_factory=dict)
 
 
-def _names(attributes: dict[str, str]) -> tuple[str, ...]:
-    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+def _names(tag: str, attributes: dict[str, str]) -> tuple[str, ...]:
+    """The words that say what an element is. A heading's id only spells out its text."""
+    telling = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    labels = " ".join(attributes.get(name, "") for name in telling)
     return tuple(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", labels)))
 
 
+def _acting_tag(tag: str, attributes: dict[str, str]) -> str:
+    role = attributes.get("role") or attributes.get("itemprop")
+    return _ROLES.get(role, tag) if tag in ("div", "section") else tag
+
+
+def _is_link(attributes: dict[str, str]) -> bool:
+    """Whether an ``a`` element leads somewhere, and does not just name a place in the text."""
+    return "href" in attributes or not attributes.keys() & {"name", "id"}
+
+
 class PageReader(HTMLParser):
     """Collects ``paths``, parents first, and the ``blocks`` of text in page order."""
 
@@ -105,16 +122,16 @@ class PageReader(HTMLParser):
             self._open[-1][1].breaks += tag == "br"
             return
         given = {name: value or "" for name, value in attrs}
-        names = _names(given) if given else ()
+        names = _names(tag, given) if given else ()
         mute = tag in MUTE_TAGS or "hidden" in given or bool(_HIDING.search(given.get("style", "")))
         if tag in INLINE_TAGS or tag in MUTE_TAGS:
             path = self._open[-1][1]
             mute |= any(map(FURNITURE_WORD.fullmatch, names)) and not self._open_tags["pre"]
-            if not (mute or tag == "a" or self._open_tags[tag]):
+            if not (mute or self._open_tags[tag] or (tag == "a" and _is_link(given))):
                 return
         else:
             self._end_block()
-            path = self._step(tag, names)
+            path = self._step(_acting_tag(tag, given), names)
         self._open.append((tag, path, mute or self._open[-1][2]))
         self._open_tags[tag] += 1
 

@@ -14,6 +14,10 @@ SIDE = "Sign up today, and never miss a story."
 BODY = f"<h1>Flood</h1><p>{ONE}</p><h2>After</h2><p>{TWO}</p><ul><li>Roads<li>Rail</ul><p>End."
 ARTICLE = f"Flood {ONE} After {TWO} Roads Rail End."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News, views and more.</a></ul>"
+REPLY = "I was there, and it was worse than this says, believe me. The council, as ever, slept!"
+REPLIES = f"<p>{REPLY}</p>" * 6
+HEADLINE = "<h1>Flood</h1>"
+STORY = BODY.removeprefix(HEADLINE)
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article>"
@@ -42,6 +46,25 @@ LAYOUTS = {
     "sections": f"<main><h1>Flood</h1><section><p>{ONE}</section><section><h2>After</h2><p>{TWO}"
     f"</section><ul><li>Roads<li>Rail</ul><p>End.</main><div><p>{SIDE}</div>",
     "headline apart": f"<div class=a>{BODY.replace('</h1>', '</h1><div class=b>')}</div></div>",
+    "heading ids": f"<article>{BODY.replace('<h2>', '<h2 id=side-effects>')}</article>",
+    "named places": f"<article>{BODY.replace('After', '<a name=after>After</a>')}</article>",
+    "linked headline": f"<article><h1><a href=/flood>Flood</a></h1>{STORY}</article>",
+    "commentary": f"<div class=commentary><h2>Flood</h2>{STORY}</div><div id=comments>{REPLIES}",
+    "state in a class": f"{HEADLINE}<div class='text share-enabled'>{STORY}</div>",
+    "wrapper named for its sidebar": f"<div class=sidebar-right><div>{BODY}</div></div>"
+    f"<div id=comments>{REPLIES}</div>",
+    "such a wrapper without a headline": "<div class=content-sidebar-wrap>"
+    f"<article><h2>Flood</h2>{STORY}</article><aside>{SIDE}</aside></div>",
+    "header in the main part": f"<header><h1>Site</h1></header><main><header>{HEADLINE}</header>"
+    f"{STORY}</main>",
+    "site header in the main part": f"<main><header><h1>Site</h1></header><article>{BODY}",
+    "header of a post": f"<div class=post><div class=entry-header>{HEADLINE}</div>{STORY}</div>",
+    "main by role": f"<div role=main><h2>Flood</h2>{STORY}</div><div class=x>{REPLIES}</div>",
+    "main by property": f"<div itemprop=articleBody><h2>Flood</h2>{STORY}</div><div>{REPLIES}",
+    "listed comments": f"<div class=a>{BODY}</div><ol class=z>{f'<li>{REPLY}' * 6}</ol>",
+    "comments as paragraphs": f"<div><div class=a>{BODY}</div><div class=z>{REPLIES}</div></div>",
+    "two headlines": f"<div class=t><h1>Site</h1><p>{SIDE}</p></div><div class=a>{BODY}</div>",
+    "fallbacks and search": f"<article>{BODY}<noframes>{SIDE}</noframes><div role=search><p>{SIDE}",
 }
 
 
@@ -60,6 +83,18 @@ def test_everything_that_belongs_to_the_article_stays():
     assert main_text(page) == f"Flood {ONE} So wet a b Day 12 See the map for the details."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div id=comments>{f'<article>{REPLIES}</article>' * 2}</div>",
+        f"<div class=masthead><h1>Site</h1>{SIDE}</div><footer>{REPLIES}</footer>",
+        f"<aside><h1>More</h1>{ONE} {TWO}</aside><footer>{REPLIES}</footer>",
+    ],
+)
+def test_furniture_does_not_stand_in_for_a_missing_article(page):
+    assert main_text(page) == ""
+
+
 def test_text_is_decoded_and_spaced():
     page = "<p> un<b>bro</b>ken,\n\t a&amp;b &#233;&euro; &amp;lt;<br>next"
     page += "<!-- <p>no --> 1 < 2 <p>last"
