@@ -21,11 +21,14 @@ class Template:
 TERMS = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
 
 _LEAD_INS = ("licensed under", "released under", "distributed under")
+# The versions of the Creative Commons licenses, with the word that ends their full names.
+_CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 
 def _notices(spdx: str, family: str, terms: str, names: list[str], *texts: str) -> list[Template]:
     declarations = (f"{lead_in} {name}" for name in names for lead_in in _LEAD_INS)
-    return [Template(spdx, family, terms, text) for text in (*declarations, *texts)]
+    tag = f"SPDX-License-Identifier: {spdx}"
+    return [Template(spdx, family, terms, text) for text in (tag, *declarations, *texts)]
 
 
 def _gnu(spdx: str, name: str, version: str) -> list[Template]:
@@ -37,8 +40,12 @@ def _gnu(spdx: str, name: str, version: str) -> list[Template]:
 
 
 def _creative_commons(code: str, name: str, terms: str) -> list[Template]:
-    names = [f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License"]
-    return _notices(f"CC-{code}-4.0", "CC", terms, names)
+    templates = []
+    for version, reach in _CC_VERSIONS.items():
+        names = [f"CC {code} {version}", f"a Creative Commons {name} {version} {reach} License"]
+        footer = f"available under the Creative Commons {name} License {version}"
+        templates += _notices(f"CC-{code}-{version}", "CC", terms, names, footer)
+    return templates
 
 
 # SPDX identifiers, the licenses' usual names, and sentences from their standard notices.
@@ -52,7 +59,13 @@ TEMPLATES = (
         "software and associated documentation files",
     ),
     *_notices("Apache-2.0", "Apache", "permissive", ["the Apache License, Version 2.0"]),
-    *_notices("BSD-2-Clause", "BSD", "permissive", ["the BSD 2-Clause License"]),
+    *_notices(
+        "BSD-2-Clause",
+        "BSD",
+        "permissive",
+        ["the BSD 2-Clause License"],
+        "other materials provided with the distribution. This software is provided by",
+    ),
     *_notices(
         "BSD-3-Clause",
         "BSD",
@@ -95,5 +108,5 @@ TEMPLATES = (
         [],
         "This is free and unencumbered software released into the public domain",
     ),
-    *_notices("All-Rights-Reserved", "Reserved", "proprietary", [], "All rights reserved"),
+    Template("All-Rights-Reserved", "Reserved", "proprietary", "All rights reserved"),
 )

@@ -46,6 +46,26 @@ def test_every_template_is_recognised_as_its_own_license(spark):
     assert rows(scan_licenses(docs), "doc_id", "licenses") == expected
 
 
+def test_tags_versions_and_clauses_tell_related_licenses_apart(spark):
+    second = "in the documentation and/or other materials provided with the distribution.\n"
+    third = (
+        "3. Neither the name of the holder nor the names of its contributors may be used to endorse"
+        " or promote products derived from this software without specific prior written permission."
+    )
+    warranty = '\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    notices = {
+        "# SPDX-License-Identifier: MIT\nimport os": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "Add an SPDX-License-Identifier to each file.": "",
+        "Photo licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0",
+        second + warranty: "BSD-2-Clause",
+        second + third + warranty: "BSD-3-Clause",
+    }
+    found = scan_licenses(documents(spark, enumerate(notices)))
+    assert rows(found, "doc_id", "licenses") == list(enumerate(notices.values()))
+
+
 def test_the_strictest_license_leads(spark):
     found = by_id(scan_licenses(documents(spark, [(1, f"{MIT} All rights reserved.")])))[1]
     assert (found["license"], found["terms"]) == ("All-Rights-Reserved", "proprietary")
