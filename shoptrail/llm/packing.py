@@ -85,6 +85,7 @@ class _Lanes:
     length: int
     lane_slots: int
     dtype: np.dtype
+    pad_id: int
 
     def _lane_of(self, queue: int, place: int) -> tuple[int, range]:
         """The lane that serves a place of a queue, and the places from there on that it serves."""
@@ -137,9 +138,11 @@ class _Lanes:
         ]
         pieces = pa.StructArray.from_arrays(fields, type=_PIECE)
         packed, _ = flat_bytes(binary_slices(tokens, cuts).take(order))
+        padded = np.full(len(turns) * self.length, self.pad_id, "<u4")
+        padded[: len(tokens)] = packed.view(self.dtype)
         columns = [
             first_slot // self.length + np.arange(len(turns)),
-            binary_slices(packed.view(self.dtype).astype("<u4"), bounds_of(turns.sum(axis=1))),
+            binary_slices(padded, np.arange(len(turns) + 1) * self.length),
             pa.ListArray.from_arrays(bounds_of(np.bincount(window)).astype(np.int32), pieces),
         ]
         return pa.table(columns, schema=_SEQUENCES)
@@ -167,10 +170,13 @@ def pack_sequences(
     weights: Mapping[str | None, float] | None = None,
     lane_sequences: int = LANE_SEQUENCES,
     max_sources: int = MAX_SOURCES,
+    pad_id: int | None = None,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``ids`` as little-endian uint32, and its ``pieces``.
 
-    Every token is packed once, and every sequence but the last has exactly ``length`` tokens.
+    Every token is packed once, and every sequence has exactly ``length`` ids. Only the last is
+    padded, with ``pad_id`` or else the end id; the padding lies in no piece.
+
     Sources contribute in proportion to their ``weights`` for as long as they last. By default the
     weights are the sources' own token counts, so that all last to the end. More than
     ``max_sources`` sources are refused. A queue has its documents in the order of the input.
@@ -183,7 +189,8 @@ def pack_sequences(
     queued = _enqueue(docs, vocabulary)
     parts = _part_starts(queued)
     sources, schedule = _schedule(parts, weights, max_sources)
-    lanes = _Lanes(sources, schedule, length, length * lane_sequences, vocabulary.dtype)
+    pad_id = vocabulary.end_id if pad_id is None else pad_id
+    lanes = _Lanes(sources, schedule, length, length * lane_sequences, vocabulary.dtype, pad_id)
     same_part = queued["source"].eqNullSafe(parts["source"]) & (queued["part"] == parts["part"])
     place = (F.col("begin") + F.col("place")).alias("place")
     cores = docs.sparkSession.sparkContext.defaultParallelism

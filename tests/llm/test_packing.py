@@ -44,6 +44,15 @@ def test_every_document_can_be_put_together_from_full_sequences(spark, vocabular
     assert Counter(rebuilt) == expected
 
 
+@pytest.mark.parametrize("pad_id", [None, 70_000])
+def test_the_last_sequence_is_padded_outside_its_pieces(spark, vocabulary, pad_id):
+    sequences = pack_sequences(documents(spark, [(1, "a b c d e")]), vocabulary, 4, pad_id=pad_id)
+    first, last = sorted(records(sequences), key=lambda sequence: sequence["sequence_id"])
+    assert len(first["ids"]) == len(last["ids"]) == 4 * 4
+    assert [piece["length"] for piece in last["pieces"]] == [2]
+    assert np.frombuffer(last["ids"], "<u4")[1:].tolist() == [0, pad_id or 0, pad_id or 0]
+
+
 def test_lanes_change_nothing(spark, vocabulary):
     docs = documents(spark, DOCS)
     one_pass = pack_sequences(docs, vocabulary, 50, lane_sequences=10**6)
