@@ -4,6 +4,8 @@ Every word has a Levenshtein automaton, simulated as one bit set per number of e
 1992): bit i says that the letters read so far match the word's first i. The automata of a whole
 block of words walk down the lexicon's trie together, and each leaves a branch once it has no state
 left, so that few words get further than the first levels.
+
+An edit inserts, deletes or replaces a letter, or swaps two neighbours (Schulz and Mihov, 2002).
 """
 
 from collections.abc import Sequence
@@ -22,13 +24,19 @@ class _Node:
     most_edits: int = 0
 
 
-def _advance(states: np.ndarray, letter_bits: np.ndarray) -> np.ndarray:
-    """The states after one letter, which a word has at its ``letter_bits``."""
+def _advance(
+    states: np.ndarray, swaps: np.ndarray, letter_bits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The states and swaps after one letter, which a word has at its ``letter_bits``.
+
+    A swap is a state that is reached, at one more edit, if the letter just skipped comes next.
+    """
     shifted = states << 1
     moved = shifted & letter_bits
+    moved[1:] |= swaps & (letter_bits << 1)
     for edits in range(1, len(states)):
         moved[edits] |= states[edits - 1] | shifted[edits - 1] | (moved[edits - 1] << 1)
-    return moved
+    return moved, (shifted[:-1] << 1) & letter_bits
 
 
 class LexiconTrie:
@@ -73,9 +81,10 @@ class LexiconTrie:
         letter_bits = self._letter_bits(words)
         alive, ends = np.arange(len(words)), np.uint32(1) << lengths
         start = (2 << np.arange(self._root.most_edits + 1, dtype=np.uint32)) - 1
-        pending = [(self._root, alive, np.repeat(start[:, None], len(alive), axis=1))]
+        states = np.repeat(start[:, None], len(alive), axis=1)
+        pending = [(self._root, alive, states, np.zeros_like(states[1:]))]
         while pending:
-            node, alive, states = pending.pop()
+            node, alive, states, swaps = pending.pop()
             for term, is_stem in node.terms:
                 accepts = states[: self._edits[term] + 1] & (ends[alive] - is_stem) > 0
                 matched = np.flatnonzero(accepts[-1])
@@ -83,10 +92,12 @@ class LexiconTrie:
                 better = edits < distances[found] + (term < terms[found])
                 terms[found[better]], distances[found[better]] = term, edits[better]
             for letter, child in node.children.items():
-                moved = _advance(states[: child.most_edits + 1], letter_bits[letter][alive])
+                most, bits = child.most_edits, letter_bits[letter][alive]
+                moved, begun = _advance(states[: most + 1], swaps[:most], bits)
                 going_on = np.flatnonzero(moved[-1])
                 if len(going_on) == len(alive):
-                    pending.append((child, alive, moved))
+                    pending.append((child, alive, moved, begun))
                 elif len(going_on):
-                    pending.append((child, alive[going_on], moved.take(going_on, axis=1)))
+                    left = (rows.take(going_on, axis=1) for rows in (moved, begun))
+                    pending.append((child, alive[going_on], *left))
         return terms, distances

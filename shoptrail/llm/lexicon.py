@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shoptrail.llm.blocks import count_words, text_blocks
 from shoptrail.llm.documents import doc_id, text_hash, valid_text
 from shoptrail.llm.fuzzy import ANY_ENDING, MAX_WORD_LENGTH
-from shoptrail.llm.toxicity import Lexicon, ReadBlock
+from shoptrail.llm.toxicity import Lexicon, ReadBlock, plain_terms
 from shoptrail.workspace import materialize
 
 MAX_EXAMPLES = 50_000
@@ -209,7 +209,7 @@ def learn_lexicon(
     vocabulary = uses.groupBy("word").agg(F.count_distinct("example").alias("toxic"), clean)
     vocabulary = materialize(vocabulary, "labelled-vocabulary")
 
-    toxic_share, seeds = (toxic + 1) / (total + 2), sorted(set(seeds))
+    toxic_share, seeds = (toxic + 1) / (total + 2), sorted(set(plain_terms(seeds)))
     words = _whole_words(*_candidates(uses, vocabulary, toxic_share, seeds, max_terms), seeds)
     stems = _stems(vocabulary, max_terms)
     draft = Lexicon({**words.weights, **stems.weights})

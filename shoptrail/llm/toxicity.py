@@ -6,8 +6,9 @@ reported counts little. The document's score is the chance that at least one mat
 """
 
 import string
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+import unicodedata
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from shoptrail.llm.blocks import (
     bounds_of,
     byte_class,
     flat_bytes,
+    owners,
     split_words,
     text_blocks,
 )
@@ -41,8 +43,19 @@ PLAIN_ODDS, ADDRESSED_ODDS, REPORTED_ODDS, QUOTED_ODDS = 1.8, 1.5, -1.5, -3.0
 
 # Digits and signs, and the letters that they stand in for.
 _LOOKALIKES = np.frombuffer(bytes.maketrans(b"013457@$", b"oieastas"), np.uint8)
-_WORD_BYTES = byte_class((string.ascii_lowercase + string.digits + "@$").encode())
+_LETTERS = byte_class(string.ascii_lowercase.encode())
+_WORD_BYTES = byte_class((string.ascii_lowercase + string.digits + "@$*").encode())
 _WORD_BYTES[0x80:] = True
+# Full-width Latin letters, and the bold, italic and script letters meant for mathematics.
+_STYLED_LETTER = r"[\x{FF21}-\x{FF5A}\x{1D400}-\x{1D6A3}]"
+
+# In this order: invisible characters go, quotation marks become plain, other signs become spaces.
+_REWRITES = (
+    (r"\p{Cf}", ""),
+    ("[“”„«»]", '"'),
+    (r"(^|[\s(])['‘]([^'‘’\x22\n]+)['’]", r'\1"\2"'),
+    (r"[^\x00-\x7F\p{L}\p{M}]", " "),
+)
 
 _MATCH = pa.struct(
     {"word_no": pa.int64(), "word": pa.string(), "term": pa.string()}
@@ -51,6 +64,26 @@ _MATCH = pa.struct(
 _SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "matches": pa.list_(_MATCH)})
 
 
+def _plain(words: pa.Array) -> pa.Array:
+    """Words without styled letters, and with no letter more than twice in a row.
+
+    Accents stay, since they tell words apart. A changed accent is an edit like any other.
+    """
+    styled = pc.match_substring_regex(words, _STYLED_LETTER)
+    unstyled = (unicodedata.normalize("NFKC", w).lower() for w in words.filter(styled).to_pylist())
+    words = pc.replace_with_mask(words, styled, pa.array(unstyled, words.type))
+    letters, bounds = flat_bytes(words)
+    repeats = (np.diff(letters) == 0) & (np.diff(owners(bounds)) == 0) & _LETTERS[letters[1:]]
+    kept = np.ones(len(letters), bool)
+    kept[2:] = ~(repeats[:-1] & repeats[1:])
+    return binary_slices(letters[kept], bounds_of(kept)[bounds]).cast(pa.large_string())
+
+
+def plain_terms(terms: Iterable[str]) -> list[str]:
+    """Terms spelled as the words of texts are when they are compared."""
+    return _plain(pa.array(terms, pa.large_string())).to_pylist()
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Lower-case terms with their weights at 0, 1, ... edits; further spellings do not match.
@@ -66,7 +99,8 @@ class Lexicon:
 
     def trie(self) -> LexiconTrie:
         """The terms, numbered in their order here."""
-        return LexiconTrie(list(self.weights), [len(row) - 1 for row in self.weights.values()])
+        edits = [len(row) - 1 for row in self.weights.values()]
+        return LexiconTrie(plain_terms(self.weights), edits)
 
 
 @dataclass(frozen=True)
@@ -80,20 +114,25 @@ class ReadBlock:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "ReadBlock":
-        """Words end at white space and punctuation; signs count as letters except at their end."""
-        texts = pc.replace_substring_regex(pc.utf8_lower(texts), "[“”„«»]", '"')
-        texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\p{L}\p{M}]", " ")
+        """Words end at white space and punctuation.
+
+        Signs count as letters except at a word's end, and asterisks except at either end.
+        """
+        texts = pc.utf8_lower(texts)
+        for pattern, replacement in _REWRITES:
+            texts = pc.replace_substring_regex(texts, pattern, replacement)
         data, text_bounds = flat_bytes(texts)
         words = split_words(data, text_bounds, _WORD_BYTES)
-        trimmed = pc.ascii_rtrim(words.vocabulary.cast(pa.large_string()), "@$")
+        trimmed = pc.ascii_rtrim(words.vocabulary.cast(pa.large_string()), "@$*")
+        trimmed = pc.ascii_ltrim(trimmed, "*")
         letters, bounds = flat_bytes(trimmed)
-        spellings = binary_slices(_LOOKALIKES[letters], bounds).cast(pa.large_string())
+        spellings = _plain(binary_slices(_LOOKALIKES[letters], bounds).cast(pa.large_string()))
         spellings = pc.if_else(pc.ascii_is_decimal(trimmed), trimmed, spellings)
         return cls(data, text_bounds, words, spellings)
 
     def is_one_of(self, words: Sequence[str]) -> np.ndarray:
         """Whether each distinct word is among these."""
-        found = pc.is_in(self.spellings, pa.array(words, pa.large_string()))
+        found = pc.is_in(self.spellings, _plain(pa.array(words, pa.large_string())))
         return found.to_numpy(zero_copy_only=False)
 
     def _near(self, cues: Sequence[str], places: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -102,13 +141,14 @@ class ReadBlock:
         return self.is_one_of(cues)[self.words.codes[window]].any(axis=1)
 
     def _quoted(self, places: np.ndarray) -> np.ndarray:
-        """Whether a quotation opens before each word and closes after it, on the word's line."""
+        """Whether each word is between quotation marks on its line, or that starts with ``>``."""
         at = self.words.first_bytes[places]
         marks = np.flatnonzero(self.data == ord('"'))
         lines = np.union1d(np.flatnonzero(self.data == ord("\n")), self.text_bounds)
         line = np.searchsorted(lines, at, "right")
         first, own, last = (np.searchsorted(marks, x) for x in (lines[line - 1], at, lines[line]))
-        return ((own - first) % 2 == 1) & (last > own)
+        opening = lines[line - 1] + (self.data[lines[line - 1]] == ord("\n"))
+        return ((own - first) % 2 == 1) & (last > own) | (self.data[opening] == ord(">"))
 
     def context_scores(self, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """How likely the words at these places, which lie in these texts, are meant as abuse."""
@@ -153,6 +193,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Repeated rows and null ids come back as they are. Other columns are ignored, and no rows give no
     rows.
     """
+    lexicon = replace(lexicon, innocent=frozenset(plain_terms(lexicon.innocent)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = lexicon.trie()

@@ -15,11 +15,13 @@ LEXICON = spell_out({"idiot": 0.9, "worthless": 0.9, "scum": 0.9})
 
 
 def edit_distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
+    above, row = [], list(range(len(other) + 1))
     for i, a in enumerate(one, 1):
-        above, row = row, [i]
+        higher, above, row = above, row, [i]
         for j, b in enumerate(other):
             row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
+            if i > 1 and j and (a, b) == (other[j - 1], one[i - 2]):
+                row[-1] = min(row[-1], higher[j - 1] + 1)
     return row[-1]
 
 
@@ -59,6 +61,26 @@ def test_misspellings_are_caught_and_other_words_are_not(spark):
     assert scores[len(abusive) :] == [0] * len(harmless)
 
 
+def test_disguised_terms_are_caught(spark):
+    disguised = ["idoit", "idiooooot", "id*ot", "**idiot**", "idiót", "id\u200biot"]
+    disguised += ["ＩＤＩＯＴ", "𝐈𝐝𝐢𝐨𝐭"]
+    assert min(scores_of(spark, disguised)) >= 0.3
+
+
+def test_a_lexicon_is_read_like_the_texts_and_accents_tell_words_apart(spark):
+    lexicon = Lexicon({"grrrob": (0.9, 0.7), "blö": (0.9,)}, innocent=frozenset({"grrrab"}))
+    scores = scores_of(spark, ["grrrob", "grrrrrob", "blö", "grrrab", "blo"], lexicon)
+    assert scores[0] == scores[1] == scores[2] > scores[3] == scores[4] == 0
+
+
+def test_single_marks_and_reply_lines_quote_and_apostrophes_do_not(spark):
+    quoted = ["an 'idiot' here", "‘idiot’", "> you idiot\nhow rude", "so\n> idiot"]
+    meant = ["it's the idiot's fault", "> hello\nidiot", "2 > 1, idiot"]
+    scores = scores_of(spark, quoted + meant)
+    assert all(0 < score < 0.3 for score in scores[: len(quoted)])
+    assert min(scores[len(quoted) :]) >= 0.3
+
+
 def test_quotation_counts_less_than_abuse(spark):
     texts = ["you idiot", "an idiot", "they said idiot", 'an "idiot"', "they wrote “you idiot”"]
     aimed, plain, reported, quoted, cited = scores_of(spark, texts)
