@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import categories, filters, paths
 from shoptrail.operators.ordering import LEG_SECONDS, legs
-from shoptrail.plans import jobs
+from shoptrail.plans import cohorts, jobs
 from shoptrail.plans.inputs import Inputs, StoredLog
 from shoptrail.plans.tasks import Task
 from shoptrail.sources.tables import typed_actions, typed_users
@@ -68,6 +68,16 @@ def test_more_tasks_and_longer_flows_add_no_scan_and_no_shuffle(spark, sample_di
         assert all(few.count(node) == many.count(node) for node in ("FileScan", "Exchange"))
 
 
+def test_sessions_are_dealt_out_before_they_are_repeated_per_task(
+    spark, small_actions, small_users
+):
+    sessions = spark.range(4000).select(F.hex("id").alias("session_id"))
+    actions = small_actions.where("session_id = 's1'").drop("session_id").crossJoin(sessions)
+    measured = cohorts.cohort_sessions(Inputs(actions, small_users), list(map(Task, range(10))))
+    shares = [n for _, n in rows(measured.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 40_000 and max(shares) < 6000
+
+
 def test_task_dates_prune_a_stored_action_log(spark, tmp_path, small_actions, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     log = StoredLog(spark, str(tmp_path)).actions
