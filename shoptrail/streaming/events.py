@@ -42,10 +42,19 @@ def _digest() -> Column:
 
 
 class PreparedActions(StreamJob):
-    """Appends each arriving event to the action log, which is partitioned by date."""
+    """Appends each arriving event to the action log, which is partitioned by date.
+
+    A task sorts all that it writes, so a batch is first rebalanced into tasks of Spark's advisory
+    size. Spark cannot split what one scan sends under one key, so a date is dealt out in ``PARTS``.
+    """
+
+    PARTS = 8
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"actions": self._append_to("actions", events_to_actions(raw)).partitionBy("date")}
+        part = F.pmod(F.xxhash64("user_id", "action_time", "page_id"), F.lit(self.PARTS))
+        actions = events_to_actions(raw).withColumn("_part", part)
+        balanced = actions.hint("rebalance", "date", "_part").drop("_part")
+        return {"actions": self._append_to("actions", balanced).partitionBy("date")}
 
     def result(self) -> DataFrame:
         return self._appended("actions", schemas.ACTIONS)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shoptrail.queries.definitions import definition
 from shoptrail.queries.navigation import CHECKOUT_FLOW
@@ -90,6 +91,20 @@ def test_a_batch_that_is_stopped_half_way_is_replayed_once(new_feed, awkward_dir
     assert_matches_sql(feed.catch_up(), awkward_dir, definition(name))
 
 
+def test_one_busy_day_in_one_file_is_sorted_and_written_by_several_tasks(new_feed, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.shuffle.partitions": 200,
+        }
+    )
+    feed = new_feed("stream_prepare_actions")
+    feed.deliver([{"user_id": 1, "event_time": str(at(second))} for second in range(40_000)])
+    shares = [n for _, n in rows(feed.catch_up().groupBy(F.input_file_name()).count())]
+    assert sum(shares) == 40_000 and max(shares) < 12_000
+
+
 def test_a_running_stream_lets_a_tier_fall_with_the_first_purchase(new_feed):
     feed = new_feed("stream_user_tiers")
     job = feed.new_job()
