@@ -96,11 +96,9 @@ class StoredLog:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        actions = partial(AppendTable, spark, f"{path}/actions", schemas.ACTIONS, ["date"])
         self.events = AppendTable(spark, f"{path}/events", schemas.STORED_EVENTS, ["day"])
-        self.actions = actions()
+        self.actions = AppendTable(spark, f"{path}/actions", schemas.ACTIONS, ["date"])
         self.users = AppendTable(spark, f"{path}/users", schemas.USERS)
-        self._actions_by_day = actions(rebalance=False)
         self._spark = spark
 
     def add(self, inputs: Inputs) -> dict[str, int]:
@@ -151,7 +149,7 @@ class StoredLog:
         newcomers = derive_users(events).join(self.users.read(), "user_id", "left_anti")
         side_by_side(
             self._spark,
-            partial(self._actions_by_day.append, as_actions(events.where(is_action())), label),
+            partial(self.actions.append, as_actions(events.where(is_action())), label),
             partial(self.users.append, newcomers, label),
         )
 

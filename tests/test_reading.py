@@ -118,3 +118,19 @@ def test_a_few_late_events_read_a_small_part_of_the_log_and_the_totals(spark, tm
         assert rows(moves, "user_id", "new_level") == [(n, "high_value") for n in range(5005, 5010)]
     assert work.rows_scanned("log/events") == 2000
     assert 5 <= work.rows_scanned("tiers/totals") < HISTORY / 4
+
+
+def test_no_task_sorts_a_whole_scan_of_stored_events_into_actions(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.files.maxPartitionNum": 1,
+            "spark.sql.shuffle.partitions": 50,
+        }
+    )
+    log = StoredLog(spark, f"{tmp_path}/log")
+    log.add_events(dated_events(history(spark, 0, HISTORY).to(schemas.RAW_EVENTS)))
+    writer = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    shares = [n for _, n in rows(log.actions.read().groupBy(writer).count())]
+    assert sum(shares) == HISTORY and max(shares) < HISTORY / 4
