@@ -39,7 +39,8 @@ class Inputs:
     """Typed actions, users and events. A job needs only those that it reads.
 
     If ``derived``, actions and users are made from the events. If ``stored``, they lie in typed
-    tables, so that a scan parses no text.
+    tables, so that a scan parses no text. ``baskets`` is a table of the events' purchase baskets,
+    if one has been written.
     """
 
     actions: DataFrame | None = None
@@ -47,6 +48,7 @@ class Inputs:
     events: DataFrame | None = None
     derived: bool = False
     stored: bool = False
+    baskets: DataFrame | None = None
 
     def for_scans(self, scans: Mapping[str, int], direct_scans: int = DIRECT_SCANS) -> "Inputs":
         """The same inputs, each log that would be scanned too often being read and typed once.
@@ -101,22 +103,25 @@ class StoredLog:
         self.users = AppendTable(spark, f"{path}/users", schemas.USERS)
         self._spark = spark
 
-    def add(self, inputs: Inputs) -> dict[str, int]:
-        """Add a delivery, and count the raw events, the valid actions and the users now stored."""
+    def add(self, inputs: Inputs, count: bool = True) -> dict[str, int]:
+        """Add a delivery, and count the raw events, the valid actions and the users now stored.
+
+        Counting opens every file of the log. ``count=False`` saves that and returns no counts.
+        """
         if inputs.derived and self._derives():
-            return self.add_events(inputs.events)
+            return self.add_events(inputs.events, count)
         steps = [(self.actions, inputs.actions, "date"), (self.users, inputs.users)]
         if inputs.events is not None:
             steps.append((self.events, with_day(inputs.events).to(self.events.schema), "day"))
         side_by_side(self._spark, *(partial(_add_unseen, *step) for step in steps))
-        return self._counts()
+        return self._counts() if count else {}
 
-    def add_events(self, events: DataFrame) -> dict[str, int]:
+    def add_events(self, events: DataFrame, count: bool = True) -> dict[str, int]:
         """:meth:`add` dated events, with their actions and users unless those came on their own."""
         _add_unseen(self.events, with_day(events), "day")
         for version in self.events.versions() if self._derives() else ():
             self._derive(version)
-        return self._counts()
+        return self._counts() if count else {}
 
     def add_actions_of(
         self, raw: DataFrame, fraction: float = 1.0, key: Column | str | None = None

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,6 +117,13 @@ def tier_summaries(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
     return sharing.for_every_task(analyses.profile_job(log), tasks).drop("task_bit")
 
 
+def with_baskets(inputs: Inputs) -> Inputs:
+    """The same inputs with a table of their purchase baskets, which no task's thresholds affect."""
+    if inputs.events is None:
+        return inputs
+    return replace(inputs, baskets=baskets.store_baskets(baskets.purchase_baskets(inputs.events)))
+
+
 def strongest_rules(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
     """Each task's twenty strongest rules, from one mining at the lowest support asked for.
 
@@ -124,10 +131,12 @@ def strongest_rules(inputs: Inputs, tasks: Sequence[Task]) -> DataFrame:
     """
     if inputs.events is None:
         return empty_rows(inputs.actions.sparkSession, schemas.RESULT_TABLES["product_association"])
+    stored = inputs.baskets is not None
     itemsets, basket_count = baskets.mine_itemsets(
-        baskets.purchase_baskets(inputs.events),
+        inputs.baskets if stored else baskets.purchase_baskets(inputs.events),
         min(task.min_support for task in tasks),
         baskets.MIN_BASKETS,
+        stored,
     )
 
     def strong_enough(task: Task) -> Column:
@@ -146,6 +155,8 @@ class Job:
     ``compute`` receives the inputs and a batch of tasks, and ``scans`` names an input for each time
     that it reads one. If the job ``builds_on`` a step, that step receives them instead, and
     ``compute`` receives its rows. Jobs that build on the same step share one run of it.
+
+    If the tasks make several batches, ``prepare`` first adds to the inputs what all of them need.
     """
 
     table: str
@@ -153,6 +164,7 @@ class Job:
     compute: Callable[..., DataFrame]
     scans: tuple[str, ...] = ("actions",)
     builds_on: Callable[[Inputs, Sequence[Task]], DataFrame] | None = None
+    prepare: Callable[[Inputs], Inputs] | None = None
 
 
 _TWICE = ("actions", "actions")
@@ -163,7 +175,9 @@ PAGE_CONVERSION = Job("page_convert_rate", (SESSION,), conversion_rates)
 SESSION_EXTRACT = Job("session_random_extract", (RANDOM,), drawn_summaries, _TWICE, drawn_actions)
 SESSION_DETAIL = Job("session_detail", (RANDOM,), drawn_details, _TWICE, drawn_actions)
 USER_PROFILE = Job("user_level_stat", (PROFILE,), tier_summaries, ("events",))
-ASSOCIATION_RULES = Job("product_association", (ASSOCIATION,), strongest_rules, ("events",))
+ASSOCIATION_RULES = Job(
+    "product_association", (ASSOCIATION,), strongest_rules, ("events",), prepare=with_baskets
+)
 
 JOBS = (
     SESSION_STATS,
@@ -176,19 +190,21 @@ JOBS = (
 )
 
 
-def _runs(jobs: Iterable[Job], tasks: Sequence[Task]) -> Iterator[tuple[list[Job], Sequence[Task]]]:
-    """Each batch of tasks with the jobs that read the inputs together for it."""
+def _runs(
+    jobs: Iterable[Job], tasks: Sequence[Task]
+) -> Iterator[tuple[list[Job], list[Sequence[Task]]]]:
+    """The jobs that read the inputs together, with the batches of tasks that they do so for."""
     by_step = defaultdict(list)
     for job in jobs:
         by_step[job.builds_on or job].append(job)
     for together in by_step.values():
-        for batch in task_batches(tasks, *together[0].task_types):
-            yield together, batch
+        yield together, list(task_batches(tasks, *together[0].task_types))
 
 
 def scans_of(jobs: Iterable[Job], tasks: Sequence[Task]) -> Counter[str]:
-    """How often running the jobs for these tasks reads each input."""
-    return Counter(name for together, _ in _runs(jobs, tasks) for name in together[0].scans)
+    """How often running the jobs for these tasks reads each input, at most."""
+    scans = (together[0].scans * len(batches) for together, batches in _runs(jobs, tasks))
+    return Counter(name for names in scans for name in names)
 
 
 def run_jobs(
@@ -206,11 +222,16 @@ def run_jobs(
     def store(job: Job, batch: Sequence[Task], *given) -> None:
         results[job.table].replace(job.compute(*given), task_ids(batch))
 
-    def run(together: list[Job], batch: Sequence[Task]) -> None:
+    def run_batch(together: list[Job], prepared: Inputs, batch: Sequence[Task]) -> None:
         step = together[0].builds_on
-        given = [step(inputs, batch)] if step else [inputs, batch]
+        given = [step(prepared, batch)] if step else [prepared, batch]
         if len(together) > 1:
             given = [materialize(*given, "shared-rows")]
         side_by_side(spark, *(partial(store, job, batch, *given) for job in together))
 
+    def run(together: list[Job], batches: list[Sequence[Task]]) -> None:
+        prepare = together[0].prepare
+        prepared = prepare(inputs) if prepare and len(batches) > 1 else inputs
+        side_by_side(spark, *(partial(run_batch, together, prepared, batch) for batch in batches))
+
     side_by_side(spark, *(partial(run, *due) for due in _runs(jobs, tasks)))

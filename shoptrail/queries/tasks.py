@@ -128,9 +128,9 @@ def database_task_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw log and then the late event files, and run every task on that store alone."""
     log = StoredLog(spark, new_folder(spark, "log"))
-    log.add(raw_inputs(spark, data_dir))
+    log.add(raw_inputs(spark, data_dir), count=False)
     lines = read_table(spark, data_dir, "event_lines")
-    log.add_events(deliveries.good_rows(lines, deliveries.DATED_EVENT_FILES))
+    log.add_events(deliveries.good_rows(lines, deliveries.DATED_EVENT_FILES), count=False)
     stored = log.inputs()
     results = run_jobs(spark, data_dir, stored, *jobs.JOBS)
     parts = {"events": stored.events, "actions": stored.actions, "users": stored.users}

@@ -14,9 +14,10 @@ from shoptrail.plans.inputs import StoredLog
 from shoptrail.plans.tasks import load_tasks
 from shoptrail.queries import tasks
 from shoptrail.queries.catalog import all_queries
+from shoptrail.queries.definitions import definition
 from shoptrail.sources.tables import read_table, stream_files
 from shoptrail.streaming import actions
-from tests.support import rows
+from tests.support import assert_matches_sql, rows, write_tables
 from tests.watching import watched
 
 HISTORY = 120_000
@@ -48,6 +49,30 @@ def test_a_run_reads_each_log_at_most_twice(spark, sample_dir, name):
     assert passes == pytest.approx(PASSES[name], abs=0.05)
 
 
+@pytest.mark.parametrize("supports", [(0.1,), (0.1, 0.4, 0.9)])
+def test_a_store_is_counted_once_and_its_baskets_serve_every_support(spark, tmp_path, supports):
+    purchase = {"event_time": "2024-01-01 10:00:00", "event_type": "purchase"}
+    bought = [
+        purchase | {"user_id": user, "category_code": category}
+        for user in range(12)
+        for category in ("ab", "abc", "bd")[user % 3]
+    ]
+    events = [*bought, *bought[:3], purchase, purchase | {"user_id": 1}, {"user_id": 20}, {}]
+    association = {"task_name": "rules", "task_type": "ASSOCIATION"}
+    requested = [
+        association | {"task_id": n, "task_param": f'{{"minSupport": {support}}}'}
+        for n, support in enumerate(supports)
+    ]
+    data_dir = write_tables(tmp_path, shop_events=events, analysis_tasks=requested)
+    with watched(spark) as work:
+        result = tasks.event_store_job(spark, data_dir)
+        assert_matches_sql(result, data_dir, definition("event_store_job"))
+    # One pass each for actions, users, baskets and the final count, less the files a filter skips.
+    assert 3 * len(events) < work.rows_scanned("/events/version") <= 4 * len(events)
+    assert work.rows_scanned("/actions/version") == len(events) - 3
+    assert ("product_association",) in rows(result, "result_table")
+
+
 @pytest.mark.parametrize("inputs", [tasks.raw_inputs, tasks.action_inputs])
 def test_the_date_is_parsed_once_for_all_bounds_of_all_tasks(spark, sample_dir, inputs):
     table = read_table(spark, sample_dir, "analysis_tasks")
