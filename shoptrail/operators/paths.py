Shuffle ordinary sessions once in page_hop_rates

Symptom: page_hop_rates wrote 233 MB of shuffle and read 304 MB for 25 MB of input.
Evidence: Every visit took the route built for endless sessions and carried its session id through four shuffles: copies (56 MB), legs (71 MB, read twice), leg ends (19 MB) and distinct sessions (84 MB).
Fix: Set crowded sessions apart and keep that route for them. All others are placed by session once, ordered and counted in place. The broadcast list of crowded sessions has at most 100,000 hashes at any size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 410 -> 360 s, shuffle 2.67 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.32 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 1579 -> 771 s, shuffle 16.76 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.91 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 410 -> 347 s, shuffle 2.67 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.32 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -15,7 +15,14 @@ from shoptrail.functions.predicates import has
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.ordering import legs, with_neighbours
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.operators.shaping import count_copies, literal_rows, repeat_rows, rows_of, union_all
+from shoptrail.operators.shaping import (
+    count_copies,
+    literal_rows,
+    repeat_rows,
+    rows_of,
+    split_crowded,
+    union_all,
+)
 
 SESSION = ("session_id",)
 VISIT_ORDER = ("action_time", "page_id")
@@ -158,23 +165,57 @@ def page_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
     return with_convert_rate(counts).select(*schemas.CONVERSION.names)
 
 
-def page_hop_rates(visits: DataFrame) -> DataFrame:
-    """Single-hop conversion between all pages that ever follow each other.
+def _moves_by_session(visits: DataFrame) -> DataFrame:
+    """The moves of sessions that are small enough to be sorted whole, from a single shuffle."""
+    in_order = Window.partitionBy(*SESSION).orderBy(*VISIT_ORDER)
+    by_target = Window.partitionBy(*SESSION, "page_id").orderBy("next_page")
+    place = F.row_number().over(by_target)
+    firsts = {"first_visit": place == 1, "first_hop": place == F.rank().over(by_target)}
+    moves = rows_of(
+        {"to_page": None, "hops": 1, "first": F.col("first_visit")},
+        {
+            "to_page": F.col("next_page"),
+            "hops": has("next_page").cast("int"),
+            "first": F.col("first_hop"),
+        },
+    )
+    return (
+        visits.withColumn("next_page", F.lead("page_id").over(in_order))
+        .withColumns(firsts)
+        .select(*SESSION, F.col("page_id").alias("from_page"), moves)
+        .where(F.col("hops") > 0)
+    )
 
-    Every visit is also counted once under a null ``to_page``, which yields the pages' reach from
-    the same aggregation.
-    """
+
+def _moves_by_leg(visits: DataFrame) -> DataFrame:
+    """The moves of sessions of any size. No task gets a whole one, which takes four shuffles."""
     steps = with_neighbours(count_copies(visits), SESSION, VISIT_ORDER, next_page=NEXT_PAGE)
     moves = rows_of(
         {"to_page": None, "hops": 1},
         {"to_page": F.col("next_page"), "hops": has("next_page").cast("int")},
         {"to_page": F.col("page_id"), "hops": F.col("copies") - 1},
     )
-    counts = (
-        steps.select("session_id", F.col("page_id").alias("from_page"), moves)
+    return (
+        steps.select(*SESSION, F.col("page_id").alias("from_page"), moves)
         .where(F.col("hops") > 0)
+        .groupBy(*SESSION, "from_page", "to_page")
+        .agg(F.sum("hops").alias("hops"), F.lit(True).alias("first"))
+    )
+
+
+def page_hop_rates(visits: DataFrame) -> DataFrame:
+    """Single-hop conversion between all pages that ever follow each other.
+
+    Of a session's equal moves one is marked as the ``first``, so sessions can simply be added up.
+    Every visit is also a move to a null ``to_page``, which yields the pages' reach from the same
+    aggregation.
+    """
+    ordinary, crowded = split_crowded(visits, "session_id")
+    sessions = F.count_if(F.col("first") & has("session_id"))
+    counts = (
+        union_all([_moves_by_session(ordinary), _moves_by_leg(crowded)])
         .groupBy("from_page", "to_page")
-        .agg(F.sum("hops").alias("hops"), F.count_distinct("session_id").alias("hop_sessions"))
+        .agg(F.sum("hops").alias("hops"), sessions.alias("hop_sessions"))
     )
     reach = F.max("hop_sessions").over(Window.partitionBy("from_page"))
     return with_convert_rate(counts.withColumn("from_sessions", reach).where(has("to_page")))

@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType, StructType
 from shoptrail.functions.predicates import has
 
 ROWS_PER_CHUNK = 100_000
+CROWDED_KEY_ROWS = 1000
+CROWDED_KEYS = 100_000
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -65,6 +67,27 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def split_crowded(
+    rows: DataFrame, key: str, key_rows: int = CROWDED_KEY_ROWS, keys: int = CROWDED_KEYS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of keys with over ``key_rows``. Each key stays whole.
+
+    This costs a counting pass, and a scan for each part. Only the ``keys`` largest count as
+    crowded, so their hashes are a small broadcast at any size. A key that is left among the
+    ordinary ones for that reason has less than one in ``keys`` of all rows.
+
+    The ordinary rows come placed by key, so work within a key needs no further shuffle. One task
+    then runs two steps that each hold its rows, and so it gets half a usual partition.
+    """
+    digest = F.xxhash64(key)
+    sizes = rows.groupBy(digest.alias("_digest")).count().where(F.col("count") > key_rows)
+    crowded = F.broadcast(sizes.orderBy(F.desc("count"), "_digest").limit(keys).select("_digest"))
+    listed = digest == F.col("_digest")
+    partitions = 2 * shuffle_partitions(rows.sparkSession)
+    ordinary = rows.join(crowded, listed, "left_anti").repartition(partitions, key)
+    return ordinary, rows.join(crowded, listed, "left_semi")
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from pytest import approx
+from pytest import approx, mark
 
 from shoptrail import schemas
 from shoptrail.operators import (
@@ -20,6 +20,7 @@ from shoptrail.operators import (
     sessions,
     visits,
 )
+from shoptrail.operators.shaping import CROWDED_KEY_ROWS
 from shoptrail.plans import cohorts
 from shoptrail.plans.inputs import Inputs
 from shoptrail.plans.tasks import Task
@@ -239,6 +240,29 @@ def test_a_session_s_last_page_counts_as_seen_in_hop_rates(spark):
     ]
 
 
+@mark.parametrize("copies", [2, CROWDED_KEY_ROWS + 1])
+def test_hop_rates_with_copies_ties_and_nulls(spark, copies):
+    tied = [("s", None, 2), *[("s", 0, 1)] * copies, ("s", 0, 3)]
+    no_session = [*[(None, 0, 1)] * copies, (None, 1, 2)]
+    no_page = [("t", 0, 1), ("t", 1, None), ("t", 2, 2)]
+    assert rows(paths.page_hop_rates(visit_rows(spark, tied + no_session + no_page))) == [
+        (None, 2, 1, 1, 1, 1.0),
+        (1, 1, 2 * (copies - 1), 1, 2, 0.5),
+        (1, 2, 1, 0, 2, 0.0),
+        (1, 3, 1, 1, 2, 0.5),
+        (2, 1, 1, 1, 2, 0.5),
+    ]
+
+
+def test_hop_rates_add_up_an_endless_session_and_short_ones(spark):
+    log = trail_rows(spark, crawler="12" * CROWDED_KEY_ROWS, s="1212", t="1", u="13")
+    assert rows(paths.page_hop_rates(log)) == [
+        (1, 2, CROWDED_KEY_ROWS + 2, 2, 4, 0.5),
+        (1, 3, 1, 1, 4, 0.25),
+        (2, 1, CROWDED_KEY_ROWS, 2, 2, 1.0),
+    ]
+
+
 def test_clicks_without_a_session_rank_a_category_but_name_no_session(spark):
     clicks = [(None, "9")] * 4 + [("b", "10"), ("a", "10"), ("B", "10"), *[("a", "2")] * 3]
     log = action_rows(spark, (action(s, click_category_id=c) for s, c in clicks))

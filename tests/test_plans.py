@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import categories, filters, paths
 from shoptrail.operators.ordering import LEG_SECONDS, legs
+from shoptrail.operators.shaping import split_crowded
 from shoptrail.plans import cohorts, jobs
 from shoptrail.plans.inputs import Inputs, StoredLog
 from shoptrail.plans.tasks import Task
 from shoptrail.sources.tables import typed_actions, typed_users
-from tests.support import rows
+from tests.support import frame, rows
+from tests.watching import watched
 
 
 def plan_of(result) -> str:
@@ -46,6 +48,26 @@ def test_an_endless_session_and_a_flood_of_copies_leave_every_leg_small(spark):
     assert max(rows(sizes)) <= (LEG_SECONDS,)
 
 
+def test_only_the_largest_keys_are_set_apart_and_no_row_is_lost(spark):
+    keys = [*[None] * 4, *"aaabbbcc"]
+    log = frame(spark, ({"key": key} for key in keys), "key string")
+    ordinary, crowded = split_crowded(log, "key", key_rows=2, keys=2)
+    assert rows(crowded) in ([(None,)] * 4 + [(tied,)] * 3 for tied in "ab")
+    assert rows(ordinary.union(crowded)) == rows(log)
+    assert rows(split_crowded(log, "key", key_rows=2)[0]) == [("c",)] * 2
+
+
+def test_hop_rates_shuffle_the_visits_of_ordinary_sessions_once(spark):
+    visits = spark.range(20_000, numPartitions=2).select(
+        F.hex(F.floor(F.col("id") / 20)).alias("session_id"),
+        F.timestamp_seconds(F.col("id") * 300).alias("action_time"),
+        (F.col("id") % 30).alias("page_id"),
+    )
+    with watched(spark) as work:
+        assert sum(hops for (hops,) in rows(paths.page_hop_rates(visits), "hops")) == 19_000
+    assert 20_000 <= work.rows_shuffled() < 25_000
+
+
 def test_category_counts_read_three_columns_and_shuffle_once(spark, sample_dir):
     plan = plan_of(categories.category_counts(typed_actions(spark, sample_dir)))
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)

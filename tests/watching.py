@@ -40,6 +40,15 @@ class Work:
                 total += int(counted[1].replace(",", "")) if counted else 0
         return total
 
+    def _stages(self) -> list:
+        tracker = self._context.statusTracker()
+        ids = {n for job in self._job_ids() for n in tracker.getJobInfo(job).get().stageIds()}
+        return [self._context.statusStore().lastStageAttempt(n) for n in ids]
+
+    def rows_shuffled(self) -> int:
+        """The rows that were written to all shuffles together."""
+        return sum(stage.shuffleWriteRecords() for stage in self._stages())
+
 
 @contextlib.contextmanager
 def watched(spark: SparkSession) -> Iterator[Work]:
