Place rows by user in input_quality_report

Symptom: input_quality_report wrote 362 MB of shuffle and read 363 MB for 77 MB of input.
Evidence: Whole rows were scattered by all their columns to find repeats (217 and 130 MB), which parts a session's similar rows so that they compress badly. Each user was then shuffled again from many tasks (14 MB).
Fix: Place the rows of ordinary users by user, and scatter only those of crowded users. Rows are still compared in full. The broadcast list of crowded users has at most 100,000 hashes at any size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 473 -> 516 s, shuffle 4.19 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.57 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 2426 -> 1756 s, shuffle 25.68 -> 14.72 GB, spill 14.96 -> 0.00 GB, read 4.48 -> 9.44 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 500 -> 555 s, shuffle 4.16 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.55 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.predicates import has
 from shoptrail.operators.cleaning import clean_actions, clean_events
-from shoptrail.operators.shaping import count_copies, union_all
+from shoptrail.operators.shaping import count_copies, shuffle_partitions, split_crowded, union_all
 
 
 def stage_counts(stages: Mapping[str, DataFrame], weight: str | None = None) -> DataFrame:
@@ -44,8 +44,9 @@ def _log_findings(
     known_users: DataFrame,
 ) -> DataFrame:
     copies = F.col("copies")
+    distinct = union_all(map(count_copies, split_crowded(raw, "user_id")))
     per_user = (
-        clean(count_copies(raw))
+        clean(distinct)
         .groupBy("user_id")
         .agg(
             F.sum(copies).alias("copies"),
@@ -67,9 +68,17 @@ def _log_findings(
 def input_quality_report(
     raw_events: DataFrame, raw_actions: DataFrame, raw_users: DataFrame
 ) -> DataFrame:
-    """One row per input and check, with the rows that fail it. Each log is scanned once."""
+    """One row per input and check, with the rows that fail it.
+
+    Repeats are found by comparing whole rows. These are placed by user, so that a session's similar
+    rows compress together in the shuffle and a user is summed up in one task. Only the rows of
+    crowded users are scattered over all tasks.
+    """
     profiles = count_copies(raw_users.select("user_id"))
-    known = profiles.withColumnRenamed("copies", "profiles")
+    # A user is only a few shuffled bytes, so the joins' partitions must not be merged by size.
+    # Spark would drop a repartition to the number of partitions that the profiles already have.
+    partitions = 2 * shuffle_partitions(raw_users.sparkSession)
+    known = profiles.withColumnRenamed("copies", "profiles").repartition(partitions, "user_id")
     user_checks = {
         "no_user": F.when(~has("user_id"), F.col("copies")),
         "repeated_user": F.when(has("user_id"), F.col("copies") - 1),

@@ -326,6 +326,26 @@ def test_only_rows_equal_before_trimming_are_repeats(spark):
     ]
 
 
+@mark.parametrize("crowded", [1, 2, None], ids=["known user", "unknown user", "no user"])
+def test_a_flood_of_copies_is_reported_like_any_other_rows(spark, crowded):
+    good = {"user_session": "s", "event_time": "2024-02-29 00:00:00 UTC"}
+    variants = [good, good, good | {"brand": ""}, good | {"category_code": ""}, {}]
+    log = [row | {"user_id": user} for user in (1, 2, None) for row in variants]
+    log += [{"user_id": crowded}] * CROWDED_KEY_ROWS
+    report = quality.input_quality_report(
+        frame(spark, log, schemas.RAW_EVENTS),
+        frame(spark, [], schemas.RAW_ACTIONS),
+        frame(spark, [{"user_id": 1}, {"user_id": 1}, {}], schemas.USERS),
+    )
+    of_events = report.where("table_name = 'shop_events'")
+    assert dict(rows(of_events, "check_name", "bad_rows")) == {
+        "no_user": 5 + CROWDED_KEY_ROWS * (crowded is None),
+        "unknown_user": 5 + CROWDED_KEY_ROWS * (crowded == 2),
+        **dict.fromkeys(["no_session", "bad_time", "repeated_row"], 3 + CROWDED_KEY_ROWS),
+    }
+    assert rows(of_events, "total_rows") == [(len(log),)] * 5
+
+
 def test_a_price_period_outlasts_pauses_and_an_earlier_price_may_return(spark):
     log = events(
         spark,

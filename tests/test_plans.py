@@ -5,7 +5,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from shoptrail.operators import categories, filters, paths
+from shoptrail import schemas
+from shoptrail.operators import categories, filters, paths, quality
 from shoptrail.operators.ordering import LEG_SECONDS, legs
 from shoptrail.operators.shaping import split_crowded
 from shoptrail.plans import cohorts, jobs
@@ -68,6 +69,18 @@ def test_hop_rates_shuffle_the_visits_of_ordinary_sessions_once(spark):
     assert 20_000 <= work.rows_shuffled() < 25_000
 
 
+def test_the_quality_report_sums_up_an_ordinary_user_in_one_task(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    events = spark.range(20_000, numPartitions=2).select(
+        F.floor(F.col("id") / 20).alias("user_id"), (F.col("id") % 20).alias("product_id")
+    )
+    others = (frame(spark, [{}], schema) for schema in (schemas.RAW_ACTIONS, schemas.USERS))
+    with watched(spark) as work:
+        report = rows(quality.input_quality_report(events.to(schemas.RAW_EVENTS), *others))
+    assert ("shop_events", "unknown_user", 20_000, 20_000) in report
+    assert 20_000 <= work.rows_shuffled() < 23_000
+
+
 def test_category_counts_read_three_columns_and_shuffle_once(spark, sample_dir):
     plan = plan_of(categories.category_counts(typed_actions(spark, sample_dir)))
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
